@@ -1,0 +1,85 @@
+"""Building blocks that keep plans sound when tables are huge and one key holds much of them."""
+
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendmark.session import scratch_path, shared_folder
+
+# Up to this many keys are turned into a filter; more are joined.
+MAX_FILTER_KEYS = 128
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, where they survive lost executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, so that the planner sees the true size.
+
+    Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan with few splits, ahead of costly work on each row.
+
+    A large input already has enough splits and is not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that a later filter tests.
+
+    Catalyst would copy the expressions into that filter and evaluate them twice. It cannot push a
+    filter through a generator, here one that yields exactly one row.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a part lacks is null there."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
+def rows_matching(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_FILTER_KEYS) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all of its columns; nulls equal each other.
+
+    A few keys become a literal filter, which lets the scan skip partitions and row groups. Beyond
+    ``max_keys`` a semi join does the same work without collecting anything.
+    """
+    listed = keys.limit(max_keys + 1).collect()
+    if len(listed) > max_keys:
+        wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
+        same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
+        return rows.join(wanted, same, "left_semi")
+    columns = [F.col(name) for name in keys.columns]
+    tests = [reduce(operator.and_, map(_equals, columns, key)) for key in sorted(listed, key=repr)]
+    return rows.where(reduce(operator.or_, tests, F.lit(False)))
+
+
+def _equals(column: Column, value: object) -> Column:
+    return column.isNull() if value is None else column == value
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join an aggregate with one row per key onto rows whose keys may be hot.
+
+    A window would send a hot key to one task. So would a plain join: adaptive execution splits a
+    skewed partition only if both sides come straight from a shuffle, and an aggregate arrives
+    already partitioned. The checkpoint makes it an ordinary table again.
+    """
+    return rows.join(checkpoint(summary), list(keys), "left")
