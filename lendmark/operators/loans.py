@@ -5,6 +5,7 @@ adds loans up must first keep one file per stem.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ LOAN_KEY = ("program", "borrower", "zip", "approval_date")
 # What may change about a loan from one vintage to the next.
 RESTATED_FIELDS = ("status", "amount", "lender")
 
+_USABLE = "amount IS NOT NULL AND approval_date IS NOT NULL"
+
 
 def require_core_columns(table: str, columns: Sequence[str]) -> None:
     """Refuse a raw loan table that lacks a core column."""
@@ -64,13 +67,36 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return rows_of_files(raw, ranked_files(raw))
 
 
-def _with_essentials(rows: DataFrame) -> DataFrame:
-    essentials = {"amount": parse_amount("grossapproval"), "approval_date": loan_date("approvaldate")}
-    return with_columns_once(rows, essentials)
+@cache
+def _essentials() -> dict[str, Column]:
+    return {"amount": parse_amount("grossapproval"), "approval_date": loan_date("approvaldate")}
 
 
-def _is_usable() -> Column:
-    return F.col("amount").isNotNull() & F.col("approval_date").isNotNull()
+@cache
+def _typed_columns() -> tuple[Column, ...]:
+    """Built once, since nearly every job starts here and each step is a call into the JVM."""
+    naics = trimmed_match("naicscode", r"\d{6}")
+    return (
+        F.col("source").alias("program"),
+        F.col("row_id"),
+        F.col("stem"),
+        clean_name("borrname").alias("borrower"),
+        clean_name("borrstreet").alias("street"),
+        clean_text("borrzip").alias("zip"),
+        clean_name("borrstate").alias("borrower_state"),
+        clean_name("projectstate").alias("state"),
+        clean_name("projectcounty").alias("county"),
+        clean_name(F.coalesce("bankname", "cdcname")).alias("lender"),
+        clean_name("businesstype").alias("business_type"),
+        clean_name("loanstatus").alias("status"),
+        F.col("amount"),
+        F.col("approval_date"),
+        loan_date("firstdisbursementdate").alias("disbursement_date"),
+        fiscal_year("approval_date").alias("fiscal_year"),
+        naics.alias("naics"),
+        F.substring(naics, 1, 2).alias("sector"),
+        parse_count("jobssupported", 6).alias("jobs"),
+    )
 
 
 def clean_loans(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -79,33 +105,7 @@ def clean_loans(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Repeated rows stay, since two equal lines may be two loans. ``keep`` names raw columns to carry
     along unchanged.
     """
-    naics = trimmed_match("naicscode", r"\d{6}")
-    return (
-        _with_essentials(rows)
-        .where(_is_usable())
-        .select(
-            F.col("source").alias("program"),
-            "row_id",
-            "stem",
-            clean_name("borrname").alias("borrower"),
-            clean_name("borrstreet").alias("street"),
-            clean_text("borrzip").alias("zip"),
-            clean_name("borrstate").alias("borrower_state"),
-            clean_name("projectstate").alias("state"),
-            clean_name("projectcounty").alias("county"),
-            clean_name(F.coalesce("bankname", "cdcname")).alias("lender"),
-            clean_name("businesstype").alias("business_type"),
-            clean_name("loanstatus").alias("status"),
-            "amount",
-            "approval_date",
-            loan_date("firstdisbursementdate").alias("disbursement_date"),
-            fiscal_year("approval_date").alias("fiscal_year"),
-            naics.alias("naics"),
-            F.substring(naics, 1, 2).alias("sector"),
-            parse_count("jobssupported", 6).alias("jobs"),
-            *keep,
-        )
-    )
+    return with_columns_once(rows, _essentials()).where(_USABLE).select(*_typed_columns(), *keep)
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
         .when(clean_text("approvaldate").isNull(), "date_missing")
         .otherwise("date_invalid")
     )
-    unusable = _with_essentials(rows).where(~_is_usable())
+    unusable = with_columns_once(rows, _essentials()).where(f"NOT ({_USABLE})")
     return unusable.select(
         F.col("source").alias("program"),
         "row_id",

@@ -1,7 +1,7 @@
 """Building blocks that keep plans sound when tables are huge and one key holds much of them."""
 
-import operator
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,7 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_FILTER_KEYS) -> DataFrame:
-    """The rows that equal a row of ``keys`` in all of its columns; nulls equal each other.
+    """The rows that equal a row of ``keys`` in its text, date and integer columns, null or not.
 
     A few keys become a literal filter, which lets the scan skip partitions and row groups. Beyond
     ``max_keys`` a semi join does the same work without collecting anything.
@@ -66,13 +66,21 @@ def rows_matching(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_FILTER_K
         wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
         same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
         return rows.join(wanted, same, "left_semi")
-    columns = [F.col(name) for name in keys.columns]
-    tests = [reduce(operator.and_, map(_equals, columns, key)) for key in sorted(listed, key=repr)]
-    return rows.where(reduce(operator.or_, tests, F.lit(False)))
-
-
-def _equals(column: Column, value: object) -> Column:
-    return column.isNull() if value is None else column == value
+    tests = sorted(" AND ".join(map(_equals, keys.columns, key)) for key in listed)
+    return rows.where(" OR ".join(tests) or "false")
+
+
+def _equals(column: str, value: str | int | date | None) -> str:
+    """An SQL test. Text comes from data, so it is given as bytes, which need no escaping."""
+    match value:
+        case None:
+            return f"`{column}` IS NULL"
+        case str():
+            return f"`{column}` = CAST(X'{value.encode().hex()}' AS STRING)"
+        case date():
+            return f"`{column}` = DATE'{value.isoformat()}'"
+        case _:
+            return f"`{column}` = {value:d}"
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
