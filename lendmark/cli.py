@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmark.jobs import JOBS
 from lendmark.operators.constraints import Constraint, constraints_from
-from lendmark.operators.scaling import checkpoint
 from lendmark.plans.registry import Job
+from lendmark.scaling import checkpoint
 from lendmark.session import build_session
 from lendmark.sources.warehouse import Warehouse
 

@@ -16,8 +16,8 @@ from lendmark import feeds
 from lendmark.functions.numbers import or_zero, ratio, total
 from lendmark.functions.periods import months_from
 from lendmark.operators.asof import Reading, with_readings
-from lendmark.operators.scaling import union_all
 from lendmark.operators.volume import approval_month
+from lendmark.scaling import union_all
 
 ECONOMY = (Reading("rate", feeds.FUNDS_RATE, 75), Reading("unemployment", feeds.UNEMPLOYMENT))
 

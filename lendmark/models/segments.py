@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import or_zero
-from lendmark.operators.scaling import checkpoint
+from lendmark.scaling import checkpoint
 
 MAX_ITERATIONS = 200
 MAX_STARTS = 20

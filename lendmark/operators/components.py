@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmark.operators.scaling import checkpoint, join_summary, write_through
+from lendmark.scaling import checkpoint, join_summary, write_through
 from lendmark.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import total
-from lendmark.operators.scaling import union_all
+from lendmark.scaling import union_all
 
 
 class ConstraintError(ValueError):

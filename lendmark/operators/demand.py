@@ -12,8 +12,8 @@ from lendmark.functions.periods import months_from, period_start, periods_earlie
 from lendmark.operators.asof import with_readings
 from lendmark.operators.formation import state_weeks
 from lendmark.operators.macro import ECONOMY
-from lendmark.operators.scaling import checkpoint, union_all
 from lendmark.operators.volume import approval_month, volume_by
+from lendmark.scaling import checkpoint, union_all
 
 
 def _by_borrower_state(loans: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from lendmark import feeds
 from lendmark.functions.numbers import dollars, or_zero, ratio
 from lendmark.operators.asof import Reading, days_in_force, with_readings
 from lendmark.operators.formation import state_weeks
-from lendmark.operators.scaling import join_summary
+from lendmark.scaling import join_summary
 
 RATE_CHANGE_DAYS = {"rate_change_3m": 91, "rate_change_6m": 182, "rate_change_12m": 365}
 LENDER_WINDOW_DAYS = 365

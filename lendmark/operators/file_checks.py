@@ -17,10 +17,9 @@ from lendmark import feeds
 from lendmark.functions import keys
 from lendmark.functions.numbers import one_decimal, or_zero, plain_decimal, size_mb, with_commas
 from lendmark.functions.parsing import ANY_YEAR, is_broken_period, iso_date, period_date
-from lendmark.operators.scaling import spread, union_all
-from lendmark.operators.snapshots import measure_loan_files
-from lendmark.sources import json_bodies
-from lendmark.sources.csv_bodies import csv_shape
+from lendmark.operators.snapshots import measure_loan_files, pulled_on
+from lendmark.scaling import row_per_value, spread, union_all
+from lendmark.sources import csv_bodies, json_bodies
 from lendmark.sources.schemas import LABOR_SNAPSHOT, MACRO_SNAPSHOT
 
 # A formation file with fewer characters is an error page or a stub, not data.
@@ -160,20 +159,23 @@ def check_labor(files: DataFrame, manifest: DataFrame, run_dates: Sequence[date]
 
 def check_formation(files: DataFrame, manifest: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Verdicts on the formation entries: present, not tiny, parsable, and with enough rows."""
+    text = csv_bodies.decoded("body")
     facts = _bodies(files, feeds.FORMATION, run_dates).select(
         "object_key",
-        F.length(F.make_valid_utf8(F.col("body").cast("string"))).alias("n_chars"),
-        csv_shape("body").alias("csv"),
+        F.length(text).alias("n_chars"),
+        csv_bodies.breaks_strict_reading(text).alias("unparsable"),
+        (csv_bodies.count_records(text) - 1).alias("n_rows"),
+        csv_bodies.first_record_width(text).alias("n_columns"),
     )
-    n_chars, n_rows = F.col("n_chars"), F.col("csv.n_records") - 1
+    n_chars, n_rows = F.col("n_chars"), F.col("n_rows")
     too_few = F.format_string("only %s rows (expected ≥%s)", n_rows, "min_rows")
     rules = [
         (n_chars < MIN_FORMATION_CHARS, F.format_string("file too small (%s bytes)", n_chars)),
-        (n_rows.isNull(), "CSV parse error"),
+        (F.col("unparsable"), "CSV parse error"),
         (n_rows < 1, "file has no data rows"),
         (n_rows < F.col("min_rows"), too_few),
     ]
-    success = F.format_string("%s rows, %s columns", with_commas(n_rows), "csv.n_columns")
+    success = F.format_string("%s rows, %s columns", with_commas(n_rows), "n_columns")
     return _judge(_expect(manifest, feeds.FORMATION, facts, run_dates), rules, success)
 
 
@@ -256,9 +258,7 @@ def check_all_feeds(
 
 def summarize_verdicts(verdicts: DataFrame) -> DataFrame:
     """One row for each feed, even without entries, and one for ``all`` of them together."""
-    scopes = verdicts.sparkSession.range(1).select(
-        F.explode(F.lit([*feeds.FEEDS, "all"])).alias("feed")
-    )
+    scopes = row_per_value(verdicts.sparkSession, "feed", [*feeds.FEEDS, "all"])
     counted = verdicts.withColumn("feed", F.explode(F.array("feed", F.lit("all"))))
     first_failure = F.min(F.when(~F.col("passed"), F.struct("ord", "entity")))
     return (
@@ -277,8 +277,7 @@ def summarize_verdicts(verdicts: DataFrame) -> DataFrame:
 def passing_files(files: DataFrame, verdicts: DataFrame, run_date: date) -> DataFrame:
     """The files that passed on a run date."""
     passed = verdicts.where("passed").select("object_key")
-    of_the_day = files.where(F.col("object_key").contains(f"_{run_date:%Y%m%d}."))
-    return spread(of_the_day, "object_key").join(passed, "object_key", "left_semi")
+    return pulled_on(files, run_date).join(passed, "object_key", "left_semi")
 
 
 def expected_arrivals(files: DataFrame, manifest: DataFrame, as_of: date) -> DataFrame:

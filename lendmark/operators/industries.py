@@ -13,7 +13,7 @@ from lendmark.functions.numbers import dollars, ratio, total
 from lendmark.functions.parsing import clean_text
 from lendmark.operators.geography import with_region
 from lendmark.operators.ranking import top_overall
-from lendmark.operators.scaling import checkpoint, union_all
+from lendmark.scaling import checkpoint, union_all
 
 CODE_LENGTHS = (2, 3, 4, 5, 6)
 ALL_INDUSTRIES = "ALL"

@@ -12,7 +12,7 @@ from lendmark.functions import keys
 from lendmark.functions.numbers import or_zero, total
 from lendmark.functions.periods import hour_start
 from lendmark.operators.ranking import latest_per_key
-from lendmark.operators.scaling import checkpoint, join_summary, spread
+from lendmark.scaling import checkpoint, join_summary, spread
 from lendmark.sources.json_bodies import is_object, read_json_bodies, with_json_field
 from lendmark.sources.schemas import LABOR_RESPONSE, MACRO_ITEMS
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import dollars, total
 from lendmark.operators.components import MAX_EDGES_PER_TASK, connected_components
-from lendmark.operators.scaling import checkpoint, join_summary
+from lendmark.scaling import checkpoint, join_summary
 
 # Shorter names differ by one character too easily to be the same lender.
 MIN_FUZZY_LENGTH = 10

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions.keys import key_program, key_pull_date
 from lendmark.functions.parsing import empty_to_null, parse_count, period_date, utc_time
-from lendmark.operators.scaling import spread, with_columns_once
-from lendmark.operators.snapshots import of_feeds, with_key_parts
+from lendmark.operators.snapshots import with_key_parts
+from lendmark.scaling import spread, with_columns_once
 from lendmark.sources.csv_bodies import explode_records, read_csv_blocks
 from lendmark.sources.json_bodies import INVALID, read_json_bodies
 from lendmark.sources.schemas import LABOR_SNAPSHOT, MACRO_SNAPSHOT
@@ -32,9 +32,8 @@ FORMATION_FIELDS = {
 LOAN_FIELDS = {**{name: (name,) for name in feeds.LOAN_COLUMNS}, "lender": ("bankname", "cdcname")}
 
 
-def feed_files(files: DataFrame, feed: str) -> DataFrame:
-    """Key and body of the feed's well-named files, spread over the cores for parsing."""
-    return spread(of_feeds(files, feed).select("object_key", "body"), "object_key")
+def _payloads(files: DataFrame, schema: str) -> DataFrame:
+    return read_json_bodies(spread(files.select("object_key", "body"), "object_key"), schema)
 
 
 def _explode_items(payloads: DataFrame, items: str, details: Mapping[str, Column]) -> DataFrame:
@@ -54,7 +53,7 @@ def _explode_items(payloads: DataFrame, items: str, details: Mapping[str, Column
 
 def read_macro_files(files: DataFrame) -> DataFrame:
     """One row per observation; the series id is the payload's, even if the key disagrees."""
-    payloads = read_json_bodies(files.select("object_key", "body"), MACRO_SNAPSHOT)
+    payloads = _payloads(files, MACRO_SNAPSHOT)
     return _explode_items(payloads, "observations", {"series_id": F.col("series_id")}).select(
         "object_key",
         "position",
@@ -68,7 +67,7 @@ def read_macro_files(files: DataFrame) -> DataFrame:
 
 def read_labor_files(files: DataFrame) -> DataFrame:
     """One row per item; only months are dated, but annual averages and quarters stay."""
-    payloads = read_json_bodies(files.select("object_key", "body"), LABOR_SNAPSHOT)
+    payloads = _payloads(files, LABOR_SNAPSHOT)
     details = {"series_id": F.col("series_id"), "extracted_at": utc_time("extracted_at")}
     return _explode_items(payloads, "data", details).select(
         "object_key",
@@ -94,8 +93,9 @@ def _read_by_header(
     """Pick fields from the records by the ``names`` of their own file's header.
 
     A ragged record keeps its number and its ``raw_fields`` but supplies no field, since they may
-    have shifted. A file that cannot be parsed, or whose header has none of the ``telltales``, gives
-    one row without a record number. ``problem`` says which of these happened.
+    have shifted. A file that cannot be parsed, whose header has none of the ``telltales`` or that
+    has nothing but a header gives one row without a record number. ``problem`` says which of these
+    happened.
     """
 
     def place(candidates: Sequence[str]) -> Column:
@@ -107,11 +107,11 @@ def _read_by_header(
     places = {f"{name}_at": place(candidates) for name, candidates in fields.items()}
     located = with_columns_once(blocks.withColumn("names", names), {**places, "flaw": file_problem})
 
-    usable = F.col("flaw").isNull()
-    records = explode_records(
-        located.where(usable | (F.col("first_record") == 1)).withColumn(
-            "records", F.when(usable, F.col("records")).otherwise(F.array("header"))
-        )
+    is_header, usable = F.col("record_no") == 0, F.col("flaw").isNull()
+    records = (
+        explode_records(located)
+        .withColumn("flaw", F.coalesce("flaw", F.when(is_header & F.col("alone"), "no_records")))
+        .where(is_header != usable)
     )
     problem = F.coalesce("flaw", F.when(F.col("ragged"), RAGGED))
     sound = problem.isNull()
@@ -153,7 +153,7 @@ def records_only(rows: DataFrame) -> DataFrame:
 def read_payloads(files: DataFrame, feed: str) -> DataFrame:
     """Series snapshots as rows of the feed's payload table; the key's hash is the payload_id."""
     schema = {feeds.MACRO: MACRO_SNAPSHOT, feeds.LABOR: LABOR_SNAPSHOT}[feed]
-    payloads = read_json_bodies(files.select("object_key", "body"), schema)
+    payloads = _payloads(files, schema)
     origin = {"payload_id": F.xxhash64("object_key"), "pulled": key_pull_date("object_key")}
     return payloads.withColumns(origin).drop("object_key", "shape")
 
@@ -199,8 +199,8 @@ def melt_wide_files(files: DataFrame, states: DataFrame) -> DataFrame:
             state.alias("state"), (F.array_position(header, state) - 1).cast("int").alias("at")
         ),
     )
-    records = explode_records(wide.withColumn("columns", columns)).where(~F.col("ragged"))
-    weeks = records.withColumns(
+    records = explode_records(wide.withColumn("columns", columns))
+    weeks = records.where((F.col("record_no") > 0) & ~F.col("ragged")).withColumns(
         {
             "week_year": parse_count(F.get("fields", 0), 4),
             "week_no": parse_count(F.get("fields", 1), 4),

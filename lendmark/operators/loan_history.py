@@ -11,7 +11,7 @@ from lendmark.operators.loans import (
     rows_of_files,
 )
 from lendmark.operators.ranking import latest_per_key
-from lendmark.operators.scaling import checkpoint
+from lendmark.scaling import checkpoint
 
 # Of several rows of one loan, the one with the greatest of these is its current record.
 RECORD_ORDER = ("as_of", "pulled", "row_id")

@@ -20,7 +20,7 @@ from lendmark.functions.parsing import (
     trimmed_match,
 )
 from lendmark.functions.periods import fiscal_year
-from lendmark.operators.scaling import rows_matching, union_all, with_columns_once
+from lendmark.scaling import rows_matching, union_all, with_columns_once
 
 FILE_KEY = ("source", "stem", "as_of", "pulled")
 
@@ -62,9 +62,20 @@ def rows_of_files(raw: DataFrame, files: DataFrame, recency: int = 1) -> DataFra
     return rows_matching(raw, files.where(F.col("recency") == recency).select(*FILE_KEY))
 
 
+def current_files(raw: DataFrame) -> DataFrame:
+    """Each stem's newest file: greatest as-of date, then pull date.
+
+    Both dates are packed into one number, since ordering by a struct would sort the raw rows.
+    """
+    recency = F.shiftleft(F.unix_date("as_of").cast("bigint"), 32) + F.unix_date("pulled")
+    return raw.groupBy("source", "stem").agg(
+        F.max("as_of").alias("as_of"), F.max_by("pulled", recency).alias("pulled")
+    )
+
+
 def current_rows(raw: DataFrame) -> DataFrame:
-    """The rows of each stem's newest file: greatest as-of date, then pull date."""
-    return rows_of_files(raw, ranked_files(raw))
+    """The rows of each stem's newest file. The scan skips what holds only older files."""
+    return rows_matching(raw, current_files(raw))
 
 
 @cache

@@ -12,9 +12,9 @@ from lendmark.functions.statistics import correlation
 from lendmark.operators.asof import Reading, with_readings
 from lendmark.operators.observations import SERIES_KEY, is_series
 from lendmark.operators.regression import least_squares
-from lendmark.operators.scaling import checkpoint, union_all
 from lendmark.operators.series import monthly_grid
 from lendmark.operators.volume import add_up, approval_month, every_month, volume_by
+from lendmark.scaling import checkpoint, union_all
 
 # Rates are rising or falling if they moved by more than this many points in half a year.
 RATE_MOVE = 0.25

@@ -12,8 +12,8 @@ from lendmark.functions.periods import periods_earlier
 from lendmark.operators.geography import with_county
 from lendmark.operators.neighbors import nearest_profiles
 from lendmark.operators.ranking import top_per_key, with_amount_rank
-from lendmark.operators.scaling import checkpoint
 from lendmark.operators.volume import volume_by
+from lendmark.scaling import checkpoint
 
 MARKET = ("market_type", "market")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark.functions import ColumnOrName
-from lendmark.operators.scaling import join_summary
+from lendmark.scaling import join_summary
 
 # Amounts are ranked in bands whose ends differ by about 1/this, so that a market is split.
 BANDS_PER_E_FOLD = 32

@@ -1,12 +1,14 @@
 """Describe the snapshot store: what each file is, and how it differs from the pull before."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.functions.keys import KEY_FORMS, in_folders, key_folder, parse_key
 from lendmark.functions.numbers import size_mb
-from lendmark.operators.scaling import with_columns_once
+from lendmark.scaling import with_columns_once
 from lendmark.sources.csv_bodies import header_names
 
 
@@ -16,6 +18,11 @@ def of_feeds(files: DataFrame, *feed_names: str) -> DataFrame:
     return files.where(in_folders("object_key", *feed_names) & well_formed)
 
 
+def pulled_on(files: DataFrame, day: date) -> DataFrame:
+    """The files whose key carries a day just before its extension."""
+    return files.where(F.col("object_key").contains(f"_{day:%Y%m%d}."))
+
+
 def with_key_parts(files: DataFrame, *feed_names: str) -> DataFrame:
     """Add feed, name, as_of, pulled and file_format; all are null for a key of another form."""
     parsed = with_columns_once(files, {"key_parts": parse_key("object_key", *feed_names)})

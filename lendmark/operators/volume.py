@@ -7,7 +7,7 @@ from lendmark import feeds
 from lendmark.functions import ColumnOrName
 from lendmark.functions.numbers import dollars, ratio, total
 from lendmark.functions.periods import months_from, period_start
-from lendmark.operators.scaling import checkpoint, union_all
+from lendmark.scaling import checkpoint, union_all
 
 GRAINS = ("month", "quarter", "fiscal_year")
 

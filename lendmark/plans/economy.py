@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmark import feeds
 from lendmark.operators import demand, macro
 from lendmark.operators.constraints import NotNull, Unique, enforce
-from lendmark.operators.scaling import checkpoint
 from lendmark.plans.inputs import Inputs
 from lendmark.plans.registry import job
+from lendmark.scaling import checkpoint
 from lendmark.sources.warehouse import Warehouse
 
 STATE_QUARTERS = "marts/state_quarters"

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmark import feeds
 from lendmark.operators import formation, observations, series
-from lendmark.operators.scaling import union_all
 from lendmark.plans import defaults
 from lendmark.plans.inputs import SERIES_TABLES, Inputs
 from lendmark.plans.registry import job
+from lendmark.scaling import union_all
 
 
 @job()

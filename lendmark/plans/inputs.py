@@ -9,7 +9,7 @@ from lendmark import feeds
 from lendmark.operators.formation import clean_weeks
 from lendmark.operators.loans import clean_loans, current_rows, stack_programs
 from lendmark.operators.observations import dated_items, newest_observations
-from lendmark.operators.scaling import spread, union_all
+from lendmark.scaling import spread, union_all
 from lendmark.sources.tables import Tables
 
 LOAN_TABLES = ("raw_loans_7a", "raw_loans_504")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions.numbers import size_mb
 from lendmark.operators import landing
-from lendmark.operators.scaling import checkpoint
 from lendmark.plans import reports
 from lendmark.plans.registry import Report, job
+from lendmark.scaling import checkpoint
 from lendmark.sources.object_store import ObjectStore
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse

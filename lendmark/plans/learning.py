@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.models import chargeoff, forecast, sectors, segments
 from lendmark.operators import features, macro
-from lendmark.operators.scaling import checkpoint
 from lendmark.plans import reports
 from lendmark.plans.inputs import Inputs
 from lendmark.plans.registry import job
+from lendmark.scaling import checkpoint
 from lendmark.sources.warehouse import Warehouse
 
 LOAN_FEATURES = "features/loans"

@@ -1,7 +1,8 @@
 """Jobs that load landed files into the raw layer.
 
 ``raw/{feed}`` holds every row, with a ``problem`` on those that were refused, and
-``quarantine/{feed}`` holds the refused ones alone. With ``pulled``, only that day is loaded.
+``quarantine/{feed}`` holds the refused ones alone; a pull that was loaded again without any leaves
+a blank row there. With ``pulled``, only that day is loaded.
 """
 
 from datetime import date
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.operators import loading
-from lendmark.operators.scaling import checkpoint, rows_matching
-from lendmark.operators.snapshots import of_feeds, with_key_parts
+from lendmark.operators.snapshots import of_feeds, pulled_on, with_key_parts
 from lendmark.plans import reports
 from lendmark.plans.registry import job
+from lendmark.scaling import checkpoint, rows_matching
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 
@@ -25,21 +26,23 @@ def load_feed(tables: Tables, house: Warehouse, feed: str, pulled: date | None =
     A series or formation pull is replaced as a whole. Loan files are large and may be fetched
     again one by one, so each replaces only its own rows.
     """
-    landed = tables.landed_files()
-    if pulled:
-        landed = landed.where(F.col("object_key").contains(f"_{pulled:%Y%m%d}."))
-    read, partition_by = loading.RAW_LAYOUTS[feed]
-    keys = checkpoint(with_key_parts(of_feeds(landed, feed).select("object_key"), feed))
-    pulls = keys.select(*partition_by).distinct()
-    table, rows = f"raw/{feed}", read(loading.feed_files(landed, feed))
+    table, (read, partition_by) = f"raw/{feed}", loading.RAW_LAYOUTS[feed]
+
+    def choose(files: DataFrame) -> DataFrame:
+        return of_feeds(pulled_on(files, pulled) if pulled else files, feed)
+
+    keys = choose(tables.landed_files()).select("object_key")
+    pulls = checkpoint(with_key_parts(keys, feed).select(*partition_by).distinct())
 
     def replace_files(stored: DataFrame, new: DataFrame) -> DataFrame:
         return new.unionByName(stored.join(keys, "object_key", "left_anti"))
 
     if feed == feeds.LOANS:
-        house.merge(table, rows, partition_by, replace_files, covering=pulls)
+        rows = read(tables.landed_pieces(choose))
+        house.merge(table, rows, partition_by, replace_files, touched=pulls)
     else:
-        house.replace_partitions(table, rows, partition_by, covering=pulls)
+        rows = read(choose(tables.landed_files()))
+        house.replace_partitions(table, rows, partition_by)
 
     loaded = rows_matching(house.read(table, rows.schema), pulls)
     refused = loaded.where(F.col("problem").isNotNull()).hint("rebalance", *partition_by)
@@ -113,5 +116,5 @@ def melt_formation_files(
 ) -> DataFrame:
     """Turn the formation files that have one column per state into rows of state and week."""
     tables = Tables(spark, data_dir, store)
-    files = loading.feed_files(tables.landed_files(), feeds.FORMATION)
+    files = of_feeds(tables.landed_files(), feeds.FORMATION)
     return loading.melt_wide_files(files, tables.read("state_regions"))

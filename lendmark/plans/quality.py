@@ -9,6 +9,7 @@ from lendmark.operators import file_checks, snapshots
 from lendmark.plans import reports
 from lendmark.plans.defaults import BACKFILL_END, BACKFILL_START, LOAN_AS_OF, RUN_DATE
 from lendmark.plans.registry import job
+from lendmark.scaling import row_per_value
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 
@@ -75,11 +76,15 @@ def _record_verdicts(tables: Tables, house: Warehouse, run_dates: list[date], as
     verdicts = file_checks.check_all_feeds(
         tables.landed_files(), tables.landed_outlines(), tables.manifest(), run_dates, as_of
     )
-    days = house.spark.range(1).select(F.explode(F.lit(run_dates)).alias("run_date"))
+    days = row_per_value(house.spark, "run_date", run_dates)
     house.replace_partitions(VERDICTS, verdicts, ["run_date"], covering=days)
     house.replace_partitions(CHECKED_DATES, days.withColumn("as_of", F.lit(as_of)), ["run_date"])
 
 
+def _stored_verdicts(house: Warehouse) -> DataFrame:
+    return house.read(VERDICTS, file_checks.VERDICT_SCHEMA).where(F.isnotnull("entity"))
+
+
 @job(fails_when="feed = 'all' AND exit_code <> 0", report=reports.all_rows("summary"))
 def daily_check_summary(
     spark: SparkSession,
@@ -97,7 +102,7 @@ def daily_check_summary(
     house = Warehouse(spark, warehouse)
     _record_verdicts(Tables(spark, data_dir, store), house, [run_date], as_of)
     of_the_day = F.col("run_date") == run_date
-    verdicts = house.read(VERDICTS, file_checks.VERDICT_SCHEMA).where(of_the_day)
+    verdicts = _stored_verdicts(house).where(of_the_day)
     summary = file_checks.summarize_verdicts(verdicts).withColumn("run_date", F.lit(run_date))
     house.replace_partitions(SUMMARIES, summary, ["run_date"])
     return house.read(SUMMARIES, summary.schema).where(of_the_day).drop("run_date")
@@ -133,7 +138,7 @@ def backfill_checks(
     for first in range(0, len(unfinished), days_per_commit):
         _record_verdicts(tables, house, unfinished[first : first + days_per_commit], as_of)
 
-    verdicts = house.read(VERDICTS, file_checks.VERDICT_SCHEMA).where(in_range)
+    verdicts = _stored_verdicts(house).where(in_range)
     return verdicts.select("run_date", "entity", "feed", "passed", "missing")
 
 

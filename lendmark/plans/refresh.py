@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions.keys import in_folders
 from lendmark.operators import file_checks, loading, loans, observations
+from lendmark.operators.file_checks import passing_files
 from lendmark.operators.industries import funding_by
-from lendmark.operators.scaling import checkpoint, rows_matching, union_all
-from lendmark.operators.volume import approval_month, volume_by
+from lendmark.operators.volume import add_up, approval_month, volume_by
 from lendmark.plans import defaults, reports
 from lendmark.plans.inputs import Inputs
 from lendmark.plans.registry import Report, job
+from lendmark.scaling import checkpoint, rows_matching, union_all
 from lendmark.sources.warehouse import Warehouse
 
 FUNDING_MART = "marts/funding"
@@ -22,11 +23,11 @@ LOAN_GATE = "quality/refused_loan_files"
 SERIES_GATE = "quality/refused_series_files"
 DAILY_OBSERVATIONS = "staged/daily_observations"
 MONTHLY_VOLUME = "marts/monthly_volume"
-VOLUME_SOURCES = "marts/monthly_volume_sources"
 
 _SERIES_CHECKS = {feeds.MACRO: file_checks.check_macro, feeds.LABOR: file_checks.check_labor}
 _VOLUME_SCHEMA = (
-    "program string, stem string, pulled date, month_start date, loans bigint, amount decimal(28,2)"
+    "program string, stem string, as_of date, pulled date, month_start date, loans bigint,"
+    " amount decimal(28,2)"
 )
 
 
@@ -79,7 +80,7 @@ def quarterly_loan_refresh(
     verdicts = layer("verdicts", checks)
     _record_refusals(house, LOAN_GATE, verdicts)
 
-    passing = file_checks.passing_files(inputs.landed_files(), verdicts, run_date)
+    passing = inputs.landed_pieces(lambda files: passing_files(files, verdicts, run_date))
     records = loading.as_raw_loans(layer("raw", loading.read_loan_files(passing)))
     layer("rejects", loans.rejected_rows(records))
     staged = layer("staged", loans.clean_loans(records))
@@ -96,7 +97,7 @@ def _checked_pull(inputs: Inputs, house: Warehouse, run_date: date) -> DataFrame
     items = []
     for feed in _SERIES_CHECKS:
         of_feed = files.where(in_folders("object_key", feed))
-        passing = file_checks.passing_files(of_feed, verdicts, run_date)
+        passing = passing_files(of_feed, verdicts, run_date)
         items.append(observations.dated_items(loading.read_payloads(passing, feed), feed))
     return observations.newest_observations(union_all(items))
 
@@ -135,20 +136,23 @@ def daily_series_refresh(
     return house.read(DAILY_OBSERVATIONS, pull.schema).withColumn("action", action).drop("bucket")
 
 
+def _stored_volume(house: Warehouse) -> DataFrame:
+    # A partition folder cannot tell empty text from null, and a stem is never null.
+    return house.read(MONTHLY_VOLUME, _VOLUME_SCHEMA).fillna("", subset=["stem"])
+
+
 def refresh_monthly_volume(raw: DataFrame, house: Warehouse) -> None:
-    """Rewrite the stored monthly volume of the stems whose current file is not the recorded one.
+    """Rewrite the stored monthly volume of the stems that were not built from their current file.
 
-    The record of source files is written last, so a refresh that stopped does its stems again.
+    A stem is one small file whose rows name their source, so a refresh that stopped does exactly
+    the remaining stems again. A row with no month and no loans names it even if no other does.
     """
-    files = loans.ranked_files(raw).where(F.col("recency") == 1).select(*loans.FILE_KEY)
-    changed = checkpoint(files.subtract(house.read(VOLUME_SOURCES, files.schema)))
-    if changed.isEmpty():
-        return
-    staged = loans.clean_loans(rows_matching(raw, changed), keep=["pulled"])
-    volume = volume_by(staged, "program", "stem", "pulled", approval_month())
-    stems = changed.select(F.col("source").alias("program"), "stem")
-    house.replace_partitions(MONTHLY_VOLUME, volume, stems.columns, covering=stems)
-    house.replace_partitions(VOLUME_SOURCES, changed, ["source", "stem"])
+    source = ["program", "stem", "as_of", "pulled"]
+    changed = checkpoint(loans.current_files(raw).subtract(_stored_volume(house).select(*source)))
+    staged = loans.clean_loans(rows_matching(raw, changed), keep=["as_of", "pulled"])
+    volumes = union_all([volume_by(staged, *source, approval_month()), changed.toDF(*source)])
+    by_stem = add_up(volumes.repartition("program", "stem"), *source, "month_start")
+    house.replace_partitions(MONTHLY_VOLUME, by_stem, ["program", "stem"])
 
 
 @job(report=reports.counts_by("stem", "rewritten"))
@@ -165,9 +169,8 @@ def incremental_volume_refresh(
     ``rewritten`` marks the stems whose file was pulled after that day.
     """
     raw, house = Inputs(spark, data_dir).raw_loans(), Warehouse(spark, warehouse)
-    if not house.exists(VOLUME_SOURCES):
+    if not house.exists(MONTHLY_VOLUME):
         refresh_monthly_volume(raw.where(F.col("pulled") <= built_through), house)
     refresh_monthly_volume(raw, house)
-    # A partition folder cannot tell empty text from null, and a stem is never null.
-    volume = house.read(MONTHLY_VOLUME, _VOLUME_SCHEMA).fillna("", subset=["stem"])
-    return volume.withColumn("rewritten", F.col("pulled") > built_through).drop("pulled")
+    volume = _stored_volume(house).where(F.col("loans") > 0)
+    return volume.withColumn("rewritten", F.col("pulled") > built_through).drop("as_of", "pulled")

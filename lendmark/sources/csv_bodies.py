@@ -1,137 +1,83 @@
-"""Split CSV bodies into records.
+"""Split CSV bodies into records and fields, with Spark's string functions.
 
 Records end with LF, CRLF or the file. A field that starts with a double quote may hold commas,
 line breaks and doubled quotes; left open, it runs to the end of the file. Spark's CSV source
-cannot read a column of bodies that each have their own header, and hides the blank lines and stray
-carriage returns that the checks must see. So only the splitting runs in Arrow batches; finding
-fields by their header, typing and judging are Spark expressions.
-"""
+cannot read a column of bodies that each have their own header, and hides the blank lines, ragged
+records and stray carriage returns that the checks must see.
 
-import csv
-import io
-from collections.abc import Iterator
-from itertools import islice
+Every quantifier below is possessive, so matching takes linear time and no stack.
+"""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from lendmark.functions import ColumnOrName
-from lendmark.shipping import ship_with_tasks
 
-ship_with_tasks(__name__)
+from lendmark.functions import ColumnOrName, as_column
+from lendmark.scaling import spread, with_columns_once
 
 # Under strict reading, a longer field means that the file is not the CSV it claims to be.
 MAX_FIELD_CHARS = 131_072
 
+# A file of more bytes is cut into blocks of this many records, which tasks can share.
+MAX_UNCUT_BYTES = 2**18
 RECORDS_PER_BLOCK = 2_000
-BYTES_PER_BATCH = 8 * 2**20
 
-_BLOCKS = (
-    "object_key string, header array<string>, first_record bigint, records array<array<string>>"
-)
-_ANY_LENGTH = 2**31 - 1
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_IN_QUOTES}"?+'
+_NO_BREAK = rf'[^"\r\n]++|(?<![^,\n]){_QUOTED}|"'
 
-# Stands in for a carriage return that is data. No UTF-8 decoder yields half a surrogate pair.
-_LITERAL_CR = "\ud800"
+RECORD = rf"(?:{_NO_BREAK}|\r(?!\n))++"
+"""A record that is not blank, without its line break; a lone carriage return is data."""
 
+_BLOCK = rf"(?:{RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+"
+_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
-def _lines(body: bytes, encoding: str) -> io.TextIOWrapper:
-    return io.TextIOWrapper(io.BytesIO(body), encoding, errors="replace", newline="\n")
 
+def decoded(body: ColumnOrName) -> Column:
+    """Bytes as text, with U+FFFD for what is not UTF-8."""
+    return F.make_valid_utf8(as_column(body).cast("string"))
 
-def _strict_shape(body: bytes) -> dict[str, int] | None:
-    """The number of records and the width of the first, or None if strict reading fails."""
-    csv.field_size_limit(MAX_FIELD_CHARS)
-    widths = map(len, csv.reader(_lines(body, "utf-8")))
-    try:
-        first = list(islice(widths, 1))
-        return {"n_records": len(first) + sum(1 for _ in widths), "n_columns": sum(first)}
-    except csv.Error:
-        return None
 
+def _records(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
-def _records(body: bytes) -> Iterator[list[str]]:
-    """The non-blank records without a leading BOM; a carriage return within a line is data."""
-    csv.field_size_limit(_ANY_LENGTH)
-    lines = _lines(body, "utf-8-sig")
-    if body.count(b"\r") == body.count(b"\r\n"):
-        return filter(None, csv.reader(lines))
-    masked = (line.replace("\r", _LITERAL_CR).replace(f"{_LITERAL_CR}\n", "\r\n") for line in lines)
-    records = filter(None, csv.reader(masked))
-    return ([field.replace(_LITERAL_CR, "\r") for field in record] for record in records)
 
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_extract(field, rf'\A"({_IN_QUOTES})', 1)
+    after = F.substr(field, F.length(inside) + 3)
+    plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), plain).otherwise(field)
 
-def _blocks(key: str, body: bytes, strict: bool) -> Iterator[dict]:
-    records = iter(()) if strict and _strict_shape(body) is None else _records(body)
-    header, first_record = next(records, None), 1
-    while True:
-        block = list(islice(records, RECORDS_PER_BLOCK))
-        yield {"object_key": key, "header": header, "first_record": first_record, "records": block}
-        if len(block) < RECORDS_PER_BLOCK:
-            return
-        first_record += len(block)
-
-
-def read_csv_blocks(files: DataFrame, strict: bool) -> DataFrame:
-    """Split ``(object_key, body)`` rows into blocks of records that carry their file's header.
 
-    Columns: object_key, header, first_record (counted from 1 after the header) and records. Every
-    file gives at least one block; its header is null if the file is blank or, with ``strict``, has
-    a stray carriage return or an overlong field. Blocks keep rows small however large a file is,
-    and let header lookups run once per block instead of once per record.
-    """
-    schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
+def _fields(record: Column) -> Column:
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",((?:{_QUOTED})?+[^,]*+)"))
+    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(
+        F.split(record, ",")
+    )
 
-    def split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, n_bytes = [], 0
-        for batch in batches:
-            for key, body in zip(batch["object_key"], batch["body"]):
-                for block in _blocks(key.as_py(), body.as_py(), strict):
-                    ready.append(pa.RecordBatch.from_pylist([block], schema))
-                    n_bytes += ready[-1].get_total_buffer_size()
-                    if n_bytes >= BYTES_PER_BATCH:
-                        yield pa.concat_batches(ready)
-                        ready, n_bytes = [], 0
-        if ready:
-            yield pa.concat_batches(ready)
 
-    return files.select("object_key", "body").mapInArrow(split_batches, _BLOCKS)
+def _has_stray_return(text: Column) -> Column:
+    return text.contains("\r") & ~text.rlike(rf"\A(?:{_NO_BREAK}|\r*+\n|\r++\z)*+\z")
 
 
-def explode_records(blocks: DataFrame) -> DataFrame:
-    """One row per record of the blocks, with record_no, fields and whether it is ragged."""
-    others = [name for name in blocks.columns if name != "records"]
-    records = blocks.select(*others, F.posexplode("records").alias("offset", "fields"))
-    return records.withColumns(
-        {
-            "record_no": F.col("first_record") + F.col("offset"),
-            "ragged": F.size("fields") != F.size("header"),
-        }
-    ).drop("first_record", "offset")
+def breaks_strict_reading(text: Column) -> Column:
+    """True if an unquoted carriage return stands before a line's end, or a field is overlong."""
 
+    def is_long(part: Column) -> Column:
+        return F.length(part) > MAX_FIELD_CHARS
 
-def csv_shape(body: ColumnOrName) -> Column:
-    """A struct of n_records (blank lines count) and n_columns; null if strict reading fails."""
-    kind = pa.struct([("n_records", pa.int64()), ("n_columns", pa.int32())])
+    overlong = F.exists(_records(text), lambda one: is_long(one) & F.exists(_fields(one), is_long))
+    return _has_stray_return(text) | (is_long(text) & overlong)
 
-    @F.arrow_udf("struct<n_records: bigint, n_columns: int>")
-    def measure(bodies: pa.Array) -> pa.Array:
-        return pa.array([_strict_shape(each.as_py()) for each in bodies], kind)
 
-    return measure(body)
+def count_records(text: Column) -> Column:
+    """The number of records, the header and blank lines included."""
+    return F.regexp_count(text, F.lit(rf"{RECORD}(?:\r?\n)?+|\r?\n"))
 
 
-def _header_names(line: bytes | None) -> list[str] | None:
-    if line is None:
-        return []
-    csv.field_size_limit(_ANY_LENGTH)
-    try:
-        return next(csv.reader([line.decode("utf-8", "replace").strip()])) or None
-    except csv.Error:
-        return None
+def first_record_width(text: Column) -> Column:
+    """The number of fields in the first record; 0 if that is a blank line."""
+    first = F.regexp_extract(text, rf"\A{RECORD}", 0)
+    return F.when(first == "", 0).otherwise(F.size(_fields(first)))
 
 
 def header_names(first_line: ColumnOrName) -> Column:
@@ -139,12 +85,64 @@ def header_names(first_line: ColumnOrName) -> Column:
 
     Null if the line is blank or has a stray carriage return; empty if there is no complete line.
     """
+    padding = rf"\A{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z"
+    line = F.regexp_replace(decoded(first_line), padding, "")
+    return F.when(F.isnull(first_line), F.array()).when(
+        (line != "") & ~_has_stray_return(line), _fields(line)
+    )
+
+
+def read_csv_blocks(files: DataFrame, strict: bool) -> DataFrame:
+    """Cut ``(object_key, body)`` rows into blocks of whole records that carry their file's header.
+
+    Columns: object_key, header, first_record and the ``block``'s text. A leading BOM is dropped
+    and blank lines get no number; the header is record 0. Every file gives at least one block,
+    whose header is null if the file is blank or, with ``strict``, breaks strict reading.
+
+    Blocks let many tasks share one large file, and let header lookups run once per block instead
+    of once per record. A row with ``records_before`` is a later piece of its file, under a copy of
+    the header.
+    """
+    text = F.col("text")
+    texts = files.withColumn("text", decoded("body"))
+    if strict:
+        texts = texts.withColumn("text", F.when(~breaks_strict_reading(text), text))
+    texts = texts.withColumn("text", F.substr(text, text.startswith("﻿").cast("int") + 1))
+
+    cut = F.regexp_extract_all(text, F.lit(_BLOCK), 0)
+    parts = {
+        "blocks": F.when(F.octet_length(text) > MAX_UNCUT_BYTES, cut).otherwise(F.array(text)),
+        "first": F.regexp_extract(text, RECORD, 0),
+    }
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
+    blocks = with_columns_once(texts, parts).select(
+        "object_key",
+        "first",
+        before.cast("bigint").alias("records_before"),
+        F.posexplode_outer("blocks").alias("block_no", "block"),
+    )
+    blocks = spread(blocks.fillna(0), "object_key", "records_before", "block_no")
+    first = F.col("first")
+    return with_columns_once(blocks, {"header": F.when(first != "", _fields(first))}).drop("first")
 
-    @F.arrow_udf("array<string>")
-    def split_lines(lines: pa.Array) -> pa.Array:
-        return pa.array([_header_names(line) for line in lines.to_pylist()], pa.list_(pa.string()))
 
-    return split_lines(first_line)
+def explode_records(blocks: DataFrame) -> DataFrame:
+    """One row per record of the blocks: record_no, fields, ragged and whether it is ``alone``.
+
+    A file without a header still gives its record 0, with null fields.
+    """
+    listed = with_columns_once(
+        blocks, {"records": _records(F.col("block")), "n_columns": F.size("header")}
+    )
+    records = listed.withColumn("alone", F.size("records") == 1).select(
+        "*", F.posexplode_outer("records").alias("offset", "record")
+    )
+    in_piece = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.coalesce("offset", F.lit(0))
+    numbered = records.where((in_piece > 0) | (F.col("records_before") == 0)).withColumn(
+        "record_no", F.col("records_before") + in_piece
+    )
+    split = with_columns_once(numbered, {"fields": _fields(F.col("record"))})
+    return split.withColumn("ragged", F.size("fields") != F.col("n_columns"))
 
 
 def outline_bodies(files: DataFrame) -> DataFrame:

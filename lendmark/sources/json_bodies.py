@@ -1,23 +1,20 @@
-"""Read JSON bodies strictly, into a declared schema.
+"""Read JSON bodies strictly, into a declared schema, with Spark's own parser.
 
-``from_json`` stops at the end of the first value and forgives what follows, and ``try_parse_json``
-refuses NaN and repeated keys, so neither can say whether a file is valid JSON. Decoding therefore
-runs in Arrow batches; every rule about the content is a Spark expression elsewhere.
+``from_json`` stops after the first value and forgives whatever follows, and ``try_parse_json``
+refuses NaN and repeated keys, so neither can say by itself whether a file is valid JSON. Each body
+is therefore framed as the first element of a list that ends in a marker: it is exactly one JSON
+value if the parser finds that marker in second place.
 """
 
 import json
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from lendmark.functions import ColumnOrName
-from lendmark.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
+from lendmark.functions import ColumnOrName, as_column
+from lendmark.scaling import with_columns_once
 
 # What a body turned out to be. MISFIT is an object with something else where a list belongs.
 INVALID = "invalid"
@@ -25,45 +22,49 @@ NOT_AN_OBJECT = "not_an_object"
 MISFIT = "misfit"
 OBJECT = "object"
 
+_FRAME = "lendmark_frame"
+_MARKER = f'{{"{_FRAME}":"end"}}'
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
 
-def _as_text(value: object) -> str:
-    """Text as it is and anything else as JSON; half a surrogate pair cannot be stored."""
-    text = value if isinstance(value, str) else json.dumps(value)
-    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+# Values that count as an empty list where a list belongs.
+_EMPTY_VALUES = ("", "[]", "{}", "false", "0")
 
 
-def _conform(value: object, kind: pa.DataType, trust_items: bool) -> object:
-    """Fit a decoded value to its declared type, with null for what does not fit.
+def _framed_values(text: Column, kind: DataType) -> Column:
+    """The text's value and the marker; null if the text is no JSON or does not fit the type."""
+    schema = StructType().add(_FRAME, ArrayType(kind)).add("unparsed", StringType())
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f",{_MARKER}]}}"))
+    parsed = F.array(F.from_json(framed, schema, _STRICT))
+    whole = F.filter(parsed, lambda one: one.unparsed.isNull() & (F.size(one[_FRAME]) == 2))
+    return F.get(whole, 0)[_FRAME]
 
-    With ``trust_items``, lists of objects are left for Arrow to convert, which is much faster.
-    """
-    if pa.types.is_struct(kind):
-        if not isinstance(value, dict):
-            return None
-        return {part.name: _conform(value.get(part.name), part.type, trust_items) for part in kind}
-    if pa.types.is_list(kind):
-        if not isinstance(value, list):
-            return None
-        if trust_items and set(map(type, value)) == {dict}:
-            return value
-        return [_conform(item, kind.value_type, trust_items) for item in value]
-    return None if value is None else _as_text(value)
-
-
-def _decode(body: bytes | None, kind: pa.StructType) -> pa.StructArray:
-    """One body as a one-element array of the declared fields and its shape."""
-    try:
-        document = json.loads((body or b"").decode("utf-8"))
-    except (ValueError, RecursionError):
-        return pa.array([{"shape": INVALID}], kind)
-    if not isinstance(document, dict):
-        return pa.array([{"shape": NOT_AN_OBJECT}], kind)
-    lists = [document.get(part.name) or [] for part in kind if pa.types.is_list(part.type)]
-    document["shape"] = OBJECT if all(isinstance(found, list) for found in lists) else MISFIT
-    try:
-        return pa.array([_conform(document, kind, trust_items=True)], kind)
-    except (pa.ArrowException, UnicodeError):
-        return pa.array([_conform(document, kind, trust_items=False)], kind)
+
+def _with_text_items(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_text_items(f.dataType)) for f in kind])
+    return ArrayType(StringType()) if isinstance(kind, ArrayType) else kind
+
+
+def _parse_items(value: Column, kind: DataType) -> Column:
+    """Turn a value of the type :func:`_with_text_items` into ``kind``, item by item."""
+    if isinstance(kind, StructType):
+        return F.struct(*[_parse_items(value[f.name], f.dataType).alias(f.name) for f in kind])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        return F.transform(
+            value, lambda item: F.when(item.startswith("{"), F.from_json(item, kind.elementType))
+        )
+    return value
+
+
+def _shape_of_odd(text: Column, declared: StructType) -> Column:
+    """Why a body did not fit its schema."""
+    valid = F.get(_framed_values(text, StringType()), 1).eqNullSafe(_MARKER)
+    shape = F.when(~valid, INVALID).when(~text.rlike(r"\A\s*\{"), NOT_AN_OBJECT)
+    for field in declared:
+        if isinstance(field.dataType, ArrayType):
+            found = F.from_json(text, StructType().add(field.name, StringType()))[field.name]
+            shape = shape.when(~found.startswith("[") & ~found.isin(*_EMPTY_VALUES), MISFIT)
+    return shape.otherwise(OBJECT)
 
 
 def read_json_bodies(rows: DataFrame, schema: str) -> DataFrame:
@@ -72,19 +73,26 @@ def read_json_bodies(rows: DataFrame, schema: str) -> DataFrame:
     A valid body is one UTF-8 JSON value with only white space around it; NaN is allowed and the
     last of a repeated key counts. A field declared as text that holds anything else gives its
     JSON text. No body, however broken, fails the job or loses its row.
-    """
-    kept = [field for field in rows.schema if field.name != "body"]
-    decoded = StructType.fromDDL(f"shape string, {schema}")
-    output = StructType(kept + decoded.fields)
-    kind = to_arrow_type(decoded)
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            documents = pa.concat_arrays([_decode(body.as_py(), kind) for body in batch["body"]])
-            columns = [batch[field.name] for field in kept] + documents.flatten()
-            yield pa.RecordBatch.from_arrays(columns, output.names)
 
-    return rows.mapInArrow(decode_batches, output)
+    A body that fits the schema is parsed once. Only the others are looked at again, to tell what
+    is wrong with them and to save the items that do fit.
+    """
+    declared, text, fitted = StructType.fromDDL(schema), F.col("text"), F.col("fitted")
+    marked = StructType([*declared, StructField(_FRAME, StringType())])
+    texts = rows.withColumn("text", F.try_validate_utf8(F.col("body").cast("string")))
+    parsed = with_columns_once(texts, {"fitted": _framed_values(text, marked)})
+
+    fits = F.get(fitted, 0).isNotNull() & F.get(fitted, 1)[_FRAME].isNotNull()
+    salvaged = _parse_items(F.from_json(text, _with_text_items(marked)), marked)
+    findings = {
+        "shape": F.when(fits, OBJECT).otherwise(_shape_of_odd(text, declared)),
+        "document": F.when(fits, F.get(fitted, 0)).otherwise(salvaged),
+    }
+    return with_columns_once(parsed, findings).select(
+        *[name for name in rows.columns if name != "body"],
+        "shape",
+        *[F.when(is_object(), F.col("document")[name]).alias(name) for name in declared.names],
+    )
 
 
 def is_object() -> Column:
@@ -92,13 +100,27 @@ def is_object() -> Column:
     return F.col("shape").isin(OBJECT, MISFIT)
 
 
+def json_string(text: ColumnOrName) -> Column:
+    """A text in quotes, with the escapes that JSON needs."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def with_json_field(body: ColumnOrName, name: str, text: ColumnOrName) -> Column:
-    """A body that holds a JSON object, with one text field set and all others kept."""
+    """A body that holds a JSON object, with one text field set and all others kept.
+
+    The field is appended without parsing anything. Only the rare body that mentions its name
+    already is rewritten in Python, so that it does not end up with the key twice.
+    """
 
     @F.arrow_udf("binary")
-    def set_field(bodies: pa.Array, texts: pa.Array) -> pa.Array:
+    def rewrite(bodies: pa.Array, texts: pa.Array) -> pa.Array:
         pairs = zip(bodies.to_pylist(), texts.to_pylist())
-        stamped = [json.dumps(json.loads(old) | {name: new}).encode() for old, new in pairs]
+        stamped = [old and json.dumps(json.loads(old) | {name: new}) for old, new in pairs]
         return pa.array(stamped, pa.binary())
 
-    return set_field(body, text)
+    document = as_column(body).cast("string")
+    separator = F.when(document.contains(":"), ", ").otherwise("")
+    reopened = F.regexp_replace(document, r"\}\s*+\z", "")
+    appended = F.concat(reopened, separator, F.lit(f'"{name}": '), json_string(text), F.lit("}"))
+    rewritten = rewrite(F.when(document.contains(f'"{name}"'), as_column(body)), text)
+    return F.coalesce(rewritten, appended.cast("binary"))

@@ -4,6 +4,7 @@ Spark has no sink for single named files and its file sources skip empty ones, s
 list the store through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
+import codecs
 import hashlib
 import re
 import uuid
@@ -16,13 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmark.functions.parsing import percent_decoded, utc_clock
+from lendmark.scaling import checkpoint
 from lendmark.shipping import ship_with_tasks
+from lendmark.sources.csv_bodies import RECORD
 from lendmark.sources.paths import HadoopPath
 
 ship_with_tasks(__name__)
 
 MAX_FILE_NAME = 255
 RANGE_BYTES = 64 * 2**20
+PIECE_BYTES = 8 * 2**20
+BYTES_PER_TASK = 128 * 2**20
 
 _LISTING = pa.schema(
     [
@@ -73,6 +78,21 @@ def _first_line(stream: pa.NativeFile) -> bytes | None:
     return None
 
 
+def _pieces(stream: pa.NativeFile, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Cut a CSV file between records: each piece under the header, with the records before it."""
+    pattern, header, n_before = re.compile(RECORD.encode()), b"", 0
+    text = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while more := stream.read(piece_bytes):
+        starts = [record.start() for record in pattern.finditer(text)]
+        if len(starts) > 2:
+            # The last record may go on in what was just read.
+            header = header or text[: starts[1]]
+            yield n_before, text[: starts[-1]]
+            text, n_before = header + text[starts[-1] :], n_before + len(starts) - 2
+        text += more
+    yield n_before, text
+
+
 class ObjectStore:
     """Snapshots as real files. The root must be reachable from every executor."""
 
@@ -148,6 +168,27 @@ class ObjectStore:
         )
         return filled.unionByName(empty)
 
+    def csv_pieces(self, listed: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """Read some rows of the listing as object_key, records_before and body of their pieces.
+
+        Each piece is a small CSV file of its own, so no task holds a large file whole.
+        """
+        uri, listed = self._uri, checkpoint(listed.select("object_key", "path", "n_bytes"))
+        n_files, n_bytes = listed.agg(F.count("*"), F.sum("n_bytes")).first()
+        cores = self.spark.sparkContext.defaultParallelism
+        n_tasks = max(1, min(n_files, cores + (n_bytes or 0) // BYTES_PER_TASK))
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, _ = _connect(uri)
+            for file in (row for batch in batches for row in batch.to_pylist()):
+                with files.open_input_file(file["path"]) as stream:
+                    for n_before, body in _pieces(stream, piece_bytes):
+                        columns = [[file["object_key"]], [n_before], [body]]
+                        yield pa.record_batch(columns, ["object_key", "records_before", "body"])
+
+        shared_out = listed.repartitionByRange(n_tasks, "path")
+        return shared_out.mapInArrow(cut, "object_key string, records_before bigint, body binary")
+
     def outlines(self, range_bytes: int = RANGE_BYTES) -> DataFrame:
         """Outline files of any size: object_key, n_bytes, line_feeds and first_line.
 

@@ -18,6 +18,10 @@ class HadoopPath:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, not a folder, at the path."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def modified_at(self) -> int | None:
         """Milliseconds since 1970 of the last change; None if the path does not exist."""
         if not self.exists():
@@ -26,7 +30,7 @@ class HadoopPath:
 
     def is_empty(self) -> bool:
         """Whether the path is a file of zero bytes."""
-        return self.exists() and self._files.getFileStatus(self._path).getLen() == 0
+        return self.is_file() and self._files.getFileStatus(self._path).getLen() == 0
 
     def write_text(self, text: str) -> None:
         """Make the path a small file with this content."""

@@ -1,9 +1,10 @@
 """The input folder: one Parquet file or folder ``{name}.parquet`` per table."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendmark.sources.csv_bodies import outline_bodies
 from lendmark.sources.manifest import standard_manifest
@@ -32,17 +33,21 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is now."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        """A table as it is now. It may be partitioned by any of its columns."""
+        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+        return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files: those there now and those added later."""
-        # A file stream refuses a path that is a single file, but takes a glob that matches one.
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.data_dir)
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        schema, path = StructType.fromDDL(TABLE_SCHEMAS[name]), self.path(name)
+        if HadoopPath(self.spark, path).is_file():
+            # A file stream refuses a single file, but takes a glob that matches one.
+            literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.data_dir)
+            path = f"{literal}/{{{name}}}.parquet"
+        reader = self.spark.readStream.schema(schema)
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
         # By default a stream would ignore files that arrive with a modification time a week old.
-        return reader.option("maxFileAge", "36500d").parquet(f"{literal}/{{{name}}}.parquet")
+        return reader.option("maxFileAge", "36500d").parquet(path).to(schema)
 
     def stored_columns(self, name: str) -> list[str]:
         """The columns that a table really has; a declared column that it lacks reads as null."""
@@ -58,6 +63,12 @@ class Tables:
         """The landed files with their bodies."""
         return self.store.files() if self.store else self.read("landed_files")
 
+    def landed_pieces(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The CSV files that ``choose`` picks by object_key; a store reads them piece by piece."""
+        if self.store:
+            return self.store.csv_pieces(choose(self.store.listing()))
+        return choose(self.read("landed_files"))
+
     def landed_sizes(self) -> DataFrame:
         """object_key and n_bytes of the landed files; a store is only listed, not read."""
         sized = self.store.listing() if self.store else self.landed_outlines()

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmark.functions.parsing import percent_decoded
-from lendmark.operators.scaling import checkpoint, rows_matching
+from lendmark.scaling import checkpoint, rows_matching, union_all
 from lendmark.session import scratch_path
 from lendmark.sources.paths import HadoopPath
 
@@ -69,20 +68,15 @@ class Warehouse:
     ) -> None:
         """Replace the partitions that the rows fall in, and leave all others untouched.
 
-        ``covering`` lists the partitions that the write speaks for. Those of them that get no row
-        end up empty instead of keeping their old rows.
+        ``covering`` lists the partitions that the write speaks for. Spark leaves a partition alone
+        if it gets no row, so each of those is given one blank row in place of its old ones.
         """
-        old_files = None
         if covering is not None and self.exists(name):
-            old_files = checkpoint(self._files_in(name, rows.schema, covering))
+            rows = checkpoint(rows)
+            rows = union_all([rows, covering.subtract(rows.select(*covering.columns))])
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
             self.path(name), partitionBy=list(partition_by)
         )
-        if old_files is not None:
-            survivors = self._files_in(name, rows.schema, covering).intersect(old_files)
-            folders = survivors.select(F.regexp_replace("file", r"/[^/]*\z", "")).distinct()
-            for (folder,) in checkpoint(folders).toLocalIterator():
-                self.nothing(rows.schema).drop(*partition_by).write.parquet(folder, "overwrite")
 
     def merge(
         self,
@@ -90,11 +84,13 @@ class Warehouse:
         batch: DataFrame,
         partition_by: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        covering: DataFrame | None = None,
+        touched: DataFrame | None = None,
     ) -> None:
-        """Rewrite the partitions that a batch touches, or covers, as ``combine(stored, batch)``.
+        """Rewrite the partitions that a batch falls in as ``combine(stored, batch)``.
+
+        The batch has the table's columns, and combining it twice must equal combining it once. A
+        caller that knows the ``touched`` partitions saves a pass over the batch.
 
-        The batch has the table's columns, and combining it twice must equal combining it once.
         Spark swaps partitions one by one, so a stop in the middle could lose stored rows. The new
         partitions are therefore written beside the table first, and the next merge finishes a
         swap that was left open, which an empty receipt stands for.
@@ -102,24 +98,24 @@ class Warehouse:
         pending = f"{name}.pending"
         receipt = HadoopPath(self.spark, self.path(f"{name}.receipt"))
 
-        def swap_in(covered: DataFrame | None) -> None:
-            self.replace_partitions(name, self.read(pending, batch.schema), partition_by, covered)
+        def swap_in() -> None:
+            self.replace_partitions(name, self.read(pending, batch.schema), partition_by)
             receipt.write_text("merged\n")
 
         if receipt.is_empty():
-            swap_in(None)
+            swap_in()
         stored = self.read(name, batch.schema)
         if self.exists(name):
-            if covering is None:
+            if touched is None:
                 batch = checkpoint(batch)
-            touched = batch if covering is None else covering
-            stored = rows_matching(stored, touched.select(*partition_by).distinct())
+                touched = batch.select(*partition_by).distinct()
+            stored = rows_matching(stored, touched)
         if stored.isEmpty():
             self.replace_partitions(name, combine(self.nothing(batch.schema), batch), partition_by)
         else:
             self.write(pending, combine(stored, batch), partition_by)
             receipt.write_text("")
-            swap_in(covering)
+            swap_in()
 
     def upsert(
         self,
@@ -139,9 +135,3 @@ class Warehouse:
         """A table without rows, which the planner removes from the plans that it is part of."""
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(0).select(*nulls).where(F.lit(False))
-
-    def _files_in(self, name: str, schema: StructType, partitions: DataFrame) -> DataFrame:
-        stored = self.spark.read.schema(schema).parquet(self.path(name))
-        located = stored.select(*partitions.columns, F.col("_metadata.file_path").alias("uri"))
-        uris = rows_matching(located, partitions).select("uri").distinct()
-        return uris.select(percent_decoded("uri").alias("file"))

@@ -2,15 +2,16 @@
 
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.operators.loading import RAW_LAYOUTS
-from lendmark.operators.scaling import checkpoint, spread, union_all
 from lendmark.operators.snapshots import with_key_parts
 from lendmark.plans import reports
 from lendmark.plans.registry import job
+from lendmark.scaling import together
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream
@@ -21,36 +22,35 @@ _HISTORY_SCHEMA = (
 )
 
 
+def _ingest_feed(house: Warehouse, files: DataFrame, partition: str, feed: str) -> None:
+    """Write a feed's rows, and read the quarantine and the history off what was written."""
+    rows = house.write(f"ingest/raw/{feed}/{partition}", RAW_LAYOUTS[feed].read(files))
+    refused = F.isnotnull("problem")
+    # A CSV file without usable records is set aside as a whole, and has no row to count.
+    is_counted = F.isnotnull("record_no") if "record_no" in rows.columns else F.lit(True)
+    history = rows.groupBy("object_key", "pulled").agg(
+        F.count_if(~refused).alias("rows_loaded"),
+        F.count_if(refused & is_counted).alias("rows_refused"),
+    )
+    house.write(f"ingest/quarantine/{feed}/{partition}", rows.where(refused).hint("rebalance"))
+    house.write(f"{LOAD_HISTORY}/feed={feed}/{partition}", history)
+
+
 def ingest_batch(house: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add a batch of files to their feeds' raw and quarantine tables, and to the load history.
 
     A batch owns one partition of each table. If it comes again after a stop it overwrites that
-    partition, so no row is added twice.
+    partition, so no row is added twice. Its files are read once and shared by the feeds.
     """
-    partition = f"batch_id={batch_id}"
-    named = with_key_parts(batch, *feeds.FEEDS).where(F.col("feed").isNotNull())
-    files = checkpoint(spread(named.select("object_key", "feed", "pulled", "body"), "object_key"))
-    arrived = {row.feed for row in files.select("feed").distinct().collect()}
-    if not arrived:
-        return
-
-    written = []
-    for feed in sorted(arrived):
-        rows = RAW_LAYOUTS[feed].read(files.where(F.col("feed") == feed))
-        rows = house.write(f"ingest/raw/{feed}/{partition}", rows)
-        house.write(f"ingest/quarantine/{feed}/{partition}", rows.where(F.isnotnull("problem")))
-        written.append(rows.select("object_key", "problem"))
-
-    counts = (
-        union_all(written)
-        .groupBy("object_key")
-        .agg(
-            F.count_if(F.isnull("problem")).alias("rows_loaded"),
-            F.count("problem").alias("rows_refused"),
-        )
-    )
-    history = files.drop("body").join(counts, "object_key", "left").fillna(0)
-    house.write(f"{LOAD_HISTORY}/{partition}", history)
+    files = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loads = [
+            partial(_ingest_feed, house, files.where(files.feed == feed), f"{batch_id=}", feed)
+            for (feed,) in files.select("feed").distinct().collect()
+        ]
+        together(house.spark, *loads)
+    finally:
+        files.unpersist()
 
 
 @job(report=reports.counts_by("feed", "pulled"))
@@ -63,6 +63,7 @@ def auto_ingest_stream(
 ) -> DataFrame:
     """Load newly landed files into the raw layer, and return the history of all loaded files."""
     house = Warehouse(spark, warehouse)
-    arrivals = Tables(spark, data_dir).stream("landed_files")
+    named = with_key_parts(Tables(spark, data_dir).stream("landed_files"), *feeds.FEEDS)
+    arrivals = named.where(F.isnotnull("feed")).select("object_key", "feed", "body")
     run_stream(arrivals, house, "ingest", partial(ingest_batch, house), poll_seconds)
     return house.read(LOAD_HISTORY, _HISTORY_SCHEMA)

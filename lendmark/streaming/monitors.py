@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lendmark.operators import file_checks, landing, series
 from lendmark.operators.observations import payload_ages
-from lendmark.operators.scaling import checkpoint, rows_matching, union_all
 from lendmark.plans import defaults
 from lendmark.plans.inputs import SERIES_TABLES
 from lendmark.plans.registry import job
+from lendmark.scaling import checkpoint, rows_matching, union_all
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream

@@ -18,10 +18,10 @@ from lendmark.operators.observations import (
     dated_items,
     series_bucket,
 )
-from lendmark.operators.scaling import union_all
 from lendmark.plans import defaults
 from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES
 from lendmark.plans.registry import job
+from lendmark.scaling import union_all
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream

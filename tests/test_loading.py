@@ -56,17 +56,18 @@ def test_loading_a_day_again_replaces_its_rows_and_its_quarantine(spark, tmp_pat
         folder = write_tables(tmp_path / version, landed_files=files)
         loading.load_formation_files(spark, folder, warehouse=house.root, **options)
         refused = house.read("quarantine/formation").select("stem", "problem", "raw_fields")
-        return sorted(map(tuple, refused.collect()))
+        return sorted(map(tuple, refused.dropna(how="all").collect()))
 
     first = {"a_20260503": HEAD + "x\n", "b_20260504": HEAD + "1\r2\n", "c_20260504": "<html>"}
-    assert load("first", first) == [
+    assert load("first", {**first, "d_20260504": "applications\n"}) == [
         ("a", "ragged", ["x"]),
         ("b", "unparsable", None),
         ("c", "unknown_header", ["<html>"]),
+        ("d", "no_records", ["applications"]),
     ]
     other_day = {name for name in data_files(house.path("raw/formation")) if "05-03" in name}
 
-    mended = {**first, "b_20260504": HEAD + ROW, "c_20260504": HEAD}
+    mended = {"a_20260503": HEAD + ROW, "b_20260504": HEAD + ROW}
     assert load("second", mended, pulled=date(2026, 5, 4)) == [("a", "ragged", ["x"])]
     assert other_day < data_files(house.path("raw/formation"))
     assert sorted(row.stem for row in house.read("raw/formation").collect()) == ["a", "b"]
