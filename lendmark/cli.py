@@ -34,7 +34,12 @@ def _constraint_file(path: str) -> list[Constraint]:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+def _day(text: str) -> date:
+    """An ISO date, or yyMMdd as in the names of the loan files."""
+    return date.fromisoformat(f"20{text}" if len(text) == 6 else text)
+
+
+_DAY = {"type": _day, "metavar": "YYYY-MM-DD"}
 _OPTION_FORMS = {
     bool: {"action": "store_true"},
     int: {"type": int},

@@ -23,6 +23,14 @@ DICTIONARY_FOLDER = "sba-data-dictionary"
 LABOR_SUCCESS = "REQUEST_SUCCEEDED"
 LABOR_WINDOW_YEARS = 20
 
+# The weekly formation file of each geographic level, and the file that dates their weeks.
+FORMATION_STEMS = {
+    "us": "bfs_us_apps_weekly_nsa",
+    "region": "bfs_region_apps_weekly_nsa",
+    "state": "bfs_state_apps_weekly_nsa",
+}
+WEEK_DATES_STEM = "bfs_date_table"
+
 PROGRAM_7A = "7A"
 PROGRAM_504 = "504"
 PROGRAMS = (PROGRAM_7A, PROGRAM_504)

@@ -3,6 +3,8 @@
 None of them depends on the session's time zone or on ANSI mode.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def texts(names: Sequence[str]) -> Column:
+    """A constant array of comma-free names. ``lit`` would call into the JVM for each of them."""
+    return F.split(F.lit(",".join(names)), ",")

@@ -72,7 +72,8 @@ def iso_date(text: ColumnOrName, years: str = MODERN_YEAR) -> Column:
 
 def compact_date(text: ColumnOrName) -> Column:
     """A real day written yyyyMMdd."""
-    return iso_date(F.regexp_replace(text, r"\A(\d{4})(\d\d)", "$1-$2-"), ANY_YEAR)
+    parts_or_nothing = rf"(?s)\A(?:({ANY_YEAR})(\d\d)(\d\d)|.*)\z"
+    return F.regexp_replace(text, parts_or_nothing, "$1-$2-$3").try_cast("date")
 
 
 def loan_date(text: ColumnOrName) -> Column:

@@ -5,19 +5,21 @@ volume is therefore forecast from its trend, its seasons and the economy, and sh
 states as in recent years.
 """
 
+import math
 from datetime import date
+from statistics import fmean
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.functions.numbers import or_zero, ratio, total
-from lendmark.functions.periods import months_from
+from lendmark.functions.periods import month_number, months_from
 from lendmark.operators.asof import Reading, with_readings
 from lendmark.operators.volume import approval_month
-from lendmark.scaling import union_all
+from lendmark.scaling import checkpoint, union_all
 
 ECONOMY = (Reading("rate", feeds.FUNDS_RATE, 75), Reading("unemployment", feeds.UNEMPLOYMENT))
 
@@ -25,8 +27,11 @@ ECONOMY = (Reading("rate", feeds.FUNDS_RATE, 75), Reading("unemployment", feeds.
 FIT_HALF_LIFE = 120
 SHARE_HALF_LIFE = 48
 
-# The ridge penalty, in months' worth of evidence; it keeps a short history from being overfitted.
-SHRINKAGE = 1.0
+# A slight ridge penalty, which keeps the fit unique when the history is short.
+SHRINKAGE = 0.002
+
+# No month is forecast farther from the year before's level than this, on a log scale.
+MAX_SWING = 1.0
 
 
 def monthly_counts(loans: DataFrame) -> DataFrame:
@@ -34,38 +39,46 @@ def monthly_counts(loans: DataFrame) -> DataFrame:
     return loans.groupBy("state", approval_month()).agg(F.count("*").alias("loans"))
 
 
-def _next_twelve(months: pd.DataFrame) -> np.ndarray:
-    """Fill the last twelve rows of the national series from a log-linear fit to those before.
-
-    The fit gives the shape; its level is set so that the last twelve known months come out right.
-    """
-    known = months["loans"].to_numpy(float)[:-12]
-    if not known.any():
-        return np.zeros(12)
-    economy = months[[reading.name for reading in ECONOMY]].astype(float).bfill().fillna(0)
-    age = len(known) - np.arange(len(months))
-    design = np.column_stack([age / 12, economy, np.eye(12)[age % 12]])
-
-    weights = 0.5 ** (age[:-12] / FIT_HALF_LIFE)
-    design -= np.average(design[:-12], axis=0, weights=weights)
-    weighted = design[:-12].T * weights
-    penalty = SHRINKAGE * np.eye(design.shape[1])
-    effects = np.linalg.solve(weighted @ design[:-12] + penalty, weighted @ np.log1p(known))
-
-    fitted = design @ effects
-    shape = np.exp(np.clip(fitted - fitted[-24:-12].mean(), -1, 1))
-    return shape[-12:] * known[-12:].sum() / shape[-24:-12].sum()
-
-
-def national_forecast(history: DataFrame, observations: DataFrame, year: int) -> list[float]:
-    """The nation's approvals in each month of the year. At most 2,400 monthly totals are fitted."""
+def _national_months(history: DataFrame, observations: DataFrame, year: int) -> DataFrame:
+    """Every month through the forecast year, with its ``age`` in months, volume and features."""
     january, december = F.lit(date(year, 1, 1)), F.lit(date(year, 12, 1))
     span = history.agg(months_from(F.least(F.min("month_start"), january), december).alias("all"))
     months = union_all([history, span.select(F.explode("all").alias("month_start"))])
     national = months.groupBy("month_start").agg(total("loans").alias("loans"))
+
+    age = month_number(january) - month_number("month_start")
+    features = {"years_ago": age / 12}
+    features |= {f"month_{number}": F.month("month_start") == number for number in range(1, 13)}
+    for name in (reading.name for reading in ECONOMY):
+        features |= {f"{name}_level": or_zero(name), f"{name}_unknown": F.isnull(name)}
+    fitting = {"age": age, "label": F.log1p("loans"), "weight": F.pow(0.5, age / FIT_HALF_LIFE)}
+
     known_then = observations.where(F.col("obs_date") < january)
-    series = with_readings(national, "month_start", known_then, ECONOMY).toPandas()
-    return _next_twelve(series.sort_values("month_start")).tolist()
+    rows = with_readings(national, "month_start", known_then, ECONOMY)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.transform(checkpoint(rows.withColumns(features | fitting)))
+
+
+def national_forecast(history: DataFrame, observations: DataFrame, year: int) -> list[float]:
+    """The nation's approvals in each month of the year.
+
+    A log-linear fit gives the shape; its level is set so that the year before comes out right.
+    """
+    months = _national_months(history, observations, year)
+    known = months.where(F.col("age") > 0)
+    if known.isEmpty():
+        return [0.0] * 12
+    model = LinearRegression(
+        weightCol="weight", regParam=SHRINKAGE, standardization=False, solver="normal"
+    ).fit(known)
+    two_years = model.transform(months.where(F.col("age") <= 12))
+    rows = sorted(two_years.select("month_start", "loans", "prediction").collect())
+
+    year_before = rows[:-12]
+    center = fmean(row.prediction for row in year_before)
+    shape = [math.exp(min(max(row.prediction - center, -MAX_SWING), MAX_SWING)) for row in rows]
+    level = sum(row.loans for row in year_before) / sum(shape[:-12])
+    return [level * month for month in shape[-12:]]
 
 
 def forecast_approvals(
@@ -79,7 +92,7 @@ def forecast_approvals(
     history = counts.where(F.col("month_start") < january)
     national = F.lit(national_forecast(history, observations, year))
 
-    half_lives = F.months_between(january, "month_start") / SHARE_HALF_LIFE
+    half_lives = (month_number(january) - month_number("month_start")) / SHARE_HALF_LIFE
     weighted = F.col("loans") * F.pow(0.5, half_lives)
     shares = history.groupBy("state").agg(F.sum(weighted).alias("weight"))
     share = or_zero(ratio("weight", history.agg(F.sum(weighted)).scalar()))

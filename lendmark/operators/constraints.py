@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import total
-from lendmark.scaling import union_all
+from lendmark.scaling import row_per_value, union_all
 
 
 class ConstraintError(ValueError):
@@ -108,7 +108,7 @@ def check_constraints(
     All row and lookup rules share one pass over the table. Each uniqueness rule adds one aggregate
     on its key.
     """
-    counts = [rows.sparkSession.range(1).select(F.explode(F.lit(list(groups))).alias(by))]
+    counts = [row_per_value(rows.sparkSession, by, groups)]
     flagged, violations = rows, []
     for number, rule in enumerate(rules):
         tally = f"violations_{number}"

@@ -238,6 +238,17 @@ def check_loans(
     )
 
 
+def tally_checks(loan_verdicts: DataFrame) -> DataFrame:
+    """Each loan entry's checks passed out of those made, and the names of those that failed."""
+    failed = F.filter("checks", lambda check: ~check.passed)["check_name"]
+    return loan_verdicts.select(
+        *("entity", "ord", "label", "passed"),
+        (F.size("checks") - F.size(failed)).alias("checks_passed"),
+        F.size("checks").alias("checks_made"),
+        F.array_join(failed, ",").alias("failed_checks"),
+    )
+
+
 def check_all_feeds(
     files: DataFrame,
     outlines: DataFrame,
@@ -278,29 +289,3 @@ def passing_files(files: DataFrame, verdicts: DataFrame, run_date: date) -> Data
     """The files that passed on a run date."""
     passed = verdicts.where("passed").select("object_key")
     return pulled_on(files, run_date).join(passed, "object_key", "left_semi")
-
-
-def expected_arrivals(files: DataFrame, manifest: DataFrame, as_of: date) -> DataFrame:
-    """feed, entity, pulled and landed_at of the files that a check would look up on some date.
-
-    Keys are compared with their pull dates cut out, so the manifest is not multiplied by dates.
-    """
-    dated = r"(?s)\A(.*_)\d{8}(\.[a-z]+)\z"
-
-    def undated(key: Column) -> Column:
-        return F.when(key.rlike(dated), F.regexp_replace(key, dated, "$1$2")).alias("undated")
-
-    entries = manifest.select("feed", "entity", undated(expected_key(F.lit(as_of), as_of)))
-    landed = files.select(
-        undated(F.col("object_key")), keys.key_pull_date("object_key").alias("pulled"), "landed_at"
-    )
-    return entries.join(landed.where(F.col("pulled").isNotNull()), "undated").drop("undated")
-
-
-def readiness(arrivals: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Whether all of a feed's entries have arrived for a pull date, from one row per arrival."""
-    arrived = arrivals.groupBy("feed", "pulled").agg(
-        F.count("*").alias("arrived"), F.max("landed_at").alias("last_landed_at")
-    )
-    expected = manifest.groupBy("feed").agg(F.count("*").alias("expected"))
-    return arrived.join(expected, "feed").withColumn("ready", F.col("arrived") == F.col("expected"))

@@ -13,7 +13,7 @@ from lendmark.functions.numbers import dollars, ratio, total
 from lendmark.functions.parsing import clean_text
 from lendmark.operators.geography import with_region
 from lendmark.operators.ranking import top_overall
-from lendmark.scaling import checkpoint, union_all
+from lendmark.scaling import checkpoint, row_per_value, union_all
 
 CODE_LENGTHS = (2, 3, 4, 5, 6)
 ALL_INDUSTRIES = "ALL"
@@ -48,7 +48,7 @@ def hierarchy_rollup(loans: DataFrame) -> DataFrame:
     counted = funding_by(loans, "naics").withColumn(
         "code", F.explode(F.array_append(own_codes, ALL_INDUSTRIES))
     )
-    root = loans.sparkSession.range(1).select(F.lit(ALL_INDUSTRIES).alias("code"))
+    root = row_per_value(loans.sparkSession, "code", [ALL_INDUSTRIES])
     code = F.col("code")
     length = F.when(code == ALL_INDUSTRIES, 0).when(code == UNKNOWN_INDUSTRY, 2)
     length = length.otherwise(F.length(code))

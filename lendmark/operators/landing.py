@@ -13,7 +13,7 @@ from lendmark.functions.numbers import or_zero, total
 from lendmark.functions.periods import hour_start
 from lendmark.operators.ranking import latest_per_key
 from lendmark.scaling import checkpoint, join_summary, spread
-from lendmark.sources.json_bodies import is_object, read_json_bodies, with_json_field
+from lendmark.sources.json_bodies import is_object, json_string, read_json_bodies, with_json_field
 from lendmark.sources.schemas import LABOR_RESPONSE, MACRO_ITEMS
 
 LANDED = "landed"
@@ -193,16 +193,17 @@ def labor_snapshots(batches: DataFrame, manifest: DataFrame) -> DataFrame:
         .withColumn("object_key", keys.series_key(feeds.LABOR, "series_id", "received_at"))
     )
     clock = F.replace(F.col("received_at").cast("string"), F.lit(" "), F.lit("T"))
-    head = F.to_json(F.struct("series_id", F.concat(clock, F.lit("+00:00")).alias("extracted_at")))
-    body = F.format_string(
-        '%s,"data":%s}', F.left(head, F.length(head) - 1), F.coalesce("data", F.lit("[]"))
-    )
+    data, n_items = F.coalesce("data", F.lit("[]")), F.json_array_length("data")
+    # The reader drops the quotes of a text that stands in place of the list.
+    data = F.when(F.json_array_length(data).isNull(), json_string(data)).otherwise(data)
+    template = '{"series_id": %s, "extracted_at": "%s+00:00", "data": %s}'
+    body = F.format_string(template, json_string("series_id"), clock, data)
     return latest_per_key(delivered, ["object_key"], [*_RECENCY, "position"]).select(
         "object_key",
         "series_id",
         "response_id",
         F.col("received_at").alias("extracted_at"),
-        or_zero(F.json_array_length("data")).cast("bigint").alias("n_items"),
+        or_zero(n_items).cast("bigint").alias("n_items"),
         body.cast("binary").alias("body"),
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmark import feeds
-from lendmark.functions.keys import key_program, key_pull_date
+from lendmark.functions import texts
+from lendmark.functions.keys import key_pull_date
 from lendmark.functions.parsing import empty_to_null, parse_count, period_date, utc_time
 from lendmark.operators.snapshots import with_key_parts
 from lendmark.scaling import spread, with_columns_once
@@ -32,7 +33,8 @@ FORMATION_FIELDS = {
 LOAN_FIELDS = {**{name: (name,) for name in feeds.LOAN_COLUMNS}, "lender": ("bankname", "cdcname")}
 
 
-def _payloads(files: DataFrame, schema: str) -> DataFrame:
+def read_snapshots(files: DataFrame, schema: str) -> DataFrame:
+    """One row per JSON file: its object_key, shape and the fields of the schema."""
     return read_json_bodies(spread(files.select("object_key", "body"), "object_key"), schema)
 
 
@@ -53,7 +55,7 @@ def _explode_items(payloads: DataFrame, items: str, details: Mapping[str, Column
 
 def read_macro_files(files: DataFrame) -> DataFrame:
     """One row per observation; the series id is the payload's, even if the key disagrees."""
-    payloads = _payloads(files, MACRO_SNAPSHOT)
+    payloads = read_snapshots(files, MACRO_SNAPSHOT)
     return _explode_items(payloads, "observations", {"series_id": F.col("series_id")}).select(
         "object_key",
         "position",
@@ -67,7 +69,7 @@ def read_macro_files(files: DataFrame) -> DataFrame:
 
 def read_labor_files(files: DataFrame) -> DataFrame:
     """One row per item; only months are dated, but annual averages and quarters stay."""
-    payloads = _payloads(files, LABOR_SNAPSHOT)
+    payloads = read_snapshots(files, LABOR_SNAPSHOT)
     details = {"series_id": F.col("series_id"), "extracted_at": utc_time("extracted_at")}
     return _explode_items(payloads, "data", details).select(
         "object_key",
@@ -98,33 +100,30 @@ def _read_by_header(
     happened.
     """
 
-    def place(candidates: Sequence[str]) -> Column:
-        places = [F.array_position("names", name) for name in candidates]
-        return F.coalesce(*[F.when(at > 0, at - 1) for at in places]).cast("int")
+    def place(candidates: Column) -> Column:
+        first_present = F.get(F.array_intersect(candidates, "names"), 0)
+        return (F.array_position("names", first_present) - 1).cast("int")
 
-    recognized = F.arrays_overlap("names", F.lit(list(telltales)))
-    file_problem = F.when(F.isnull("header"), "unparsable").when(~recognized, "unknown_header")
-    places = {f"{name}_at": place(candidates) for name, candidates in fields.items()}
-    located = with_columns_once(blocks.withColumn("names", names), {**places, "flaw": file_problem})
-
-    is_header, usable = F.col("record_no") == 0, F.col("flaw").isNull()
+    recognized = F.arrays_overlap("names", texts(telltales))
+    of_the_file = {
+        "places": F.transform(F.array(*map(texts, fields.values())), place),
+        "flaw": F.when(F.isnull("header"), "unparsable").when(~recognized, "unknown_header"),
+    }
+    is_header, usable = F.col("record_no") == 0, F.isnull("flaw")
     records = (
-        explode_records(located)
+        explode_records(with_columns_once(blocks.withColumn("names", names), of_the_file))
         .withColumn("flaw", F.coalesce("flaw", F.when(is_header & F.col("alone"), "no_records")))
         .where(is_header != usable)
     )
     problem = F.coalesce("flaw", F.when(F.col("ragged"), RAGGED))
-    sound = problem.isNull()
-    return records.select(
+    picked = F.transform("places", lambda at: empty_to_null(F.get("fields", at)))
+    return records.withColumn("picked", F.when(problem.isNull(), picked)).select(
         "object_key",
         F.when(usable, F.col("record_no")).alias("record_no"),
         *file_columns,
-        *[
-            F.when(sound, empty_to_null(F.get("fields", f"{name}_at"))).alias(name)
-            for name in fields
-        ],
+        *[F.expr(f"picked[{index}] AS {name}") for index, name in enumerate(fields)],
         problem.alias("problem"),
-        F.when(~sound, F.col("fields")).alias("raw_fields"),
+        F.when(problem.isNotNull(), F.col("fields")).alias("raw_fields"),
     )
 
 
@@ -150,20 +149,6 @@ def records_only(rows: DataFrame) -> DataFrame:
     return records.withColumn("ragged", F.isnotnull("problem")).drop("problem", "raw_fields")
 
 
-def read_payloads(files: DataFrame, feed: str) -> DataFrame:
-    """Series snapshots as rows of the feed's payload table; the key's hash is the payload_id."""
-    schema = {feeds.MACRO: MACRO_SNAPSHOT, feeds.LABOR: LABOR_SNAPSHOT}[feed]
-    payloads = _payloads(files, schema)
-    origin = {"payload_id": F.xxhash64("object_key"), "pulled": key_pull_date("object_key")}
-    return payloads.withColumns(origin).drop("object_key", "shape")
-
-
-def as_raw_loans(rows: DataFrame) -> DataFrame:
-    """The sound rows of :func:`read_loan_files` as staging takes them, numbered within a file."""
-    origin = {"source": key_program("object_key"), "row_id": F.col("record_no")}
-    return rows.where(F.col("problem").isNull()).withColumns(origin)
-
-
 class RawLayout(NamedTuple):
     """How a feed's files are read, and the partitions of the table that holds their rows."""
 

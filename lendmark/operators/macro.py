@@ -14,7 +14,7 @@ from lendmark.operators.observations import SERIES_KEY, is_series
 from lendmark.operators.regression import least_squares
 from lendmark.operators.series import monthly_grid
 from lendmark.operators.volume import add_up, approval_month, every_month, volume_by
-from lendmark.scaling import checkpoint, union_all
+from lendmark.scaling import checkpoint, row_per_value, union_all
 
 # Rates are rising or falling if they moved by more than this many points in half a year.
 RATE_MOVE = 0.25
@@ -129,10 +129,9 @@ def rate_correlations(
         .withColumn("month_start", F.add_months("month_start", "lag_months"))
         .join(volume, "month_start")
     )
-    series_ids = F.explode(F.lit([rate.series_id for rate in rates])).alias("series_id")
-    asked = loans.sparkSession.range(1).select(series_ids).withColumn("lag_months", lags)
+    asked = row_per_value(loans.sparkSession, "series_id", [rate.series_id for rate in rates])
     return (
-        union_all([pairs, asked])
+        union_all([pairs, asked.withColumn("lag_months", lags)])
         .groupBy("series_id", "lag_months")
         .agg(
             F.count("change").alias("pairs"),

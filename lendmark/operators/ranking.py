@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lendmark.functions import ColumnOrName
 from lendmark.scaling import join_summary
 
+# A key with more rows than this is never ranked in one window.
+MAX_WINDOW_ROWS = 100_000
+
 # Amounts are ranked in bands whose ends differ by about 1/this, so that a market is split.
 BANDS_PER_E_FOLD = 32
 
@@ -18,9 +21,10 @@ def top_per_key(
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
 
     Catalyst plans the filter as a group limit on both sides of the shuffle, so each map task sends
-    at most ``k`` rows of a key, however hot it is.
+    at most ``k`` rows of a key, however hot it is. Keys run from coarse to fine; sorting by the
+    finest first settles most comparisons at once.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
@@ -36,12 +40,27 @@ def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], k: int, rank: st
     return rows.orderBy(*order).limit(k).withColumn(rank, place)
 
 
-def with_amount_rank(rows: DataFrame, keys: Sequence[str], amount: str, rank: str) -> DataFrame:
+def with_amount_rank(
+    rows: DataFrame, keys: Sequence[str], amount: str, rank: str, max_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
     """Add 1 plus the number of the key's rows with a greater amount, and the key's ``total``.
 
-    Keys must not be null and amounts not negative. Equal amounts are counted together first. The
-    distinct amounts are then ranked within narrow logarithmic bands, and each band learns from the
-    band counts (a few thousand per key at most) how many rows lie above it. ``rows`` is read twice.
+    Keys must not be null and amounts not negative. The keys are counted first, so ``rows`` is read
+    more than once: a plain window is used only if none has more than ``max_rows`` rows.
+    """
+    if not rows.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty():
+        return _rank_in_bands(rows, keys, amount, rank)
+    whole_key = Window.partitionBy(*keys)
+    place = F.rank().over(whole_key.orderBy(F.desc(amount))).cast("bigint")
+    return rows.withColumns({rank: place, "total": F.sum(amount).over(whole_key)})
+
+
+def _rank_in_bands(rows: DataFrame, keys: Sequence[str], amount: str, rank: str) -> DataFrame:
+    """Rank keys of any size.
+
+    Equal amounts are counted together first. The distinct amounts are then ranked within narrow
+    logarithmic bands, and each band learns from the band counts (a few thousand per key at most)
+    how many rows lie above it.
     """
     levels = rows.groupBy(*keys, amount).agg(F.count("*").alias("tied"))
     levels = levels.withColumn("band", F.floor(F.log1p(amount) * BANDS_PER_E_FOLD))

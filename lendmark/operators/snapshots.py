@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark import feeds
-from lendmark.functions.keys import KEY_FORMS, in_folders, key_folder, parse_key
+from lendmark.functions import texts
+from lendmark.functions.keys import KEY_FORMS, in_folders, key_folder, key_program, parse_key
 from lendmark.functions.numbers import size_mb
 from lendmark.scaling import with_columns_once
 from lendmark.sources.csv_bodies import header_names
@@ -78,7 +79,7 @@ def size_changes(files: DataFrame) -> DataFrame:
 
 def missing_columns(header: Column, required: tuple[str, ...] = feeds.CORE_COLUMNS) -> Column:
     """The required names that a header lacks, in their own order; case matters."""
-    return F.array_except(F.lit(list(required)), header)
+    return F.array_except(texts(required), header)
 
 
 def measure_loan_files(outlines: DataFrame) -> DataFrame:
@@ -121,3 +122,18 @@ def header_drift(outlines: DataFrame) -> DataFrame:
         F.when(added, "added").otherwise("removed").alias("change"),
         F.col("column_name").isin(*feeds.CORE_COLUMNS).alias("core"),
     )
+
+
+def shared_columns(outlines: DataFrame) -> DataFrame:
+    """In how many files of each program every header name occurs, and whether both have it."""
+    names = measure_loan_files(of_feeds(outlines, feeds.LOANS)).select(
+        key_program("object_key").alias("program"),
+        F.explode(F.array_distinct("header")).alias("column_name"),
+    )
+    in_7a, in_504 = (F.count_if(F.col("program") == program) for program in feeds.PROGRAMS)
+    return names.groupBy("column_name").agg(
+        in_7a.alias("files_7a"),
+        in_504.alias("files_504"),
+        ((in_7a > 0) & (in_504 > 0)).alias("shared"),
+        F.col("column_name").isin(*feeds.CORE_COLUMNS).alias("core"),
+    )

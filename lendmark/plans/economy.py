@@ -19,73 +19,87 @@ STATE_QUARTER_RULES = (
 
 
 @job()
-def loans_with_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+def loans_with_macro(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
     """Give every loan the rates, unemployment and recession odds in force when it was approved."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     observations = inputs.observations_of(reading.series for reading in macro.APPROVAL_CONTEXT)
     return macro.with_approval_context(inputs.loans(), observations)
 
 
 @job()
-def rate_volume_correlation(spark: SparkSession, data_dir: str, *, max_lag: int = 12) -> DataFrame:
+def rate_volume_correlation(
+    spark: SparkSession, data_dir: str, *, max_lag: int = 12, staged: str | None = None
+) -> DataFrame:
     """Correlate monthly approvals with the rate changes of up to a given lag in months."""
-    inputs, rates = Inputs(spark, data_dir), [feeds.FUNDS_RATE, feeds.TREASURY_10Y]
+    inputs, rates = Inputs(spark, data_dir, staged=staged), [feeds.FUNDS_RATE, feeds.TREASURY_10Y]
     return macro.rate_correlations(inputs.loans(), inputs.observations_of(rates), rates, max_lag)
 
 
 @job()
-def rate_sensitivity_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_sensitivity_by_sector(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Estimate how each sector's approvals respond to rates and unemployment, net of a trend."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     observations = inputs.observations_of([feeds.FUNDS_RATE, feeds.UNEMPLOYMENT])
     return macro.sector_sensitivities(inputs.loans(), observations)
 
 
 @job()
-def lending_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+def lending_by_regime(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Show lending across rate cycles, labor market regimes and recessions, with all subtotals."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     observations = inputs.observations_of(reading.series for reading in macro.ECONOMY)
     return macro.lending_by_regime(inputs.loans(), observations)
 
 
 @job()
-def rate_cycle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_cycle_episodes(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Split history into episodes of rising, flat and falling rates, and total each one's loans."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return macro.rate_episodes(inputs.loans(), inputs.observations_of([feeds.FUNDS_RATE]))
 
 
 @job()
-def real_lending_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def real_lending_growth(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Give each state's yearly lending in constant dollars, with its real growth."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return macro.real_growth(inputs.loans(), inputs.observations_of([feeds.PRICES]))
 
 
 @job()
-def formation_vs_lending(spark: SparkSession, data_dir: str) -> DataFrame:
+def formation_vs_lending(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Compare new business applications with lending, by the borrower's state and month."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return demand.monthly_comparison(inputs.loans(), inputs.weeks())
 
 
 @job()
-def underserved_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def underserved_states(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Find the states and years in which business formation grew faster than lending."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return demand.underserved_scores(inputs.loans(), inputs.weeks())
 
 
 @job()
 def state_quarter_mart(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, *, staged: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Publish lending, formation and the economy for every state and quarter.
 
     The key is tested first, so a faulty build never replaces the published table.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     observations = inputs.observations_of(reading.series for reading in macro.ECONOMY)
     states = inputs.read("state_regions")
     mart = checkpoint(demand.state_quarters(inputs.loans(), inputs.weeks(), observations, states))

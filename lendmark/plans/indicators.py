@@ -27,9 +27,9 @@ def labor_trailing_years(
 
 
 @job()
-def series_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_latest(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
     """Give each series' latest number, the span of its history and its count of observations."""
-    return series.latest_readings(Inputs(spark, data_dir).observations())
+    return series.latest_readings(Inputs(spark, data_dir, staged=staged).observations())
 
 
 @job()
@@ -39,21 +39,23 @@ def series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job()
-def series_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_changes(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
     """Give the change of each series from one number to the next."""
-    return series.changes(Inputs(spark, data_dir).observations())
+    return series.changes(Inputs(spark, data_dir, staged=staged).observations())
 
 
 @job()
-def series_monthly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_monthly_grid(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Align daily, weekly, monthly and quarterly series on months, carrying values forward."""
-    return series.monthly_grid(Inputs(spark, data_dir).observations())
+    return series.monthly_grid(Inputs(spark, data_dir, staged=staged).observations())
 
 
 @job()
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
     """Find the months, quarters or years that are missing inside a series' history."""
-    return series.gaps(Inputs(spark, data_dir).observations())
+    return series.gaps(Inputs(spark, data_dir, staged=staged).observations())
 
 
 @job()
@@ -73,18 +75,22 @@ def freshness_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job()
-def formation_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def formation_level_reconciliation(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Check each week that national applications equal the regions' sum and the states' sum."""
-    return formation.reconcile_levels(Inputs(spark, data_dir).weeks())
+    return formation.reconcile_levels(Inputs(spark, data_dir, staged=staged).weeks())
 
 
 @job()
-def formation_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def formation_growth(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
     """Measure the growth and acceleration of business formation per state and quarter."""
-    return formation.quarterly_growth(Inputs(spark, data_dir).weeks())
+    return formation.quarterly_growth(Inputs(spark, data_dir, staged=staged).weeks())
 
 
 @job()
-def formation_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+def formation_seasonal_adjustment(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Seasonally adjust the weekly formation counts, which are published only unadjusted."""
-    return formation.seasonally_adjust(Inputs(spark, data_dir).weeks())
+    return formation.seasonally_adjust(Inputs(spark, data_dir, staged=staged).weeks())

@@ -1,31 +1,54 @@
-"""The staged views of the input tables that most jobs start from."""
+"""The typed loans, observations and weeks that most jobs start from."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.operators.formation import clean_weeks
 from lendmark.operators.loans import clean_loans, current_rows, stack_programs
-from lendmark.operators.observations import dated_items, newest_observations
-from lendmark.scaling import spread, union_all
+from lendmark.operators.observations import dated_items, is_series, newest_observations
+from lendmark.scaling import has_few_splits, spread, union_all
 from lendmark.sources.tables import Tables
+from lendmark.sources.warehouse import Warehouse
 
-LOAN_TABLES = ("raw_loans_7a", "raw_loans_504")
+LOAN_TABLES = {feeds.PROGRAM_7A: "raw_loans_7a", feeds.PROGRAM_504: "raw_loans_504"}
 SERIES_TABLES = {feeds.MACRO: "raw_macro", feeds.LABOR: "raw_labor"}
 
+STAGED_LOANS = "staged/loans"
+STAGED_OBSERVATIONS = "staged/observations"
+STAGED_WEEKS = "staged/formation"
+
 
 class Inputs(Tables):
-    """The views are plans, not copies, so each job reads only the raw columns that it uses."""
+    """Types the raw tables on the fly, reading only the raw columns that a job uses.
+
+    Many jobs on the same data should stage it once: ``staged`` names the warehouse to which the
+    staging jobs published, and those tables are then read in place of the raw ones.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store: str | None = None,
+        staged: str | None = None,
+    ) -> None:
+        super().__init__(spark, data_dir, store)
+        self.staged = Warehouse(spark, staged) if staged else None
 
     def raw_loans(self) -> DataFrame:
         """The rows of every loaded file of both programs."""
-        return stack_programs(*map(self.read, LOAN_TABLES))
+        return stack_programs(*map(self.read, LOAN_TABLES.values()))
 
-    def loans(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The typed loans of each stem's newest file, with the raw columns in ``keep``."""
-        return clean_loans(current_rows(self.raw_loans()), keep)
+    def loans(self) -> DataFrame:
+        """The typed loans of each stem's newest file."""
+        return self.staged.read_complete(STAGED_LOANS) if self.staged else self.loans_with(())
+
+    def loans_with(self, raw_columns: Sequence[str]) -> DataFrame:
+        """The typed loans with some raw columns that the staged table does not keep."""
+        return clean_loans(current_rows(self.raw_loans()), raw_columns)
 
     def payloads(self, feed: str) -> DataFrame:
         """A series feed's raw payloads, spread over the cores for unnesting."""
@@ -33,14 +56,30 @@ class Inputs(Tables):
 
     def series_items(self) -> DataFrame:
         """Every vintage of every observation of both series feeds."""
-        return union_all([dated_items(self.payloads(feed), feed) for feed in SERIES_TABLES])
+        return union_all(dated_items(self._by_series(feed), feed) for feed in SERIES_TABLES)
+
+    def _by_series(self, feed: str) -> DataFrame:
+        """Bring a series' payloads together while each is still one row; a hot series is split.
+
+        A long history has hundreds of vintages of each observation, in as many files. Once they
+        share a task, all but one are dropped before the items are shuffled.
+        """
+        raw = self.read(SERIES_TABLES[feed])
+        if has_few_splits(raw):
+            return self.payloads(feed)
+        # By a hash: later steps would rely on a partitioning by the id, and forbid splitting it.
+        return raw.withColumn("home", F.xxhash64("series_id")).hint("rebalance", "home")
 
     def observations(self) -> DataFrame:
         """The newest vintage of every observation."""
+        if self.staged:
+            return self.staged.read_complete(STAGED_OBSERVATIONS)
         return newest_observations(self.series_items())
 
     def observations_of(self, series: Iterable[feeds.Series]) -> DataFrame:
         """The newest vintages of a few series; all other payloads are skipped by the scan."""
+        if self.staged:
+            return self.observations().where(is_series(*series))
         ids_by_feed: dict[str, list[str]] = {}
         for feed, series_id in series:
             ids_by_feed.setdefault(feed, []).append(series_id)
@@ -52,4 +91,6 @@ class Inputs(Tables):
 
     def weeks(self) -> DataFrame:
         """The typed formation weeks of each geography."""
+        if self.staged:
+            return self.staged.read_complete(STAGED_WEEKS)
         return clean_weeks(self.read("raw_formation"), self.read("formation_weeks"))

@@ -12,7 +12,7 @@ from lendmark.functions.numbers import size_mb
 from lendmark.operators import landing
 from lendmark.plans import reports
 from lendmark.plans.registry import Report, job
-from lendmark.scaling import checkpoint
+from lendmark.scaling import checkpoint, together
 from lendmark.sources.object_store import ObjectStore
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
@@ -58,17 +58,23 @@ def land_labor_series(
     house, manifest = Warehouse(spark, warehouse), Tables(spark, data_dir).manifest()
     batches = checkpoint(landing.labor_batches(_responses(spark, data_dir)))
     snapshots = checkpoint(landing.labor_snapshots(batches, manifest))
-    _store(house, store).put(snapshots)
-    house.write(LABOR_MESSAGES, landing.labor_messages(batches))
-    house.write(LABOR_MISSING, landing.missing_labor_series(batches, manifest))
+    together(
+        spark,
+        lambda: _store(house, store).put(snapshots),
+        lambda: house.write(LABOR_MESSAGES, landing.labor_messages(batches)),
+        lambda: house.write(LABOR_MISSING, landing.missing_labor_series(batches, manifest)),
+    )
     return snapshots.drop("body")
 
 
 def _land_downloads(data_dir: str, feed: str, house: Warehouse, store: str | None) -> DataFrame:
     downloads = _responses(house.spark, data_dir).where(F.col("feed") == feed)
     outcomes = house.write(f"landing/{feed}_outcomes", landing.download_outcomes(downloads, feed))
-    _store(house, store).put(landing.landed_responses(downloads, outcomes))
-    house.write(f"landing/{feed}_runs", landing.run_ledger(downloads))
+    together(
+        house.spark,
+        lambda: _store(house, store).put(landing.landed_responses(downloads, outcomes)),
+        lambda: house.write(f"landing/{feed}_runs", landing.run_ledger(downloads)),
+    )
     return outcomes
 
 

@@ -21,18 +21,22 @@ SECTOR_QUALITY = "models/sector_quality"
 
 
 @job()
-def loan_features(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+def loan_features(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Publish each loan's rate level and changes, lender's volume and state's formation growth."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     rates = inputs.observations_of([feeds.FUNDS_RATE])
     table = features.loan_features(inputs.loans(), rates, inputs.weeks())
     return Warehouse(spark, warehouse).write(LOAN_FEATURES, table)
 
 
 @job()
-def lender_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 8) -> DataFrame:
+def lender_segments(
+    spark: SparkSession, data_dir: str, *, n_segments: int = 8, staged: str | None = None
+) -> DataFrame:
     """Cluster the lenders into segments by the sectors they lend to."""
-    return segments.segment_lenders(Inputs(spark, data_dir).loans(), n_segments)
+    return segments.segment_lenders(Inputs(spark, data_dir, staged=staged).loans(), n_segments)
 
 
 @job(report=reports.table_rows("held-out years", RISK_QUALITY))
@@ -51,7 +55,8 @@ def chargeoff_risk_model(
     """
     inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     observations = inputs.observations_of(reading.series for reading in macro.ECONOMY)
-    facts = checkpoint(chargeoff.approval_facts(inputs.loans(chargeoff.RAW_COLUMNS), observations))
+    loans = inputs.loans_with(chargeoff.RAW_COLUMNS)
+    facts = checkpoint(chargeoff.approval_facts(loans, observations))
     is_earlier = F.col("fiscal_year") <= last_training_year
     if model:
         fitted = PipelineModel.load(model)
@@ -65,13 +70,18 @@ def chargeoff_risk_model(
 
 @job(report=reports.table_rows("forecast year", FORECAST_QUALITY))
 def approval_volume_forecast(
-    spark: SparkSession, data_dir: str, *, year: int = 2025, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = 2025,
+    staged: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Forecast each state's monthly approvals of a year from the years before, beside the actuals.
 
     The error, and that of simply repeating the year before, are kept in the warehouse.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     counts = checkpoint(forecast.monthly_counts(inputs.loans()))
     observations = inputs.observations_of(reading.series for reading in forecast.ECONOMY)
     states = inputs.read("state_regions")
@@ -86,13 +96,14 @@ def sector_from_name_model(
     data_dir: str,
     *,
     last_training_year: int = 2019,
+    staged: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Predict sectors from borrowers' names, for loans without one and for the later years.
 
     The accuracy on the later years is kept in the warehouse.
     """
-    loans = Inputs(spark, data_dir).loans()
+    loans = Inputs(spark, data_dir, staged=staged).loans()
     names = checkpoint(loans.select("program", "row_id", "borrower", "sector", "fiscal_year"))
     is_example = (F.col("fiscal_year") <= last_training_year) & F.col("sector").isNotNull()
     fitted = sectors.fit_sector_model(names.where(is_example))

@@ -8,114 +8,140 @@ from lendmark.plans.registry import job
 
 
 @job()
-def loans_with_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def loans_with_geography(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Place each loan in its county, metro and region, marking those that cannot be placed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     lookups = inputs.read("county_metros"), inputs.read("state_regions")
     return geography.place_loans(inputs.loans(), *lookups)
 
 
 @job()
-def funding_by_industry_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_by_industry_region(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Say which sectors get funded in which regions: loans, dollars and jobs."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return industries.funding_by_region(inputs.loans(), inputs.read("state_regions"))
 
 
 @job()
-def naics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def naics_rollup(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
     """Roll lending up from six-digit industries to sectors and a grand total."""
-    return industries.hierarchy_rollup(Inputs(spark, data_dir).loans())
+    return industries.hierarchy_rollup(Inputs(spark, data_dir, staged=staged).loans())
 
 
 @job()
 def top_industries(spark: SparkSession, data_dir: str, *, k: int = 25) -> DataFrame:
     """Rank the most funded six-digit industries, each with its usual description."""
-    return industries.most_funded(Inputs(spark, data_dir).loans(keep=["naicsdescription"]), k)
+    return industries.most_funded(Inputs(spark, data_dir).loans_with(["naicsdescription"]), k)
 
 
 @job()
-def industry_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_specialization(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Show which sectors each state funds more or less than the nation does."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return industries.location_quotients(inputs.loans(), inputs.read("state_regions"))
 
 
 @job()
-def chargeoff_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def chargeoff_by_cohort(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Report how each fiscal year's loans turned out: charge-offs and time to disbursement."""
-    return industries.cohort_outcomes(Inputs(spark, data_dir).loans())
+    return industries.cohort_outcomes(Inputs(spark, data_dir, staged=staged).loans())
 
 
 @job()
-def approval_volume_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def approval_volume_by_period(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Give each program's approvals by month, quarter and fiscal year, leaving no period out."""
-    return volume.volume_by_period(Inputs(spark, data_dir).loans())
+    return volume.volume_by_period(Inputs(spark, data_dir, staged=staged).loans())
 
 
 @job()
-def lender_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def lender_shares(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
     """Track every lender's share and rank, year by year, in each metro and sector."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return markets.yearly_shares(inputs.loans(), inputs.read("county_metros"))
 
 
 @job()
-def lender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def lender_concentration(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Measure how few lenders hold the market of each metro and sector pair."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return markets.concentration(inputs.loans(), inputs.read("county_metros"))
 
 
 @job()
-def dominant_lenders(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def dominant_lenders(
+    spark: SparkSession, data_dir: str, *, k: int = 5, staged: str | None = None
+) -> DataFrame:
     """Name the largest lenders of each metro and of each sector."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return markets.largest_lenders(inputs.loans(), inputs.read("county_metros"), k)
 
 
 @job()
-def similar_metros(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def similar_metros(
+    spark: SparkSession, data_dir: str, *, k: int = 5, staged: str | None = None
+) -> DataFrame:
     """Find each metro's peers: those whose lending has the most similar mix of industries."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     return markets.peer_metros(inputs.loans(), inputs.read("county_metros"), k)
 
 
 @job()
-def county_industry_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_industry_penetration(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Set loans against the establishments of each county and industry, at every code length."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     lookups = inputs.read("county_metros"), inputs.read("county_patterns")
     return counties.penetration(inputs.loans(), *lookups)
 
 
 @job()
-def county_lending_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_lending_inequality(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Measure how unevenly each state's lending is spread over its counties' establishments."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     lookups = inputs.read("county_metros"), inputs.read("county_patterns")
     return counties.lending_inequality(inputs.loans(), *lookups)
 
 
 @job()
-def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_borrowers(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Estimate how many businesses got loans, by state and sector with all subtotals."""
-    return sketches.distinct_borrowers(Inputs(spark, data_dir).loans())
+    return sketches.distinct_borrowers(Inputs(spark, data_dir, staged=staged).loans())
 
 
 @job()
-def approx_loan_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_loan_size_quantiles(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Estimate the distribution of loan sizes in each program and sector."""
-    return sketches.size_quantiles(Inputs(spark, data_dir).loans())
+    return sketches.size_quantiles(Inputs(spark, data_dir, staged=staged).loans())
 
 
 @job()
-def borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_groups(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
     """Link the loans of one business through shared names or addresses."""
-    return linking.borrower_groups(Inputs(spark, data_dir).loans())
+    return linking.borrower_groups(Inputs(spark, data_dir, staged=staged).loans())
 
 
 @job()
-def lender_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def lender_name_groups(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Gather the spellings of each lender under one name, so that its share is not split."""
-    return linking.lender_name_groups(Inputs(spark, data_dir).loans())
+    return linking.lender_name_groups(Inputs(spark, data_dir, staged=staged).loans())

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmark.operators import file_checks, snapshots
+from lendmark.operators import arrivals, file_checks, snapshots
 from lendmark.plans import reports
 from lendmark.plans.defaults import BACKFILL_END, BACKFILL_START, LOAN_AS_OF, RUN_DATE
 from lendmark.plans.registry import job
@@ -71,6 +71,21 @@ def check_loan_files(
     )
 
 
+@job(fails_when="NOT passed", report=reports.all_rows("file"))
+def loan_check_tally(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    as_of: date = LOAN_AS_OF,
+    store: str | None = None,
+) -> DataFrame:
+    """Sum up each expected loan file in one row: checks passed, checks made, and which failed."""
+    tables = Tables(spark, data_dir, store)
+    checks = file_checks.check_loans(tables.landed_outlines(), tables.manifest(), [run_date], as_of)
+    return file_checks.tally_checks(checks).orderBy("ord", "entity")
+
+
 def _record_verdicts(tables: Tables, house: Warehouse, run_dates: list[date], as_of: date) -> None:
     """Replace the stored verdicts of the dates, and only then note the dates as finished."""
     verdicts = file_checks.check_all_feeds(
@@ -162,6 +177,23 @@ def loan_header_drift(spark: SparkSession, data_dir: str, *, store: str | None =
     return snapshots.header_drift(Tables(spark, data_dir, store).landed_outlines())
 
 
+@job()
+def shared_loan_columns(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Tell the columns that both programs' files deliver from those that only one program has."""
+    return snapshots.shared_columns(Tables(spark, data_dir, store).landed_outlines())
+
+
+@job()
+def unexpected_files(
+    spark: SparkSession, data_dir: str, *, as_of: date = LOAN_AS_OF, store: str | None = None
+) -> DataFrame:
+    """List the landed files that no check looks at: stray keys, other vintages, unknown names."""
+    tables = Tables(spark, data_dir, store)
+    return arrivals.unexpected_arrivals(tables.landed_files(), tables.manifest(), as_of)
+
+
 @job()
 def snapshot_size_changes(
     spark: SparkSession, data_dir: str, *, store: str | None = None

@@ -2,25 +2,30 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendmark import feeds
-from lendmark.functions.keys import in_folders
-from lendmark.operators import file_checks, loading, loans, observations
+from lendmark.functions.keys import in_folders, key_program
+from lendmark.operators import file_checks, loading, loans, observations, raw_tables
 from lendmark.operators.file_checks import passing_files
 from lendmark.operators.industries import funding_by
 from lendmark.operators.volume import add_up, approval_month, volume_by
 from lendmark.plans import defaults, reports
-from lendmark.plans.inputs import Inputs
+from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES, Inputs
 from lendmark.plans.registry import Report, job
-from lendmark.scaling import checkpoint, rows_matching, union_all
+from lendmark.scaling import checkpoint, rows_matching, together, union_all
+from lendmark.sources.schemas import TABLE_SCHEMAS
+from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 
 FUNDING_MART = "marts/funding"
 LOAN_GATE = "quality/refused_loan_files"
 SERIES_GATE = "quality/refused_series_files"
+PULL_GATE = "quality/refused_files"
 DAILY_OBSERVATIONS = "staged/daily_observations"
 MONTHLY_VOLUME = "marts/monthly_volume"
 
@@ -40,6 +45,65 @@ def _refusals(table: str) -> Report:
     return reports.table_rows("refused", table, "feed", "ord")
 
 
+def _raw_rows(inputs: Inputs, passing: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """What the passing files add to each raw table."""
+
+    def files(feed: str) -> DataFrame:
+        return passing(inputs.landed_files().where(in_folders("object_key", feed)))
+
+    def loan_rows(program: str) -> DataFrame:
+        own = in_folders("object_key", feeds.LOANS) & (key_program("object_key") == program)
+        pieces = inputs.landed_pieces(lambda landed: passing(landed.where(own)))
+        return raw_tables.loan_rows(loading.read_loan_files(pieces))
+
+    weekly = checkpoint(files(feeds.FORMATION))
+    return {
+        **{name: loan_rows(program) for program, name in LOAN_TABLES.items()},
+        **{name: raw_tables.series_payloads(files(of), of) for of, name in SERIES_TABLES.items()},
+        "raw_formation": raw_tables.formation_counts(weekly, inputs.read("state_regions")),
+        "formation_weeks": raw_tables.week_dates(weekly),
+    }
+
+
+@job(report=reports.combined(_refusals(PULL_GATE), reports.all_rows("table")))
+def extend_raw_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    as_of: date = defaults.LOAN_AS_OF,
+    target: str | None = None,
+    store: str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Add a run date's files that pass their checks to the raw tables, and count each table.
+
+    The tables lie in ``target``, by default the folder ``tables`` in the warehouse, under the names
+    by which staging and the marts read them. Running a date again replaces its rows, and a new
+    lookup of week dates replaces the old one.
+    """
+    inputs, house = Inputs(spark, data_dir, store), Warehouse(spark, warehouse)
+    folder = Warehouse(spark, target or house.path("tables"))
+    verdicts = checkpoint(
+        file_checks.check_all_feeds(
+            inputs.landed_files(), inputs.landed_outlines(), inputs.manifest(), [run_date], as_of
+        )
+    )
+    _record_refusals(house, PULL_GATE, verdicts)
+
+    def extend(name: str, new: DataFrame) -> DataFrame:
+        table, rows = f"{name}.parquet", new.to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+        if "pulled" in rows.columns:
+            folder.replace_partitions(table, rows, ["pulled"])
+        elif not (folder.exists(table) and rows.isEmpty()):
+            folder.write(table, rows)
+        stored = Tables(spark, folder.root).read(name)
+        return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+
+    added = _raw_rows(inputs, lambda files: passing_files(files, verdicts, run_date))
+    return union_all(together(spark, *[partial(extend, *table) for table in added.items()]))
+
+
 def _resumable(house: Warehouse, folder: str, redo: bool) -> Callable[[str, DataFrame], DataFrame]:
     """A writer of consecutive layers that skips each one finished after the layer before it."""
     input_time = 0
@@ -81,7 +145,7 @@ def quarterly_loan_refresh(
     _record_refusals(house, LOAN_GATE, verdicts)
 
     passing = inputs.landed_pieces(lambda files: passing_files(files, verdicts, run_date))
-    records = loading.as_raw_loans(layer("raw", loading.read_loan_files(passing)))
+    records = raw_tables.loan_rows(layer("raw", loading.read_loan_files(passing)))
     layer("rejects", loans.rejected_rows(records))
     staged = layer("staged", loans.clean_loans(records))
     mart = funding_by(staged, "program", "fiscal_year", "state", "sector")
@@ -98,7 +162,7 @@ def _checked_pull(inputs: Inputs, house: Warehouse, run_date: date) -> DataFrame
     for feed in _SERIES_CHECKS:
         of_feed = files.where(in_folders("object_key", feed))
         passing = passing_files(of_feed, verdicts, run_date)
-        items.append(observations.dated_items(loading.read_payloads(passing, feed), feed))
+        items.append(observations.dated_items(raw_tables.series_payloads(passing, feed), feed))
     return observations.newest_observations(union_all(items))
 
 

@@ -8,14 +8,18 @@ from lendmark import feeds
 from lendmark.operators import counties, loan_audits, loan_history, loans, sketches
 from lendmark.operators.constraints import Constraint, ConstraintError, check_constraints
 from lendmark.plans import reports
-from lendmark.plans.inputs import LOAN_TABLES, Inputs
+from lendmark.plans.inputs import (
+    LOAN_TABLES,
+    STAGED_LOANS,
+    STAGED_OBSERVATIONS,
+    STAGED_WEEKS,
+    Inputs,
+)
 from lendmark.plans.registry import job
+from lendmark.scaling import together
 from lendmark.sources.warehouse import Warehouse
 
-STAGED_LOANS = "staged/loans"
 LOAN_REJECTS = "staged/loan_rejects"
-STAGED_OBSERVATIONS = "staged/observations"
-STAGED_WEEKS = "staged/formation"
 LOAN_HISTORY = "staged/loan_history"
 
 
@@ -26,14 +30,17 @@ def stage_loans(spark: SparkSession, data_dir: str, *, warehouse: str | None = N
     The job fails if an input lacks a core column, or if the two tables do not add up to the files.
     """
     inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
-    for table in LOAN_TABLES:
+    for table in LOAN_TABLES.values():
         loans.require_core_columns(table, inputs.stored_columns(table))
     current = loans.current_rows(inputs.raw_loans())
-    staged = house.write(STAGED_LOANS, loans.clean_loans(current))
-    rejects = house.write(LOAN_REJECTS, loans.rejected_rows(current))
-
+    staged, rejects, n_read = together(
+        spark,
+        lambda: house.write(STAGED_LOANS, loans.clean_loans(current)),
+        lambda: house.write(LOAN_REJECTS, loans.rejected_rows(current)),
+        current.count,
+    )
     n_written = staged.select("row_id").union(rejects.select("row_id")).count()
-    if n_written != (n_read := current.count()):
+    if n_written != n_read:
         raise ConstraintError(f"{n_read} loan rows were read, but {n_written} staged or rejected")
     return staged
 
@@ -80,9 +87,10 @@ def loan_constraint_checks(
     data_dir: str,
     *,
     rules: Sequence[Constraint] = loan_audits.STANDARD_CONSTRAINTS,
+    staged: str | None = None,
 ) -> DataFrame:
     """Count each program's violations of not-null, value, range, lookup and uniqueness rules."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, staged=staged)
     lookups = {name: inputs.read(name) for name in ("state_regions", "county_metros")}
     return check_constraints(inputs.loans(), rules, "program", feeds.PROGRAMS, lookups)
 
@@ -90,20 +98,24 @@ def loan_constraint_checks(
 @job()
 def loan_program_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loans that break their program's business rules, once for each rule."""
-    staged = Inputs(spark, data_dir).loans(keep=loan_audits.PROGRAM_RULE_COLUMNS)
-    return loan_audits.broken_program_rules(staged)
+    inputs = Inputs(spark, data_dir)
+    return loan_audits.broken_program_rules(inputs.loans_with(loan_audits.PROGRAM_RULE_COLUMNS))
 
 
 @job()
-def loan_fiscal_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_fiscal_slices(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Route each loan to its fiscal years' file, and flag those that came in another."""
-    return loan_audits.fiscal_slices(Inputs(spark, data_dir).loans())
+    return loan_audits.fiscal_slices(Inputs(spark, data_dir, staged=staged).loans())
 
 
 @job()
-def duplicate_loan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_loan_keys(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
     """Find the current loans that share borrower, ZIP code and approval date."""
-    return loan_audits.duplicate_keys(Inputs(spark, data_dir).loans())
+    return loan_audits.duplicate_keys(Inputs(spark, data_dir, staged=staged).loans())
 
 
 @job()

@@ -45,7 +45,7 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
 
 
 def has_few_splits(rows: DataFrame) -> bool:
-    """Whether a scan is done in about one wave of tasks, so that its largest split sets the pace."""
+    """Whether a scan takes about one wave of tasks, so that its largest split sets the pace."""
     return rows.select().rdd.getNumPartitions() < 2 * _cores(rows)
 
 
@@ -87,14 +87,15 @@ def rows_matching(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_FILTER_K
     A few keys become a literal filter, which lets the scan skip partitions and row groups. Beyond
     ``max_keys`` a semi join does the same work without collecting anything.
     """
-    listed = keys.limit(max_keys + 1).collect()
+    as_texts = keys.select(*[F.col(name).cast("string") for name in keys.columns])
+    listed = as_texts.limit(max_keys + 1).collect()
     if len(listed) > max_keys:
         wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
         same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
         return rows.join(_unpartitioned(wanted), same, "left_semi")
 
     def equals(key: Row) -> Column:
-        tests = [F.col(name).eqNullSafe(value) for name, value in key.asDict().items()]
+        tests = [F.col(name).eqNullSafe(F.lit(key[name]).cast(kind)) for name, kind in keys.dtypes]
         return reduce(operator.and_, tests)
 
     return rows.where(reduce(operator.or_, map(equals, sorted(listed, key=repr)), F.lit(False)))

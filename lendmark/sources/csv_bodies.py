@@ -28,7 +28,7 @@ _NO_BREAK = rf'[^"\r\n]++|(?<![^,\n]){_QUOTED}|"'
 RECORD = rf"(?:{_NO_BREAK}|\r(?!\n))++"
 """A record that is not blank, without its line break; a lone carriage return is data."""
 
-_BLOCK = rf"(?:{RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+"
+_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
@@ -49,7 +49,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",((?:{_QUOTED})?+[^,]*+)"))
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
     return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(
         F.split(record, ",")
     )
@@ -77,7 +77,7 @@ def count_records(text: Column) -> Column:
 def first_record_width(text: Column) -> Column:
     """The number of fields in the first record; 0 if that is a blank line."""
     first = F.regexp_extract(text, rf"\A{RECORD}", 0)
-    return F.when(first == "", 0).otherwise(F.size(_fields(first)))
+    return F.when(F.btrim(first, F.lit("\r")) == "", 0).otherwise(F.size(_fields(first)))
 
 
 def header_names(first_line: ColumnOrName) -> Column:
@@ -109,7 +109,8 @@ def read_csv_blocks(files: DataFrame, strict: bool) -> DataFrame:
         texts = texts.withColumn("text", F.when(~breaks_strict_reading(text), text))
     texts = texts.withColumn("text", F.substr(text, text.startswith("﻿").cast("int") + 1))
 
-    cut = F.regexp_extract_all(text, F.lit(_BLOCK), 0)
+    block = rf"(?:{RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+"
+    cut = F.regexp_extract_all(text, F.lit(block), 0)
     parts = {
         "blocks": F.when(F.octet_length(text) > MAX_UNCUT_BYTES, cut).otherwise(F.array(text)),
         "first": F.regexp_extract(text, RECORD, 0),

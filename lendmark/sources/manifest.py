@@ -27,10 +27,10 @@ LABOR_MAX_AGE = {
 
 # Formation files: stem, label and least number of rows.
 FORMATION_FLOORS = (
-    ("bfs_us_apps_weekly_nsa", "national", 100),
-    ("bfs_region_apps_weekly_nsa", "regional", 400),
-    ("bfs_state_apps_weekly_nsa", "state", 5_000),
-    ("bfs_date_table", "date lookup", 100),
+    (feeds.FORMATION_STEMS["us"], "national", 100),
+    (feeds.FORMATION_STEMS["region"], "regional", 400),
+    (feeds.FORMATION_STEMS["state"], "state", 5_000),
+    (feeds.WEEK_DATES_STEM, "date lookup", 100),
 )
 
 # Loan files, with their least and greatest size in MB and their least number of rows.

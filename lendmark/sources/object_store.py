@@ -45,13 +45,13 @@ def relative_path(key: str) -> str:
     A well-formed key is its own path. Slashes and other unusual characters in a file name are
     percent-encoded, and a name too long for a file system is shortened around its digest.
     """
-    folder, _, name = key.partition("/")
-    if not re.fullmatch(r"[\w-]+", folder) or not name.strip("."):
+    folder, name = re.fullmatch(r"([\w-]+/|)(.*)", key, re.DOTALL).groups()
+    if not name.strip(".") or ("/" in name and not folder):
         raise ValueError(f"not a snapshot key: {key!r}")
     name = quote(name, safe=" ()")
     if len(name) > MAX_FILE_NAME:
         name = f"{name[:100]}~{hashlib.sha256(key.encode()).hexdigest()}~{name[-60:]}"
-    return f"{folder}/{name}"
+    return folder + name
 
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
@@ -100,6 +100,7 @@ class ObjectStore:
         self.spark = spark
         self.root = root
         self._uri = HadoopPath(spark, root).uri()
+        self._cores = spark.sparkContext.defaultParallelism
 
     def put(self, snapshots: DataFrame) -> int:
         """Store ``(object_key, body)`` rows with distinct keys, and return how many there were.
@@ -148,13 +149,12 @@ class ObjectStore:
                     yield pa.RecordBatch.from_pylist(found, _LISTING)
 
         entries = self.spark.range(1, numPartitions=1).mapInArrow(list_root, "path string")
-        return entries.repartition(self.spark.sparkContext.defaultParallelism, "path").mapInArrow(
-            list_entries, "object_key string, path string, landed_at timestamp_ntz, n_bytes bigint"
-        )
+        columns = "object_key string, path string, landed_at timestamp_ntz, n_bytes bigint"
+        return checkpoint(entries.repartition(self._cores).mapInArrow(list_entries, columns))
 
-    def files(self) -> DataFrame:
+    def files(self, listed: DataFrame) -> DataFrame:
         """Every file as object_key, landed_at and body; filters on the key prune whole files."""
-        empty = self.listing().where(F.col("n_bytes") == 0)
+        empty = listed.where(F.col("n_bytes") == 0)
         empty = empty.select("object_key", "landed_at", F.lit(b"").alias("body"))
         if not HadoopPath(self.spark, self.root).exists():
             return empty
@@ -173,10 +173,9 @@ class ObjectStore:
 
         Each piece is a small CSV file of its own, so no task holds a large file whole.
         """
-        uri, listed = self._uri, checkpoint(listed.select("object_key", "path", "n_bytes"))
+        uri, listed = self._uri, listed.select("object_key", "path", "n_bytes")
         n_files, n_bytes = listed.agg(F.count("*"), F.sum("n_bytes")).first()
-        cores = self.spark.sparkContext.defaultParallelism
-        n_tasks = max(1, min(n_files, cores + (n_bytes or 0) // BYTES_PER_TASK))
+        n_tasks = max(1, min(n_files, self._cores + (n_bytes or 0) // BYTES_PER_TASK))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, _ = _connect(uri)
@@ -189,8 +188,8 @@ class ObjectStore:
         shared_out = listed.repartitionByRange(n_tasks, "path")
         return shared_out.mapInArrow(cut, "object_key string, records_before bigint, body binary")
 
-    def outlines(self, range_bytes: int = RANGE_BYTES) -> DataFrame:
-        """Outline files of any size: object_key, n_bytes, line_feeds and first_line.
+    def outlines(self, listed: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+        """Outline listed files of any size: object_key, n_bytes, line_feeds and first_line.
 
         Each byte range of a file is counted on its own, so no task reads a large file whole.
         """
@@ -209,8 +208,8 @@ class ObjectStore:
             return pa.array(found, kind)
 
         offsets = F.sequence(F.lit(0).cast("bigint"), "n_bytes", F.lit(range_bytes))
-        ranges = self.listing().withColumn("offset", F.explode(offsets))
-        ranges = ranges.repartition(self.spark.sparkContext.defaultParallelism, "path", "offset")
+        ranges = listed.withColumn("offset", F.explode(offsets))
+        ranges = ranges.repartition(self._cores, "path", "offset")
         return (
             ranges.withColumn("found", scan("path", "offset"))
             .groupBy("object_key", "n_bytes")

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,19 +62,25 @@ class Tables:
 
     def landed_files(self) -> DataFrame:
         """The landed files with their bodies."""
-        return self.store.files() if self.store else self.read("landed_files")
+        return self.store.files(self._listing) if self.store else self.read("landed_files")
 
     def landed_pieces(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The CSV files that ``choose`` picks by object_key; a store reads them piece by piece."""
         if self.store:
-            return self.store.csv_pieces(choose(self.store.listing()))
+            return self.store.csv_pieces(choose(self._listing))
         return choose(self.read("landed_files"))
 
     def landed_sizes(self) -> DataFrame:
         """object_key and n_bytes of the landed files; a store is only listed, not read."""
-        sized = self.store.listing() if self.store else self.landed_outlines()
+        sized = self._listing if self.store else self.landed_outlines()
         return sized.select("object_key", "n_bytes")
 
     def landed_outlines(self) -> DataFrame:
         """object_key, n_bytes, line_feeds and first_line of the landed files."""
-        return self.store.outlines() if self.store else outline_bodies(self.landed_files())
+        if self.store:
+            return self.store.outlines(self._listing)
+        return outline_bodies(self.landed_files())
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return self.store.listing()

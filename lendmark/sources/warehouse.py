@@ -52,6 +52,12 @@ class Warehouse:
             return self.nothing(schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
+    def read_complete(self, name: str) -> DataFrame:
+        """Read a table that another job published, refusing one that is absent or half written."""
+        if self.completed_at(name) is None:
+            raise FileNotFoundError(f"{self.path(name)} has not been published completely")
+        return self.read(name)
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return it."""
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmark.operators import file_checks, landing, series
+from lendmark.operators import landing, series
+from lendmark.operators.arrivals import expected_arrivals, readiness
 from lendmark.operators.observations import payload_ages
 from lendmark.plans import defaults
 from lendmark.plans.inputs import SERIES_TABLES
@@ -48,11 +49,11 @@ def run_readiness_stream(
 
     def update(files: DataFrame, _: int) -> None:
         manifest = tables.manifest()
-        arrivals = checkpoint(file_checks.expected_arrivals(files, manifest, as_of))
+        arrivals = checkpoint(expected_arrivals(files, manifest, as_of))
         house.upsert(ARRIVALS, arrivals, ["pulled"], _once_per_entry)
         days = arrivals.select("pulled").distinct()
         so_far = rows_matching(house.read(ARRIVALS, arrivals.schema), days)
-        house.replace_partitions(READINESS, file_checks.readiness(so_far, manifest), ["pulled"])
+        house.replace_partitions(READINESS, readiness(so_far, manifest), ["pulled"])
 
     landed = tables.stream("landed_files").select("object_key", "landed_at")
     run_stream(landed, house, "readiness", update, poll_seconds)

@@ -21,7 +21,7 @@ from lendmark.operators.observations import (
 from lendmark.plans import defaults
 from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES
 from lendmark.plans.registry import job
-from lendmark.scaling import union_all
+from lendmark.scaling import together, union_all
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream
@@ -73,8 +73,11 @@ def _records(raw: DataFrame) -> DataFrame:
 
 def upsert_loan_batch(house: Warehouse, raw: DataFrame, batch_id: int) -> None:
     """Merge a batch of stacked raw rows into the current loans, setting its rejects aside."""
-    house.write(f"{LOAN_REJECTS}/batch_id={batch_id}", rejected_rows(raw))
-    house.upsert(CURRENT_LOANS, _records(raw), ["fiscal_year"], newest_records)
+    together(
+        house.spark,
+        lambda: house.upsert(CURRENT_LOANS, _records(raw), ["fiscal_year"], newest_records),
+        lambda: house.write(f"{LOAN_REJECTS}/{batch_id=}", rejected_rows(raw)),
+    )
 
 
 @job()
@@ -90,6 +93,6 @@ def upsert_loans_stream(
     The table is partitioned by fiscal year, as the files are, so a file rewrites only its years.
     """
     tables, house = Tables(spark, data_dir), Warehouse(spark, warehouse)
-    raw = stack_programs(*map(tables.stream, LOAN_TABLES))
+    raw = stack_programs(*map(tables.stream, LOAN_TABLES.values()))
     run_stream(raw, house, "loans", partial(upsert_loan_batch, house), poll_seconds)
     return house.read(CURRENT_LOANS, _records(raw).schema).drop("fiscal_year")

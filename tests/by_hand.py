@@ -34,14 +34,16 @@ def _strict_records(body):
     return None if stray_return or overlong else records
 
 
-def _document(body):
+def json_document(body):
+    """The body's JSON value, or NOT_JSON."""
     try:
         return json.loads(body.decode())
     except (ValueError, RecursionError):
         return NOT_JSON
 
 
-def _text(item, name):
+def text_of(item, name):
+    """A field of a JSON object as text; any other value is given as JSON."""
     value = item.get(name) if isinstance(item, dict) else None
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
@@ -54,19 +56,23 @@ def _day(text):
 
 
 def _month(item):
-    return _day(f"{_text(item, 'year')}-{MONTHS.get(_text(item, 'period'), 0):02d}-01")
+    return _day(f"{text_of(item, 'year')}-{MONTHS.get(text_of(item, 'period'), 0):02d}-01")
+
+
+def bodies(folder):
+    """The landed files' bodies by key."""
+    return {row["object_key"]: row["body"] for row in read_table(folder, "landed_files")}
 
 
 def files_of(folder, feed):
     """The catalog rows of a feed's files, each with its body."""
-    bodies = {row["object_key"]: row["body"] for row in read_table(folder, "landed_files")}
-    catalog = stated_rows("landed_file_catalog", folder)
-    return [{**row, "body": bodies[row["object_key"]]} for row in catalog if row["feed"] == feed]
+    landed, catalog = bodies(folder), stated_rows("landed_file_catalog", folder)
+    return [{**row, "body": landed[row["object_key"]]} for row in catalog if row["feed"] == feed]
 
 
 def _series_findings(entry, body, run_date):
     """Yields (passed, message); only the first finding counts."""
-    document = _document(body)
+    document = json_document(body)
     if not isinstance(document, dict):
         yield False, "file is not valid JSON" if document is NOT_JSON else "malformed payload"
     is_macro = entry["feed"] == "macro"
@@ -77,10 +83,10 @@ def _series_findings(entry, body, run_date):
     ]
     yield from ((False, text) for holds, text in basics[:: 1 if is_macro else -1] if not holds)
     if is_macro:
-        texts = [_text(item, "date") for item in items]
+        texts = [text_of(item, "date") for item in items]
         days = [None] if None in texts else [_day(max(texts))]
     else:
-        periods = [(item, _text(item, "period")) for item in items]
+        periods = [(item, text_of(item, "period")) for item in items]
         days = [_month(item) for item, p in periods if p is None or re.match(r"M(?!13\Z)", p)]
     if None in days or not days:
         yield False, "malformed payload" if days else "no monthly observations found"
@@ -136,8 +142,7 @@ def loan_checks(entry, body):
 
 def verdicts(folder, run_date):
     """Each manifest entry of the four feeds, with missing, passed, and its message or checks."""
-    bodies = {row["object_key"]: row["body"] for row in read_table(folder, "landed_files")}
-    stamp = run_date.strftime("%Y%m%d")
+    landed, stamp = bodies(folder), run_date.strftime("%Y%m%d")
     for entry in read_table(folder, "feed_manifest"):
         feed, entity = entry["feed"], entry["entity"]
         keys = {
@@ -148,7 +153,7 @@ def verdicts(folder, run_date):
         }
         if feed not in keys:
             continue
-        body = bodies.get(keys[feed])
+        body = landed.get(keys[feed])
         verdict = {**entry, "run_date": run_date, "key": keys[feed], "missing": body is None}
         if feed == "loans":
             checks = loan_checks(entry, body)
@@ -170,7 +175,7 @@ def _utc(text):
 
 def series_rows(file):
     """The raw rows of a macro or labor file."""
-    document, is_macro = _document(file["body"]), file["feed"] == "macro"
+    document, is_macro = json_document(file["body"]), file["feed"] == "macro"
     name = "observations" if is_macro else "data"
     items = document.get(name) if isinstance(document, dict) else None
     problem, numbered = None, enumerate(items) if isinstance(items, list) and items else None
@@ -179,12 +184,12 @@ def series_rows(file):
         document, numbered = None, [(-1, None)]
     for position, item in numbered:
         row = {"object_key": file["object_key"], "position": position, "pulled": file["pulled"]}
-        row.update(series_id=_text(document, "series_id"), value_text=_text(item, "value"))
+        row.update(series_id=text_of(document, "series_id"), value_text=text_of(item, "value"))
         if is_macro:
-            row.update(date_text=_text(item, "date"))
+            row.update(date_text=text_of(item, "date"))
         else:
-            row.update(extracted_at=_utc(_text(document, "extracted_at")), obs_date=_month(item))
-            row.update(year_text=_text(item, "year"), period=_text(item, "period"))
+            row.update(extracted_at=_utc(text_of(document, "extracted_at")), obs_date=_month(item))
+            row.update(year_text=text_of(item, "year"), period=text_of(item, "period"))
         yield {**row, "problem": problem}
 
 

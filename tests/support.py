@@ -2,17 +2,21 @@
 
 import math
 import uuid
+from collections import defaultdict
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendmark import sql_definitions
 from lendmark.sources.schemas import TABLE_SCHEMAS
+from lendmark.sources.warehouse import Warehouse
 
 
 def write_tables(folder, **tables):
@@ -63,6 +67,29 @@ def assert_same_rows(found, wanted):
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def grouped(rows, *key):
+    """The rows by their values in the key columns; a key without rows has an empty list."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[name] for name in key)].append(row)
+    return groups
+
+
+@contextmanager
+def stopped_at(method, table_ending):
+    """Expect the block to be stopped just before a warehouse method writes a certain table."""
+    write = getattr(Warehouse, method)
+
+    def write_or_stop(house, name, *arguments, **options):
+        if name.endswith(table_ending):
+            raise InterruptedError
+        return write(house, name, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, method, write_or_stop)
+        yield
+
+
 def data_files(folder):
     """The Parquet files below a folder; a rewrite gives them new names."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
