@@ -79,8 +79,9 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     word, step = F.col("word"), F.col("step")
     before = F.left(word, F.floor(step / 2).cast("int"))
     after = F.substr(word, (F.ceil(step / 2) + 1).cast("int"))
-    pattern = F.concat(before, F.lit("?"), after)
-    pattern = F.when(F.length(word) < _MAX_PATTERN_LENGTH, pattern).otherwise(F.sha2(pattern, 256))
+    written = F.concat(before, F.lit("?"), after)
+    is_short = F.length(written) <= _MAX_PATTERN_LENGTH
+    pattern = F.when(is_short, written).otherwise(F.sha2(written, 256))
     steps = words.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(word))))
     patterns = steps.select(pattern.alias("pattern"), word.alias("a"))
     shared = patterns.groupBy("pattern").agg(F.min("a").alias("b"), F.count("*").alias("n"))

@@ -27,7 +27,7 @@ _MARKER = f'{{"{_FRAME}":"end"}}'
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
 
 # Values that count as an empty list where a list belongs.
-_EMPTY_VALUES = ("", "[]", "{}", "false", "0")
+_EMPTY_VALUES = ("null", '""', "{}", "false", "0")
 
 
 def _framed_values(text: Column, kind: DataType) -> Column:
@@ -62,7 +62,7 @@ def _shape_of_odd(text: Column, declared: StructType) -> Column:
     shape = F.when(~valid, INVALID).when(~text.rlike(r"\A\s*\{"), NOT_AN_OBJECT)
     for field in declared:
         if isinstance(field.dataType, ArrayType):
-            found = F.from_json(text, StructType().add(field.name, StringType()))[field.name]
+            found = F.to_json(F.from_json(text, f"{field.name} variant")[field.name])
             shape = shape.when(~found.startswith("[") & ~found.isin(*_EMPTY_VALUES), MISFIT)
     return shape.otherwise(OBJECT)
 

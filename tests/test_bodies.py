@@ -58,6 +58,8 @@ def test_json_is_judged_and_read_as_python_does(spark):
     bodies = [_mutated_json(rng) for _ in range(3000)]
     bodies += [b"", b" ", b"{} {}", b"{},{}", b'{}],"x":[1', b'{},1],"x":[1', b"7", b'"a"', b"null"]
     bodies += [b"\r\n{}\t", b"\xef\xbb\xbf{}", b'{"series_id": "\xff"}', b'{"observations": "[{}]"}']
+    stand_ins = ["null", '""', "{}", '"{}"', "0", "0.0", '"0"', "false", "true", "[NaN]", '{"a": 1}']
+    bodies += [f'{{"observations": {value}}}'.encode() for value in stand_ins]
     found = _in_order(json_bodies.read_json_bodies(_files(spark, bodies), MACRO_SNAPSHOT))
 
     for body, row in zip(bodies, found, strict=True):
