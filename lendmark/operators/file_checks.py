@@ -285,6 +285,19 @@ def summarize_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def failure_streaks(verdicts: DataFrame) -> DataFrame:
+    """The entries that failed on some of a run of dates, and for how many of the last ones."""
+    last_passed = F.max(F.when(F.col("passed"), F.col("run_date")))
+    streak = F.coalesce(F.datediff(F.max("run_date"), last_passed), F.count("*"))
+    entries = verdicts.groupBy("feed", "entity").agg(
+        F.count_if(~F.col("passed")).alias("failed_days"),
+        F.count_if("missing").alias("missing_days"),
+        last_passed.alias("last_passed"),
+        streak.alias("streak"),
+    )
+    return entries.where(F.col("failed_days") > 0)
+
+
 def passing_files(files: DataFrame, verdicts: DataFrame, run_date: date) -> DataFrame:
     """The files that passed on a run date."""
     passed = verdicts.where("passed").select("object_key")

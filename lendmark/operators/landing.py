@@ -44,9 +44,9 @@ def _settle_keys(attempts: DataFrame) -> DataFrame:
 
 
 def landed_responses(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The responses that land, each with its object_key."""
+    """The responses that land, each with its object_key and landed_at."""
     landed = outcomes.where(F.col("outcome") == LANDED).select("response_id", "object_key")
-    return spread(responses, "response_id").join(landed, "response_id")
+    return responses.join(landed, "response_id").withColumnRenamed("received_at", "landed_at")
 
 
 def macro_outcomes(responses: DataFrame) -> DataFrame:
@@ -79,9 +79,9 @@ def macro_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def macro_snapshots(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Key and body of the macro snapshots. The API does not echo the series id, so it is added."""
+    """The macro responses that land. The API does not echo the series id, so it is added."""
     landed = landed_responses(responses.where(F.col("feed") == feeds.MACRO), outcomes)
-    return landed.select("object_key", with_json_field("body", "series_id", "entity").alias("body"))
+    return landed.withColumn("body", with_json_field("body", "series_id", "entity"))
 
 
 def download_outcomes(responses: DataFrame, feed: str) -> DataFrame:

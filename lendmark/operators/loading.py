@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions import texts
 from lendmark.functions.keys import key_pull_date
-from lendmark.functions.parsing import empty_to_null, parse_count, period_date, utc_time
+from lendmark.functions.parsing import parse_count, period_date, utc_time
 from lendmark.operators.snapshots import with_key_parts
 from lendmark.scaling import spread, with_columns_once
 from lendmark.sources.csv_bodies import explode_records, read_csv_blocks
@@ -116,12 +116,12 @@ def _read_by_header(
         .where(is_header != usable)
     )
     problem = F.coalesce("flaw", F.when(F.col("ragged"), RAGGED))
-    picked = F.transform("places", lambda at: empty_to_null(F.get("fields", at)))
-    return records.withColumn("picked", F.when(problem.isNull(), picked)).select(
+    picks = [f"nullif(get(sound, places[{at}]), '') AS {name}" for at, name in enumerate(fields)]
+    return records.withColumn("sound", F.when(problem.isNull(), F.col("fields"))).select(
         "object_key",
         F.when(usable, F.col("record_no")).alias("record_no"),
         *file_columns,
-        *[F.expr(f"picked[{index}] AS {name}") for index, name in enumerate(fields)],
+        *map(F.expr, picks),
         problem.alias("problem"),
         F.when(problem.isNotNull(), F.col("fields")).alias("raw_fields"),
     )

@@ -22,6 +22,7 @@ from lendmark.functions.parsing import (
     period_date,
 )
 from lendmark.operators.ranking import latest_per_key
+from lendmark.scaling import finest_first
 
 SERIES_KEY = ("feed", "series_id")
 OBSERVATION_KEY = (*SERIES_KEY, "obs_date")
@@ -80,8 +81,8 @@ def newest_observations(items: DataFrame) -> DataFrame:
 
 def revisions(items: DataFrame) -> DataFrame:
     """One row per pull that gave an observation another value than the last pull that had it."""
-    per_pull = latest_per_key(items, [*OBSERVATION_KEY, "pulled"], ["payload_id", "position"])
-    pulls = Window.partitionBy(*OBSERVATION_KEY).orderBy("pulled")
+    per_pull = latest_per_key(items, ["pulled", *OBSERVATION_KEY], ["payload_id", "position"])
+    pulls = Window.partitionBy(*finest_first(OBSERVATION_KEY)).orderBy("pulled")
     old, new = F.col("old_value"), F.col("new_value")
     return (
         per_pull.select(
@@ -110,7 +111,7 @@ def point_in_time(items: DataFrame, known_on: Sequence[date]) -> DataFrame:
         )
         for day in days
     ]
-    winners = items.groupBy(*OBSERVATION_KEY).agg(
+    winners = items.groupBy(*finest_first(OBSERVATION_KEY)).agg(
         F.array(*views).alias("views"), F.max(vintage)["value"].alias("current_value")
     )
     known = winners.select("*", F.inline("views")).where(F.col("then").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark.functions import ColumnOrName
-from lendmark.scaling import join_summary
+from lendmark.scaling import finest_first, join_summary
 
 # A key with more rows than this is never ranked in one window.
 MAX_WINDOW_ROWS = 100_000
@@ -21,10 +21,9 @@ def top_per_key(
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
 
     Catalyst plans the filter as a group limit on both sides of the shuffle, so each map task sends
-    at most ``k`` rows of a key, however hot it is. Keys run from coarse to fine; sorting by the
-    finest first settles most comparisons at once.
+    at most ``k`` rows of a key, however hot it is.
     """
-    place = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*finest_first(keys)).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 

@@ -1,7 +1,9 @@
 """Jobs that turn the extractors' responses into dated snapshots, and account for their runs.
 
-Snapshots go to ``store``, by default the folder ``store`` in the warehouse. Landing a key again
-replaces its file; other days and vintages stay.
+Snapshots are stored under their keys where the checks and loaders look for them: as real files
+below ``store`` if that is given, and else in the ``landed_files`` table of the folder ``target``,
+by default ``tables`` in the warehouse. Landing a key again replaces its file; other days and
+vintages stay.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,10 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions.numbers import size_mb
 from lendmark.operators import landing
-from lendmark.plans import reports
+from lendmark.plans import defaults, reports
 from lendmark.plans.registry import Report, job
 from lendmark.scaling import checkpoint, together
-from lendmark.sources.object_store import ObjectStore
-from lendmark.sources.tables import Tables
+from lendmark.sources.tables import Landed, Tables
 from lendmark.sources.warehouse import Warehouse
 
 LABOR_MESSAGES = "landing/labor_messages"
@@ -27,18 +28,23 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("source_responses")
 
 
-def _store(house: Warehouse, store: str | None) -> ObjectStore:
-    return ObjectStore(house.spark, store or house.path("store"))
+def _destination(house: Warehouse, target: str | None, store: str | None) -> Landed:
+    return Tables(house.spark, target or house.path(defaults.TARGET), store).landed()
 
 
 @job(fails_when=_ANY_FAILED, report=reports.counts_by("outcome"))
 def land_macro_series(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    store: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Store one JSON snapshot per macro series and day; a run stops at its first error."""
     responses, house = _responses(spark, data_dir), Warehouse(spark, warehouse)
     outcomes = house.write("landing/macro_outcomes", landing.macro_outcomes(responses))
-    _store(house, store).put(landing.macro_snapshots(responses, outcomes))
+    _destination(house, target, store).put(landing.macro_snapshots(responses, outcomes))
     return outcomes
 
 
@@ -49,7 +55,12 @@ def land_macro_series(
     )
 )
 def land_labor_series(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    store: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Split the accepted labor batches into one JSON snapshot per expected series and day.
 
@@ -58,21 +69,22 @@ def land_labor_series(
     house, manifest = Warehouse(spark, warehouse), Tables(spark, data_dir).manifest()
     batches = checkpoint(landing.labor_batches(_responses(spark, data_dir)))
     snapshots = checkpoint(landing.labor_snapshots(batches, manifest))
+    files = snapshots.withColumnRenamed("extracted_at", "landed_at")
     together(
         spark,
-        lambda: _store(house, store).put(snapshots),
+        lambda: _destination(house, target, store).put(files),
         lambda: house.write(LABOR_MESSAGES, landing.labor_messages(batches)),
         lambda: house.write(LABOR_MISSING, landing.missing_labor_series(batches, manifest)),
     )
     return snapshots.drop("body")
 
 
-def _land_downloads(data_dir: str, feed: str, house: Warehouse, store: str | None) -> DataFrame:
+def _land_downloads(data_dir: str, feed: str, house: Warehouse, destination: Landed) -> DataFrame:
     downloads = _responses(house.spark, data_dir).where(F.col("feed") == feed)
     outcomes = house.write(f"landing/{feed}_outcomes", landing.download_outcomes(downloads, feed))
     together(
         house.spark,
-        lambda: _store(house, store).put(landing.landed_responses(downloads, outcomes)),
+        lambda: destination.put(landing.landed_responses(downloads, outcomes)),
         lambda: house.write(f"landing/{feed}_runs", landing.run_ledger(downloads)),
     )
     return outcomes
@@ -85,18 +97,30 @@ def _download_report(feed: str) -> Report:
 
 @job(fails_when=_ANY_FAILED, report=_download_report(feeds.FORMATION))
 def land_formation_files(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    store: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Store the downloaded formation files byte for byte, going on after failures."""
-    return _land_downloads(data_dir, feeds.FORMATION, Warehouse(spark, warehouse), store)
+    house = Warehouse(spark, warehouse)
+    return _land_downloads(data_dir, feeds.FORMATION, house, _destination(house, target, store))
 
 
 @job(fails_when=_ANY_FAILED, report=_download_report(feeds.LOANS))
 def land_loan_files(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    store: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Store the downloaded loan files and the data dictionary by program, vintage and pull date."""
-    outcomes = _land_downloads(data_dir, feeds.LOANS, Warehouse(spark, warehouse), store)
+    house = Warehouse(spark, warehouse)
+    outcomes = _land_downloads(data_dir, feeds.LOANS, house, _destination(house, target, store))
     size = size_mb("n_bytes").alias("size_mb")
     return outcomes.select("response_id", "outcome", "object_key", size, "sha256", "run_ok")
 

@@ -15,7 +15,7 @@ from lendmark.operators import loading
 from lendmark.operators.snapshots import of_feeds, pulled_on, with_key_parts
 from lendmark.plans import reports
 from lendmark.plans.registry import job
-from lendmark.scaling import checkpoint, rows_matching
+from lendmark.scaling import rows_matching
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 
@@ -31,20 +31,17 @@ def load_feed(tables: Tables, house: Warehouse, feed: str, pulled: date | None =
     def choose(files: DataFrame) -> DataFrame:
         return of_feeds(pulled_on(files, pulled) if pulled else files, feed)
 
-    keys = choose(tables.landed_files()).select("object_key")
-    pulls = checkpoint(with_key_parts(keys, feed).select(*partition_by).distinct())
-
-    def replace_files(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return new.unionByName(stored.join(keys, "object_key", "left_anti"))
-
+    landed, is_first_load = tables.landed([pulled] if pulled else []), not house.exists(table)
+    keys = with_key_parts(choose(landed.files()), feed).select("object_key", *partition_by)
     if feed == feeds.LOANS:
-        rows = read(tables.landed_pieces(choose))
-        house.merge(table, rows, partition_by, replace_files, touched=pulls)
+        rows = read(landed.csv_pieces(choose))
+        house.replace_rows(table, rows, partition_by, keys)
     else:
-        rows = read(choose(tables.landed_files()))
+        rows = read(choose(landed.files()))
         house.replace_partitions(table, rows, partition_by)
 
-    loaded = rows_matching(house.read(table, rows.schema), pulls)
+    stored, pulls = house.read(table, rows.schema), keys.select(*partition_by).distinct()
+    loaded = stored if is_first_load else rows_matching(stored, pulls)
     refused = loaded.where(F.col("problem").isNotNull()).hint("rebalance", *partition_by)
     house.replace_partitions(f"quarantine/{feed}", refused, partition_by, covering=pulls)
     return loaded
@@ -116,5 +113,5 @@ def melt_formation_files(
 ) -> DataFrame:
     """Turn the formation files that have one column per state into rows of state and week."""
     tables = Tables(spark, data_dir, store)
-    files = of_feeds(tables.landed_files(), feeds.FORMATION)
+    files = of_feeds(tables.landed().files(), feeds.FORMATION)
     return loading.melt_wide_files(files, tables.read("state_regions"))

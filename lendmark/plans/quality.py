@@ -28,7 +28,8 @@ def check_macro_series(
 ) -> DataFrame:
     """Check that each expected macro series landed on the run date, is well-formed and is fresh."""
     tables = Tables(spark, data_dir, store)
-    verdicts = file_checks.check_macro(tables.landed_files(), tables.manifest(), [run_date])
+    files = tables.landed([run_date]).files()
+    verdicts = file_checks.check_macro(files, tables.manifest(), [run_date])
     return _in_manifest_order(verdicts)
 
 
@@ -38,7 +39,8 @@ def check_labor_series(
 ) -> DataFrame:
     """Check that each expected labor series landed, is well-formed and has a fresh month."""
     tables = Tables(spark, data_dir, store)
-    verdicts = file_checks.check_labor(tables.landed_files(), tables.manifest(), [run_date])
+    files = tables.landed([run_date]).files()
+    verdicts = file_checks.check_labor(files, tables.manifest(), [run_date])
     return _in_manifest_order(verdicts)
 
 
@@ -48,10 +50,16 @@ def check_formation_files(
 ) -> DataFrame:
     """Check that each expected formation file landed, parses as CSV and has enough rows."""
     tables = Tables(spark, data_dir, store)
-    verdicts = file_checks.check_formation(tables.landed_files(), tables.manifest(), [run_date])
+    files = tables.landed([run_date]).files()
+    verdicts = file_checks.check_formation(files, tables.manifest(), [run_date])
     return _in_manifest_order(verdicts, "label")
 
 
+def _loan_verdicts(tables: Tables, run_date: date, as_of: date) -> DataFrame:
+    outlines = tables.landed([run_date]).outlines()
+    return file_checks.check_loans(outlines, tables.manifest(), [run_date], as_of)
+
+
 @job(fails_when="NOT file_passed", report=reports.loan_file_verdicts)
 def check_loan_files(
     spark: SparkSession,
@@ -62,9 +70,8 @@ def check_loan_files(
     store: str | None = None,
 ) -> DataFrame:
     """Check each expected loan file for presence, size, readability, rows and core columns."""
-    tables = Tables(spark, data_dir, store)
     return (
-        file_checks.check_loans(tables.landed_outlines(), tables.manifest(), [run_date], as_of)
+        _loan_verdicts(Tables(spark, data_dir, store), run_date, as_of)
         .select("*", F.posexplode("checks").alias("step", "check"))
         .orderBy("ord", "entity", "step")
         .select("entity", "check.*", F.col("passed").alias("file_passed"))
@@ -81,15 +88,15 @@ def loan_check_tally(
     store: str | None = None,
 ) -> DataFrame:
     """Sum up each expected loan file in one row: checks passed, checks made, and which failed."""
-    tables = Tables(spark, data_dir, store)
-    checks = file_checks.check_loans(tables.landed_outlines(), tables.manifest(), [run_date], as_of)
-    return file_checks.tally_checks(checks).orderBy("ord", "entity")
+    verdicts = _loan_verdicts(Tables(spark, data_dir, store), run_date, as_of)
+    return file_checks.tally_checks(verdicts).orderBy("ord", "entity")
 
 
 def _record_verdicts(tables: Tables, house: Warehouse, run_dates: list[date], as_of: date) -> None:
     """Replace the stored verdicts of the dates, and only then note the dates as finished."""
+    landed = tables.landed(run_dates)
     verdicts = file_checks.check_all_feeds(
-        tables.landed_files(), tables.landed_outlines(), tables.manifest(), run_dates, as_of
+        landed.files(), landed.outlines(), tables.manifest(), run_dates, as_of
     )
     days = row_per_value(house.spark, "run_date", run_dates)
     house.replace_partitions(VERDICTS, verdicts, ["run_date"], covering=days)
@@ -157,24 +164,45 @@ def backfill_checks(
     return verdicts.select("run_date", "entity", "feed", "passed", "missing")
 
 
+@job(report=reports.counts_by("feed", "streak"))
+def check_failure_streaks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = BACKFILL_START,
+    end: date = BACKFILL_END,
+    as_of: date = LOAN_AS_OF,
+    store: str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Tell the entries that keep failing their checks from those that failed once and recovered.
+
+    Dates whose verdicts the warehouse lacks are checked first.
+    """
+    verdicts = backfill_checks(
+        spark, data_dir, start=start, end=end, as_of=as_of, store=store, warehouse=warehouse
+    )
+    return file_checks.failure_streaks(verdicts)
+
+
 @job()
 def landed_file_catalog(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
     """Catalog the store: what each key means, each file's size, and the newest of each name."""
-    return snapshots.catalog(Tables(spark, data_dir, store).landed_sizes())
+    return snapshots.catalog(Tables(spark, data_dir, store).landed().sizes())
 
 
 @job()
 def loan_file_profile(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Measure every landed loan file without loading it: size, width, rows, missing columns."""
-    return snapshots.loan_file_profile(Tables(spark, data_dir, store).landed_outlines())
+    return snapshots.loan_file_profile(Tables(spark, data_dir, store).landed().outlines())
 
 
 @job()
 def loan_header_drift(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Find the columns that appear in or vanish from a loan file from one pull to the next."""
-    return snapshots.header_drift(Tables(spark, data_dir, store).landed_outlines())
+    return snapshots.header_drift(Tables(spark, data_dir, store).landed().outlines())
 
 
 @job()
@@ -182,7 +210,7 @@ def shared_loan_columns(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
     """Tell the columns that both programs' files deliver from those that only one program has."""
-    return snapshots.shared_columns(Tables(spark, data_dir, store).landed_outlines())
+    return snapshots.shared_columns(Tables(spark, data_dir, store).landed().outlines())
 
 
 @job()
@@ -191,7 +219,7 @@ def unexpected_files(
 ) -> DataFrame:
     """List the landed files that no check looks at: stray keys, other vintages, unknown names."""
     tables = Tables(spark, data_dir, store)
-    return arrivals.unexpected_arrivals(tables.landed_files(), tables.manifest(), as_of)
+    return arrivals.unexpected_arrivals(tables.landed().files(), tables.manifest(), as_of)
 
 
 @job()
@@ -199,4 +227,4 @@ def snapshot_size_changes(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
     """Spot the pulls that equal the one before, or have under half or over twice its size."""
-    return snapshots.size_changes(Tables(spark, data_dir, store).landed_files())
+    return snapshots.size_changes(Tables(spark, data_dir, store).landed().files())

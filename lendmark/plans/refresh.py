@@ -19,7 +19,7 @@ from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES, Inputs
 from lendmark.plans.registry import Report, job
 from lendmark.scaling import checkpoint, rows_matching, together, union_all
 from lendmark.sources.schemas import TABLE_SCHEMAS
-from lendmark.sources.tables import Tables
+from lendmark.sources.tables import Landed, Tables
 from lendmark.sources.warehouse import Warehouse
 
 FUNDING_MART = "marts/funding"
@@ -45,22 +45,24 @@ def _refusals(table: str) -> Report:
     return reports.table_rows("refused", table, "feed", "ord")
 
 
-def _raw_rows(inputs: Inputs, passing: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+def _raw_rows(
+    landed: Landed, passing: Callable[[DataFrame], DataFrame], states: DataFrame
+) -> dict[str, DataFrame]:
     """What the passing files add to each raw table."""
 
     def files(feed: str) -> DataFrame:
-        return passing(inputs.landed_files().where(in_folders("object_key", feed)))
+        return passing(landed.files().where(in_folders("object_key", feed)))
 
     def loan_rows(program: str) -> DataFrame:
         own = in_folders("object_key", feeds.LOANS) & (key_program("object_key") == program)
-        pieces = inputs.landed_pieces(lambda landed: passing(landed.where(own)))
+        pieces = landed.csv_pieces(lambda listed: passing(listed.where(own)))
         return raw_tables.loan_rows(loading.read_loan_files(pieces))
 
     weekly = checkpoint(files(feeds.FORMATION))
     return {
         **{name: loan_rows(program) for program, name in LOAN_TABLES.items()},
         **{name: raw_tables.series_payloads(files(of), of) for of, name in SERIES_TABLES.items()},
-        "raw_formation": raw_tables.formation_counts(weekly, inputs.read("state_regions")),
+        "raw_formation": raw_tables.formation_counts(weekly, states),
         "formation_weeks": raw_tables.week_dates(weekly),
     }
 
@@ -83,11 +85,10 @@ def extend_raw_tables(
     lookup of week dates replaces the old one.
     """
     inputs, house = Inputs(spark, data_dir, store), Warehouse(spark, warehouse)
-    folder = Warehouse(spark, target or house.path("tables"))
+    folder = Warehouse(spark, target or house.path(defaults.TARGET))
+    landed, manifest = inputs.landed([run_date]), inputs.manifest()
     verdicts = checkpoint(
-        file_checks.check_all_feeds(
-            inputs.landed_files(), inputs.landed_outlines(), inputs.manifest(), [run_date], as_of
-        )
+        file_checks.check_all_feeds(landed.files(), landed.outlines(), manifest, [run_date], as_of)
     )
     _record_refusals(house, PULL_GATE, verdicts)
 
@@ -100,7 +101,8 @@ def extend_raw_tables(
         stored = Tables(spark, folder.root).read(name)
         return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
 
-    added = _raw_rows(inputs, lambda files: passing_files(files, verdicts, run_date))
+    passing = partial(passing_files, verdicts=verdicts, run_date=run_date)
+    added = _raw_rows(landed, passing, inputs.read("state_regions"))
     return union_all(together(spark, *[partial(extend, *table) for table in added.items()]))
 
 
@@ -140,11 +142,12 @@ def quarterly_loan_refresh(
     inputs, house = Inputs(spark, data_dir, store), Warehouse(spark, warehouse)
     layer = _resumable(house, f"loan_runs/{as_of}_{run_date}", redo)
 
-    checks = file_checks.check_loans(inputs.landed_outlines(), inputs.manifest(), [run_date], as_of)
+    landed = inputs.landed([run_date])
+    checks = file_checks.check_loans(landed.outlines(), inputs.manifest(), [run_date], as_of)
     verdicts = layer("verdicts", checks)
     _record_refusals(house, LOAN_GATE, verdicts)
 
-    passing = inputs.landed_pieces(lambda files: passing_files(files, verdicts, run_date))
+    passing = landed.csv_pieces(lambda files: passing_files(files, verdicts, run_date))
     records = raw_tables.loan_rows(layer("raw", loading.read_loan_files(passing)))
     layer("rejects", loans.rejected_rows(records))
     staged = layer("staged", loans.clean_loans(records))
@@ -154,7 +157,7 @@ def quarterly_loan_refresh(
 
 def _checked_pull(inputs: Inputs, house: Warehouse, run_date: date) -> DataFrame:
     """The observations in the day's series files that pass; the others are recorded."""
-    files, manifest = inputs.landed_files(), inputs.manifest()
+    files, manifest = inputs.landed([run_date]).files(), inputs.manifest()
     checks = [check(files, manifest, [run_date]) for check in _SERIES_CHECKS.values()]
     verdicts = checkpoint(union_all(checks))
     _record_refusals(house, SERIES_GATE, verdicts)

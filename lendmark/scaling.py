@@ -71,6 +71,14 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(values)))
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys that run from coarse to fine, in the order in which rows are sorted by them fastest.
+
+    Spark sorts on a prefix of the first key, and reads the rows themselves only to break its ties.
+    """
+    return list(reversed(keys))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a part lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

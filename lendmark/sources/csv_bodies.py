@@ -107,7 +107,7 @@ def read_csv_blocks(files: DataFrame, strict: bool) -> DataFrame:
     texts = files.withColumn("text", decoded("body"))
     if strict:
         texts = texts.withColumn("text", F.when(~breaks_strict_reading(text), text))
-    texts = texts.withColumn("text", F.substr(text, text.startswith("﻿").cast("int") + 1))
+    texts = texts.withColumn("text", F.substr(text, text.startswith("\ufeff").cast("int") + 1))
 
     block = rf"(?:{RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+"
     cut = F.regexp_extract_all(text, F.lit(block), 0)

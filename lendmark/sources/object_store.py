@@ -8,7 +8,10 @@ import codecs
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
+from fnmatch import fnmatchcase
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmark.functions.parsing import percent_decoded, utc_clock
-from lendmark.scaling import checkpoint
+from lendmark.scaling import checkpoint, spread
 from lendmark.shipping import ship_with_tasks
 from lendmark.sources.csv_bodies import RECORD
 from lendmark.sources.paths import HadoopPath
@@ -94,16 +97,20 @@ def _pieces(stream: pa.NativeFile, piece_bytes: int) -> Iterator[tuple[int, byte
 
 
 class ObjectStore:
-    """Snapshots as real files. The root must be reachable from every executor."""
+    """Snapshots as real files. The root must be reachable from every executor.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With ``pulled``, only the files of those pull dates are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pulled: Sequence[date] = ()) -> None:
         self.spark = spark
         self.root = root
         self._uri = HadoopPath(spark, root).uri()
         self._cores = spark.sparkContext.defaultParallelism
+        self._name_globs = [f"*_{day:%Y%m%d}.*" for day in pulled] or ["*"]
 
-    def put(self, snapshots: DataFrame) -> int:
-        """Store ``(object_key, body)`` rows with distinct keys, and return how many there were.
+    def put(self, snapshots: DataFrame) -> None:
+        """Store rows of object_key and body with distinct keys.
 
         A file already under one of the keys is replaced; all others stay.
         """
@@ -119,12 +126,17 @@ class ObjectStore:
                     _put(files, path, body.as_py() or b"")
                 yield batch.select(["object_key"])
 
-        stored = snapshots.select("object_key", "body").mapInArrow(put_batches, "object_key string")
-        return stored.count()
+        rows = spread(snapshots.select("object_key", "body"), "object_key")
+        rows.mapInArrow(put_batches, "object_key string").count()
 
-    def listing(self) -> DataFrame:
+    @cached_property
+    def _listing(self) -> DataFrame:
         """Every file, empty ones too, without reading any: object_key, path, landed_at, n_bytes."""
-        uri = self._uri
+        uri, name_globs = self._uri, self._name_globs
+
+        def is_wanted(info: fs.FileInfo) -> bool:
+            is_snapshot = info.is_file and not info.base_name.startswith((".", "_"))
+            return is_snapshot and any(fnmatchcase(info.base_name, glob) for glob in name_globs)
 
         def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, base = _connect(uri)
@@ -144,7 +156,7 @@ class ObjectStore:
                             "n_bytes": info.size,
                         }
                         for info in ([entry] if entry.is_file else files.get_file_info(below))
-                        if info.is_file and not info.base_name.startswith((".", "_"))
+                        if is_wanted(info)
                     ]
                     yield pa.RecordBatch.from_pylist(found, _LISTING)
 
@@ -152,13 +164,19 @@ class ObjectStore:
         columns = "object_key string, path string, landed_at timestamp_ntz, n_bytes bigint"
         return checkpoint(entries.repartition(self._cores).mapInArrow(list_entries, columns))
 
-    def files(self, listed: DataFrame) -> DataFrame:
+    def sizes(self) -> DataFrame:
+        """Every file as object_key and n_bytes; the store is only listed, not read."""
+        return self._listing.select("object_key", "n_bytes")
+
+    def files(self) -> DataFrame:
         """Every file as object_key, landed_at and body; filters on the key prune whole files."""
-        empty = listed.where(F.col("n_bytes") == 0)
+        empty = self._listing.where(F.col("n_bytes") == 0)
         empty = empty.select("object_key", "landed_at", F.lit(b"").alias("body"))
         if not HadoopPath(self.spark, self.root).exists():
             return empty
-        stored = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stored = self.spark.read.format("binaryFile").options(
+            recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(self._name_globs)}}}"
+        )
         root_depth = len([part for part in self._uri.split("/") if part])
         below_root = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{root_depth}}}", "")
         filled = stored.load(self.root).select(
@@ -168,12 +186,14 @@ class ObjectStore:
         )
         return filled.unionByName(empty)
 
-    def csv_pieces(self, listed: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-        """Read some rows of the listing as object_key, records_before and body of their pieces.
+    def csv_pieces(
+        self, choose: Callable[[DataFrame], DataFrame], piece_bytes: int = PIECE_BYTES
+    ) -> DataFrame:
+        """Cut the files that ``choose`` picks into rows of object_key, records_before and body.
 
         Each piece is a small CSV file of its own, so no task holds a large file whole.
         """
-        uri, listed = self._uri, listed.select("object_key", "path", "n_bytes")
+        uri, listed = self._uri, choose(self._listing).select("object_key", "path", "n_bytes")
         n_files, n_bytes = listed.agg(F.count("*"), F.sum("n_bytes")).first()
         n_tasks = max(1, min(n_files, self._cores + (n_bytes or 0) // BYTES_PER_TASK))
 
@@ -188,8 +208,8 @@ class ObjectStore:
         shared_out = listed.repartitionByRange(n_tasks, "path")
         return shared_out.mapInArrow(cut, "object_key string, records_before bigint, body binary")
 
-    def outlines(self, listed: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-        """Outline listed files of any size: object_key, n_bytes, line_feeds and first_line.
+    def outlines(self, range_bytes: int = RANGE_BYTES) -> DataFrame:
+        """Every file as object_key, n_bytes, line_feeds and first_line.
 
         Each byte range of a file is counted on its own, so no task reads a large file whole.
         """
@@ -208,7 +228,7 @@ class ObjectStore:
             return pa.array(found, kind)
 
         offsets = F.sequence(F.lit(0).cast("bigint"), "n_bytes", F.lit(range_bytes))
-        ranges = listed.withColumn("offset", F.explode(offsets))
+        ranges = self._listing.withColumn("offset", F.explode(offsets))
         ranges = ranges.repartition(self._cores, "path", "offset")
         return (
             ranges.withColumn("found", scan("path", "offset"))

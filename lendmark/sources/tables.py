@@ -1,20 +1,28 @@
 """The input folder: one Parquet file or folder ``{name}.parquet`` per table."""
 
 import re
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendmark.sources.csv_bodies import outline_bodies
 from lendmark.sources.manifest import standard_manifest
 from lendmark.sources.object_store import ObjectStore
 from lendmark.sources.paths import HadoopPath
 from lendmark.sources.schemas import TABLE_SCHEMAS
+from lendmark.sources.snapshot_table import SnapshotTable
 
-# A backlog is worked off in batches of this size, so that a stop loses little work.
-BYTES_PER_TRIGGER = 64 * 2**30
+Landed = ObjectStore | SnapshotTable
+
+_STREAM_OPTIONS = {
+    # A backlog is worked off in batches of this size, so that a stop loses little work.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # By default a stream would ignore files that arrive with a modification time a week old.
+    "maxFileAge": "36500d",
+    # A file that a rerun replaced before it was read arrives again under its new name.
+    "ignoreMissingFiles": True,
+}
 
 
 class Tables:
@@ -27,7 +35,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str, store: str | None = None) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self.store = ObjectStore(spark, store) if store else None
+        self.store = store
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -36,7 +44,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """A table as it is now. It may be partitioned by any of its columns."""
         schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-        return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files: those there now and those added later."""
@@ -45,10 +53,8 @@ class Tables:
             # A file stream refuses a single file, but takes a glob that matches one.
             literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.data_dir)
             path = f"{literal}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(schema)
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-        # By default a stream would ignore files that arrive with a modification time a week old.
-        return reader.option("maxFileAge", "36500d").parquet(path).to(schema)
+        reader = self.spark.readStream.schema(schema).options(**_STREAM_OPTIONS)
+        return reader.parquet(path).selectExpr(*schema.names)
 
     def stored_columns(self, name: str) -> list[str]:
         """The columns that a table really has; a declared column that it lacks reads as null."""
@@ -60,27 +66,8 @@ class Tables:
             return self.read("feed_manifest")
         return standard_manifest(self.spark)
 
-    def landed_files(self) -> DataFrame:
-        """The landed files with their bodies."""
-        return self.store.files(self._listing) if self.store else self.read("landed_files")
-
-    def landed_pieces(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The CSV files that ``choose`` picks by object_key; a store reads them piece by piece."""
-        if self.store:
-            return self.store.csv_pieces(choose(self._listing))
-        return choose(self.read("landed_files"))
-
-    def landed_sizes(self) -> DataFrame:
-        """object_key and n_bytes of the landed files; a store is only listed, not read."""
-        sized = self._listing if self.store else self.landed_outlines()
-        return sized.select("object_key", "n_bytes")
-
-    def landed_outlines(self) -> DataFrame:
-        """object_key, n_bytes, line_feeds and first_line of the landed files."""
+    def landed(self, pulled: Sequence[date] = ()) -> Landed:
+        """The landed files. Naming the ``pulled`` dates that matter lets all others be skipped."""
         if self.store:
-            return self.store.outlines(self._listing)
-        return outline_bodies(self.landed_files())
-
-    @cached_property
-    def _listing(self) -> DataFrame:
-        return self.store.listing()
+            return ObjectStore(self.spark, self.store, pulled)
+        return SnapshotTable(self.spark, self.data_dir, pulled)

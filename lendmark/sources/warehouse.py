@@ -50,7 +50,7 @@ class Warehouse:
             schema = StructType.fromDDL(schema)
         if not self.exists(name):
             return self.nothing(schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def read_complete(self, name: str) -> DataFrame:
         """Read a table that another job published, refusing one that is absent or half written."""
@@ -123,6 +123,19 @@ class Warehouse:
             receipt.write_text("")
             swap_in()
 
+    def replace_rows(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], keys: DataFrame
+    ) -> None:
+        """Add the rows in place of the stored ones with the same key.
+
+        ``keys`` lists the rows' keys with their partitions, and should be cheaper to compute.
+        """
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(keys, keys.columns, "left_anti"))
+
+        self.merge(name, rows, partition_by, combine, keys.select(*partition_by).distinct())
+
     def upsert(
         self,
         name: str,

@@ -11,7 +11,7 @@ from lendmark.operators.loading import RAW_LAYOUTS
 from lendmark.operators.snapshots import with_key_parts
 from lendmark.plans import reports
 from lendmark.plans.registry import job
-from lendmark.scaling import together
+from lendmark.scaling import rows_matching, together, write_through
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream
@@ -36,21 +36,37 @@ def _ingest_feed(house: Warehouse, files: DataFrame, partition: str, feed: str)
     house.write(f"{LOAD_HISTORY}/feed={feed}/{partition}", history)
 
 
+def _not_yet_loaded(house: Warehouse, files: DataFrame, batch_id: int) -> DataFrame:
+    """Leave out the keys of earlier batches, which come again when their table is rewritten.
+
+    Only keys meet the history. The few that are found there are then taken out of the files, so
+    that no body is shuffled for this.
+    """
+    if not house.exists(LOAD_HISTORY):
+        return files
+    history = house.read(LOAD_HISTORY, f"{_HISTORY_SCHEMA}, batch_id bigint")
+    same_days = rows_matching(history, files.select("pulled").distinct())
+    earlier = same_days.where(F.col("batch_id") < batch_id).select("object_key")
+    known = write_through(earlier.join(files.select("object_key"), "object_key", "left_semi"))
+    return files.join(known, "object_key", "left_anti")
+
+
 def ingest_batch(house: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add a batch of files to their feeds' raw and quarantine tables, and to the load history.
 
     A batch owns one partition of each table. If it comes again after a stop it overwrites that
     partition, so no row is added twice. Its files are read once and shared by the feeds.
     """
-    files = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        files = _not_yet_loaded(house, batch, batch_id).drop("pulled")
         loads = [
             partial(_ingest_feed, house, files.where(files.feed == feed), f"{batch_id=}", feed)
             for (feed,) in files.select("feed").distinct().collect()
         ]
         together(house.spark, *loads)
     finally:
-        files.unpersist()
+        batch.unpersist()
 
 
 @job(report=reports.counts_by("feed", "pulled"))
@@ -64,6 +80,6 @@ def auto_ingest_stream(
     """Load newly landed files into the raw layer, and return the history of all loaded files."""
     house = Warehouse(spark, warehouse)
     named = with_key_parts(Tables(spark, data_dir).stream("landed_files"), *feeds.FEEDS)
-    arrivals = named.where(F.isnotnull("feed")).select("object_key", "feed", "body")
+    arrivals = named.where(F.isnotnull("feed")).select("object_key", "feed", "pulled", "body")
     run_stream(arrivals, house, "ingest", partial(ingest_batch, house), poll_seconds)
     return house.read(LOAD_HISTORY, _HISTORY_SCHEMA)

@@ -21,7 +21,7 @@ from lendmark.operators.observations import (
 from lendmark.plans import defaults
 from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES
 from lendmark.plans.registry import job
-from lendmark.scaling import together, union_all
+from lendmark.scaling import finest_first, together, union_all
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream
@@ -32,8 +32,8 @@ LOAN_REJECTS = "current/loan_rejects"
 
 
 def _newest_with_first_pull(rows: DataFrame) -> DataFrame:
-    key = [*OBSERVATION_KEY, "bucket"]
-    reduced = rows.groupBy(*key).agg(
+    key = ["bucket", *OBSERVATION_KEY]
+    reduced = rows.groupBy(*finest_first(key)).agg(
         F.max(F.struct(*VINTAGE_ORDER, "value")).alias("newest"),
         F.min("first_pulled").alias("first_pulled"),
     )
@@ -55,8 +55,10 @@ def upsert_observations_stream(
     """
     tables, house = Tables(spark, data_dir), Warehouse(spark, warehouse)
     house.pin_setting(CURRENT_OBSERVATIONS, "buckets", buckets)
+    # A batch is often a single file, whose payloads all cores should help to unnest.
     items = union_all(
-        [dated_items(tables.stream(name), feed) for feed, name in SERIES_TABLES.items()]
+        dated_items(tables.stream(name).repartition("payload_id"), feed)
+        for feed, name in SERIES_TABLES.items()
     ).withColumns({"first_pulled": F.col("pulled"), "bucket": series_bucket(buckets)})
 
     def upsert(batch: DataFrame, _: int) -> None:

@@ -85,7 +85,7 @@ FORMATION_CASES = {
     "f_blank": ("\n" + HEAD + "\r\n" + ROW, "3 rows, 0 columns"),
     "f_quoted": (HEAD + '"N\r\nY","a""b",,"\r"\r\n' + ROW[:-1], "2 rows, 4 columns"),
     "f_open": (HEAD + ROW + 'TX,1,1,"open\n' + ROW, "2 rows, 4 columns"),
-    "f_ragged": ("﻿" + HEAD + ROW + "NY\n" + "a,b,c,d,e\n", "3 rows, 4 columns"),
+    "f_ragged": ("\ufeff" + HEAD + ROW + "NY\n" + "a,b,c,d,e\n", "3 rows, 4 columns"),
     "f_return": (HEAD + ROW * 2500 + "N\rY,1,1,1\n", "CSV parse error"),
     "f_longest": (HEAD + ROW + "x" * 131_072, "2 rows, 4 columns"),
     "f_overlong": (HEAD + ROW + "x" * 131_073, "CSV parse error"),
@@ -105,7 +105,7 @@ LOAN_FILES = {
     "breaks": LOAN_HEAD + LOAN_ROW.replace(", Inc", "\nInc") + "\n" + "short,row\n",
     "stray_return": LOAN_HEAD + LOAN_ROW.replace("Kings", "Ki\rngs") + LOAN_ROW.replace("500", "?"),
     "bad_bytes": (LOAN_HEAD + LOAN_ROW * 2).encode().replace(b"Bank", b"B\xe4nk\xf0"),
-    "bom": "﻿" + LOAN_HEAD + LOAN_ROW * 2,
+    "bom": "\ufeff" + LOAN_HEAD + LOAN_ROW * 2,
     "upper": LOAN_HEAD.upper() + LOAN_ROW * 2,
     "renamed": LOAN_HEAD.replace("borrzip", "zip").replace("naicscode", "cdcname") + LOAN_ROW * 2,
     "padded": " \t" + LOAN_HEAD.replace("program", '"program"') + LOAN_ROW * 2,

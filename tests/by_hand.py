@@ -197,7 +197,7 @@ def header_and_records(file):
     """A CSV file as the loaders see it; a formation file that does not parse has nothing."""
     if file["feed"] == "formation" and _strict_records(file["body"]) is None:
         return [], []
-    records, _ = split_csv(file["body"].decode(errors="replace").removeprefix("﻿"))
+    records, _ = split_csv(file["body"].decode(errors="replace").removeprefix("\ufeff"))
     header, *rest = [record for record in records if record] or [[]]
     return header, rest
 

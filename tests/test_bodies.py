@@ -21,7 +21,7 @@ SOUND_JSON = (
     '{"series_id": "A\\u00e9", "n": [1.5, NaN, true],'
     ' "observations": [{"date": "d", "value": "1"}, {"date": null}, null]}'
 )
-CSV_PARTS = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "b c", "é", "😀", "﻿"]
+CSV_PARTS = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "b c", "é", "😀", "\ufeff"]
 
 
 def _files(spark, bodies):
@@ -122,6 +122,6 @@ def test_records_do_not_depend_on_how_a_file_is_cut(spark, monkeypatch, records_
 
     wanted = []
     for number, text in enumerate(texts):
-        filled = list(filter(None, by_hand.split_csv(text.removeprefix("﻿"))[0]))
+        filled = list(filter(None, by_hand.split_csv(text.removeprefix("\ufeff"))[0]))
         wanted += [(f"{number:05d}", *record) for record in enumerate(filled or [None])]
     assert sorted(map(tuple, records.collect())) == wanted

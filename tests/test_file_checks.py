@@ -129,6 +129,62 @@ def test_backfill_resumes_and_replaces_single_dates(spark, awkward_dir, house, m
     assert_same_rows(rows_of(result), _only(wanted, result.columns))
 
 
+def test_streaks_count_the_failures_since_the_last_pass(spark, tmp_path):
+    passing_days = {"sound": [3, 4, 5, 6], "recovered": [3, 6], "broken": [4], "dead": []}
+    files = [
+        landed(f"census-data-raw/{stem}_2026050{day}.csv", awkward_files.HEAD + awkward_files.ROW)
+        for stem, days in passing_days.items()
+        for day in days
+    ]
+    files.append(landed("census-data-raw/broken_20260505.csv", ""))
+    entries = [{"entity": stem, "feed": "formation", "ord": 1} for stem in passing_days]
+    folder = write_tables(tmp_path, landed_files=files, feed_manifest=entries)
+    assert {row[1:] for row in quality.check_failure_streaks(spark, folder).collect()} == {
+        ("recovered", 2, 2, date(2026, 5, 6), 0),
+        ("broken", 3, 2, date(2026, 5, 4), 2),
+        ("dead", 4, 4, None, 4),
+    }
+
+
+def test_the_tally_sums_up_each_loan_files_checks(spark, awkward_dir):
+    wanted = set()
+    for entry in by_hand.verdicts(awkward_dir, RUN_DATE):
+        if checks := entry.get("checks"):
+            failed = [name for name, (passed, _) in checks.items() if not passed]
+            wanted.add((entry["entity"], len(checks) - len(failed), len(checks), ",".join(failed)))
+    tally = quality.loan_check_tally(spark, awkward_dir).drop("ord", "label", "passed")
+    assert set(tally.collect()) == wanted
+
+
+def test_shared_columns_are_those_that_both_programs_deliver(spark, tmp_path):
+    headers = {"7a-raw/a": "borrname,x,x", "7a-raw/b": "borrname", "504-raw/c": "borrname,borrzip"}
+    files = [
+        landed(f"sba-{name}_asof_251231_pulled_20260504.csv", f"{header}\n")
+        for name, header in headers.items()
+    ]
+    columns = quality.shared_loan_columns(spark, write_tables(tmp_path, landed_files=files))
+    assert sorted(columns.collect()) == [
+        ("borrname", 2, 1, True, True),
+        ("borrzip", 0, 1, False, True),
+        ("x", 1, 0, False, False),
+    ]
+
+
+def test_unexpected_files_come_with_their_reason(spark, tmp_path):
+    reasons = {
+        "sba-7a-raw/a_asof_251231_pulled_20260504.csv": None,
+        "sba-data-dictionary/a_asof_251231_pulled_20260504.xlsx": None,
+        "sba-7a-raw/a_asof_250930_pulled_20260504.csv": "other_vintage",
+        "sba-7a-raw/b_asof_251231_pulled_20260504.csv": "not_in_manifest",
+        "sba-7a-raw/a_asof_251231_pulled_20260532.csv": "stray_key",
+    }
+    entry = {"entity": "a", "feed": "loans", "ord": 1, "prefix": "sba-7a-raw"}
+    files = [landed(key, "") for key in reasons]
+    folder = write_tables(tmp_path, landed_files=files, feed_manifest=[entry])
+    found = dict(quality.unexpected_files(spark, folder).select("object_key", "reason").collect())
+    assert found == {key: reason for key, reason in reasons.items() if reason}
+
+
 def test_a_folder_without_a_manifest_expects_the_standard_files(spark, tmp_path):
     manifest = Tables(spark, str(tmp_path)).manifest()
     counts = dict(manifest.groupBy("feed").count().collect())

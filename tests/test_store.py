@@ -1,8 +1,8 @@
-"""Landing snapshots as real files, and reading them back."""
+"""Landing snapshots as real files or as rows of a table, and reading them back."""
 
 import hashlib
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,6 +14,7 @@ from lendmark.plans import landing, loading, quality, refresh
 from lendmark.sources.csv_bodies import outline_bodies
 from lendmark.sources.object_store import ObjectStore, relative_path
 from lendmark.sources.tables import Tables
+from tests import by_hand
 from tests.support import assert_same_rows, read_table, rows_of, write_tables
 
 
@@ -71,7 +72,10 @@ def test_downloads_are_stored_byte_for_byte_inside_the_store(spark, data_dir, tm
     assert {k: hashlib.sha256(body).hexdigest() for k, body in _stored(tmp_path).items()} == wanted
 
 
-def test_a_rerun_replaces_its_day_but_a_failure_replaces_nothing(spark, tmp_path):
+@pytest.mark.parametrize("home", ["store", "target"])
+def test_a_rerun_replaces_its_day_but_a_failure_replaces_nothing(spark, tmp_path, home):
+    root = str(tmp_path / "landed")
+
     def land(run_id, *downloads):
         responses = [
             {
@@ -86,15 +90,25 @@ def test_a_rerun_replaces_its_day_but_a_failure_replaces_nothing(spark, tmp_path
             for number, (stem, day, status) in enumerate(downloads)
         ]
         folder = write_tables(tmp_path / str(run_id), source_responses=responses)
-        landing.land_formation_files(spark, folder, store=str(tmp_path / "store"))
+        landing.land_formation_files(spark, folder, **{home: root})
 
     land(1, ("a", 3, 200), ("a", 4, 200), ("b", 4, 200))
     land(2, ("b", 4, 503), ("a", 4, 200))
-    assert _stored(tmp_path / "store" / feeds.FORMATION_FOLDER) == {
-        "a_20260503.csv": b"run 1",
-        "a_20260504.csv": b"run 2",
-        "b_20260504.csv": b"run 1",
+    assert (_stored(root) if home == "store" else by_hand.bodies(root)) == {
+        "census-data-raw/a_20260503.csv": b"run 1",
+        "census-data-raw/a_20260504.csv": b"run 2",
+        "census-data-raw/b_20260504.csv": b"run 1",
     }
+    one_day = Tables(spark, root, root if home == "store" else None).landed([date(2026, 5, 3)])
+    assert one_day.files().count() == one_day.sizes().count() == 1
+
+
+def test_the_table_holds_what_the_store_holds(spark, awkward_dir, tmp_path):
+    for land in (landing.land_macro_series, landing.land_labor_series, landing.land_loan_files):
+        land(spark, awkward_dir, target=str(tmp_path / "tables"))
+        land(spark, awkward_dir, store=str(tmp_path / "store"))
+    rows = by_hand.bodies(tmp_path / "tables")
+    assert {relative_path(key): body for key, body in rows.items()} == _stored(tmp_path / "store")
 
 
 @pytest.mark.parametrize("key", ["../x", "/etc/x", "folder/..", "folder/", ".."])
@@ -105,17 +119,17 @@ def test_no_key_leads_out_of_the_store(key):
 
 def test_stored_files_read_back_as_they_were_put(spark, awkward_dir, store):
     put = Tables(spark, awkward_dir).read("landed_files").drop("landed_at")
-    assert_same_rows(rows_of(store.files(store.listing()).drop("landed_at")), rows_of(put))
+    assert_same_rows(rows_of(store.files().drop("landed_at")), rows_of(put))
 
 
 def test_outlines_by_byte_range_equal_those_of_whole_bodies(spark, awkward_dir, store):
     whole = outline_bodies(Tables(spark, awkward_dir).read("landed_files"))
-    assert_same_rows(rows_of(store.outlines(store.listing(), range_bytes=2**12)), rows_of(whole))
+    assert_same_rows(rows_of(store.outlines(range_bytes=2**12)), rows_of(whole))
 
 
 @pytest.mark.parametrize("piece_bytes", [61, 2**16])
 def test_loan_files_read_in_pieces_equal_those_read_whole(spark, awkward_dir, store, piece_bytes):
-    pieces = store.csv_pieces(of_feeds(store.listing(), feeds.LOANS), piece_bytes)
+    pieces = store.csv_pieces(lambda listed: of_feeds(listed, feeds.LOANS), piece_bytes)
     whole = of_feeds(Tables(spark, awkward_dir).read("landed_files"), feeds.LOANS)
     assert_same_rows(rows_of(read_loan_files(pieces)), rows_of(read_loan_files(whole)))
 
