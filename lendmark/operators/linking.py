@@ -4,12 +4,14 @@ Records are never compared in pairs. Each is tied to the values it shares with o
 groups are the connected components of those ties.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import dollars, total
 from lendmark.operators.components import MAX_EDGES_PER_TASK, connected_components
-from lendmark.scaling import checkpoint, join_summary
+from lendmark.scaling import checkpoint, join_summary, write_through
 
 # Shorter names differ by one character too easily to be the same lender.
 MIN_FUZZY_LENGTH = 10
@@ -28,45 +30,39 @@ def _within_zip(kind: str, value: str) -> Column:
     return F.concat(F.lit(kind), F.length("zip"), F.lit(":"), "zip", value)
 
 
-def borrower_groups(loans: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Group the loans that are chained by a shared name or street within a ZIP code.
+def with_business(
+    loans: DataFrame, keep: Sequence[str], edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
+    """The loans with the columns to ``keep`` and a ``business`` that all linked loans share.
 
-    Names and streets are the nodes and each loan is an edge between its two, so a business with a
-    million loans at one address adds one edge. Each group is named after its first loan.
+    Loans are linked by the same name or street within a ZIP code. Names and streets are the nodes
+    and each loan is an edge between its two, so a million loans at one address add one edge. Only
+    the names that joined another are looked up afterwards, and most businesses have none.
     """
-    name, street = _within_zip("name", "borrower"), _within_zip("street", "street")
-    loans = checkpoint(
-        loans.select("program", "row_id", "approval_date", "amount", "zip", "borrower", "street")
-    ).withColumn("node", F.coalesce(name, street))
-    linkable = loans.where(F.col("node").isNotNull())
-    edges = linkable.select("zip", name.alias("a"), street.alias("b"))
-
-    nodes = linkable.groupBy("node").agg(
-        F.min(F.struct("approval_date", "program", "row_id")).alias("first"),
-        F.count("*").alias("loans"),
-        dollars().alias("amount"),
-    )
-    nodes = checkpoint(_with_component(nodes, connected_components(edges, "zip", edges_per_task)))
-    groups = nodes.groupBy("component").agg(
-        F.min("first")["program"].alias("first_program"),
-        F.min("first")["row_id"].alias("first_row_id"),
-        total("loans").alias("group_loans"),
+    loan = ["program", "row_id", "borrower", *keep]
+    only_this_loan = F.concat_ws(":", F.lit("loan"), "program", "row_id")
+    name = F.coalesce(_within_zip("name", "borrower"), _within_zip("no name", "street"))
+    named = checkpoint(loans.select(*loan, "zip", "street"))
+    edges = named.select("zip", name.alias("a"), _within_zip("street", "street").alias("b"))
+    components = connected_components(edges, "zip", edges_per_task)
+    renamed = write_through(components.where(~F.col("node").startswith("street")))
+    linked = _with_component(named.withColumn("node", F.coalesce(name, only_this_loan)), renamed)
+    return linked.select(*loan, F.col("component").alias("business"))
+
+
+def borrower_groups(loans: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+    """Each loan with the first loan of its business, and that business's totals."""
+    members = with_business(loans, ["approval_date", "amount"], edges_per_task)
+    first = F.min(F.struct("approval_date", "program", "row_id"))
+    groups = members.groupBy("business").agg(
+        first["program"].alias("first_program"),
+        first["row_id"].alias("first_row_id"),
+        F.count("*").alias("group_loans"),
         dollars().alias("group_amount"),
-        F.count_if(F.col("node").startswith("name")).alias("group_names"),
-    )
-    node_groups = join_summary(nodes.select("node", "component"), groups, ["component"])
-    grouped = join_summary(linkable, node_groups.drop("component"), ["node"])
-
-    alone = loans.where(F.col("node").isNull()).select(
-        "program",
-        "row_id",
-        F.col("program").alias("first_program"),
-        F.col("row_id").alias("first_row_id"),
-        F.lit(1).alias("group_loans"),
-        F.col("amount").alias("group_amount"),
-        F.isnotnull("borrower").cast("int").alias("group_names"),
+        F.count_distinct("borrower").alias("group_names"),
     )
-    return grouped.select(*alone.columns).unionByName(alone)
+    ids = members.select("program", "row_id", "business")
+    return join_summary(ids, groups, ["business"]).drop("business")
 
 
 def one_edit_links(words: DataFrame) -> DataFrame:
@@ -88,17 +84,18 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     return patterns.join(shared.where(F.col("n") > 1), "pattern").select("a", "b")
 
 
-def lender_name_groups(loans: DataFrame) -> DataFrame:
+def lender_name_groups(volumes: DataFrame) -> DataFrame:
     """Group lender names that differ only in punctuation or by chains of single typos.
 
-    The group's most used spelling is its canonical name.
+    ``volumes`` counts the ``loans`` by lender, or more finely. A group's most used spelling is its
+    canonical name.
     """
     short_form = F.regexp_replace("lender", "[^A-Z0-9]", "")
     own_node = F.concat(F.lit("="), "lender")
     names = checkpoint(
-        loans.where(F.col("lender").isNotNull())
+        volumes.where(F.col("lender").isNotNull())
         .groupBy("lender")
-        .agg(F.count("*").alias("loans"))
+        .agg(total("loans").alias("loans"))
         .withColumn("word", short_form)
         .withColumn("node", F.when(F.col("word") != "", F.col("word")).otherwise(own_node))
     )

@@ -1,8 +1,9 @@
 """Follow loans across the quarterly vintages of their files."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lendmark.functions.numbers import ratio
 from lendmark.operators.loans import (
     LOAN_KEY,
     RESTATED_FIELDS,
@@ -11,7 +12,8 @@ from lendmark.operators.loans import (
     rows_of_files,
 )
 from lendmark.operators.ranking import latest_per_key
-from lendmark.scaling import checkpoint
+from lendmark.operators.volume import volume_by
+from lendmark.scaling import checkpoint, finest_first
 
 # Of several rows of one loan, the one with the greatest of these is its current record.
 RECORD_ORDER = ("as_of", "pulled", "row_id")
@@ -40,7 +42,7 @@ def vintage_changes(raw: DataFrame) -> DataFrame:
     key = ["program", "stem", "borrower", "zip", "approval_date"]
     sides = (
         clean_loans(both, keep=["is_new"])
-        .groupBy(*key)
+        .groupBy(*finest_first(key))
         .agg(
             F.max(F.when(~F.col("is_new"), version))["facts"].alias("old"),
             F.max(F.when(F.col("is_new"), version))["facts"].alias("new"),
@@ -59,29 +61,52 @@ def vintage_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def status_history(raw: DataFrame) -> DataFrame:
-    """One row per loan and run of vintages in which status, amount and lender stayed the same.
+def _vintages_of_a_loan() -> WindowSpec:
+    return Window.partitionBy(*finest_first(LOAN_KEY)).orderBy("as_of")
+
+
+def vintage_steps(raw: DataFrame) -> DataFrame:
+    """Each loan's version in every vintage that has it, with the version ``before`` as a struct.
 
     A loan is first cut to one version per vintage, which bounds its window.
     """
     last_pulls = ranked_files(raw, within=["source", "stem", "as_of"])
     records = loan_records(rows_of_files(raw, last_pulls))
-    versions = latest_per_key(records, [*LOAN_KEY, "as_of"], ["row_id"])
-
-    one_loan = Window.partitionBy(*LOAN_KEY)
-    vintages = one_loan.orderBy("as_of")
-    facts = F.struct(*RESTATED_FIELDS)
-    run_starts = versions.withColumns(
-        {
-            "starts_run": ~facts.eqNullSafe(F.lag(facts).over(vintages)),
-            "vintage_before": F.lag("as_of").over(vintages),
-            "final_vintage": F.max("as_of").over(one_loan),
-        }
-    ).where("starts_run")
+    versions = latest_per_key(records, ["as_of", *LOAN_KEY], ["row_id"])
+    before = F.lag(F.struct("as_of", *RESTATED_FIELDS)).over(_vintages_of_a_loan())
+    final = _vintages_of_a_loan().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return versions.withColumns({"before": before, "final_vintage": F.max("as_of").over(final)})
+
+
+def status_history(steps: DataFrame) -> DataFrame:
+    """One row per loan and run of vintages in which status, amount and lender stayed the same."""
+    now, then = (F.struct(*[f"{of}{name}" for name in RESTATED_FIELDS]) for of in ("", "before."))
+    run_starts = steps.where(F.isnull("before") | ~now.eqNullSafe(then))
+    next_start, own_end = (
+        F.lead(name).over(_vintages_of_a_loan()) for name in ("as_of", "before.as_of")
+    )
     return run_starts.select(
         *LOAN_KEY,
         F.col("as_of").alias("valid_from"),
-        F.lead("as_of").over(vintages).alias("valid_to"),
-        F.coalesce(F.lead("vintage_before").over(vintages), "final_vintage").alias("last_seen"),
+        next_start.alias("valid_to"),
+        F.coalesce(own_end, "final_vintage").alias("last_seen"),
         *RESTATED_FIELDS,
     )
+
+
+def status_transitions(steps: DataFrame) -> DataFrame:
+    """The loans that each vintage moved from one status to another or left in it.
+
+    ``roll_rate`` is their share of the vintage's loans that had the same status before.
+    """
+    origin = ["program", "as_of", "previous_status"]
+    followed = steps.withColumn("previous_status", F.col("before.status"))
+    moves = volume_by(followed.where(F.isnotnull("before")), *origin, "status")
+    from_there = F.sum("loans").over(Window.partitionBy(*origin))
+    return moves.withColumn("roll_rate", ratio("loans", from_there))
+
+
+def lender_transfers(steps: DataFrame) -> DataFrame:
+    """The loans that each vintage lists under another lender than before, by pair of lenders."""
+    moved = steps.where(F.col("lender") != F.col("before.lender"))
+    return volume_by(moved, "as_of", F.col("before.lender").alias("previous_lender"), "lender")

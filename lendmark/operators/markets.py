@@ -4,10 +4,12 @@ The number of lenders grows with the data and one market may hold most of them,
 spans all lenders of a market.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmark.functions.numbers import dollars, ratio
+from lendmark.functions.numbers import dollars, ratio, total
 from lendmark.functions.periods import periods_earlier
 from lendmark.operators.geography import with_county
 from lendmark.operators.neighbors import nearest_profiles
@@ -21,7 +23,8 @@ MARKET = ("market_type", "market")
 def _in_markets(loans: DataFrame, counties: DataFrame) -> DataFrame:
     """Each loan that has a lender, once for its metro and once for its sector, where known."""
     placed = with_county(loans, counties).where(F.col("lender").isNotNull())
-    markets = placed.unpivot(["lender", "fiscal_year", "amount"], ["metro", "sector"], *MARKET)
+    loan = ["lender", "approval_date", "fiscal_year", "amount"]
+    markets = placed.unpivot(loan, ["metro", "sector"], *MARKET)
     return markets.where(F.col("market").isNotNull())
 
 
@@ -50,6 +53,36 @@ def largest_lenders(loans: DataFrame, counties: DataFrame, k: int) -> DataFrame:
     )
 
 
+def momentum(loans: DataFrame, counties: DataFrame, through: date) -> DataFrame:
+    """Each market's twelve months ``through`` a day, beside the twelve before.
+
+    A lender has entered if it lent in the later of these years only, and left if in the earlier.
+    """
+    approved, last_day = F.col("approval_date"), F.lit(through)
+    two_years = loans.where((approved > F.add_months(last_day, -24)) & (approved <= last_day))
+    recent = approved > F.add_months(last_day, -12)
+    lenders = (
+        _in_markets(two_years, counties)
+        .groupBy(*MARKET, "lender")
+        .agg(
+            F.count_if(recent).alias("n_now"),
+            F.count_if(~recent).alias("n_then"),
+            dollars(F.when(recent, F.col("amount"))).alias("now"),
+            dollars(F.when(~recent, F.col("amount"))).alias("then"),
+        )
+    )
+    return lenders.groupBy(*MARKET).agg(
+        total("n_now").alias("loans"),
+        dollars("now").alias("amount"),
+        total("n_then").alias("previous_loans"),
+        dollars("then").alias("previous_amount"),
+        (ratio(dollars("now"), dollars("then")) - 1).alias("growth"),
+        F.count_if(F.col("n_now") > 0).alias("lenders"),
+        F.count_if(F.col("n_then") == 0).alias("lenders_entered"),
+        F.count_if(F.col("n_now") == 0).alias("lenders_left"),
+    )
+
+
 def concentration(loans: DataFrame, counties: DataFrame) -> DataFrame:
     """The Herfindahl-Hirschman index and the four largest lenders' share per metro and sector."""
     market = ["metro", "sector"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmark import feeds
-from lendmark.operators import demand, macro
+from lendmark.operators import demand, macro, pricing
 from lendmark.operators.constraints import NotNull, Unique, enforce
 from lendmark.plans.inputs import Inputs
 from lendmark.plans.registry import job
@@ -73,6 +73,14 @@ def real_lending_growth(
     return macro.real_growth(inputs.loans(), inputs.observations_of([feeds.PRICES]))
 
 
+@job()
+def loan_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what 7(a) borrowers of each size pay above the funds rate, year by year."""
+    inputs = Inputs(spark, data_dir)
+    rates = inputs.observations_of([feeds.FUNDS_RATE])
+    return pricing.loan_pricing(inputs.loans_with(pricing.RAW_COLUMNS), rates)
+
+
 @job()
 def formation_vs_lending(
     spark: SparkSession, data_dir: str, *, staged: str | None = None

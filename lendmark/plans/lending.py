@@ -1,8 +1,20 @@
 """Jobs that say who lends how much to which industries and places."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmark.operators import counties, geography, industries, linking, markets, sketches, volume
+from lendmark.operators import (
+    counties,
+    geography,
+    industries,
+    linking,
+    markets,
+    portfolios,
+    sketches,
+    volume,
+)
+from lendmark.plans.defaults import LOAN_AS_OF
 from lendmark.plans.inputs import Inputs
 from lendmark.plans.registry import job
 
@@ -88,6 +100,15 @@ def dominant_lenders(
     return markets.largest_lenders(inputs.loans(), inputs.read("county_metros"), k)
 
 
+@job()
+def market_momentum(
+    spark: SparkSession, data_dir: str, *, through: date = LOAN_AS_OF, staged: str | None = None
+) -> DataFrame:
+    """Show which metros and sectors grew in the last twelve months, and drew or lost lenders."""
+    inputs = Inputs(spark, data_dir, staged=staged)
+    return markets.momentum(inputs.loans(), inputs.read("county_metros"), through)
+
+
 @job()
 def similar_metros(
     spark: SparkSession, data_dir: str, *, k: int = 5, staged: str | None = None
@@ -144,4 +165,17 @@ def lender_name_groups(
     spark: SparkSession, data_dir: str, *, staged: str | None = None
 ) -> DataFrame:
     """Gather the spellings of each lender under one name, so that its share is not split."""
-    return linking.lender_name_groups(Inputs(spark, data_dir, staged=staged).loans())
+    loans = Inputs(spark, data_dir, staged=staged).loans()
+    return linking.lender_name_groups(volume.volume_by(loans, "lender"))
+
+
+@job()
+def lender_scorecard(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
+    """Compare each lender's charge-offs with those expected of its years and sectors."""
+    return portfolios.lender_scorecard(Inputs(spark, data_dir, staged=staged).loans())
+
+
+@job()
+def repeat_borrowing(spark: SparkSession, data_dir: str, *, staged: str | None = None) -> DataFrame:
+    """Say how many first-time borrowers of each year came back, how soon, and to another lender."""
+    return portfolios.repeat_borrowing(Inputs(spark, data_dir, staged=staged).loans())

@@ -1,16 +1,10 @@
-WITH last_pulls AS (
-    SELECT * FROM typed_loan_rows
-    QUALIFY pulled = max(pulled) OVER (PARTITION BY program, stem, as_of)
-), versions AS (
-    SELECT * FROM last_pulls WHERE usable
-    QUALIFY row_id = max(row_id) OVER (PARTITION BY program, borrower, zip, approval_date, as_of)
-), numbered AS (
+WITH numbered AS (
     SELECT *,
         row_number() OVER (PARTITION BY program, borrower, zip, approval_date ORDER BY as_of)
         - row_number() OVER (
             PARTITION BY program, borrower, zip, approval_date, status, amount, lender
             ORDER BY as_of) AS run
-    FROM versions
+    FROM loan_versions
 )
 SELECT program, borrower, zip, approval_date, min(as_of) AS valid_from,
     lead(min(as_of)) OVER (

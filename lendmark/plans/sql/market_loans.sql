@@ -1,7 +1,7 @@
 -- Each loan with a lender, once for its metro and once for its sector.
 SELECT * FROM (
     SELECT unnest(['metro', 'sector']) AS market_type, unnest([metro, sector]) AS market,
-        fiscal_year, lender, amount
+        approval_date, fiscal_year, lender, amount
     FROM current_loans LEFT JOIN county_metros USING (state, county)
 )
 WHERE lender IS NOT NULL AND market IS NOT NULL

@@ -129,8 +129,22 @@ def loan_status_history(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Publish each loan's status, amount and lender over the vintages, with validity dates."""
-    history = loan_history.status_history(Inputs(spark, data_dir).raw_loans())
-    return Warehouse(spark, warehouse).write(LOAN_HISTORY, history)
+    steps = loan_history.vintage_steps(Inputs(spark, data_dir).raw_loans())
+    return Warehouse(spark, warehouse).write(LOAN_HISTORY, loan_history.status_history(steps))
+
+
+@job()
+def loan_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rates at which loans roll from one status to another between vintages."""
+    steps = loan_history.vintage_steps(Inputs(spark, data_dir).raw_loans())
+    return loan_history.status_transitions(steps)
+
+
+@job()
+def loan_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the loans that changed lenders between vintages, which restates past market shares."""
+    steps = loan_history.vintage_steps(Inputs(spark, data_dir).raw_loans())
+    return loan_history.lender_transfers(steps)
 
 
 @job()

@@ -4,6 +4,10 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from operator import itemgetter
+from statistics import fmean, median
+
+import pytest
 
 from lendmark.operators import linking
 from lendmark.operators.components import connected_components
@@ -112,3 +116,41 @@ def test_typos_link_names_only_from_ten_characters_on(spark, tmp_path):
     folder = write_tables(tmp_path, raw_loans_7a=rows, raw_loans_504=[])
     found = rows_of(lending.lender_name_groups(spark, folder))
     assert_same_rows(found, list(_lender_groups(folder)))
+
+
+def test_scorecards_equal_those_worked_out_loan_by_loan(spark, data_dir):
+    canonical = {row["lender"]: row["canonical"] for row in _lender_groups(data_dir)}
+    loans = [row for row in stated_rows("stage_loans", data_dir) if row["lender"]]
+    for row in loans:
+        row.update(lender=canonical[row["lender"]], lost=row["status"] == "CHARGED_OFF", risk=0.0)
+    resolved = [row for row in loans if row["status"] in ("PAID", "CHARGED_OFF")]
+    for cohort in grouped(resolved, "program", "fiscal_year", "sector").values():
+        for row in cohort:
+            row["risk"] = fmean(other["lost"] for other in cohort)
+
+    cards = {row.lender: row for row in lending.lender_scorecard(spark, data_dir).collect()}
+    assert cards.keys() == set(canonical.values())
+    for (lender,), own in grouped(loans, "lender").items():
+        lost, expected = (sum(row[name] for row in own) for name in ("lost", "risk"))
+        assert (cards[lender].loans, cards[lender].charged_off) == (len(own), lost)
+        assert cards[lender].relative_risk == pytest.approx(lost / expected if expected else None)
+
+
+def test_repeat_borrowing_follows_each_business_to_its_second_day(spark, data_dir):
+    loans = grouped(stated_rows("stage_loans", data_dir), "program", "row_id")
+    businesses = []
+    for members in grouped(_borrower_groups(data_dir), "first_program", "first_row_id").values():
+        own = [loans[row["program"], row["row_id"]][0] for row in members]
+        first, *rest = sorted(own, key=itemgetter("approval_date", "program", "row_id"))
+        second = next((row for row in rest if row["approval_date"] > first["approval_date"]), first)
+        days = (second["approval_date"] - first["approval_date"]).days
+        switched = len({first["lender"], second["lender"]} - {None}) == 2
+        businesses.append({"year": first["fiscal_year"], "days": days, "switched": switched})
+
+    wanted = []
+    for (year,), cohort in grouped(businesses, "year").items():
+        waits = [row["days"] for row in cohort if row["days"]]
+        counts = len(cohort), len(waits), len(waits) / len(cohort)
+        n_switched = sum(row["switched"] for row in cohort)
+        wanted.append((year, *counts, n_switched, median(waits) if waits else None))
+    assert sorted(lending.repeat_borrowing(spark, data_dir).collect()) == sorted(wanted)
