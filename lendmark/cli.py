@@ -48,6 +48,7 @@ _OPTION_FORMS = {
     str | None: {"metavar": "PATH"},
     date: _DAY,
     date | None: _DAY,
+    Sequence[int]: {"type": int, "nargs": "+", "metavar": "ID"},
     Sequence[date]: {**_DAY, "nargs": "+"},
     Sequence[str] | DataFrame: {"nargs": "+", "metavar": "TEXT"},
     Sequence[Constraint]: {"type": _constraint_file, "metavar": "JSON_FILE"},

@@ -30,10 +30,10 @@ class KeyForm(NamedTuple):
 
     @property
     def pattern(self) -> str:
-        """A pattern whose groups are the name, the vintage (perhaps empty) and the pull date."""
-        vintage = r"_asof_(\d{6})_pulled" if self.has_vintage else "()"
+        """The pattern of a whole key; its only group is the name."""
+        vintage = r"_asof_\d{6}_pulled" if self.has_vintage else ""
         name = f"{self.name_prefix}([a-z0-9_]+)"
-        return rf"\A(?:{'|'.join(self.folders)})/{name}{vintage}_(\d{{8}})\.{self.extension}\z"
+        return rf"\A(?:{'|'.join(self.folders)})/{name}{vintage}_\d{{8}}\.{self.extension}\z"
 
 
 KEY_FORMS = {
@@ -104,32 +104,29 @@ def key_pull_date(key: ColumnOrName) -> Column:
     return compact_date(F.substring_index(F.substring_index(key, "_", -1), ".", 1))
 
 
+def key_vintage(key: ColumnOrName) -> Column:
+    """The as-of date in the key of a loan file or data dictionary."""
+    stamp = F.substring_index(F.substring_index(key, "_", -3), "_", 1)
+    return compact_date(F.concat(F.lit("20"), stamp))
+
+
+def key_name(key: ColumnOrName, feed: str) -> Column:
+    """The lower-case series id or the stem in a key of the feed's form."""
+    return F.regexp_extract(key, KEY_FORMS[feed].pattern, 1)
+
+
 def in_folders(key: ColumnOrName, *feed_names: str) -> Column:
     """True for keys in the feeds' folders: a prefix test, which Parquet scans can prune by."""
     folders = [folder for feed in feed_names for folder in KEY_FORMS[feed].folders]
     return reduce(operator.or_, [as_column(key).startswith(f"{folder}/") for folder in folders])
 
 
-def parse_key(key: ColumnOrName, *feed_names: str) -> Column:
-    """A struct of feed, name, as_of, pulled and file_format.
-
-    It is null unless the whole key has the form of one of the feeds and its dates are real.
-    """
+def key_feed(key: ColumnOrName, *feed_names: str) -> Column:
+    """The one of the feeds whose form the whole key has, with real dates; null if there is none."""
     readings = []
     for feed in feed_names:
-        form = KEY_FORMS[feed]
-        name, vintage, stamp = (F.regexp_extract(key, form.pattern, group) for group in (1, 2, 3))
-        pulled = compact_date(stamp)
-        as_of, well_formed = F.lit(None).cast("date"), pulled.isNotNull()
-        if form.has_vintage:
-            as_of = compact_date(F.concat(F.lit("20"), vintage))
-            well_formed &= as_of.isNotNull()
-        parts = F.struct(
-            F.lit(feed).alias("feed"),
-            name.alias("name"),
-            as_of.alias("as_of"),
-            pulled.alias("pulled"),
-            F.lit(form.extension).alias("file_format"),
-        )
-        readings.append(F.when(well_formed, parts))
-    return F.coalesce(*readings)
+        fits = as_column(key).rlike(KEY_FORMS[feed].pattern)
+        if KEY_FORMS[feed].has_vintage:
+            fits &= key_vintage(key).isNotNull()
+        readings.append(F.when(fits, feed))
+    return F.when(key_pull_date(key).isNotNull(), F.coalesce(*readings))

@@ -61,7 +61,8 @@ def parse_reading(text: ColumnOrName) -> Column:
 
 def parse_count(text: ColumnOrName, max_digits: int) -> Column:
     """A whole number of at most ``max_digits`` digits, as int if that always fits, else bigint."""
-    return trimmed_match(text, rf"\d{{1,{max_digits}}}").cast("int" if max_digits < 10 else "bigint")
+    digits = trimmed_match(text, rf"\d{{1,{max_digits}}}")
+    return digits.cast("int" if max_digits < 10 else "bigint")
 
 
 def iso_date(text: ColumnOrName, years: str = MODERN_YEAR) -> Column:

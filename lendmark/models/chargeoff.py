@@ -68,7 +68,7 @@ def fit_risk_model(facts: DataFrame) -> PipelineModel:
         regParam=PRIOR_STRENGTH / n_loans,
         standardization=False,
         maxIter=50,
-        tol=1e-4,
+        tol=1e-3,
     )
     return Pipeline(stages=[hasher, regression]).fit(resolved)
 

@@ -85,7 +85,7 @@ _KINDS = {
 
 
 def constraints_from(settings: Iterable[Mapping[str, object]]) -> list[Constraint]:
-    """Build rules from configuration such as ``{"kind": "not_null", "name": ..., "column": ...}``."""
+    """Build rules from settings such as ``{"kind": "not_null", "name": ..., "column": ...}``."""
     rules = []
     for setting in settings:
         arguments = dict(setting)

@@ -57,7 +57,8 @@ def daily_formation_growth(weeks: DataFrame) -> DataFrame:
 
     steps = state_weeks(weeks).select("state", "applications", F.inline(F.array(*moves)))
     growth = ratio(weekly_mean("recent"), weekly_mean("earlier")) - 1
-    held = steps.withColumns({"formation_growth": growth, "days": days_in_force(["state"], "since")})
+    days = days_in_force(["state"], "since")
+    held = steps.withColumns({"formation_growth": growth, "days": days})
     known = held.where(F.col("formation_growth").isNotNull())
     return known.select("state", F.explode("days").alias("day"), "formation_growth")
 

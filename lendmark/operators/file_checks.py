@@ -70,7 +70,7 @@ def _expect(
     run_dates: Sequence[date],
     as_of: date | None = None,
 ) -> DataFrame:
-    """Each of the feed's entries on each run date, with the facts about its file if there is one."""
+    """Each of the feed's entries on each run date, with the facts about its file, if any."""
     days = F.lit(list(run_dates)).cast("array<date>")
     return (
         manifest.where(F.col("feed") == feed)
@@ -125,12 +125,13 @@ def check_macro(files: DataFrame, manifest: DataFrame, run_dates: Sequence[date]
     """Verdicts on the macro entries: present, valid JSON, not empty, the right series, fresh."""
     payloads = json_bodies.read_json_bodies(_bodies(files, feeds.MACRO, run_dates), MACRO_SNAPSHOT)
     dates = F.col("observations.date")
+    latest = iso_date(F.array_max(dates), ANY_YEAR)
     facts = payloads.select(
         "object_key",
         "shape",
         "series_id",
         F.array_size(dates).alias("n"),
-        F.when(F.forall(dates, F.isnotnull), iso_date(F.array_max(dates), ANY_YEAR)).alias("latest"),
+        F.when(F.forall(dates, F.isnotnull), latest).alias("latest"),
     )
     rules = [_has_items(), _right_series(), (F.col("latest").isNull(), _MALFORMED)]
     return _judge_series(_expect(manifest, feeds.MACRO, facts, run_dates), rules)

@@ -14,7 +14,7 @@ COUNTY = ("state", "county")
 
 
 def with_county(rows: DataFrame, counties: DataFrame) -> DataFrame:
-    """Add county_code and metro. A name listed twice counts by its least code, so no row doubles."""
+    """Add county_code and metro. A name listed twice counts once, by its least code."""
     named = top_per_key(counties, COUNTY, ["county_code"], 1, "place")
     return rows.join(named.select(*COUNTY, "county_code", "metro"), list(COUNTY), "left")
 

@@ -44,7 +44,8 @@ def funding_by_region(loans: DataFrame, states: DataFrame) -> DataFrame:
 
 def hierarchy_rollup(loans: DataFrame) -> DataFrame:
     """Funding at every level of the industry codes; each row equals the sum of its children."""
-    own_codes = F.when(F.isnull("naics"), F.lit([UNKNOWN_INDUSTRY])).otherwise(code_prefixes("naics"))
+    unknown = F.lit([UNKNOWN_INDUSTRY])
+    own_codes = F.when(F.isnull("naics"), unknown).otherwise(code_prefixes("naics"))
     counted = funding_by(loans, "naics").withColumn(
         "code", F.explode(F.array_append(own_codes, ALL_INDUSTRIES))
     )
@@ -60,9 +61,8 @@ def hierarchy_rollup(loans: DataFrame) -> DataFrame:
 
 def most_funded(loans: DataFrame, k: int) -> DataFrame:
     """The ``k`` industries with the most dollars; the loans must carry ``naicsdescription``."""
-    wordings = funding_by(
-        loans.where(F.col("naics").isNotNull()), "naics", clean_text("naicsdescription").alias("text")
-    )
+    coded = loans.where(F.col("naics").isNotNull())
+    wordings = funding_by(coded, "naics", clean_text("naicsdescription").alias("text"))
     most_used_first = F.when(F.isnotnull("text"), F.struct(-F.col("loans"), "text"))
     industries = checkpoint(
         wordings.groupBy("naics").agg(

@@ -35,7 +35,7 @@ def _download_failed() -> Column:
 
 
 def _settle_keys(attempts: DataFrame) -> DataFrame:
-    """Fill in the ``outcome`` of the attempts that have a key: landed, or replaced by a later one."""
+    """Fill in the ``outcome`` of the attempts with a key: landed, or replaced by a later one."""
     keyed = attempts.where(F.col("object_key").isNotNull())
     winners = latest_per_key(keyed, ["object_key"], _RECENCY)
     winners = winners.select("response_id", F.lit(LANDED).alias("won"))
@@ -170,8 +170,7 @@ def labor_messages(batches: DataFrame) -> DataFrame:
     """A row for each batch's error, or for each of its warnings, such as a truncated range."""
     refused = F.col("error").isNotNull()
     messages = F.when(refused, F.array("error")).otherwise(F.col("warnings"))
-    listed = batches.select("response_id", "error", F.posexplode(messages).alias("place", "message"))
-    return listed.select(
+    return batches.select("*", F.posexplode(messages).alias("place", "message")).select(
         "response_id",
         F.when(refused, -1).otherwise(F.col("place")).alias("position"),
         F.when(refused, "error").otherwise("warning").alias("severity"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions import texts
 from lendmark.functions.keys import key_pull_date
-from lendmark.functions.parsing import parse_count, period_date, utc_time
+from lendmark.functions.parsing import empty_to_null, parse_count, period_date, utc_time
 from lendmark.operators.snapshots import with_key_parts
 from lendmark.scaling import spread, with_columns_once
 from lendmark.sources.csv_bodies import explode_records, read_csv_blocks
@@ -116,8 +116,10 @@ def _read_by_header(
         .where(is_header != usable)
     )
     problem = F.coalesce("flaw", F.when(F.col("ragged"), RAGGED))
-    picks = [f"nullif(get(sound, places[{at}]), '') AS {name}" for at, name in enumerate(fields)]
-    return records.withColumn("sound", F.when(problem.isNull(), F.col("fields"))).select(
+    sound = F.when(problem.isNull(), F.transform("fields", empty_to_null))
+    # Any more work per column would make the generated method too long for the JVM to compile.
+    picks = [f"get(sound, get(places, {at})) AS {name}" for at, name in enumerate(fields)]
+    return records.withColumn("sound", sound).select(
         "object_key",
         F.when(usable, F.col("record_no")).alias("record_no"),
         *file_columns,

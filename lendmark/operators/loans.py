@@ -43,7 +43,7 @@ def require_core_columns(table: str, columns: Sequence[str]) -> None:
 def stack_programs(loans_7a: DataFrame, loans_504: DataFrame) -> DataFrame:
     """Both raw tables as one, with all columns of either; ``source`` is the table's program."""
     tables = {feeds.PROGRAM_7A: loans_7a, feeds.PROGRAM_504: loans_504}
-    return union_all([rows.select(F.lit(name).alias("source"), "*") for name, rows in tables.items()])
+    return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in tables.items())
 
 
 def shared_core(raw: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def shared_core(raw: DataFrame) -> DataFrame:
 
 
 def ranked_files(raw: DataFrame, within: Sequence[str] = ("source", "stem")) -> DataFrame:
-    """The distinct files of stacked raw rows; ``recency`` is 1 for the newest ``within`` a group."""
+    """The files of stacked raw rows; ``recency`` is 1 for the newest ``within`` a group."""
     newest_first = Window.partitionBy(*within).orderBy(F.desc("as_of"), F.desc("pulled"))
     return raw.select(*FILE_KEY).distinct().withColumn("recency", F.row_number().over(newest_first))
 

@@ -156,7 +156,8 @@ def series_bucket(n_buckets: int) -> Column:
 
 def trailing_years(raw_labor: DataFrame, end_year: int, n_years: int) -> DataFrame:
     """The labor items of the ``n_years`` up to ``end_year``, as monthly, annual or other."""
-    items = raw_labor.select("payload_id", "series_id", F.posexplode("data").alias("position", "item"))
+    listed = F.posexplode("data").alias("position", "item")
+    items = raw_labor.select("payload_id", "series_id", listed)
     year, period = F.col("item.year"), F.col("item.period")
     kind = F.when(is_monthly(period), "monthly").when(period == ANNUAL_PERIOD, "annual")
     return items.select(

@@ -68,12 +68,8 @@ def _rank_in_bands(rows: DataFrame, keys: Sequence[str], amount: str, rank: str)
     bands = levels.groupBy(*keys, "band").agg(
         F.sum("tied").alias("members"), F.sum(F.col(amount) * F.col("tied")).alias("subtotal")
     )
-    bands = bands.select(
-        *keys,
-        "band",
-        (F.sum("members").over(whole_key.orderBy(F.desc("band"))) - F.col("members")).alias("above"),
-        F.sum("subtotal").over(whole_key).alias("total"),
-    )
+    above = F.sum("members").over(whole_key.orderBy(F.desc("band"))) - F.col("members")
+    bands = bands.withColumns({"above": above, "total": F.sum("subtotal").over(whole_key)})
 
     down_the_band = Window.partitionBy(*keys, "band").orderBy(F.desc(amount))
     ahead = F.col("above") + F.sum("tied").over(down_the_band) - F.col("tied")

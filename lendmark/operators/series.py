@@ -123,7 +123,7 @@ def newest_payloads(ages: DataFrame) -> DataFrame:
 
 
 def freshness_board(newest: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Whether each expected series is missing, empty, stale or fresh, going by its newest payload."""
+    """Whether each expected series is missing, empty, stale or fresh, by its newest payload."""
     freshness = (
         F.when(F.col("pulled").isNull(), "missing")
         .when(F.col("latest_date").isNull(), "empty")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark import feeds
-from lendmark.functions import texts
-from lendmark.functions.keys import KEY_FORMS, in_folders, key_folder, key_program, parse_key
+from lendmark.functions import keys, texts
+from lendmark.functions.keys import KEY_FORMS
 from lendmark.functions.numbers import size_mb
 from lendmark.scaling import with_columns_once
 from lendmark.sources.csv_bodies import header_names
@@ -15,8 +15,8 @@ from lendmark.sources.csv_bodies import header_names
 
 def of_feeds(files: DataFrame, *feed_names: str) -> DataFrame:
     """The files whose whole key has the form of one of the feeds."""
-    well_formed = parse_key("object_key", *feed_names).isNotNull()
-    return files.where(in_folders("object_key", *feed_names) & well_formed)
+    well_formed = keys.key_feed("object_key", *feed_names).isNotNull()
+    return files.where(keys.in_folders("object_key", *feed_names) & well_formed)
 
 
 def pulled_on(files: DataFrame, day: date) -> DataFrame:
@@ -26,8 +26,16 @@ def pulled_on(files: DataFrame, day: date) -> DataFrame:
 
 def with_key_parts(files: DataFrame, *feed_names: str) -> DataFrame:
     """Add feed, name, as_of, pulled and file_format; all are null for a key of another form."""
-    parsed = with_columns_once(files, {"key_parts": parse_key("object_key", *feed_names)})
-    return parsed.select(*files.columns, "key_parts.*")
+    key, feed = F.col("object_key"), F.col("feed")
+    with_vintage = [name for name in feed_names if KEY_FORMS[name].has_vintage]
+    return with_columns_once(files, {"feed": keys.key_feed(key, *feed_names)}).withColumns(
+        {
+            "name": F.coalesce(*[F.when(feed == of, keys.key_name(key, of)) for of in feed_names]),
+            "as_of": F.when(feed.isin(with_vintage), keys.key_vintage(key)),
+            "pulled": F.when(feed.isNotNull(), keys.key_pull_date(key)),
+            "file_format": F.when(feed.isNotNull(), F.substring_index(key, ".", -1)),
+        }
+    )
 
 
 def catalog(sizes: DataFrame) -> DataFrame:
@@ -109,7 +117,7 @@ def loan_file_profile(outlines: DataFrame) -> DataFrame:
 def header_drift(outlines: DataFrame) -> DataFrame:
     """The columns that a loan file gained or lost since the last readable file of its stem."""
     readable = measure_loan_files(of_feeds(outlines, feeds.LOANS)).where(F.col("n_columns") > 0)
-    pulls = Window.partitionBy(key_folder("object_key"), "name").orderBy("as_of", "pulled")
+    pulls = Window.partitionBy(keys.key_folder("object_key"), "name").orderBy("as_of", "pulled")
     compared = with_key_parts(readable, feeds.LOANS).withColumns(
         {"previous_key": F.lag("object_key").over(pulls), "before": F.lag("header").over(pulls)}
     )
@@ -127,7 +135,7 @@ def header_drift(outlines: DataFrame) -> DataFrame:
 def shared_columns(outlines: DataFrame) -> DataFrame:
     """In how many files of each program every header name occurs, and whether both have it."""
     names = measure_loan_files(of_feeds(outlines, feeds.LOANS)).select(
-        key_program("object_key").alias("program"),
+        keys.key_program("object_key").alias("program"),
         F.explode(F.array_distinct("header")).alias("column_name"),
     )
     in_7a, in_504 = (F.count_if(F.col("program") == program) for program in feeds.PROGRAMS)

@@ -3,9 +3,11 @@
 Snapshots are stored under their keys where the checks and loaders look for them: as real files
 below ``store`` if that is given, and else in the ``landed_files`` table of the folder ``target``,
 by default ``tables`` in the warehouse. Landing a key again replaces its file; other days and
-vintages stay.
+vintages stay. With ``runs``, only the responses of those extractor runs are read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ LABOR_MISSING = "landing/labor_missing"
 _ANY_FAILED = f"outcome = '{landing.FAILED}'"
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("source_responses")
+def _responses(spark: SparkSession, data_dir: str, runs: Sequence[int] = ()) -> DataFrame:
+    responses = Tables(spark, data_dir).read("source_responses")
+    return responses.where(F.col("run_id").isin(*runs)) if runs else responses
 
 
 def _destination(house: Warehouse, target: str | None, store: str | None) -> Landed:
@@ -37,12 +40,13 @@ def land_macro_series(
     spark: SparkSession,
     data_dir: str,
     *,
+    runs: Sequence[int] = (),
     target: str | None = None,
     store: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store one JSON snapshot per macro series and day; a run stops at its first error."""
-    responses, house = _responses(spark, data_dir), Warehouse(spark, warehouse)
+    responses, house = _responses(spark, data_dir, runs), Warehouse(spark, warehouse)
     outcomes = house.write("landing/macro_outcomes", landing.macro_outcomes(responses))
     _destination(house, target, store).put(landing.macro_snapshots(responses, outcomes))
     return outcomes
@@ -58,6 +62,7 @@ def land_labor_series(
     spark: SparkSession,
     data_dir: str,
     *,
+    runs: Sequence[int] = (),
     target: str | None = None,
     store: str | None = None,
     warehouse: str | None = None,
@@ -67,7 +72,7 @@ def land_labor_series(
     Refusals, warnings and series that did not come are recorded, and fail nothing.
     """
     house, manifest = Warehouse(spark, warehouse), Tables(spark, data_dir).manifest()
-    batches = checkpoint(landing.labor_batches(_responses(spark, data_dir)))
+    batches = checkpoint(landing.labor_batches(_responses(spark, data_dir, runs)))
     snapshots = checkpoint(landing.labor_snapshots(batches, manifest))
     files = snapshots.withColumnRenamed("extracted_at", "landed_at")
     together(
@@ -79,8 +84,10 @@ def land_labor_series(
     return snapshots.drop("body")
 
 
-def _land_downloads(data_dir: str, feed: str, house: Warehouse, destination: Landed) -> DataFrame:
-    downloads = _responses(house.spark, data_dir).where(F.col("feed") == feed)
+def _land_downloads(
+    responses: DataFrame, feed: str, house: Warehouse, destination: Landed
+) -> DataFrame:
+    downloads = responses.where(F.col("feed") == feed)
     outcomes = house.write(f"landing/{feed}_outcomes", landing.download_outcomes(downloads, feed))
     together(
         house.spark,
@@ -100,13 +107,14 @@ def land_formation_files(
     spark: SparkSession,
     data_dir: str,
     *,
+    runs: Sequence[int] = (),
     target: str | None = None,
     store: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store the downloaded formation files byte for byte, going on after failures."""
-    house = Warehouse(spark, warehouse)
-    return _land_downloads(data_dir, feeds.FORMATION, house, _destination(house, target, store))
+    responses, house = _responses(spark, data_dir, runs), Warehouse(spark, warehouse)
+    return _land_downloads(responses, feeds.FORMATION, house, _destination(house, target, store))
 
 
 @job(fails_when=_ANY_FAILED, report=_download_report(feeds.LOANS))
@@ -114,13 +122,14 @@ def land_loan_files(
     spark: SparkSession,
     data_dir: str,
     *,
+    runs: Sequence[int] = (),
     target: str | None = None,
     store: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store the downloaded loan files and the data dictionary by program, vintage and pull date."""
-    house = Warehouse(spark, warehouse)
-    outcomes = _land_downloads(data_dir, feeds.LOANS, house, _destination(house, target, store))
+    responses, house = _responses(spark, data_dir, runs), Warehouse(spark, warehouse)
+    outcomes = _land_downloads(responses, feeds.LOANS, house, _destination(house, target, store))
     size = size_mb("n_bytes").alias("size_mb")
     return outcomes.select("response_id", "outcome", "object_key", size, "sha256", "run_ok")
 

@@ -56,8 +56,11 @@ def loan_rejects(spark: SparkSession, data_dir: str, *, warehouse: str | None =
 def stage_observations(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Publish the newest vintage of every observation of both series feeds as one typed table."""
-    observations = Inputs(spark, data_dir).observations()
+    """Publish the newest vintage of every observation of both series feeds as one typed table.
+
+    Each file is sorted by series, so a mart that needs a few skips the pages of all others.
+    """
+    observations = Inputs(spark, data_dir).observations().sortWithinPartitions("series_id")
     return Warehouse(spark, warehouse).write(STAGED_OBSERVATIONS, observations)
 
 

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmark.functions.numbers import or_zero, total
 from lendmark.functions.parsing import percent_decoded, utc_clock
 from lendmark.scaling import checkpoint, spread
 from lendmark.shipping import ship_with_tasks
@@ -191,22 +192,26 @@ class ObjectStore:
     ) -> DataFrame:
         """Cut the files that ``choose`` picks into rows of object_key, records_before and body.
 
-        Each piece is a small CSV file of its own, so no task holds a large file whole.
+        Each piece is a small CSV file of its own, so no task holds a large file whole. Only a pass
+        from the start can tell where records end, but all tasks share in parsing the pieces.
         """
         uri, listed = self._uri, choose(self._listing).select("object_key", "path", "n_bytes")
-        n_files, n_bytes = listed.agg(F.count("*"), F.sum("n_bytes")).first()
-        n_tasks = max(1, min(n_files, self._cores + (n_bytes or 0) // BYTES_PER_TASK))
+        n_bytes, largest = listed.agg(total("n_bytes"), or_zero(F.max("n_bytes"))).first()
+        n_tasks = self._cores + n_bytes // BYTES_PER_TASK
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, _ = _connect(uri)
             for file in (row for batch in batches for row in batch.to_pylist()):
                 with files.open_input_file(file["path"]) as stream:
                     for n_before, body in _pieces(stream, piece_bytes):
-                        columns = [[file["object_key"]], [n_before], [body]]
-                        yield pa.record_batch(columns, ["object_key", "records_before", "body"])
-
-        shared_out = listed.repartitionByRange(n_tasks, "path")
-        return shared_out.mapInArrow(cut, "object_key string, records_before bigint, body binary")
+                        values = [[file["object_key"]], [n_before], [body]]
+                        yield pa.record_batch(values, ["object_key", "records_before", "body"])
+
+        columns = "object_key string, records_before bigint, body binary"
+        pieces = listed.repartitionByRange(n_tasks, "path").mapInArrow(cut, columns)
+        if largest > BYTES_PER_TASK:
+            return pieces.repartition(n_tasks, "object_key", "records_before")
+        return pieces
 
     def outlines(self, range_bytes: int = RANGE_BYTES) -> DataFrame:
         """Every file as object_key, n_bytes, line_feeds and first_line.

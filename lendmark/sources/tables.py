@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,8 +58,16 @@ class Tables:
         return reader.parquet(path).selectExpr(*schema.names)
 
     def stored_columns(self, name: str) -> list[str]:
-        """The columns that a table really has; a declared column that it lacks reads as null."""
-        return self.spark.read.parquet(self.path(name)).columns
+        """The columns that a table really has; a declared column that it lacks reads as null.
+
+        A table that has no file yet lacks none.
+        """
+        try:
+            return self.spark.read.parquet(self.path(name)).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.read(name).columns
 
     def manifest(self) -> DataFrame:
         """The folder's own manifest, or else the standard one."""

@@ -29,7 +29,10 @@ def _labor(*periods, year="2026", **fields):
 
 # Entity: the body, in which @ stands for the entity, and the message. The age limit is 3 days.
 MACRO_CASES = {
-    "M_GOOD": (_macro("2026-05-01", "2022-01-01", "2026-05-01"), "3 obs, latest 2026-05-01 (3d old)"),
+    "M_GOOD": (
+        _macro("2026-05-01", "2022-01-01", "2026-05-01"),
+        "3 obs, latest 2026-05-01 (3d old)",
+    ),
     "M_STALE": (_macro("2026-04-30"), "stale — latest obs 2026-04-30 (4d old, max 3d)"),
     "M_FUTURE": (_macro("2026-05-06"), "1 obs, latest 2026-05-06 (-2d old)"),
     "M_NAN": (_macro("2026-05-04", gap=float("nan")), "1 obs, latest 2026-05-04 (0d old)"),
@@ -144,14 +147,15 @@ def _files_and_manifest():
             content = (body or "").replace("@", entity)
             files[f"{folder}/series_{entity.lower()}_{stamp}.json"] = content
     for entity, (body, _) in FORMATION_CASES.items():
-        _entry(manifest, feeds.FORMATION, feeds.FORMATION_FOLDER, entity, min_rows=2, label="weekly")
-        files[f"{feeds.FORMATION_FOLDER}/{entity}_20260504.csv"] = body
-        files[f"{feeds.FORMATION_FOLDER}/{entity}_20260506.csv"] = HEAD + ROW
+        folder = feeds.FORMATION_FOLDER
+        _entry(manifest, feeds.FORMATION, folder, entity, min_rows=2, label="weekly")
+        files[f"{folder}/{entity}_20260504.csv"] = body
+        files[f"{folder}/{entity}_20260506.csv"] = HEAD + ROW
     bounds = [(0.0001, 0.25, 2), (None, 50.0, 4002), (0.25, None, None), (None, None, 2)]
     for number, (entity, body) in enumerate(LOAN_FILES.items()):
         folder = feeds.LOANS_504_FOLDER if number % 3 else feeds.LOANS_7A_FOLDER
-        limits = bounds[number] if number < len(bounds) else bounds[0]
-        _entry(manifest, feeds.LOANS, folder, entity, **dict(zip(("min_mb", "max_mb", "min_rows"), limits)))
+        low, high, floor = bounds[number] if number < len(bounds) else bounds[0]
+        _entry(manifest, feeds.LOANS, folder, entity, min_mb=low, max_mb=high, min_rows=floor)
         files[f"{folder}/{entity}_asof_251231_pulled_20260504.csv"] = body
         files[f"{folder}/{entity}_asof_250930_pulled_20260505.csv"] = LOAN_HEAD + LOAN_ROW
     _entry(manifest, feeds.MACRO, feeds.MACRO_FOLDER, "FEDFUNDS")

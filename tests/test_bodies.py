@@ -57,8 +57,9 @@ def test_json_is_judged_and_read_as_python_does(spark):
     rng = random.Random(3)
     bodies = [_mutated_json(rng) for _ in range(3000)]
     bodies += [b"", b" ", b"{} {}", b"{},{}", b'{}],"x":[1', b'{},1],"x":[1', b"7", b'"a"', b"null"]
-    bodies += [b"\r\n{}\t", b"\xef\xbb\xbf{}", b'{"series_id": "\xff"}', b'{"observations": "[{}]"}']
-    stand_ins = ["null", '""', "{}", '"{}"', "0", "0.0", '"0"', "false", "true", "[NaN]", '{"a": 1}']
+    bodies += [b"\r\n{}\t", b"\xef\xbb\xbf{}", b'{"series_id": "\xff"}']
+    stand_ins = ["null", '""', "{}", "0", "0.0", "false"]
+    stand_ins += ['"[{}]"', '"{}"', '"0"', "true", "[NaN]", '{"a": 1}']
     bodies += [f'{{"observations": {value}}}'.encode() for value in stand_ins]
     found = _in_order(json_bodies.read_json_bodies(_files(spark, bodies), MACRO_SNAPSHOT))
 
@@ -66,7 +67,8 @@ def test_json_is_judged_and_read_as_python_does(spark):
         document = by_hand.json_document(body)
         if not isinstance(document, dict):
             shape = "invalid" if document is by_hand.NOT_JSON else "not_an_object"
-            assert (row["shape"], row["series_id"], row["observations"]) == (shape, None, None), body
+            read = row["shape"], row["series_id"], row["observations"]
+            assert read == (shape, None, None), body
             continue
         items = document.get("observations")
         wanted = list(map(_observation, items)) if isinstance(items, list) else []

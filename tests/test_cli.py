@@ -1,14 +1,21 @@
 """The command line: options, reports and exit status."""
 
 import json
+import re
+from datetime import date, datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from lendmark import cli
+from lendmark import cli, feeds
 from lendmark.jobs import JOBS
-from tests.awkward_files import HEAD, ROW
+from lendmark.plans import economy, reports
+from tests.awkward_files import HEAD, LOAN_HEAD, LOAN_ROW, ROW
 from tests.support import landed, write_tables
 
+ACCEPTED = {"status": feeds.LABOR_SUCCESS}
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -26,6 +33,11 @@ def test_every_job_is_offered_with_its_description():
     assert all(name in overview and job.run.__doc__ for name, job in JOBS.items())
 
 
+def test_the_documentation_lists_exactly_the_jobs():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", text)) == sorted(JOBS)
+
+
 def test_the_daily_check_ends_with_the_status_of_all_feeds(run, tmp_path):
     entries = [{"entity": "us", "feed": "formation", "ord": 1, "prefix": "census-data-raw"}]
     files = [landed("census-data-raw/us_20260101.csv", HEAD + ROW)]
@@ -48,6 +60,16 @@ def test_checks_report_in_manifest_order_with_their_totals(run, awkward_dir):
     assert {"PASS  good: 5 of 5 checks passed", "FAIL  absent: 0 of 1 checks passed"} <= set(lines)
 
 
+def test_a_long_list_is_cut_short_but_its_totals_are_not(run, awkward_dir, monkeypatch):
+    monkeypatch.setattr(reports, "MAX_LISTED", 7)
+    on_the_day = "--data", awkward_dir, "--run-date", "2026-05-04"
+    _, lines = run("check_labor_series", *on_the_day)
+    assert lines[7:] == ["... and 5 more rows", "2 of 12 entries passed"]
+
+    _, lines = run("check_loan_files", *on_the_day)
+    assert lines[-2].endswith("more rows") and lines[-1].endswith("of 18 files passed")
+
+
 def test_a_failed_download_fails_the_run_but_a_missing_labor_series_does_not(run, awkward_dir):
     status, lines = run("land_loan_files", "--data", awkward_dir)
     assert status == 1 and any("failed_entities=" in line for line in lines)
@@ -65,3 +87,43 @@ def test_rules_come_from_a_file_and_the_result_goes_to_a_folder(spark, run, awkw
     assert run("loan_constraint_checks", *options)[0] == 0
     assert [row.rule for row in spark.read.parquet(str(output)).collect()] == ["priced"] * 2
     assert run("loan_constraint_checks", "--data", awkward_dir)[0] == 1
+
+
+def _one_sound_pull(folder):
+    """An input folder with nothing but a manifest, a state and made-up responses of every feed."""
+    rates = {"observations": [{"date": "2021-09-01", "value": "0.08"}]}
+    jobless = {"seriesID": "JOBLESS", "data": [{"year": "2021", "period": "M09", "value": "4.7"}]}
+    weeks = "".join(f"2021,{week},2021-10-0{week},2021-10-1{week}\n" for week in range(1, 9))
+    deliveries = [
+        (feeds.MACRO, "FEDFUNDS", json.dumps(rates)),
+        (feeds.LABOR, "JOBLESS", json.dumps({**ACCEPTED, "Results": {"series": [jobless]}})),
+        (feeds.FORMATION, feeds.FORMATION_STEMS["state"], HEAD + "NY,2021,1,70\n" * 9),
+        (feeds.FORMATION, feeds.WEEK_DATES_STEM, f"year,week,start_date,end_date\n{weeks}"),
+        (feeds.LOANS, "foia_7a_fy2020_present", LOAN_HEAD + LOAN_ROW * 2),
+    ]
+    answered = {"run_id": 1, "http_status": 200, "received_at": datetime(2026, 5, 4, 6)}
+    responses, manifest = [], []
+    for number, (feed, entity, body) in enumerate(deliveries):
+        named = {"feed": feed, "entity": entity, "as_of": "251231"}
+        responses.append({**named, **answered, "response_id": number, "body": body.encode()})
+        manifest.append({**named, "ord": number, "prefix": feeds.LOANS_7A_FOLDER})
+    write_tables(folder, source_responses=responses, feed_manifest=manifest)
+    return write_tables(folder, state_regions=[{"state": "NY", "region": "Northeast"}])
+
+
+def test_a_days_jobs_carry_responses_all_the_way_to_the_mart(run, tmp_path, house):
+    folder = _one_sound_pull(tmp_path / "tables")
+    in_place, on_the_day = ["--target", folder], ["--run-date", "2026-05-04"]
+    steps = {
+        **{name: in_place for name in JOBS if name.startswith("land_")},
+        "daily_check_summary": on_the_day,
+        "extend_raw_tables": on_the_day + in_place,
+        **{name: [] for name in JOBS if name.startswith("stage_")},
+        "state_quarter_mart": ["--staged", house.root],
+    }
+    for job, options in steps.items():
+        assert run(job, "--data", folder, "--warehouse", house.root, *options)[0] == 0, job
+    mart = house.read(economy.STATE_QUARTERS).drop("unemployment", "recession_probability")
+    assert mart.collect() == [
+        ("NY", date(2021, 10, 1), "Northeast", 2, 1000, 1, 70, Decimal("0.08"))
+    ]

@@ -1,6 +1,7 @@
 """The daily checks of the landed files."""
 
 from datetime import date, timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -27,7 +28,8 @@ def _only(rows, columns):
 def test_each_rule_gives_its_message(spark, awkward_dir, feed):
     check, cases = ENTRY_CHECKS[feed]
     found = {row.entity: row.message for row in check(spark, awkward_dir).collect()}
-    assert {name: found[name] for name in cases} == {name: text for name, (_, text) in cases.items()}
+    wanted = {name: message for name, (_, message) in cases.items()}
+    assert {name: found[name] for name in cases} == wanted
 
 
 @pytest.mark.parametrize("feed", ENTRY_CHECKS)
@@ -66,14 +68,14 @@ def test_profile_equals_the_one_by_hand(spark, data_dir):
             "missing": ",".join(name for name in feeds.CORE_COLUMNS if name not in (names or [])),
         }
         row = {"object_key": file["object_key"], "n_bytes": len(file["body"])}
-        readable = names is not None
-        wanted.append(row | {"readable": readable} | (measures if readable else dict.fromkeys(measures)))
+        row["readable"] = names is not None
+        wanted.append(row | (measures if row["readable"] else dict.fromkeys(measures)))
     assert_same_rows(rows_of(quality.loan_file_profile(spark, data_dir)), wanted)
 
 
 def test_header_drift_equals_the_one_by_hand(spark, data_dir):
     wanted, last_seen = set(), {}
-    for file in sorted(by_hand.files_of(data_dir, "loans"), key=lambda f: (f["as_of"], f["pulled"])):
+    for file in sorted(by_hand.files_of(data_dir, "loans"), key=itemgetter("as_of", "pulled")):
         key, names = file["object_key"], set(by_hand.loan_header(file["body"]) or [])
         stem = key.split("/")[0], file["name"]
         if names:
@@ -82,7 +84,7 @@ def test_header_drift_equals_the_one_by_hand(spark, data_dir):
             for name in names ^ before:
                 change = "added" if name in names else "removed"
                 wanted.add((key, name, previous_key, change, name in feeds.CORE_COLUMNS))
-    assert sorted(map(tuple, quality.loan_header_drift(spark, data_dir).collect())) == sorted(wanted)
+    assert sorted(quality.loan_header_drift(spark, data_dir).collect()) == sorted(wanted)
 
 
 def test_summary_counts_each_feed_and_keeps_every_verdict(spark, data_dir, house):

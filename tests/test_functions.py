@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.functions import keys, numbers, parsing, periods
+from lendmark.operators.snapshots import with_key_parts
 
 READERS = {
     parsing.parse_amount: {" 007.5 ": Decimal("7.5"), "0": 0, "1e3": None, "-1": None, "5\n": None},
@@ -65,10 +66,11 @@ def test_a_built_key_parses_back_to_its_parts(spark):
     def round_trip(stem):
         folder, extension = keys.loan_folder(stem), keys.loan_extension(stem)
         key = keys.loan_key(folder, stem, F.lit("251231"), F.lit(pulled), extension)
-        return keys.parse_key(key, *keys.KEY_FORMS)
+        parsed = with_key_parts(spark.range(1).select(key.alias("object_key")), *keys.KEY_FORMS)
+        return parsed.drop("object_key").first()
 
-    assert _applied(spark, round_trip, ["foia_504_x", "a_dictionary", "Upper"]) == {
+    assert {stem: round_trip(F.lit(stem)) for stem in ["foia_504_x", "a_dictionary", "Upper"]} == {
         "foia_504_x": (feeds.LOANS, "foia_504_x", date(2025, 12, 31), pulled, "csv"),
         "a_dictionary": (feeds.DICTIONARY, "a_dictionary", date(2025, 12, 31), pulled, "xlsx"),
-        "Upper": None,
+        "Upper": (None,) * 5,
     }

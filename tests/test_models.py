@@ -33,8 +33,8 @@ def test_risk_ignores_the_statuses_of_the_loans_it_scores(spark, tmp_path):
     def risks(version, later_status):
         outcomes = ["CHARGED_OFF", "PAID"] * 15
         rows = [
-            loan(number, approvaldate="2014-09-30", bankname=f"Bank {number % 2}", loanstatus=status)
-            for number, status in enumerate(outcomes)
+            loan(n, approvaldate="2014-09-30", bankname=f"Bank {n % 2}", loanstatus=status)
+            for n, status in enumerate(outcomes)
         ]
         rows += [
             loan(100 + number, approvaldate="2014-10-01", bankname=name, loanstatus=later_status)
@@ -49,7 +49,10 @@ def test_risk_ignores_the_statuses_of_the_loans_it_scores(spark, tmp_path):
 
 
 def test_risk_is_even_if_training_lacks_an_outcome(spark, tmp_path):
-    rows = [loan(1, approvaldate="2010-01-01", loanstatus="PAID"), loan(2, loanstatus="CHARGED_OFF")]
+    rows = [
+        loan(1, approvaldate="2010-01-01", loanstatus="PAID"),
+        loan(2, loanstatus="CHARGED_OFF"),
+    ]
     scores = learning.chargeoff_risk_model(spark, _loan_folder(tmp_path, rows))
     assert scores.select("row_id", "risk").collect() == [(2, 0.5)]
 
@@ -102,7 +105,8 @@ def test_forecast_ignores_the_year_that_it_forecasts(spark, tmp_path, n_earlier)
         rows = [loan(n, approvaldate=day) for n, day in enumerate(days + ["2025-01-01"] * n_later)]
         states = [{"state": "NY"}, {"state": "VT"}]
         folder = _loan_folder(tmp_path / version, rows, state_regions=states)
-        return [r.forecast for r in sorted(learning.approval_volume_forecast(spark, folder).collect())]
+        months = sorted(learning.approval_volume_forecast(spark, folder).collect())
+        return [row.forecast for row in months]
 
     found = forecasts("first", 0)
     assert found == pytest.approx([min(n_earlier, 10)] * 12 + [0] * 12)

@@ -162,7 +162,11 @@ def test_formation_pulls_add_up_day_by_day_in_long_or_wide_form(spark, tmp_path)
     bodies = {
         "us": ("year,week,applications", "2026,{},9", "0503"),
         "state": ("year,week,NY,TX", "2026,{},5,(S)", "0504"),
-        "dates": ("year,week,start_date,end_date", "2026,{0},2026-01-{0:02},2026-02-{0:02}", "0503"),
+        "dates": (
+            "year,week,start_date,end_date",
+            "2026,{0},2026-01-{0:02},2026-02-{0:02}",
+            "0503",
+        ),
     }
     files, manifest = [], []
     for level, (header, record, day) in bodies.items():
@@ -170,11 +174,11 @@ def test_formation_pulls_add_up_day_by_day_in_long_or_wide_form(spark, tmp_path)
         body = "\n".join([header, *map(record.format, weeks)])
         files.append(landed(f"{feeds.FORMATION_FOLDER}/{stem}_2026{day}.csv", body))
         manifest.append({"entity": stem, "feed": feeds.FORMATION, "ord": 1, "prefix": ""})
-    states = [{"state": "NY"}, {"state": "TX"}]
-    folder = write_tables(tmp_path, landed_files=files, feed_manifest=manifest, state_regions=states)
+    folder = write_tables(tmp_path, landed_files=files, feed_manifest=manifest)
+    write_tables(folder, state_regions=[{"state": "NY"}, {"state": "TX"}])
 
-    for day in (3, 4, 4):
-        counts = refresh.extend_raw_tables(spark, folder, run_date=date(2026, 5, day), target=folder)
+    for day in (date(2026, 5, 3), RUN_DATE, RUN_DATE):
+        counts = refresh.extend_raw_tables(spark, folder, run_date=day, target=folder)
     assert dict(counts.collect())["raw_formation"] == 60
     staged = staging.stage_formation(spark, folder).where("day(end_date) = week_no").collect()
     assert Counter((row.geo_level, row.geo, row.applications) for row in staged) == {

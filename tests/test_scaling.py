@@ -93,7 +93,8 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(large, plan_of):
 @pytest.mark.parametrize("max_rows", [10, 1000])
 def test_ranks_in_bands_or_in_one_window_equal_counting(spark, max_rows):
     rng = random.Random(1)
-    amounts = [Decimal(rng.choice([0, 500, rng.randrange(10**5), 10**13])) / 100 for _ in range(400)]
+    cents = [rng.choice([0, 500, rng.randrange(10**5), 10**13]) for _ in range(400)]
+    amounts = [Decimal(each) / 100 for each in cents]
     rows = [(number % 2, amount) for number, amount in enumerate(amounts)]
     wanted = [
         (key, amount, 1 + sum(other > amount for other in amounts[key::2]), sum(amounts[key::2]))
@@ -108,7 +109,8 @@ def test_ranks_in_bands_or_in_one_window_equal_counting(spark, max_rows):
 def test_keys_match_alike_as_a_filter_and_as_a_join(spark, max_keys):
     keys = [("it's \\ ${x}", date(1, 1, 1)), (None, date(2026, 3, 8)), ("", None)]
     others = [("", date(1, 1, 1)), (None, None)]
-    rows, wanted = (spark.createDataFrame(r, "name string, day date") for r in (keys + others, keys))
+    schema = "name string, day date"
+    rows, wanted = spark.createDataFrame(keys + others, schema), spark.createDataFrame(keys, schema)
     assert set(scaling.rows_matching(rows, wanted, max_keys).collect()) == set(keys)
 
 

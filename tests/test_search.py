@@ -119,3 +119,14 @@ def test_the_end_of_a_long_document_finds_its_own_passage(spark, sample_dir):
     answers = rows_of(search.semantic_document_search(spark, sample_dir, questions=questions))
     answered = {row["question"] for row in answers if row["question"][230:270] in row["passage"]}
     assert len(answered) >= 0.6 * len(questions) > 0
+
+
+def test_the_index_serves_later_questions_until_it_is_redone(spark, tmp_path, house):
+    def ask(folder, text, **options):
+        data_dir = write_tables(tmp_path / folder, documents=[{"doc_id": 1, "text": text}])
+        options |= {"questions": ["flour"], "dimensions": 2, "warehouse": house.root}
+        return search.semantic_document_search(spark, data_dir, **options).first()
+
+    first = ask("first", "bread flour")
+    assert first.passage == "bread flour" and ask("second", "cake flour") == first
+    assert ask("third", "cake flour", redo=True).passage == "cake flour"

@@ -14,7 +14,7 @@ UNSTATED = sorted(set(JOBS) - set(STATED))
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def runs(request, spark):
-    """A folder and the pending results of the selected jobs, which are small and run side by side."""
+    """A folder and the pending results of the selected jobs, which run side by side."""
     folder = request.getfixturevalue(request.param)
     selected = [
         item.callspec.params["name"]

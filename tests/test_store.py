@@ -6,16 +6,18 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
-from lendmark import feeds
+from lendmark import feeds, scaling
 from lendmark.operators.loading import read_loan_files
 from lendmark.operators.snapshots import of_feeds
 from lendmark.plans import landing, loading, quality, refresh
 from lendmark.sources.csv_bodies import outline_bodies
 from lendmark.sources.object_store import ObjectStore, relative_path
+from lendmark.sources.schemas import TABLE_SCHEMAS
 from lendmark.sources.tables import Tables
 from tests import by_hand
-from tests.support import assert_same_rows, read_table, rows_of, write_tables
+from tests.support import assert_same_rows, landed, read_table, rows_of, write_tables
 
 
 def _stored(root):
@@ -61,7 +63,8 @@ def test_labor_snapshots_hold_their_series_data_unchanged(spark, data_dir, tmp_p
         sent = {one["seriesID"]: one for one in json.loads(response["body"])["Results"]["series"]}
         extracted_at = datetime.fromisoformat(snapshot.pop("extracted_at"))
         assert extracted_at == response["received_at"].replace(tzinfo=UTC)
-        assert snapshot == {"series_id": row.series_id, "data": sent[row.series_id].get("data") or []}
+        data = sent[row.series_id].get("data") or []
+        assert snapshot == {"series_id": row.series_id, "data": data}
 
 
 @pytest.mark.parametrize("land", [landing.land_formation_files, landing.land_loan_files])
@@ -79,7 +82,7 @@ def test_a_rerun_replaces_its_day_but_a_failure_replaces_nothing(spark, tmp_path
     def land(run_id, *downloads):
         responses = [
             {
-                "response_id": number,
+                "response_id": 10 * run_id + number,
                 "run_id": run_id,
                 "feed": feeds.FORMATION,
                 "entity": stem,
@@ -89,8 +92,9 @@ def test_a_rerun_replaces_its_day_but_a_failure_replaces_nothing(spark, tmp_path
             }
             for number, (stem, day, status) in enumerate(downloads)
         ]
-        folder = write_tables(tmp_path / str(run_id), source_responses=responses)
-        landing.land_formation_files(spark, folder, **{home: root})
+        folder = write_tables(tmp_path / "data", source_responses=responses)
+        outcomes = landing.land_formation_files(spark, folder, runs=[run_id], **{home: root})
+        assert outcomes.count() == len(downloads)
 
     land(1, ("a", 3, 200), ("a", 4, 200), ("b", 4, 200))
     land(2, ("b", 4, 503), ("a", 4, 200))
@@ -111,6 +115,21 @@ def test_the_table_holds_what_the_store_holds(spark, awkward_dir, tmp_path):
     assert {relative_path(key): body for key, body in rows.items()} == _stored(tmp_path / "store")
 
 
+@pytest.mark.parametrize("as_files", [True, False])
+def test_tasks_that_die_halfway_leave_every_snapshot_once(spark, tmp_path, monkeypatch, as_files):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    monkeypatch.setattr(scaling, "has_few_splits", lambda _: False)
+    files = [landed(f"census-data-raw/f{n}_20260504.csv", f"file {n}") for n in range(40)]
+    rows = spark.createDataFrame(files, TABLE_SCHEMAS["landed_files"])
+    home = Tables(spark, str(tmp_path), str(tmp_path) if as_files else None).landed()
+    home.put(rows.mapInArrow(die_on_the_first_attempt, rows.schema))
+    assert_same_rows(rows_of(home.files().drop("landed_at")), rows_of(rows.drop("landed_at")))
+
+
 @pytest.mark.parametrize("key", ["../x", "/etc/x", "folder/..", "folder/", ".."])
 def test_no_key_leads_out_of_the_store(key):
     with pytest.raises(ValueError, match="not a snapshot key"):
