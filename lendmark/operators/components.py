@@ -16,6 +16,9 @@ ship_with_tasks(__name__)
 # A block with more edges than this is never given to a single task.
 MAX_EDGES_PER_TASK = 500_000
 
+# Buckets fall to tasks by their hash, so it takes many of them to load all tasks evenly.
+_BUCKETS_PER_CORE = 16
+
 
 def _least_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """Union-find over whole arrays: for each node, the least node of its component."""
@@ -41,7 +44,7 @@ def _stars(edges: pa.Table) -> pa.Table:
 def _contract(edges: DataFrame, group_by: str, n_edges: int, edges_per_task: int) -> DataFrame:
     """Solve the edges of each hash bucket in a task. This keeps what is connected to what."""
     cores = edges.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(cores, math.ceil(n_edges / edges_per_task))
+    n_buckets = max(_BUCKETS_PER_CORE * cores, math.ceil(n_edges / edges_per_task))
     bucket = F.pmod(F.xxhash64(group_by), F.lit(n_buckets))
     pairs = edges.select("a", "b", bucket.alias("bucket"))
     return pairs.groupBy("bucket").applyInArrow(_stars, edges.select("a", "b").schema)

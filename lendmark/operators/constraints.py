@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import total
-from lendmark.scaling import row_per_value, union_all
+from lendmark.scaling import join_summary, row_per_value, union_all
 
 
 class ConstraintError(ValueError):
@@ -119,7 +119,7 @@ def check_constraints(
         elif isinstance(rule, KnownIn):
             known = (lookups or {})[rule.lookup].select(*rule.columns).distinct()
             found = f"found_{number}"
-            flagged = flagged.join(known.withColumn(found, F.lit(True)), list(rule.columns), "left")
+            flagged = join_summary(flagged, known.withColumn(found, F.lit(True)), rule.columns)
             filled = ~F.array_contains(F.array(*map(F.isnull, rule.columns)), True)
             violations.append(F.count_if(filled & F.isnull(found)).alias(tally))
         else:

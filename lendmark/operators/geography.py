@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.operators.ranking import top_per_key
+from lendmark.scaling import join_summary
 
 # County names recur across states, so a county is known by both.
 COUNTY = ("state", "county")
@@ -16,7 +17,7 @@ COUNTY = ("state", "county")
 def with_county(rows: DataFrame, counties: DataFrame) -> DataFrame:
     """Add county_code and metro. A name listed twice counts once, by its least code."""
     named = top_per_key(counties, COUNTY, ["county_code"], 1, "place")
-    return rows.join(named.select(*COUNTY, "county_code", "metro"), list(COUNTY), "left")
+    return join_summary(rows, named.select(*COUNTY, "county_code", "metro"), COUNTY)
 
 
 def with_region(rows: DataFrame, states: DataFrame) -> DataFrame:

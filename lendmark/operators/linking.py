@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import dollars, total
 from lendmark.operators.components import MAX_EDGES_PER_TASK, connected_components
-from lendmark.scaling import checkpoint, join_summary, write_through
+from lendmark.scaling import checkpoint, in_all_tasks, join_summary, write_through
 
 # Shorter names differ by one character too easily to be the same lender.
 MIN_FUZZY_LENGTH = 10
@@ -99,8 +99,9 @@ def lender_name_groups(volumes: DataFrame) -> DataFrame:
         .withColumn("word", short_form)
         .withColumn("node", F.when(F.col("word") != "", F.col("word")).otherwise(own_node))
     )
-    long_words = names.select("word").where(F.length("word") >= MIN_FUZZY_LENGTH).distinct()
-    linked = _with_component(names, connected_components(one_edit_links(long_words)))
+    long_words = names.select("word").where(F.length("word") >= MIN_FUZZY_LENGTH)
+    links = one_edit_links(in_all_tasks(long_words, "word").distinct())
+    linked = _with_component(names, connected_components(links))
     groups = linked.groupBy("component").agg(
         F.min(F.struct(-F.col("loans"), "lender"))["lender"].alias("canonical"),
         F.count("*").alias("group_names"),

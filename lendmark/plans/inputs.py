@@ -9,7 +9,7 @@ from lendmark import feeds
 from lendmark.operators.formation import clean_weeks
 from lendmark.operators.loans import clean_loans, current_rows, stack_programs
 from lendmark.operators.observations import dated_items, is_series, newest_observations
-from lendmark.scaling import has_few_splits, spread, union_all
+from lendmark.scaling import has_few_splits, in_all_tasks, spread, union_all
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 
@@ -54,6 +54,12 @@ class Inputs(Tables):
         """A series feed's raw payloads, spread over the cores for unnesting."""
         return spread(self.read(SERIES_TABLES[feed]), "payload_id")
 
+    def payload_stream(self, feed: str) -> DataFrame:
+        """The same payloads as a stream."""
+        name = SERIES_TABLES[feed]
+        stream = self.stream(name)
+        return in_all_tasks(stream, "payload_id") if has_few_splits(self.read(name)) else stream
+
     def series_items(self) -> DataFrame:
         """Every vintage of every observation of both series feeds."""
         return union_all(dated_items(self._by_series(feed), feed) for feed in SERIES_TABLES)
@@ -84,7 +90,7 @@ class Inputs(Tables):
         for feed, series_id in series:
             ids_by_feed.setdefault(feed, []).append(series_id)
         items = [
-            dated_items(self.read(SERIES_TABLES[feed]).where(F.col("series_id").isin(ids)), feed)
+            dated_items(self.payloads(feed).where(F.col("series_id").isin(ids)), feed)
             for feed, ids in ids_by_feed.items()
         ]
         return newest_observations(union_all(items))

@@ -10,7 +10,7 @@ from lendmark.operators import features, macro
 from lendmark.plans import reports
 from lendmark.plans.inputs import Inputs
 from lendmark.plans.registry import job
-from lendmark.scaling import checkpoint
+from lendmark.scaling import checkpoint, spread
 from lendmark.sources.warehouse import Warehouse
 
 LOAN_FEATURES = "features/loans"
@@ -55,7 +55,7 @@ def chargeoff_risk_model(
     """
     inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     observations = inputs.observations_of(reading.series for reading in macro.ECONOMY)
-    loans = inputs.loans_with(chargeoff.RAW_COLUMNS)
+    loans = spread(inputs.loans_with(chargeoff.RAW_COLUMNS), "row_id")
     facts = checkpoint(chargeoff.approval_facts(loans, observations))
     is_earlier = F.col("fiscal_year") <= last_training_year
     if model:
@@ -103,7 +103,7 @@ def sector_from_name_model(
 
     The accuracy on the later years is kept in the warehouse.
     """
-    loans = Inputs(spark, data_dir, staged=staged).loans()
+    loans = spread(Inputs(spark, data_dir, staged=staged).loans(), "row_id")
     names = checkpoint(loans.select("program", "row_id", "borrower", "sector", "fiscal_year"))
     is_example = (F.col("fiscal_year") <= last_training_year) & F.col("sector").isNotNull()
     fitted = sectors.fit_sector_model(names.where(is_example))

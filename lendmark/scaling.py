@@ -57,6 +57,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_cores(rows), *keys) if has_few_splits(rows) else rows
 
 
+def in_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that cost far more to work on than to move; no tasks are merged by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 

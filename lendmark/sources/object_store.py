@@ -4,7 +4,6 @@ Spark has no sink for single named files and its file sources skip empty ones, s
 list the store through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
-import codecs
 import hashlib
 import re
 import uuid
@@ -16,23 +15,22 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from lendmark.functions.numbers import or_zero, total
 from lendmark.functions.parsing import percent_decoded, utc_clock
 from lendmark.scaling import checkpoint, spread
 from lendmark.shipping import ship_with_tasks
-from lendmark.sources.csv_bodies import RECORD
+from lendmark.sources import byte_ranges
+from lendmark.sources.byte_ranges import RANGE_BYTES
 from lendmark.sources.paths import HadoopPath
 
 ship_with_tasks(__name__)
 
 MAX_FILE_NAME = 255
-RANGE_BYTES = 64 * 2**20
-PIECE_BYTES = 8 * 2**20
-BYTES_PER_TASK = 128 * 2**20
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING = pa.schema(
     [
         ("object_key", pa.string()),
@@ -72,31 +70,6 @@ def _put(files: fs.FileSystem, path: str, body: bytes) -> None:
         files.move(draft, path)
 
 
-def _first_line(stream: pa.NativeFile) -> bytes | None:
-    parts = []
-    while block := stream.read(2**16):
-        line, line_feed, _ = block.partition(b"\n")
-        parts.append(line)
-        if line_feed:
-            return b"".join(parts)
-    return None
-
-
-def _pieces(stream: pa.NativeFile, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Cut a CSV file between records: each piece under the header, with the records before it."""
-    pattern, header, n_before = re.compile(RECORD.encode()), b"", 0
-    text = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    while more := stream.read(piece_bytes):
-        starts = [record.start() for record in pattern.finditer(text)]
-        if len(starts) > 2:
-            # The last record may go on in what was just read.
-            header = header or text[: starts[1]]
-            yield n_before, text[: starts[-1]]
-            text, n_before = header + text[starts[-1] :], n_before + len(starts) - 2
-        text += more
-    yield n_before, text
-
-
 class ObjectStore:
     """Snapshots as real files. The root must be reachable from every executor.
 
@@ -171,75 +144,36 @@ class ObjectStore:
 
     def files(self) -> DataFrame:
         """Every file as object_key, landed_at and body; filters on the key prune whole files."""
-        empty = self._listing.where(F.col("n_bytes") == 0)
-        empty = empty.select("object_key", "landed_at", F.lit(b"").alias("body"))
         if not HadoopPath(self.spark, self.root).exists():
-            return empty
-        stored = self.spark.read.format("binaryFile").options(
-            recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(self._name_globs)}}}"
-        )
+            return self.empty_files()
+        return self._read_with(self.spark.read).unionByName(self.empty_files())
+
+    def empty_files(self) -> DataFrame:
+        """The files of zero bytes, for which Spark's file sources give no row."""
+        empty = self._listing.where(F.col("n_bytes") == 0)
+        return empty.select("object_key", "landed_at", F.lit(b"").alias("body"))
+
+    def stream(self, **options: object) -> DataFrame:
+        """The files as they arrive. An empty one starts a batch, but has no row in it."""
+        return self._read_with(self.spark.readStream.schema(_BINARY_FILE).options(**options))
+
+    def _read_with(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        names = f"{{{','.join(self._name_globs)}}}"
+        reader = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
         root_depth = len([part for part in self._uri.split("/") if part])
         below_root = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{root_depth}}}", "")
-        filled = stored.load(self.root).select(
+        return reader.load(self.root).select(
             percent_decoded(percent_decoded(below_root)).alias("object_key"),
             utc_clock("modificationTime").alias("landed_at"),
             F.col("content").alias("body"),
         )
-        return filled.unionByName(empty)
-
-    def csv_pieces(
-        self, choose: Callable[[DataFrame], DataFrame], piece_bytes: int = PIECE_BYTES
-    ) -> DataFrame:
-        """Cut the files that ``choose`` picks into rows of object_key, records_before and body.
-
-        Each piece is a small CSV file of its own, so no task holds a large file whole. Only a pass
-        from the start can tell where records end, but all tasks share in parsing the pieces.
-        """
-        uri, listed = self._uri, choose(self._listing).select("object_key", "path", "n_bytes")
-        n_bytes, largest = listed.agg(total("n_bytes"), or_zero(F.max("n_bytes"))).first()
-        n_tasks = self._cores + n_bytes // BYTES_PER_TASK
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, _ = _connect(uri)
-            for file in (row for batch in batches for row in batch.to_pylist()):
-                with files.open_input_file(file["path"]) as stream:
-                    for n_before, body in _pieces(stream, piece_bytes):
-                        values = [[file["object_key"]], [n_before], [body]]
-                        yield pa.record_batch(values, ["object_key", "records_before", "body"])
-
-        columns = "object_key string, records_before bigint, body binary"
-        pieces = listed.repartitionByRange(n_tasks, "path").mapInArrow(cut, columns)
-        if largest > BYTES_PER_TASK:
-            return pieces.repartition(n_tasks, "object_key", "records_before")
-        return pieces
 
     def outlines(self, range_bytes: int = RANGE_BYTES) -> DataFrame:
-        """Every file as object_key, n_bytes, line_feeds and first_line.
+        """Every file as object_key, n_bytes, line_feeds and first_line."""
+        return byte_ranges.outlines(_connect(self._uri)[0], self._listing, range_bytes)
 
-        Each byte range of a file is counted on its own, so no task reads a large file whole.
-        """
-        uri = self._uri
-        kind = pa.struct([("line_feeds", pa.int64()), ("first_line", pa.binary())])
-
-        @F.arrow_udf("struct<line_feeds: bigint, first_line: binary>")
-        def scan(paths: pa.Array, offsets: pa.Array) -> pa.Array:
-            files, _ = _connect(uri)
-            found = []
-            for path, offset in zip(paths.to_pylist(), offsets.to_pylist()):
-                with files.open_input_file(path) as stream:
-                    first_line = _first_line(stream) if offset == 0 else None
-                    content = stream.read_at(min(range_bytes, stream.size() - offset), offset)
-                found.append((content.count(b"\n"), first_line))
-            return pa.array(found, kind)
-
-        offsets = F.sequence(F.lit(0).cast("bigint"), "n_bytes", F.lit(range_bytes))
-        ranges = self._listing.withColumn("offset", F.explode(offsets))
-        ranges = ranges.repartition(self._cores, "path", "offset")
-        return (
-            ranges.withColumn("found", scan("path", "offset"))
-            .groupBy("object_key", "n_bytes")
-            .agg(
-                F.sum("found.line_feeds").alias("line_feeds"),
-                F.max("found.first_line").alias("first_line"),
-            )
-        )
+    def csv_pieces(
+        self, choose: Callable[[DataFrame], DataFrame], range_bytes: int = RANGE_BYTES
+    ) -> DataFrame:
+        """The CSV files that ``choose`` picks by object_key, cut into pieces of whole records."""
+        return byte_ranges.csv_pieces(_connect(self._uri)[0], choose(self._listing), range_bytes)

@@ -57,6 +57,18 @@ class Tables:
         reader = self.spark.readStream.schema(schema).options(**_STREAM_OPTIONS)
         return reader.parquet(path).selectExpr(*schema.names)
 
+    def landed_stream(self) -> DataFrame:
+        """The landed files as a stream. Each batch must go through :meth:`with_empty_files`."""
+        if not self.store:
+            return self.stream("landed_files")
+        return self.landed().stream(**_STREAM_OPTIONS)
+
+    def with_empty_files(self, batch: DataFrame) -> DataFrame:
+        """Add all of a store's empty files, which its stream lacks, whenever they have landed."""
+        if not self.store:
+            return batch
+        return batch.unionByName(self.landed().empty_files().select(*batch.columns))
+
     def stored_columns(self, name: str) -> list[str]:
         """The columns that a table really has; a declared column that it lacks reads as null.
 

@@ -75,11 +75,16 @@ def auto_ingest_stream(
     data_dir: str,
     *,
     poll_seconds: int | None = None,
+    store: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Load newly landed files into the raw layer, and return the history of all loaded files."""
-    house = Warehouse(spark, warehouse)
-    named = with_key_parts(Tables(spark, data_dir).stream("landed_files"), *feeds.FEEDS)
-    arrivals = named.where(F.isnotnull("feed")).select("object_key", "feed", "pulled", "body")
-    run_stream(arrivals, house, "ingest", partial(ingest_batch, house), poll_seconds)
+    tables, house = Tables(spark, data_dir, store), Warehouse(spark, warehouse)
+
+    def ingest(files: DataFrame, batch_id: int) -> None:
+        named = with_key_parts(tables.with_empty_files(files), *feeds.FEEDS)
+        known = named.where(F.isnotnull("feed")).select("object_key", "feed", "pulled", "body")
+        ingest_batch(house, known, batch_id)
+
+    run_stream(tables.landed_stream(), house, "ingest", ingest, poll_seconds)
     return house.read(LOAD_HISTORY, _HISTORY_SCHEMA)

@@ -9,7 +9,7 @@ from lendmark.operators import landing, series
 from lendmark.operators.arrivals import expected_arrivals, readiness
 from lendmark.operators.observations import payload_ages
 from lendmark.plans import defaults
-from lendmark.plans.inputs import SERIES_TABLES
+from lendmark.plans.inputs import SERIES_TABLES, Inputs
 from lendmark.plans.registry import job
 from lendmark.scaling import checkpoint, rows_matching, union_all
 from lendmark.sources.tables import Tables
@@ -38,6 +38,7 @@ def run_readiness_stream(
     *,
     as_of: date = defaults.LOAN_AS_OF,
     poll_seconds: int | None = None,
+    store: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Sense when all of a feed's expected files for a pull date have landed.
@@ -45,17 +46,17 @@ def run_readiness_stream(
     Arrivals are remembered in a table partitioned by pull date, not in stream state that could
     only grow. A file that lands again counts once, and only the dates of a batch are counted anew.
     """
-    tables, house = Tables(spark, data_dir), Warehouse(spark, warehouse)
+    tables, house = Tables(spark, data_dir, store), Warehouse(spark, warehouse)
 
     def update(files: DataFrame, _: int) -> None:
         manifest = tables.manifest()
-        arrivals = checkpoint(expected_arrivals(files, manifest, as_of))
+        arrivals = checkpoint(expected_arrivals(tables.with_empty_files(files), manifest, as_of))
         house.upsert(ARRIVALS, arrivals, ["pulled"], _once_per_entry)
         days = arrivals.select("pulled").distinct()
         so_far = rows_matching(house.read(ARRIVALS, arrivals.schema), days)
         house.replace_partitions(READINESS, readiness(so_far, manifest), ["pulled"])
 
-    landed = tables.stream("landed_files").select("object_key", "landed_at")
+    landed = tables.landed_stream().select("object_key", "landed_at")
     run_stream(landed, house, "readiness", update, poll_seconds)
     return house.read(READINESS, _READINESS_SCHEMA)
 
@@ -72,12 +73,12 @@ def series_freshness_stream(
 
     The stream's state is one small row per series: the dates of its newest payload.
     """
-    tables, house = Tables(spark, data_dir), Warehouse(spark, warehouse)
-    ages = [payload_ages(tables.stream(name), feed) for feed, name in SERIES_TABLES.items()]
+    inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
+    ages = [payload_ages(inputs.payload_stream(feed), feed) for feed in SERIES_TABLES]
     newest = series.newest_payloads(union_all(ages))
 
     def board(payloads: DataFrame) -> DataFrame:
-        return series.freshness_board(payloads, tables.manifest())
+        return series.freshness_board(payloads, inputs.manifest())
 
     def publish(state: DataFrame, _: int) -> None:
         # Read it all first: a join may skip a side, and state that is not read is not saved.

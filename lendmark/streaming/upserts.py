@@ -19,7 +19,7 @@ from lendmark.operators.observations import (
     series_bucket,
 )
 from lendmark.plans import defaults
-from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES
+from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES, Inputs
 from lendmark.plans.registry import job
 from lendmark.scaling import finest_first, together, union_all
 from lendmark.sources.tables import Tables
@@ -53,13 +53,10 @@ def upsert_observations_stream(
 
     The table is partitioned by feed and a hash of the series; a batch rewrites only those it hits.
     """
-    tables, house = Tables(spark, data_dir), Warehouse(spark, warehouse)
+    inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     house.pin_setting(CURRENT_OBSERVATIONS, "buckets", buckets)
-    # A batch is often a single file, whose payloads all cores should help to unnest.
-    items = union_all(
-        dated_items(tables.stream(name).repartition("payload_id"), feed)
-        for feed, name in SERIES_TABLES.items()
-    ).withColumns({"first_pulled": F.col("pulled"), "bucket": series_bucket(buckets)})
+    items = union_all(dated_items(inputs.payload_stream(feed), feed) for feed in SERIES_TABLES)
+    items = items.withColumns({"first_pulled": F.col("pulled"), "bucket": series_bucket(buckets)})
 
     def upsert(batch: DataFrame, _: int) -> None:
         house.upsert(CURRENT_OBSERVATIONS, batch, ["feed", "bucket"], _newest_with_first_pull)

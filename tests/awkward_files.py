@@ -128,6 +128,13 @@ STRAY_KEYS = [
     "sba-data-dictionary/columns_asof_251231_pulled_20260504.xlsx",
     "notes",
 ]
+CSV_PARTS = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "b c", "é", "😀", "\ufeff"]
+
+
+def random_csv(seed, count):
+    """Short texts in which quotes, commas and line breaks meet in every order."""
+    rng = random.Random(seed)
+    return ["".join(rng.choices(CSV_PARTS, k=rng.randrange(14))) for _ in range(count)]
 
 
 def _entry(manifest, feed, prefix, entity, **bounds):

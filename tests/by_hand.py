@@ -28,6 +28,13 @@ def split_csv(text):
     return records, stray_return
 
 
+def numbered_records(texts):
+    """Each text's key, record numbers and fields; a text without records has None as record 0."""
+    for number, text in enumerate(texts):
+        filled = list(filter(None, split_csv(text.removeprefix("\ufeff"))[0]))
+        yield from ((f"{number:05d}", *record) for record in enumerate(filled or [None]))
+
+
 def _strict_records(body):
     records, stray_return = split_csv(body.decode(errors="replace"))
     overlong = any(len(field) > 131_072 for record in records for field in record)

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from lendmark.sources import csv_bodies, json_bodies
 from lendmark.sources.schemas import LABOR_RESPONSE, MACRO_SNAPSHOT
 from tests import by_hand
+from tests.awkward_files import random_csv
 from tests.support import rows_of
 
 SOUND_JSON = (
     '{"series_id": "A\\u00e9", "n": [1.5, NaN, true],'
     ' "observations": [{"date": "d", "value": "1"}, {"date": null}, null]}'
 )
-CSV_PARTS = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "b c", "é", "😀", "\ufeff"]
 
 
 def _files(spark, bodies):
@@ -48,11 +48,6 @@ def _observation(item):
     return None
 
 
-def _random_csv(seed, count):
-    rng = random.Random(seed)
-    return ["".join(rng.choices(CSV_PARTS, k=rng.randrange(14))) for _ in range(count)]
-
-
 def test_json_is_judged_and_read_as_python_does(spark):
     rng = random.Random(3)
     bodies = [_mutated_json(rng) for _ in range(3000)]
@@ -96,7 +91,7 @@ def test_setting_a_field_keeps_all_others_and_never_doubles_it(spark):
 
 
 def test_strict_csv_is_judged_and_counted_as_python_does(spark):
-    texts, text = _random_csv(5, 4000), csv_bodies.decoded("body")
+    texts, text = random_csv(5, 4000), csv_bodies.decoded("body")
     measures = _files(spark, [each.encode() for each in texts]).select(
         "object_key",
         csv_bodies.breaks_strict_reading(text).alias("broken"),
@@ -118,12 +113,7 @@ def test_records_do_not_depend_on_how_a_file_is_cut(spark, monkeypatch, records_
     if records_per_block:
         monkeypatch.setattr(csv_bodies, "MAX_UNCUT_BYTES", 0)
         monkeypatch.setattr(csv_bodies, "RECORDS_PER_BLOCK", records_per_block)
-    texts = [each * 3 for each in _random_csv(6, 1500)]
+    texts = [each * 3 for each in random_csv(6, 1500)]
     blocks = csv_bodies.read_csv_blocks(_files(spark, [t.encode() for t in texts]), strict=False)
     records = csv_bodies.explode_records(blocks).select("object_key", "record_no", "fields")
-
-    wanted = []
-    for number, text in enumerate(texts):
-        filled = list(filter(None, by_hand.split_csv(text.removeprefix("\ufeff"))[0]))
-        wanted += [(f"{number:05d}", *record) for record in enumerate(filled or [None])]
-    assert sorted(map(tuple, records.collect())) == wanted
+    assert sorted(records.collect()) == list(by_hand.numbered_records(texts))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendmark import scaling, session
-from lendmark.operators import ranking, text
+from lendmark.operators import geography, ranking, text
 from lendmark.plans import economy, indicators, inputs, lending, loading, quality
 from lendmark.sources.tables import Tables
 from tests.support import assert_same_rows, rows_of, stated_rows
@@ -90,6 +90,17 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(large, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_county_is_split_if_the_lookup_cannot_be_broadcast(large, sample_dir, plan_of):
+    large.conf.set("spark.sql.shuffle.partitions", "32")
+    county = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.hex("id")).alias("county")
+    rows = large.range(60_000, numPartitions=8).select(
+        F.left(county, F.lit(2)).alias("state"), county, F.md5(F.hex("id")).alias("load")
+    )
+    placed = geography.with_county(rows, Tables(large, sample_dir).read("county_metros"))
+    assert len(rows_of(placed)) == 60_000
+    assert "skew=true" in plan_of(placed)
+
+
 @pytest.mark.parametrize("max_rows", [10, 1000])
 def test_ranks_in_bands_or_in_one_window_equal_counting(spark, max_rows):
     rng = random.Random(1)

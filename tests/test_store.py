@@ -12,11 +12,12 @@ from lendmark import feeds, scaling
 from lendmark.operators.loading import read_loan_files
 from lendmark.operators.snapshots import of_feeds
 from lendmark.plans import landing, loading, quality, refresh
-from lendmark.sources.csv_bodies import outline_bodies
+from lendmark.sources.csv_bodies import explode_records, outline_bodies, read_csv_blocks
 from lendmark.sources.object_store import ObjectStore, relative_path
 from lendmark.sources.schemas import TABLE_SCHEMAS
 from lendmark.sources.tables import Tables
 from tests import by_hand
+from tests.awkward_files import random_csv
 from tests.support import assert_same_rows, landed, read_table, rows_of, write_tables
 
 
@@ -153,6 +154,18 @@ def test_loan_files_read_in_pieces_equal_those_read_whole(spark, awkward_dir, st
     assert_same_rows(rows_of(read_loan_files(pieces)), rows_of(read_loan_files(whole)))
 
 
+@pytest.mark.parametrize("range_bytes", [4, 19])
+def test_pieces_hold_the_same_records_wherever_the_quotes_fall(spark, tmp_path, range_bytes):
+    # Made-up files of quotes, commas and line breaks in random order.
+    texts = [each * 4 for each in random_csv(8, 400)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:05d}").write_bytes(text.encode())
+    pieces = ObjectStore(spark, str(tmp_path)).csv_pieces(lambda listed: listed, range_bytes)
+    records = explode_records(read_csv_blocks(pieces, strict=False))
+    found = records.select("object_key", "record_no", "fields").collect()
+    assert sorted(found) == list(by_hand.numbered_records(texts))
+
+
 @pytest.mark.parametrize(
     "job",
     [
