@@ -54,6 +54,24 @@ _OPTION_FORMS = {
     Sequence[Constraint]: {"type": _constraint_file, "metavar": "JSON_FILE"},
     DataFrame | None: {"type": _TablePath, "metavar": "PARQUET_PATH"},
 }
+_OPTION_HELP = {
+    "warehouse": "folder for the tables that the job publishes; default: a new scratch folder",
+    "target": "folder whose input tables the job extends; default: 'tables' in the warehouse",
+    "store": "root of the landed files, if they are real files and not rows of a table",
+    "staged": "warehouse whose typed tables are read in place of the raw ones",
+    "runs": "read only these extractor runs",
+    "run_date": "the day of the pull",
+    "as_of": "the vintage of the loan files, also as yyMMdd",
+    "pulled": "load only this day's files",
+    "redo": "do again what an earlier run has finished",
+    "poll_seconds": "keep watching at this interval, instead of ending with the backlog",
+    "k": "how many to keep",
+}
+
+
+def _help(name: str, default: object) -> str:
+    is_plain = isinstance(default, int | float | date) and not isinstance(default, bool)
+    return "; ".join(filter(None, [_OPTION_HELP.get(name), is_plain and f"default: {default}"]))
 
 
 def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -64,12 +82,11 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
         default = datetime.now(UTC).date() if name == "run_date" else parameter.default
-        is_plain = isinstance(default, int | float | date) and not isinstance(default, bool)
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             default=default,
             required=default is parameter.empty,
-            help=f"default: {default}" if is_plain else None,
+            help=_help(name, default),
             **_OPTION_FORMS[parameter.annotation],
         )
 

@@ -27,7 +27,7 @@ ECONOMY = (Reading("rate", feeds.FUNDS_RATE, 75), Reading("unemployment", feeds.
 FIT_HALF_LIFE = 120
 SHARE_HALF_LIFE = 48
 
-# A slight ridge penalty, which keeps the fit unique when the history is short.
+# A slight ridge penalty keeps the fit unique when the history is short or a feature constant.
 SHRINKAGE = 0.002
 
 # No month is forecast farther from the year before's level than this, on a log scale.
@@ -68,9 +68,7 @@ def national_forecast(history: DataFrame, observations: DataFrame, year: int) ->
     known = months.where(F.col("age") > 0)
     if known.isEmpty():
         return [0.0] * 12
-    model = LinearRegression(
-        weightCol="weight", regParam=SHRINKAGE, standardization=False, solver="normal"
-    ).fit(known)
+    model = LinearRegression(weightCol="weight", regParam=SHRINKAGE, solver="normal").fit(known)
     two_years = model.transform(months.where(F.col("age") <= 12))
     rows = sorted(two_years.select("month_start", "loans", "prediction").collect())
 

@@ -35,7 +35,17 @@ def _destination(house: Warehouse, target: str | None, store: str | None) -> Lan
     return Tables(house.spark, target or house.path(defaults.TARGET), store).landed()
 
 
-@job(fails_when=_ANY_FAILED, report=reports.counts_by("outcome"))
+def _outcomes_table(feed: str) -> str:
+    return f"landing/{feed}_outcomes"
+
+
+def _outcome_report(feed: str) -> Report:
+    """The failed attempts in the order in which they were made, then the count of each outcome."""
+    failed = reports.table_rows("failed", _outcomes_table(feed), "response_id", where=_ANY_FAILED)
+    return reports.combined(failed, reports.counts_by("outcome"))
+
+
+@job(fails_when=_ANY_FAILED, report=_outcome_report(feeds.MACRO))
 def land_macro_series(
     spark: SparkSession,
     data_dir: str,
@@ -47,7 +57,7 @@ def land_macro_series(
 ) -> DataFrame:
     """Store one JSON snapshot per macro series and day; a run stops at its first error."""
     responses, house = _responses(spark, data_dir, runs), Warehouse(spark, warehouse)
-    outcomes = house.write("landing/macro_outcomes", landing.macro_outcomes(responses))
+    outcomes = house.write(_outcomes_table(feeds.MACRO), landing.macro_outcomes(responses))
     _destination(house, target, store).put(landing.macro_snapshots(responses, outcomes))
     return outcomes
 
@@ -88,21 +98,12 @@ def _land_downloads(
     responses: DataFrame, feed: str, house: Warehouse, destination: Landed
 ) -> DataFrame:
     downloads = responses.where(F.col("feed") == feed)
-    outcomes = house.write(f"landing/{feed}_outcomes", landing.download_outcomes(downloads, feed))
-    together(
-        house.spark,
-        lambda: destination.put(landing.landed_responses(downloads, outcomes)),
-        lambda: house.write(f"landing/{feed}_runs", landing.run_ledger(downloads)),
-    )
+    outcomes = house.write(_outcomes_table(feed), landing.download_outcomes(downloads, feed))
+    destination.put(landing.landed_responses(downloads, outcomes))
     return outcomes
 
 
-def _download_report(feed: str) -> Report:
-    failed = reports.table_rows("failed run", f"landing/{feed}_runs", "run_id", where="failed > 0")
-    return reports.combined(failed, reports.counts_by("outcome"))
-
-
-@job(fails_when=_ANY_FAILED, report=_download_report(feeds.FORMATION))
+@job(fails_when=_ANY_FAILED, report=_outcome_report(feeds.FORMATION))
 def land_formation_files(
     spark: SparkSession,
     data_dir: str,
@@ -117,7 +118,7 @@ def land_formation_files(
     return _land_downloads(responses, feeds.FORMATION, house, _destination(house, target, store))
 
 
-@job(fails_when=_ANY_FAILED, report=_download_report(feeds.LOANS))
+@job(fails_when=_ANY_FAILED, report=_outcome_report(feeds.LOANS))
 def land_loan_files(
     spark: SparkSession,
     data_dir: str,

@@ -4,12 +4,13 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmark import feeds
 from lendmark.functions.keys import in_folders, key_program
+from lendmark.functions.parsing import matches
 from lendmark.operators import file_checks, loading, loans, observations, raw_tables
 from lendmark.operators.file_checks import passing_files
 from lendmark.operators.industries import funding_by
@@ -203,9 +204,10 @@ def daily_series_refresh(
     return house.read(DAILY_OBSERVATIONS, pull.schema).withColumn("action", action).drop("bucket")
 
 
-def _stored_volume(house: Warehouse) -> DataFrame:
-    # A partition folder cannot tell empty text from null, and a stem is never null.
-    return house.read(MONTHLY_VOLUME, _VOLUME_SCHEMA).fillna("", subset=["stem"])
+def _stem_folder() -> Column:
+    """The name of a stem's partition: the stem, or its digest if it is no safe folder name."""
+    stem = F.col("stem")
+    return F.when(matches(stem, "[a-z0-9_]{1,60}"), stem).otherwise(F.sha2(stem, 256))
 
 
 def refresh_monthly_volume(raw: DataFrame, house: Warehouse) -> None:
@@ -215,11 +217,13 @@ def refresh_monthly_volume(raw: DataFrame, house: Warehouse) -> None:
     the remaining stems again. A row with no month and no loans names it even if no other does.
     """
     source = ["program", "stem", "as_of", "pulled"]
-    changed = checkpoint(loans.current_files(raw).subtract(_stored_volume(house).select(*source)))
+    built_from = house.read(MONTHLY_VOLUME, _VOLUME_SCHEMA).select(*source)
+    changed = checkpoint(loans.current_files(raw).subtract(built_from))
     staged = loans.clean_loans(rows_matching(raw, changed), keep=["as_of", "pulled"])
     volumes = union_all([volume_by(staged, *source, approval_month()), changed.toDF(*source)])
     by_stem = add_up(volumes.repartition("program", "stem"), *source, "month_start")
-    house.replace_partitions(MONTHLY_VOLUME, by_stem, ["program", "stem"])
+    placed = by_stem.withColumn("stem_folder", _stem_folder())
+    house.replace_partitions(MONTHLY_VOLUME, placed, ["program", "stem_folder"])
 
 
 @job(report=reports.counts_by("stem", "rewritten"))
@@ -239,5 +243,5 @@ def incremental_volume_refresh(
     if not house.exists(MONTHLY_VOLUME):
         refresh_monthly_volume(raw.where(F.col("pulled") <= built_through), house)
     refresh_monthly_volume(raw, house)
-    volume = _stored_volume(house).where(F.col("loans") > 0)
+    volume = house.read(MONTHLY_VOLUME, _VOLUME_SCHEMA).where(F.col("loans") > 0)
     return volume.withColumn("rewritten", F.col("pulled") > built_through).drop("as_of", "pulled")

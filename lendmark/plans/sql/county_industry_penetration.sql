@@ -1,7 +1,7 @@
 WITH flows AS (
     SELECT county_code, year(approval_date)::INT AS survey_year, left(naics, n) AS naics,
         count(*) AS n_loans, sum(amount) AS lent
-    FROM current_loans JOIN county_metros USING (state, county), range(2, 7) lengths(n)
+    FROM current_loans JOIN named_counties USING (state, county), range(2, 7) lengths(n)
     WHERE naics IS NOT NULL AND year(approval_date) IN (SELECT survey_year FROM county_patterns)
     GROUP BY 1, 2, 3
 )

@@ -2,6 +2,6 @@
 SELECT * FROM (
     SELECT unnest(['metro', 'sector']) AS market_type, unnest([metro, sector]) AS market,
         approval_date, fiscal_year, lender, amount
-    FROM current_loans LEFT JOIN county_metros USING (state, county)
+    FROM current_loans LEFT JOIN named_counties USING (state, county)
 )
 WHERE lender IS NOT NULL AND market IS NOT NULL

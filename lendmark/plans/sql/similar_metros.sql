@@ -1,6 +1,6 @@
 WITH mix AS (
     SELECT metro, naics, sum(amount)::DOUBLE AS lent
-    FROM current_loans JOIN county_metros USING (state, county)
+    FROM current_loans JOIN named_counties USING (state, county)
     WHERE metro IS NOT NULL AND naics IS NOT NULL
     GROUP BY ALL
 ), norms AS (

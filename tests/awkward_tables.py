@@ -155,11 +155,12 @@ def build():
         ("36071", "NY", "ORANGE", "Valley"),
         ("48361", "TX", "ORANGE", "Évier"),
         ("48301", "TX", "LOVING", None),
+        ("48999", "TX", "LOVING", "Listed twice"),
     ]
     texts = [None, "", "?! _", "Ünï ünï x_y é ٣3 ² 木", "same words " * 201, "same words " * 201]
     return {
         "raw_loans_7a": _loans(rng, {"foia_7a_fy2020_present": 4, "a/b=c '%": 3, "": 1}),
-        "raw_loans_504": _loans(rng, {"foia_504_fy2010_present": 3, "a/b=c '%": 2}),
+        "raw_loans_504": _loans(rng, {"foia_504_fy2010_present": 3, "a/b=c '%\0" * 40: 2}),
         "raw_macro": _payloads(rng, macro_ids, "observations", lambda: _macro_item(rng)),
         "raw_labor": _payloads(rng, labor_ids, "data", lambda: _labor_item(rng)),
         "raw_formation": counts,

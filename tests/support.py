@@ -1,6 +1,7 @@
 """Helpers that write test tables and compare results."""
 
 import math
+import re
 import uuid
 from collections import defaultdict
 from contextlib import contextmanager
@@ -49,6 +50,13 @@ def stated_rows(name, folder):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def documented_columns():
+    """The columns of each job's result, as the documentation lists them."""
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    rows = re.findall(r"(?m)^\| `(\w+)`.*\| ([\w, ]+) \|$", text)
+    return {job: columns.split(", ") for job, columns in rows}
+
+
 def _exact_part(row):
     return repr([None if isinstance(value, float) else value for _, value in sorted(row.items())])
 

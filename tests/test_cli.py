@@ -4,7 +4,6 @@ import json
 import re
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -12,7 +11,7 @@ from lendmark import cli, feeds
 from lendmark.jobs import JOBS
 from lendmark.plans import economy, reports
 from tests.awkward_files import HEAD, LOAN_HEAD, LOAN_ROW, ROW
-from tests.support import landed, write_tables
+from tests.support import documented_columns, landed, stated_rows, write_tables
 
 ACCEPTED = {"status": feeds.LABOR_SUCCESS}
 
@@ -34,8 +33,7 @@ def test_every_job_is_offered_with_its_description():
 
 
 def test_the_documentation_lists_exactly_the_jobs():
-    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"(?m)^\| `(\w+)`", text)) == sorted(JOBS)
+    assert documented_columns().keys() == JOBS.keys()
 
 
 def test_the_daily_check_ends_with_the_status_of_all_feeds(run, tmp_path):
@@ -72,7 +70,10 @@ def test_a_long_list_is_cut_short_but_its_totals_are_not(run, awkward_dir, monke
 
 def test_a_failed_download_fails_the_run_but_a_missing_labor_series_does_not(run, awkward_dir):
     status, lines = run("land_loan_files", "--data", awkward_dir)
-    assert status == 1 and any("failed_entities=" in line for line in lines)
+    outcomes = stated_rows("land_loan_files", awkward_dir)
+    failed = sorted(row["response_id"] for row in outcomes if row["outcome"] == "failed")
+    listed = re.findall(r"failed: response_id=(\d+), entity=", "\n".join(lines))
+    assert status == 1 and list(map(int, listed)) == failed
     assert run("land_macro_series", "--data", awkward_dir)[0] == 1
 
     status, lines = run("land_labor_series", "--data", awkward_dir)

@@ -138,7 +138,7 @@ def test_volume_refresh_rewrites_only_stems_with_a_new_current_file(spark, tmp_p
         loan(3, stem="a", grossapproval="5", approvaldate="2022-01-01", **later),
         loan(4, stem="b", grossapproval="5", as_of=date(2025, 9, 30), **later),
         loan(5, stem="c", grossapproval="N/A", **later),
-    ) == (wanted, {"stem=a", "stem=c"})
+    ) == (wanted, {"stem_folder=a", "stem_folder=c"})
     assert run() == (wanted, set())
 
 

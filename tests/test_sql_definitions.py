@@ -6,12 +6,17 @@ import pytest
 
 from lendmark import sql_definitions
 from lendmark.jobs import JOBS
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.support import assert_same_rows, documented_columns, rows_of, stated_rows
 
 STATED = sorted(filter(sql_definitions.has, JOBS))
 UNSTATED = sorted(set(JOBS) - set(STATED))
 
 
+def _as_documented(name, result):
+    assert result.columns == documented_columns()[name]
+    return result
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def runs(request, spark):
     """A folder and the pending results of the selected jobs, which run side by side."""
@@ -23,7 +28,7 @@ def runs(request, spark):
     ]
 
     def run(name):
-        return rows_of(JOBS[name].run(spark, folder))
+        return rows_of(_as_documented(name, JOBS[name].run(spark, folder)))
 
     with ThreadPoolExecutor(4) as pool:
         yield folder, {name: pool.submit(run, name) for name in selected}
@@ -40,7 +45,8 @@ def test_other_jobs_cope_with_empty_tables(spark, empty_dir):
     options = {"semantic_document_search": {"questions": ["anything"]}}
 
     def count(name):
-        return JOBS[name].run(spark, empty_dir, **options.get(name, {})).count()
+        result = JOBS[name].run(spark, empty_dir, **options.get(name, {}))
+        return _as_documented(name, result).count()
 
     with ThreadPoolExecutor(4) as pool:
         counts = dict(zip(UNSTATED, pool.map(count, UNSTATED)))
