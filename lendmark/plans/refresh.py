@@ -18,7 +18,7 @@ from lendmark.operators.volume import add_up, approval_month, volume_by
 from lendmark.plans import defaults, reports
 from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES, Inputs
 from lendmark.plans.registry import Report, job
-from lendmark.scaling import checkpoint, rows_matching, together, union_all
+from lendmark.scaling import checkpoint, rows_matching, together, union_all, write_through
 from lendmark.sources.schemas import TABLE_SCHEMAS
 from lendmark.sources.tables import Landed, Tables
 from lendmark.sources.warehouse import Warehouse
@@ -88,7 +88,7 @@ def extend_raw_tables(
     inputs, house = Inputs(spark, data_dir, store), Warehouse(spark, warehouse)
     folder = Warehouse(spark, target or house.path(defaults.TARGET))
     landed, manifest = inputs.landed([run_date]), inputs.manifest()
-    verdicts = checkpoint(
+    verdicts = write_through(
         file_checks.check_all_feeds(landed.files(), landed.outlines(), manifest, [run_date], as_of)
     )
     _record_refusals(house, PULL_GATE, verdicts)
@@ -160,7 +160,7 @@ def _checked_pull(inputs: Inputs, house: Warehouse, run_date: date) -> DataFrame
     """The observations in the day's series files that pass; the others are recorded."""
     files, manifest = inputs.landed([run_date]).files(), inputs.manifest()
     checks = [check(files, manifest, [run_date]) for check in _SERIES_CHECKS.values()]
-    verdicts = checkpoint(union_all(checks))
+    verdicts = write_through(union_all(checks))
     _record_refusals(house, SERIES_GATE, verdicts)
     items = []
     for feed in _SERIES_CHECKS:

@@ -16,7 +16,7 @@ from lendmark.plans.inputs import (
     Inputs,
 )
 from lendmark.plans.registry import job
-from lendmark.scaling import together
+from lendmark.scaling import spread, together
 from lendmark.sources.warehouse import Warehouse
 
 LOAN_REJECTS = "staged/loan_rejects"
@@ -35,7 +35,7 @@ def stage_loans(spark: SparkSession, data_dir: str, *, warehouse: str | None = N
     current = loans.current_rows(inputs.raw_loans())
     staged, rejects, n_read = together(
         spark,
-        lambda: house.write(STAGED_LOANS, loans.clean_loans(current)),
+        lambda: house.write(STAGED_LOANS, loans.clean_loans(spread(current, "row_id"))),
         lambda: house.write(LOAN_REJECTS, loans.rejected_rows(current)),
         current.count,
     )

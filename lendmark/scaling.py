@@ -27,7 +27,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def write_through(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, so that the planner sees the true size.
 
-    Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies.
+    A checkpoint inherits its plan's size estimate, which every join multiplies. That derails loops,
+    and makes Spark shuffle a large table to join it with a result that is in fact small.
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)

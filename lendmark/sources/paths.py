@@ -7,7 +7,8 @@ class HadoopPath:
     """A path as Spark sees it: one without a scheme lies on the cluster's default file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -22,6 +23,12 @@ class HadoopPath:
         """Whether there is a file, not a folder, at the path."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def has_entries(self, name_glob: str) -> bool:
+        """Whether a folder directly holds something with such a name, or a file itself has one."""
+        if not self.exists():
+            return False
+        return len(self._files.listStatus(self._path, self._hadoop.GlobFilter(name_glob))) > 0
+
     def modified_at(self) -> int | None:
         """Milliseconds since 1970 of the last change; None if the path does not exist."""
         if not self.exists():

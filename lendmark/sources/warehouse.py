@@ -77,6 +77,7 @@ class Warehouse:
         ``covering`` lists the partitions that the write speaks for. Spark leaves a partition alone
         if it gets no row, so each of those is given one blank row in place of its old ones.
         """
+        self._refuse_unpartitioned(name)
         if covering is not None and self.exists(name):
             rows = checkpoint(rows)
             rows = union_all([rows, covering.subtract(rows.select(*covering.columns))])
@@ -90,51 +91,33 @@ class Warehouse:
         batch: DataFrame,
         partition_by: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        touched: DataFrame | None = None,
     ) -> None:
         """Rewrite the partitions that a batch falls in as ``combine(stored, batch)``.
 
-        The batch has the table's columns, and combining it twice must equal combining it once. A
-        caller that knows the ``touched`` partitions saves a pass over the batch.
-
-        Spark swaps partitions one by one, so a stop in the middle could lose stored rows. The new
-        partitions are therefore written beside the table first, and the next merge finishes a
-        swap that was left open, which an empty receipt stands for.
+        The batch has the table's columns, and combining it twice must equal combining it once.
         """
-        pending = f"{name}.pending"
-        receipt = HadoopPath(self.spark, self.path(f"{name}.receipt"))
-
-        def swap_in() -> None:
-            self.replace_partitions(name, self.read(pending, batch.schema), partition_by)
-            receipt.write_text("merged\n")
-
-        if receipt.is_empty():
-            swap_in()
-        stored = self.read(name, batch.schema)
         if self.exists(name):
-            if touched is None:
-                batch = checkpoint(batch)
-                touched = batch.select(*partition_by).distinct()
-            stored = rows_matching(stored, touched)
+            batch = checkpoint(batch)
+        stored = self._stored_in(name, batch.schema, batch.select(*partition_by))
         if stored.isEmpty():
             self.replace_partitions(name, combine(self.nothing(batch.schema), batch), partition_by)
         else:
-            self.write(pending, combine(stored, batch), partition_by)
-            receipt.write_text("")
-            swap_in()
+            self._rewrite(name, combine(stored, batch), partition_by)
 
     def replace_rows(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], keys: DataFrame
     ) -> None:
-        """Add the rows in place of the stored ones with the same key.
+        """Add the rows in place of the stored ones with the same key; if there are none, append.
 
         ``keys`` lists the rows' keys with their partitions, and should be cheaper to compute.
         """
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(keys, keys.columns, "left_anti"))
-
-        self.merge(name, rows, partition_by, combine, keys.select(*partition_by).distinct())
+        self._refuse_unpartitioned(name)
+        stored = self._stored_in(name, rows.schema, keys.select(*partition_by))
+        if stored.join(keys, keys.columns, "left_semi").isEmpty():
+            rows.write.mode("append").parquet(self.path(name), partitionBy=list(partition_by))
+        else:
+            others = stored.join(keys, keys.columns, "left_anti")
+            self._rewrite(name, rows.unionByName(others), partition_by)
 
     def upsert(
         self,
@@ -154,3 +137,33 @@ class Warehouse:
         """A table without rows, which the planner removes from the plans that it is part of."""
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(0).select(*nulls).where(F.lit(False))
+
+    def _refuse_unpartitioned(self, name: str) -> None:
+        """Once a table has partitions, Spark silently ignores the files that lie beside them."""
+        if HadoopPath(self.spark, self.path(name)).has_entries("*.parquet"):
+            raise ValueError(f"{self.path(name)} has no partitions, so none can be added to it")
+
+    def _stored_in(self, name: str, schema: StructType, partitions: DataFrame) -> DataFrame:
+        """The rows of some partitions, once a swap that was left open has been finished."""
+        if not self.exists(name):
+            return self.nothing(schema)
+        if self._receipt(name).is_empty():
+            self._swap_in(name, schema, partitions.columns)
+        return rows_matching(self.read(name, schema), partitions.distinct())
+
+    def _rewrite(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace partitions by rows that were made from them.
+
+        Spark swaps partitions one by one, so a stop in the middle could lose stored rows. The new
+        ones are therefore written beside the table first, and an empty receipt marks an open swap.
+        """
+        self.write(f"{name}.pending", rows, partition_by)
+        self._receipt(name).write_text("")
+        self._swap_in(name, rows.schema, partition_by)
+
+    def _swap_in(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        self.replace_partitions(name, self.read(f"{name}.pending", schema), partition_by)
+        self._receipt(name).write_text("merged\n")
+
+    def _receipt(self, name: str) -> HadoopPath:
+        return HadoopPath(self.spark, self.path(f"{name}.receipt"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendmark import scaling, session
 from lendmark.operators import geography, ranking, text
-from lendmark.plans import economy, indicators, inputs, lending, loading, quality
+from lendmark.plans import economy, indicators, inputs, lending, loading, quality, search
 from lendmark.sources.tables import Tables
 from tests.support import assert_same_rows, rows_of, stated_rows
 
@@ -70,6 +70,11 @@ def test_bodies_are_parsed_in_the_jvm_and_never_shuffled(large, sample_dir, plan
     assert not re.search(r"\) Exchange\nInput [^\n]*\b(body|text|block)#", plan)
 
 
+@pytest.mark.parametrize("job", [lending.similar_metros, search.approx_vector_neighbors])
+def test_neighbors_are_found_without_a_product_of_tables(large, sample_dir, plan_of, job):
+    assert not re.search("NestedLoop|Cartesian", plan_of(job(large, sample_dir)))
+
+
 def test_terms_are_counted_without_a_shuffle(large, sample_dir, plan_of):
     terms = text.chunk_terms(Tables(large, sample_dir).read("documents"), 200)
     assert "Exchange" not in plan_of(terms)
