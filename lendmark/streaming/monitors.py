@@ -14,7 +14,7 @@ from lendmark.plans.registry import job
 from lendmark.scaling import checkpoint, rows_matching, union_all
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
-from lendmark.streaming.runner import run_stream
+from lendmark.streaming.runner import run_stream, session_for_small_state
 
 ARRIVALS = "monitors/arrivals"
 READINESS = "monitors/readiness"
@@ -103,8 +103,8 @@ def pull_failures_stream(
 
     The stream's state is one row per feed and hour, however many responses there are.
     """
-    house = Warehouse(spark, warehouse)
-    hours = landing.hourly_health(Tables(spark, data_dir).stream("source_responses"))
+    tables, house = Tables(session_for_small_state(spark), data_dir), Warehouse(spark, warehouse)
+    hours = landing.hourly_health(tables.stream("source_responses"))
 
     def publish(state: DataFrame, _: int) -> None:
         house.write(PULL_HEALTH, state)

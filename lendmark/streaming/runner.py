@@ -2,10 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendmark.sources.warehouse import Warehouse
 
+SMALL_STATE_PARTITIONS = 4
+
+
+def session_for_small_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose streams keep their state in few partitions.
+
+    Every batch commits a file for each shuffle partition, of which a cluster has thousands.
+    """
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return own
+
 
 def run_stream(
     stream: DataFrame,

@@ -90,6 +90,19 @@ def test_rules_come_from_a_file_and_the_result_goes_to_a_folder(spark, run, awkw
     assert run("loan_constraint_checks", "--data", awkward_dir)[0] == 1
 
 
+def test_options_can_be_lists_and_tables(spark, run, awkward_dir, tmp_path):
+    def result(job, *options):
+        assert run(job, "--data", awkward_dir, "--output", tmp_path / job, *options)[0] == 0
+        return spark.read.parquet(str(tmp_path / job)).collect()
+
+    views = result("series_point_in_time", "--known-on", "2026-01-01", "2026-04-01")
+    assert {row.known_on for row in views} == {date(2026, 1, 1), date(2026, 4, 1)}
+
+    queries = write_tables(tmp_path, embeddings=[{"label": 9, "embedding": [1.0] * 64}])
+    nearest = result("vector_topk", "--queries", f"{queries}/embeddings.parquet", "--k", 2)
+    assert sorted(row[:2] for row in nearest) == [(9, 1), (9, 2)]
+
+
 def _one_sound_pull(folder):
     """An input folder with nothing but a manifest, a state and made-up responses of every feed."""
     rates = {"observations": [{"date": "2021-09-01", "value": "0.08"}]}
