@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import dollars, total
 from lendmark.operators.components import MAX_EDGES_PER_TASK, connected_components
-from lendmark.scaling import checkpoint, in_all_tasks, join_summary, write_through
+from lendmark.scaling import (
+    checkpoint,
+    in_all_tasks,
+    join_summary,
+    with_columns_once,
+    write_through,
+)
 
 # Shorter names differ by one character too easily to be the same lender.
 MIN_FUZZY_LENGTH = 10
 
-# Longer wildcard patterns are replaced by their digest, so a long name costs linear space.
-_MAX_PATTERN_LENGTH = 64
+# Names are taken apart in blocks of this many characters; longer texts give way to their digest.
+_BLOCK = 64
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -65,21 +71,35 @@ def borrower_groups(loans: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK)
     return join_summary(ids, groups, ["business"]).drop("business")
 
 
+def _shortened(text: Column) -> Column:
+    return F.when(F.length(text) < _BLOCK, text).otherwise(F.sha2(text, 256))
+
+
+def _wildcard_patterns(words: DataFrame) -> DataFrame:
+    """Each ``word`` with a wildcard over each character (``gap`` 0) and into each gap (1).
+
+    Only the block with the wildcard is written out. What lies around it is shortened once for all
+    of the block's patterns, which keeps a name of thousands of characters cheap.
+    """
+    word, gap, start, block, at = map(F.col, ["word", "gap", "start", "block", "at"])
+    starts = F.sequence(F.lit(0), F.length(word) + gap - 1, F.lit(_BLOCK))
+    both_ways = words.withColumn("gap", F.explode(F.lit([0, 1])))
+    blocks = both_ways.withColumn("start", F.explode(starts))
+    around = F.concat(F.left(word, start), F.lit("?"), F.substr(word, start + _BLOCK - gap + 1))
+    parts = {"around": _shortened(around), "block": F.substr(word, start + 1, _BLOCK - gap)}
+    places = F.explode(F.sequence(F.lit(0), F.length(block) + gap - 1))
+    pattern = F.concat_ws("?", F.left(block, at), F.substr(block, at + 2 - gap), "around")
+    return with_columns_once(blocks, parts).withColumn("at", places).withColumn("pattern", pattern)
+
+
 def one_edit_links(words: DataFrame) -> DataFrame:
-    """Edges that connect the distinct ``word`` values which are one edit apart.
+    """Edges that connect the ``node`` of each distinct ``word`` with those one edit apart.
 
-    Each word is written with a wildcard over each character and into each gap. Two words share
-    such a pattern exactly if one replaced, inserted or deleted character separates them. All words
-    of a pattern are tied to its least one, which connects the same words as all pairs would.
+    Two words share a wildcard pattern exactly if one replaced, inserted or deleted character
+    separates them. All nodes of a pattern are tied to its least one, which connects the same nodes
+    as all pairs would.
     """
-    word, step = F.col("word"), F.col("step")
-    before = F.left(word, F.floor(step / 2).cast("int"))
-    after = F.substr(word, (F.ceil(step / 2) + 1).cast("int"))
-    written = F.concat(before, F.lit("?"), after)
-    is_short = F.length(written) <= _MAX_PATTERN_LENGTH
-    pattern = F.when(is_short, written).otherwise(F.sha2(written, 256))
-    steps = words.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(word))))
-    patterns = steps.select(pattern.alias("pattern"), word.alias("a"))
+    patterns = _wildcard_patterns(words).select("pattern", F.col("node").alias("a"))
     shared = patterns.groupBy("pattern").agg(F.min("a").alias("b"), F.count("*").alias("n"))
     return patterns.join(shared.where(F.col("n") > 1), "pattern").select("a", "b")
 
@@ -91,15 +111,15 @@ def lender_name_groups(volumes: DataFrame) -> DataFrame:
     canonical name.
     """
     short_form = F.regexp_replace("lender", "[^A-Z0-9]", "")
-    own_node = F.concat(F.lit("="), "lender")
+    word, own_node = F.col("word"), F.concat(F.lit("="), "lender")
     names = checkpoint(
         volumes.where(F.col("lender").isNotNull())
         .groupBy("lender")
         .agg(total("loans").alias("loans"))
         .withColumn("word", short_form)
-        .withColumn("node", F.when(F.col("word") != "", F.col("word")).otherwise(own_node))
+        .withColumn("node", F.when(word != "", _shortened(word)).otherwise(own_node))
     )
-    long_words = names.select("word").where(F.length("word") >= MIN_FUZZY_LENGTH)
+    long_words = names.select("node", "word").where(F.length(word) >= MIN_FUZZY_LENGTH)
     links = one_edit_links(in_all_tasks(long_words, "word").distinct())
     linked = _with_component(names, connected_components(links))
     groups = linked.groupBy("component").agg(

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from operator import itemgetter
 from statistics import fmean, median
 
@@ -118,6 +118,17 @@ def test_typos_link_names_only_from_ten_characters_on(spark, tmp_path):
     assert_same_rows(found, list(_lender_groups(folder)))
 
 
+def test_long_names_are_linked_wherever_the_typo_falls(spark):
+    rng, words = random.Random(10), set()
+    for length, at in product([63, 64, 65, 128, 200], [0, 62, 63, 64, 65, 127, 128, 200]):
+        word = "".join(rng.choices("ABC", k=length))
+        head, tail = word[:at], word[at:]
+        words |= {word, f"{head}X{tail}", f"{head}Y{tail[1:]}", head + tail[1:], f"Z{word}Z"}
+    rows = spark.createDataFrame([(word, word) for word in words], "node string, word string")
+    wanted = [pair for pair in combinations(words, 2) if _one_edit_apart(*pair)]
+    assert _chained(words, linking.one_edit_links(rows).collect()) == _chained(words, wanted)
+
+
 def test_scorecards_equal_those_worked_out_loan_by_loan(spark, data_dir):
     canonical = {row["lender"]: row["canonical"] for row in _lender_groups(data_dir)}
     loans = [row for row in stated_rows("stage_loans", data_dir) if row["lender"]]
