@@ -53,27 +53,22 @@ def _contract(edges: DataFrame, group_by: str, n_edges: int, edges_per_task: int
 def _merge_stars(edges: DataFrame) -> DataFrame:
     """Turn edges with ``a > b`` into one star per component, centered on its least node.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which need a logarithmic number of passes in practice. Neighbors
-    are reduced by aggregates and joined back, so a hub's edges never gather in one task.
+    A node's parent is its least neighbor. In each pass the edge to the parent moves on to the
+    grandparent, and every other edge to the parents of its ends (Liu and Tarjan, "Simple Concurrent
+    Labeling Algorithms for Connected Components", 2019). Chains halve in every pass. Parents are
+    found by an aggregate and joined back, so a hub's edges never gather in one task.
     """
     while True:
-        edges = write_through(edges)
-        ends = edges.select("a", F.col("b").alias("lower")).unionByName(
-            edges.select(F.col("b").alias("a")), allowMissingColumns=True
-        )
-        is_leaf = F.count("*") == 1
-        lowest = ends.groupBy("a").agg(F.min("lower").alias("least"), is_leaf.alias("is_leaf"))
-        lowest = checkpoint(lowest.where(F.col("least").isNotNull()))
-        if lowest.where(~F.col("is_leaf")).isEmpty():
-            return edges
-
-        hooked = edges.join(lowest.select(F.col("a").alias("b"), "least"), "b", "left")
-        hooked = checkpoint(hooked.select("a", F.coalesce("least", "b").alias("b")))
-
-        around = join_summary(hooked, hooked.groupBy("a").agg(F.min("b").alias("least")), ["a"])
-        mover = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-        edges = around.select(mover.alias("a"), F.col("least").alias("b")).distinct()
+        parents = edges.groupBy("a").agg(F.min("b"))
+        for end in ("a", "b"):
+            edges = join_summary(edges, parents.toDF(end, f"above_{end}"), [end])
+        one = F.when(F.col("b") == F.col("above_a"), F.col("a")).otherwise(F.col("above_a"))
+        other = F.coalesce("above_b", "b")
+        moved = (one != F.col("a")) | (other != F.col("b"))
+        ends = F.greatest(one, other).alias("a"), F.least(one, other).alias("b")
+        edges = write_through(edges.where(one != other).select(*ends, moved.alias("moved")))
+        if not edges.agg(F.bool_or("moved")).first()[0]:
+            return edges.drop("moved").distinct()
 
 
 def connected_components(
@@ -90,7 +85,7 @@ def connected_components(
         *blocks, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     )
     if block is None:
-        return _merge_stars(oriented.distinct()).toDF("node", "component")
+        return _merge_stars(oriented).toDF("node", "component")
 
     oriented = checkpoint(oriented.distinct())
     sizes = checkpoint(oriented.groupBy(block).count())
