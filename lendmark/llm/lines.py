@@ -22,11 +22,12 @@ N_BLOCKS = 5
 MAX_BITS = 12
 MIN_SIMILARITY = 0.8
 
-# One sum counts two bits, this far apart. No line has enough words to overflow either half.
-_HALF = 32
+# Words are hashed to characters of this range, which lies above 0xFFF and holds no surrogate.
+_FIRST_LETTER, _N_LETTERS = 0x1000, 2**15 - 1
 
-# Words are spelled as single characters of this range, which holds no surrogate.
-_FIRST_LETTER, _N_LETTERS = 0x1000, 0xC000
+# One sum counts the votes on four bits, this far apart. Each letter votes once, so none overflows.
+_LANE = 16
+_LANES = 0x0001_0001_0001_0001
 
 
 def normalized_words(line: Column) -> Column:
@@ -34,6 +35,10 @@ def normalized_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _letter(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_N_LETTERS))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
 
@@ -48,23 +53,20 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     )
     lines = lines.select("doc_id", "doc_key", "row", F.posexplode("lines").alias("line_no", "raw"))
     lines = with_columns_once(lines, {"words": normalized_words(F.col("raw"))})
-    lines = with_columns_once(lines, {"line": F.xxhash64("words")})
+    letters = F.array_distinct(F.transform("words", _letter))
+    lines = with_columns_once(lines, {"line": F.xxhash64("words"), "letters": letters})
     line = ["row", "line_no", "doc_id", "doc_key", "line"]
-    features = lines.select(*line, F.explode(F.array_distinct("words")).alias("word"))
-    features = features.select(*line, F.xxhash64("word").alias("hash"))
+    features = lines.select(*line, F.explode("letters").alias("letter"))
+    features = features.select(*line, F.xxhash64("letter").alias("hash"))
     votes = features.groupBy(*line).agg(
-        F.count("*").alias("n_votes"),
-        *[
-            F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {1 << _HALF | 1}) AS votes_{bit}")
-            for bit in range(_HALF)
-        ],
+        # Added to a sum, this sets the top bit of each lane whose votes are a majority.
+        F.expr(f"({2 ** (_LANE - 1) - 1} - (count(*) >> 1)) * {_LANES} AS lift"),
+        *[F.expr(f"sum(hash >>> {bit} & {_LANES}) AS votes_{bit}") for bit in range(_LANE)],
     )
-    # Adding this to both halves sets the top bit of each whose votes are a majority.
-    lift = f"({2 ** (_HALF - 1) - 1} - n_votes DIV 2)"
+    # The sum is taken with its sign bit flipped, so that it cannot overflow into it.
     majorities = [
-        f"shiftleft(shiftright(({half}) + {lift}, {_HALF - 1}), {bit + shift})"
-        for bit in range(_HALF)
-        for half, shift in ((f"votes_{bit} & {2**_HALF - 1}", 0), (f"votes_{bit} >> {_HALF}", _HALF))
+        f"(((votes_{bit} + (lift ^ {-(2**63)})) ^ {-(2**63)}) >>> {_LANE - 1} & {_LANES}) << {bit}"
+        for bit in range(_LANE)
     ]
     place = F.struct("doc_id", "doc_key", "line_no").alias("place")
     return votes.select(place, "line", F.expr(" | ".join(majorities)).alias("simhash"))
@@ -100,9 +102,7 @@ def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     def spell(line: Column) -> Column:
         words = normalized_words(F.get("raw", line["line_no"]))
-        codes = F.transform(
-            words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(_N_LETTERS)) + _FIRST_LETTER)
-        )
+        codes = F.transform(words, lambda word: F.hex(_letter(word) + _FIRST_LETTER))
         spelling = F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
         return F.struct(line["line"].alias("line"), spelling.alias("spelling"))
 

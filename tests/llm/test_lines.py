@@ -19,7 +19,9 @@ def normalized(line):
 
 
 def simhash(tokens):
-    hashes = [xxhash.xxh64_intdigest(token.encode(), seed=42) for token in set(tokens)]
+    letters = {xxhash.xxh64_intdigest(token.encode(), seed=42) for token in tokens}
+    letters = {(letter - (letter >> 63 << 64)) % 32767 for letter in letters}
+    hashes = [xxhash.xxh64_intdigest(letter.to_bytes(8, "little"), seed=42) for letter in letters]
     return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
 
 
