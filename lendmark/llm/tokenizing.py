@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,11 @@ from lendmark.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SLICE_BYTES = 4 * 2**20
-_WORDS_PER_CALL = 512
-_MAX_REMEMBERED_WORDS = 2**20
+_WORDS_PER_CALL = 256
+_MAX_REMEMBERED_BYTES = 32 * 2**20
+
+# A word that is rare in texts. Put after each word of a call, it shows where their ids end.
+_DIVIDER = "^"
 
 
 @dataclass(frozen=True)
@@ -26,7 +30,7 @@ class Vocabulary:
     """A tokenizer's JSON file, which only the submitting machine needs, and the end-of-text id.
 
     ``by_word`` declares that the tokenizer drops white space and never merges across it. Each
-    distinct word is then encoded once per task, which gives the same ids many times faster.
+    distinct word is then encoded once per worker, which gives the same ids many times faster.
     """
 
     path: str
@@ -35,41 +39,53 @@ class Vocabulary:
 
 
 class _TextEncoder:
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of the texts among them."""
-        ids = [
-            np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, np.uint32)
-            for text in texts.to_pylist()
-        ]
+        ids = [self._ids_of(text or "") for text in texts.to_pylist()]
         return np.concatenate(ids), bounds_of([len(each) for each in ids])
 
 
-class _WordEncoder:
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+class _WordEncoder(_TextEncoder):
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
         self._forget()
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, or one by one if the dividers do not tell them apart."""
+        spellings, divider = words.to_numpy(zero_copy_only=False), self._ids_of(_DIVIDER)
+        ids = self._ids_of(f" {_DIVIDER} ".join([*spellings, ""]))
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return super().encode(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
     def _learn(self, words: pa.Array) -> None:
         ids, lengths = [self._ids], [self._lengths]
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(spellings), _WORDS_PER_CALL):
-            some = spellings[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            new_ids, bounds = self._encode_words(words[first : first + _WORDS_PER_CALL])
+            ids.append(new_ids)
+            lengths.append(np.diff(bounds))
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of the texts among them."""
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
+        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         words, n_words = split_words(texts.cast(pa.string()))
         entries = np.array(pc.index_in(words.dictionary, self._words).fill_null(-1))
@@ -89,14 +105,13 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit numbers. It always ends with the end-of-text id, which
     is all that a null or empty text has.
     """
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
+    kind = _WordEncoder if vocabulary.by_word else _TextEncoder
+    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    encoder = docs.sparkSession.sparkContext.broadcast(kind(Path(vocabulary.path).read_text("utf-8")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = _WordEncoder if vocabulary.by_word else _TextEncoder
-        encoder = kind(Tokenizer.from_str(definition.value))
         for batch in slices(batches, "text", _SLICE_BYTES):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder.value.encode(batch["text"])
             lengths = np.diff(bounds) + 1
             ended = pack(np.insert(ids, bounds[1:], vocabulary.end_id), bounds_of(lengths))
             counted = batch.drop_columns("text").append_column("n_tokens", pa.array(lengths))

@@ -76,7 +76,7 @@ def test_every_window_has_the_target_proportions_until_a_queue_is_dry(spark):
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_ids_equal_those_of_the_tokenizer(spark, name, by_word):
-    texts = [*ODD_TEXTS, "It's a ́ ΟΔΟΣ x<|endoftext|>y 'll", " ".join(prose(1, 60_000))]
+    texts = [*ODD_TEXTS, "It's a ́ ΟΔΟΣ x<|endoftext|>y 'll a^ ^", " ".join(prose(1, 60_000))]
     vocabulary = Vocabulary(vocabulary_path(name), end_id=1, by_word=by_word)
     docs = frame(spark, enumerate(texts), DOCS, clashing=["source", "ids", "n_tokens"])
     tokenizer = Tokenizer.from_file(vocabulary.path)
