@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from lendmark.llm.steps import WORD, let, text_or_empty, words_of
 from lendmark.scaling import spread, with_columns_once
 
-N_BUCKETS = 2**16
+N_BUCKETS = 2**14
 PSEUDO_COUNT = 8.0
-MIN_SCORE = -0.03
+MIN_SCORE = -0.07
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
