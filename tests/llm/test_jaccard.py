@@ -52,7 +52,7 @@ def test_drifting_copies_and_odd_texts(spark):
 
 @pytest.mark.parametrize("percent", [60, 80])
 def test_dense_sets_in_lists_and_families_that_must_be_split(spark, percent):
-    n_distinct = {60: 40, 80: 17}[percent]
+    n_distinct = {60: 27, 80: 17}[percent]
     docs = [(n, " ".join(prose(n, 6 + n % 14, n_distinct))) for n in range(400)]
     wanted = by_all_pairs(docs, 1, percent)
     assert 20 < len({component for *_, component in wanted}) < 395
