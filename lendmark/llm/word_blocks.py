@@ -29,6 +29,9 @@ ship_with_tasks(__name__)
 BLOCK_BYTES = 4 * 2**20
 KEYS_PER_SHARD = 2**19
 
+# Nearly all totals are below this and travel as one byte. The others are sent beside them.
+_LARGE = 255
+
 # The odd multipliers of the SplitMix64 generator.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -86,8 +89,17 @@ def _answer(requests: pa.Table) -> pa.Table:
     totals = np.bincount(key_of, unpack(requests["counts"], np.uint32)[0]).astype(np.int64)
     n_counted = np.zeros(len(requests), np.int64)
     n_counted[0] = np.count_nonzero(totals)
-    answers = requests.select(["block", "shard"]).append_column("n_counted", pa.array(n_counted))
-    return answers.append_column("totals", pack(totals[key_of], bounds))
+    asked = totals[key_of]
+    is_large = asked >= _LARGE
+    return pa.table(
+        {
+            "block": requests["block"],
+            "shard": requests["shard"],
+            "n_counted": n_counted,
+            "small": pack(asked.clip(max=_LARGE).astype(np.uint8), bounds),
+            "large": pack(asked[is_large], bounds_of(is_large)[bounds]),
+        }
+    )
 
 
 class WordBlocks:
@@ -131,7 +143,7 @@ class WordBlocks:
                 )
 
         asked = self._stored.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
-        schema = "block long, shard long, n_counted long, totals binary"
+        schema = "block long, shard long, n_counted long, small binary, large binary"
         return settle(asked.groupBy("shard").applyInArrow(_answer, schema))
 
     def map(
@@ -145,13 +157,12 @@ class WordBlocks:
 
         def with_totals(stored: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by([("which", "ascending"), ("shard", "ascending")])
-            totals, bounds = unpack(answers["totals"], np.int64)
+            small, bounds = unpack(answers["small"], np.uint8)
+            totals = small.astype(np.int64)
+            totals[small == _LARGE], _ = unpack(answers["large"], np.int64)
             cuts = np.searchsorted(answers["which"].to_numpy(), np.arange(1, n_counts))
             return work(_decode(stored), np.split(totals, bounds[cuts]))
 
-        answers = union_all(
-            count.select("block", "shard", "totals", F.lit(which).alias("which"))
-            for which, count in enumerate(counts)
-        )
+        answers = union_all(count.withColumn("which", F.lit(at)) for at, count in enumerate(counts))
         both = self._stored.groupBy("block").cogroup(answers.groupBy("block"))
         return both.applyInArrow(with_totals, schema)
