@@ -215,8 +215,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = [np.concatenate(column) for column in verdicts]
         return pa.StructArray.from_arrays(columns, ["family", "lang_pred", "score"])
 
-    verdict = F.arrow_udf(predict, "family string, lang_pred string, score double")("text")
-    judged = spread(docs).withColumn("lang_pred", verdict)
+    verdict = F.arrow_udf(predict, "family string, lang_pred string, score double")
+    # Unless told not to, Catalyst would run the function again for a filter on its result.
+    judged = spread(docs).withColumn("lang_pred", verdict.asNondeterministic()("text"))
     found = F.col("lang_pred")
     known = _has_letter() & (found["lang_pred"] != UNDETERMINED)
     defaults = {"lang_pred": UNDETERMINED, "score": 0.0, "family": UNDETERMINED}
