@@ -81,7 +81,8 @@ def _cut(
     schedule: RoundRobin, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ids", _SLICE_BYTES):
-        ids, doc_bounds = unpack(batch["ids"], np.uint32)
+        id_bytes = batch["ids"][0].as_buffer().size // batch["n_tokens"][0].as_py()
+        ids, doc_bounds = unpack(batch["ids"], np.dtype(f"<u{id_bytes}").type)
         doc, position, length = schedule.place(
             batch["queue"].to_numpy(), batch["first"].to_numpy(), np.diff(doc_bounds)
         )
@@ -100,7 +101,7 @@ def _cut(
                 "length": end - begin,
                 "sequence_id": sequence,
                 "offset": begin - sequence * window,
-                "ids": pack(ids, bounds),
+                "ids": pack(ids.astype(np.uint32), bounds),
             }
         )
 
@@ -119,7 +120,7 @@ def pack_documents(
     the last window is short. Beyond ``max_queues`` sources, the smallest share one further queue.
 
     Returns a row per piece: ``doc_id``, ``source``, ``doc_tokens``, ``start`` (in the document),
-    ``length``, ``sequence_id``, ``offset`` (in the sequence) and ``ids``. Every token lies in exactly
+    ``length``, ``sequence_id``, ``offset`` (in the sequence) and 32-bit ``ids``. Every token lies in exactly
     one piece. Queues are in the order of a hash of the id, however the input is partitioned. Null is
     a source like any other, and repeated rows and null ids are documents like any other.
     """

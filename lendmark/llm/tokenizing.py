@@ -46,6 +46,11 @@ class _TextEncoder:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def id_type(self) -> type:
+        """The narrowest type that holds every id."""
+        return np.uint16 if self._tokenizer.get_vocab_size() < 2**16 else np.uint32
+
     def _ids_of(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
@@ -102,8 +107,8 @@ class _WordEncoder(_TextEncoder):
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Turn ``(doc_id, source, text)`` rows into ``doc_id``, ``source``, ``n_tokens`` and ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers. It always ends with the end-of-text id, which
-    is all that a null or empty text has.
+    ``ids`` holds little-endian unsigned numbers of 16 bits, or of 32 if the vocabulary needs them.
+    It always ends with the end-of-text id, which is all that a null or empty text has.
     """
     kind = _WordEncoder if vocabulary.by_word else _TextEncoder
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
@@ -113,9 +118,9 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in slices(batches, "text", _SLICE_BYTES):
             ids, bounds = encoder.value.encode(batch["text"])
             lengths = np.diff(bounds) + 1
-            ended = pack(np.insert(ids, bounds[1:], vocabulary.end_id), bounds_of(lengths))
+            ended = np.insert(ids.astype(encoder.value.id_type), bounds[1:], vocabulary.end_id)
             counted = batch.drop_columns("text").append_column("n_tokens", pa.array(lengths))
-            yield counted.append_column("ids", ended)
+            yield counted.append_column("ids", pack(ended, bounds_of(lengths)))
 
     schema = f"{docs.select('doc_id', 'source').schema.toDDL()}, n_tokens long, ids binary"
     return spread(docs.select("doc_id", "source", "text")).mapInArrow(encode, schema)

@@ -21,8 +21,8 @@ def vocabulary_path(name):
     return f"{os.environ['TOKENIZER_DIR']}/{name}.json"
 
 
-def numbers(cell):
-    return np.frombuffer(cell, "<u4").tolist()
+def numbers(cell, kind="<u4"):
+    return np.frombuffer(cell, kind).tolist()
 
 
 def cycle_by_cycle(sizes, quanta, grain):
@@ -80,7 +80,8 @@ def test_ids_equal_those_of_the_tokenizer(spark, name, by_word):
     vocabulary = Vocabulary(vocabulary_path(name), end_id=1, by_word=by_word)
     docs = frame(spark, enumerate(texts), DOCS, clashing=["source", "ids", "n_tokens"])
     tokenizer = Tokenizer.from_file(vocabulary.path)
-    assert {row["doc_id"]: numbers(row["ids"]) for row in rows_of(tokenize(docs, vocabulary))} == {
+    found = rows_of(tokenize(docs, vocabulary))
+    assert {row["doc_id"]: numbers(row["ids"], "<u2") for row in found} == {
         n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for n, text in enumerate(texts)
     }
