@@ -3,10 +3,15 @@
 ``from_json`` stops after the first value and forgives whatever follows, and ``try_parse_json``
 refuses NaN and repeated keys, so neither can say by itself whether a file is valid JSON. Each body
 is therefore framed as the first element of a list that ends in a marker: it is exactly one JSON
-value if the parser finds that marker in second place.
+value if the parser finds that marker, which no body can foresee, in second place.
+
+Spark would also rewrite a bare number that it reads as text, and accepts NaN only along with words
+such as +INF. Numbers and NaN are therefore put in quotes before the parser sees them.
 """
 
 import json
+import re
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +20,9 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from lendmark.functions import ColumnOrName, as_column
 from lendmark.scaling import with_columns_once
+from lendmark.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # What a body turned out to be. MISFIT is an object with something else where a list belongs.
 INVALID = "invalid"
@@ -22,14 +30,72 @@ NOT_AN_OBJECT = "not_an_object"
 MISFIT = "misfit"
 OBJECT = "object"
 
-_FRAME = "lendmark_frame"
+_SECRET = uuid.uuid4().hex
+_FRAME = f"frame_{_SECRET}"
 _MARKER = f'{{"{_FRAME}":"end"}}'
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+
+# These open a text that stands for a bare token, and a text that was one all along.
+_WAS_BARE, _WAS_QUOTED = f"{_SECRET}b", f"{_SECRET}q"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"NaN|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NO_NUMBER = rf"(?:[\s\[\]{{}},:]++|{_STRING}|true|false|null)*+"
+_NEXT_NUMBER = rf"\G({_NO_NUMBER})({_NUMBER})(?=\s*+(?:[,\]}}]|\z))"
 
 # Values that count as an empty list where a list belongs.
 _EMPTY_VALUES = ("null", '""', "{}", "false", "0")
 
 
+def _key(*names: str) -> str:
+    """A pattern whose group is one of the names as a key, up to where its value starts."""
+    return rf'("(?<!\\")(?:{"|".join(names)})"\s*+:\s*+)'
+
+
+def _field_names(kind: DataType) -> list[str]:
+    if isinstance(kind, StructType):
+        return [name for field in kind for name in (field.name, *_field_names(field.dataType))]
+    return _field_names(kind.elementType) if isinstance(kind, ArrayType) else []
+
+
+def _with_quoted_numbers(text: Column, declared: StructType, verbatim: str | None) -> Column:
+    if verbatim:
+        text = F.regexp_replace(text, f'{_key(verbatim)}"', f'$1"{_WAS_QUOTED}')
+        text = F.regexp_replace(text, f"{_key(verbatim)}null", f'$1"{_WAS_BARE}null"')
+        return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_WAS_BARE}$2"')
+    matters = text.contains("NaN") | text.rlike(rf"{_key(*_field_names(declared))}[-\d]")
+    return F.when(matters, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+
+
+def verbatim_json(field: ColumnOrName) -> Column:
+    """The JSON text of a field that was read as ``verbatim``; null only if it was missing."""
+    field = as_column(field)
+    written = F.when(field.startswith(_SECRET), json_string(field)).otherwise(field)
+    return plain_text(F.regexp_replace(written, f'"{_WAS_BARE}([^"]*+)"', "$1"))
+
+
+def plain_text(field: ColumnOrName) -> Column:
+    """Any other text field of a body that was read with a ``verbatim`` one."""
+    return F.regexp_replace(field, f"{_SECRET}.", "")
+
+
+def without_bom(body: ColumnOrName) -> Column:
+    """A body without the one byte order mark that it may start with."""
+    body, bom = as_column(body), "\ufeff".encode()
+    return F.when(F.startswith(body, F.lit(bom)), F.substr(body, F.lit(len(bom) + 1))).otherwise(body)
+
+
+def with_nulls_as_empty(body: ColumnOrName, name: str) -> Column:
+    """A body in which a null field of this name is empty text, and so differs from an absent one."""
+    text = F.try_validate_utf8(as_column(body).cast("string"))
+    marked = F.regexp_replace(text, f"{_key(name)}null", '$1""').cast("binary")
+    return F.when(text.contains("null"), marked).otherwise(as_column(body))
+
+
 def _framed_values(text: Column, kind: DataType) -> Column:
     """The text's value and the marker; null if the text is no JSON or does not fit the type."""
     schema = StructType().add(_FRAME, ArrayType(kind)).add("unparsed", StringType())
@@ -56,9 +122,9 @@ def _parse_items(value: Column, kind: DataType) -> Column:
     return value
 
 
-def _shape_of_odd(text: Column, declared: StructType) -> Column:
+def _shape_of_odd(text: Column, quoted: Column, declared: StructType) -> Column:
     """Why a body did not fit its schema."""
-    valid = F.get(_framed_values(text, StringType()), 1).eqNullSafe(_MARKER)
+    valid = F.get(_framed_values(quoted, StringType()), 1).eqNullSafe(_MARKER)
     shape = F.when(~valid, INVALID).when(~text.rlike(r"\A\s*\{"), NOT_AN_OBJECT)
     for field in declared:
         if isinstance(field.dataType, ArrayType):
@@ -67,25 +133,30 @@ def _shape_of_odd(text: Column, declared: StructType) -> Column:
     return shape.otherwise(OBJECT)
 
 
-def read_json_bodies(rows: DataFrame, schema: str) -> DataFrame:
+def read_json_bodies(rows: DataFrame, schema: str, verbatim: str | None = None) -> DataFrame:
     """Replace the binary ``body`` column by ``shape`` and the fields that ``schema`` declares.
 
     A valid body is one UTF-8 JSON value with only white space around it; NaN is allowed and the
     last of a repeated key counts. A field declared as text that holds anything else gives its
-    JSON text. No body, however broken, fails the job or loses its row.
+    JSON text, a number digit for digit. No body, however broken, fails the job or loses its row.
+
+    ``verbatim`` names a field that is to be stored again as JSON. Read it with
+    :func:`verbatim_json`, and the other text fields with :func:`plain_text`.
 
     A body that fits the schema is parsed once. Only the others are looked at again, to tell what
     is wrong with them and to save the items that do fit.
     """
     declared, text, fitted = StructType.fromDDL(schema), F.col("text"), F.col("fitted")
     marked = StructType([*declared, StructField(_FRAME, StringType())])
-    texts = rows.withColumn("text", F.try_validate_utf8(F.col("body").cast("string")))
+    written = F.col("written")
+    texts = with_columns_once(rows, {"written": F.try_validate_utf8(F.col("body").cast("string"))})
+    texts = with_columns_once(texts, {"text": _with_quoted_numbers(written, declared, verbatim)})
     parsed = with_columns_once(texts, {"fitted": _framed_values(text, marked)})
 
     fits = F.get(fitted, 0).isNotNull() & F.get(fitted, 1)[_FRAME].isNotNull()
     salvaged = _parse_items(F.from_json(text, _with_text_items(marked)), marked)
     findings = {
-        "shape": F.when(fits, OBJECT).otherwise(_shape_of_odd(text, declared)),
+        "shape": F.when(fits, OBJECT).otherwise(_shape_of_odd(written, text, declared)),
         "document": F.when(fits, F.get(fitted, 0)).otherwise(salvaged),
     }
     return with_columns_once(parsed, findings).select(
@@ -105,22 +176,35 @@ def json_string(text: ColumnOrName) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def _without_member(body: bytes, name: str) -> bytes:
+    """A valid JSON object without its members of one name. No value is decoded."""
+    kept, depth, start, key = [], 0, body.index(b"{") + 1, None
+    for token in re.finditer(rf"{_STRING}|[\[\]{{}},]".encode(), body):
+        depth += (token[0] in (b"[", b"{")) - (token[0] in (b"]", b"}"))
+        if depth == 0 or (depth == 1 and token[0] == b","):
+            if key != name:
+                kept.append(body[start : token.start()])
+            start, key = token.end(), None
+        elif key is None and token[0].startswith(b'"'):
+            key = json.loads(token[0].decode())
+    return b"{%s}" % b",".join(kept)
+
+
 def with_json_field(body: ColumnOrName, name: str, text: ColumnOrName) -> Column:
-    """A body that holds a JSON object, with one text field set and all others kept.
+    """A body that holds a JSON object, with one text field set and all others kept as written.
 
     The field is appended without parsing anything. Only the rare body that mentions its name
-    already is rewritten in Python, so that it does not end up with the key twice.
+    already goes through Python, so that it does not end up with the key twice.
     """
 
     @F.arrow_udf("binary")
-    def rewrite(bodies: pa.Array, texts: pa.Array) -> pa.Array:
-        pairs = zip(bodies.to_pylist(), texts.to_pylist())
-        stamped = [old and json.dumps(json.loads(old) | {name: new}) for old, new in pairs]
-        return pa.array(stamped, pa.binary())
+    def remove(bodies: pa.Array) -> pa.Array:
+        return pa.array([old and _without_member(old, name) for old in bodies.to_pylist()], "binary")
 
-    document = as_column(body).cast("string")
+    body = as_column(body)
+    mentions_it = body.cast("string").contains(f'"{name}"')
+    document = F.coalesce(remove(F.when(mentions_it, body)), body).cast("string")
     separator = F.when(document.contains(":"), ", ").otherwise("")
     reopened = F.regexp_replace(document, r"\}\s*+\z", "")
     appended = F.concat(reopened, separator, F.lit(f'"{name}": '), json_string(text), F.lit("}"))
-    rewritten = rewrite(F.when(document.contains(f'"{name}"'), as_column(body)), text)
-    return F.coalesce(rewritten, appended.cast("binary"))
+    return appended.cast("binary")

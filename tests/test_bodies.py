@@ -53,6 +53,9 @@ def test_json_is_judged_and_read_as_python_does(spark):
     bodies = [_mutated_json(rng) for _ in range(3000)]
     bodies += [b"", b" ", b"{} {}", b"{},{}", b'{}],"x":[1', b'{},1],"x":[1', b"7", b'"a"', b"null"]
     bodies += [b"\r\n{}\t", b"\xef\xbb\xbf{}", b'{"series_id": "\xff"}']
+    values = ["+INF", "-INF", "Infinity", "-NaN", "01", "1.", "NaN", "0.0001", "-1E+400", "9" * 2000]
+    bodies += [f'{{"observations": [{{"value": {value}}}]}}'.encode() for value in values]
+    bodies += [b'{"a": NaN, 1: 2}', b'{"series_id": "NaN, 1]"}', b'{},{"frame":"end"}]} <html>']
     stand_ins = ["null", '""', "{}", "0", "0.0", "false"]
     stand_ins += ['"[{}]"', '"{}"', '"0"', "true", "[NaN]", '{"a": 1}']
     bodies += [f'{{"observations": {value}}}'.encode() for value in stand_ins]
@@ -83,6 +86,7 @@ def test_a_misfit_deep_in_a_response_spoils_nothing_else(spark):
 
 def test_setting_a_field_keeps_all_others_and_never_doubles_it(spark):
     bodies = [b"{}", b" { }\n", b'{"a": {"b": "}"}} ', b'{"series_id": 1, "a": {"series_id": 2}}']
+    bodies += [b'{"series_id": 1}', b'{"a": ["series_id", ","], "series_id": [{}, 2], "b": 1}']
     stamped = json_bodies.with_json_field("body", "series_id", F.lit('[É"\\]'))
     for old, row in zip(bodies, _in_order(_files(spark, bodies).withColumn("body", stamped))):
         wanted = {**json.loads(old), "series_id": '[É"\\]'}
