@@ -65,6 +65,7 @@ _OPTION_HELP = {
     "pulled": "load only this day's files",
     "redo": "do again what an earlier run has finished",
     "poll_seconds": "keep watching at this interval, instead of ending with the backlog",
+    "buckets": "partitions of a new table; default: sized to the input",
     "k": "how many to keep",
 }
 
@@ -125,4 +126,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(line)
     elif not output:
         result.show(PREVIEW_ROWS, truncate=60)
-    return job.exit_code(result)
+    return job.exit_code(result, house)

@@ -31,6 +31,9 @@ FORMATION_STEMS = {
 }
 WEEK_DATES_STEM = "bfs_date_table"
 
+# The stems of the weekly files of single industries; the group is the industry's number.
+INDUSTRY_STEM = r"bfs_ind(\d+)_apps_weekly_nsa"
+
 PROGRAM_7A = "7A"
 PROGRAM_504 = "504"
 PROGRAMS = (PROGRAM_7A, PROGRAM_504)
@@ -100,3 +103,11 @@ UNEMPLOYMENT = Series(MACRO, "UNRATE")
 PRICES = Series(MACRO, "CPIAUCSL")
 RECESSION_PROBABILITY = Series(MACRO, "RECPROUSM156N")
 LABOR_UNEMPLOYMENT = Series(LABOR, "LNS14000000")
+BANK_TIGHTENING = Series(MACRO, "DRTSCILM")
+BUSINESS_LOANS = Series(MACRO, "BUSLOANS")
+OUTPUT = Series(MACRO, "GDP")
+PARTICIPATION = Series(LABOR, "LNS11300000")
+EMPLOYMENT = Series(LABOR, "CES0000000001")
+JOB_OPENINGS = Series(LABOR, "JTS000000000000000JOL")
+HOURLY_WAGES = Series(LABOR, "CES0500000003")
+CONSUMER_PRICES = Series(LABOR, "CUUR0000SA0")

@@ -102,18 +102,32 @@ def period_date(year: ColumnOrName, period: ColumnOrName, years: str = MODERN_YE
     return F.when(is_monthly(period) & matches(year, years), first_day)
 
 
+def _claims_month(period: ColumnOrName) -> Column:
+    return as_column(period).startswith("M") & (as_column(period) != ANNUAL_PERIOD)
+
+
+def claimed_month(year: ColumnOrName, period: ColumnOrName) -> Column:
+    """Like :func:`period_date`, but forgiving white space, a plus sign and leading zeros."""
+
+    def number(text: ColumnOrName, prefix: str, digits: str) -> Column:
+        space = r"\p{IsWhite_Space}*"
+        return F.regexp_extract(text, rf"\A{prefix}{space}\+?0*({digits}){space}\z", 1).try_cast("int")
+
+    month = number(period, "M", "1[0-2]|[1-9]")
+    return F.make_date(number(year, "", r"[1-9]\d{0,3}"), month, F.lit(1))
+
+
 def is_broken_period(year: ColumnOrName, period: ColumnOrName) -> Column:
-    """True if a labor item has no period, or claims a month that cannot be dated."""
-    period = as_column(period)
-    claims_month = period.startswith("M") & (period != ANNUAL_PERIOD)
-    return period.isNull() | (claims_month & period_date(year, period, ANY_YEAR).isNull())
+    """True if a labor item has no period or no year, or claims a month that cannot be dated."""
+    undated = _claims_month(period) & claimed_month(year, period).isNull()
+    return F.isnull(period) | F.isnull(year) | undated
 
 
 def strict_period_date(year: ColumnOrName, period: ColumnOrName) -> Column:
-    """Like :func:`period_date`, but a broken period fails the query instead of giving null."""
+    """Like :func:`claimed_month`, but a broken period fails the query instead of giving null."""
     complaint = F.concat_ws(" ", F.lit("cannot date period"), period, F.lit("of year"), year)
     return F.when(is_broken_period(year, period), F.raise_error(complaint)).otherwise(
-        period_date(year, period, ANY_YEAR)
+        claimed_month(year, period)
     )
 
 

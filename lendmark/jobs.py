@@ -13,7 +13,7 @@ from lendmark.plans import (
     staging,
 )
 from lendmark.plans.registry import JOBS
-from lendmark.streaming import ingest, monitors, upserts
+from lendmark.streaming import ingest, live_mart, monitors, upserts
 
 __all__ = [
     "JOBS",
@@ -23,6 +23,7 @@ __all__ = [
     "landing",
     "learning",
     "lending",
+    "live_mart",
     "loading",
     "monitors",
     "quality",

@@ -2,13 +2,13 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark import feeds
-from lendmark.functions.numbers import ratio, total
+from lendmark.functions.numbers import or_zero, ratio, total
 from lendmark.functions.parsing import clean_text, parse_count
 from lendmark.operators.asof import with_readings
 from lendmark.operators.macro import ECONOMY
@@ -19,19 +19,19 @@ RAW_COLUMNS = ("terminmonths", "revolverstatus")
 CATEGORIES = ("program", "sector", "business_type", "lender", "state", "term_years", "revolving")
 MEASURES = ("size", "rate_level", "labor_slack", "recession_odds")
 
-# Categories are hashed, so the model keeps this size however many lenders there are.
-N_WEIGHTS = 2**15
+# Categories are hashed. By default each gets this many slots, so that few of them share one.
+SLOTS_PER_CATEGORY = 32
 
 # The precision of the normal prior on each weight, which keeps rarely seen lenders neutral.
 PRIOR_STRENGTH = 8.0
 
-# The area under the curve is read from counts per risk at this many decimals.
-RISK_DECIMALS = 5
+# Risks are ranked within this many bands, so that no task sorts them all.
+RISK_BANDS = 100_000
 
 
 def _scaled(value: Column, typical: float, step: float) -> Column:
     """Steps away from a typical value, leveling off at four so that absurd values do no harm."""
-    return 4 * F.tanh((value - typical) / (4 * step))
+    return 4 * F.tanh(or_zero(value - typical) / (4 * step))
 
 
 def approval_facts(loans: DataFrame, observations: DataFrame) -> DataFrame:
@@ -54,15 +54,16 @@ def approval_facts(loans: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def fit_risk_model(facts: DataFrame) -> PipelineModel:
+def fit_risk_model(facts: DataFrame, n_slots: int | None = None) -> PipelineModel:
     """A logistic regression on the resolved loans; without both outcomes, even odds for all."""
     resolved = facts.where(F.col("charged_off").isNotNull())
-    n_loans, n_lost = resolved.agg(F.count("*"), total("charged_off")).first()
+    n_categories = sum(F.approx_count_distinct(name) for name in CATEGORIES)
+    n_loans, n_lost, n_known = resolved.agg(F.count("*"), total("charged_off"), n_categories).first()
     if n_lost in (0, n_loans):
         return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS risk FROM __THIS__")])
-    hasher = FeatureHasher(
-        inputCols=[*CATEGORIES, *MEASURES], outputCol="features", numFeatures=N_WEIGHTS
-    )
+    n_slots = n_slots or SLOTS_PER_CATEGORY * n_known
+    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="hashed", numFeatures=n_slots)
+    assembler = VectorAssembler(inputCols=[*MEASURES, "hashed"], outputCol="features")
     regression = LogisticRegression(
         labelCol="charged_off",
         regParam=PRIOR_STRENGTH / n_loans,
@@ -70,7 +71,7 @@ def fit_risk_model(facts: DataFrame) -> PipelineModel:
         maxIter=50,
         tol=1e-3,
     )
-    return Pipeline(stages=[hasher, regression]).fit(resolved)
+    return Pipeline(stages=[hasher, assembler, regression]).fit(resolved)
 
 
 def score_loans(model: PipelineModel, facts: DataFrame) -> DataFrame:
@@ -84,15 +85,18 @@ def score_loans(model: PipelineModel, facts: DataFrame) -> DataFrame:
 def risk_quality(scores: DataFrame) -> DataFrame:
     """One row: the resolved loans, the charge-offs among them and the area under the ROC curve.
 
-    Ties count half. The window sees one row per level of risk, so 100,001 at most.
+    The area is exact, and ties count half. The one window without a key sees a row per band.
     """
-    levels = scores.groupBy(F.round("risk", RISK_DECIMALS).alias("level")).agg(
+    levels = scores.groupBy(F.floor(F.col("risk") * RISK_BANDS).alias("band"), "risk").agg(
         F.count_if(F.col("status") == feeds.CHARGED_OFF).alias("lost"),
         F.count_if(F.col("status") == feeds.PAID).alias("paid"),
     )
     lost, paid = F.col("lost"), F.col("paid")
-    outranked = F.sum(paid).over(Window.orderBy("level")) - paid / 2
-    return levels.withColumn("outranked", outranked).agg(
+    bands = levels.groupBy("band").agg(F.sum(paid).alias("paid"))
+    below = bands.select("band", (F.sum(paid).over(Window.orderBy("band")) - paid).alias("below"))
+    in_band = F.sum(paid).over(Window.partitionBy("band").orderBy("risk"))
+    ranked = levels.join(below, "band").withColumn("outranked", F.col("below") + in_band - paid / 2)
+    return ranked.agg(
         total(lost + paid).alias("resolved"),
         total(lost).alias("charged_off"),
         ratio(ratio(F.sum(lost * F.col("outranked")), F.sum(lost)), F.sum(paid)).alias("auc"),

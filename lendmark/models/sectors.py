@@ -1,57 +1,77 @@
-"""Predict a loan's sector from the words of its borrower's name."""
+"""Predict a loan's sector from the words of its borrower's name, by naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a table with a row for every word, so it grows with the names and knows all of them.
+"""
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.functions.numbers import ratio
+from lendmark.scaling import join_summary, write_through
 
-# The model knows the words that the most names contain, which keeps its size fixed.
-VOCABULARY_SIZE = 2**14
+# A word of a single loan says nothing about other loans.
 MIN_NAMES_PER_WORD = 2
 SMOOTHING = 0.1
 
-# Every name is given this word, so the vocabulary is never empty.
-_ANY_NAME = "*"
-
-
-def _with_words(loans: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.coalesce("borrower", F.lit("")), F.lit(r"\p{L}+"), 0)
-    return loans.withColumn("words", F.array_append(words, _ANY_NAME))
-
-
-def fit_sector_model(loans: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on the loans that have a sector; None if there is none."""
-    examples = _with_words(loans.where(F.col("sector").isNotNull()).select("borrower", "sector"))
-    n_examples = examples.count()
-    if not n_examples:
-        return None
-    sectors = StringIndexer(inputCol="sector", outputCol="label").fit(examples)
-    stages = [
-        CountVectorizer(
-            inputCol="words",
-            outputCol="features",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=min(MIN_NAMES_PER_WORD, n_examples),
-            binary=True,
-        ),
-        NaiveBayes(smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels),
-    ]
-    return Pipeline(stages=stages).fit(sectors.transform(examples))
-
-
-def predict_sectors(model: PipelineModel | None, loans: DataFrame) -> DataFrame:
+
+class SectorModel(NamedTuple):
+    """Each word's ``counts`` by sector, and the loans and words of each of at most 100 sectors."""
+
+    words: DataFrame
+    n_words: int
+    loans_by_sector: dict[str, int]
+    words_by_sector: dict[str, int]
+
+
+def _words() -> Column:
+    return F.array_distinct(F.regexp_extract_all("borrower", F.lit(r"\p{L}+"), 0))
+
+
+def fit_sector_model(loans: DataFrame) -> SectorModel:
+    """Count the words of all loans that have a sector."""
+    examples = loans.where(F.col("sector").isNotNull())
+    counts = examples.select("sector", F.explode(_words()).alias("word")).groupBy("word", "sector")
+    words = counts.count().groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("sector", "count"))).alias("counts"),
+        F.sum("count").alias("n_names"),
+    )
+    words = write_through(words.where(F.col("n_names") >= MIN_NAMES_PER_WORD).drop("n_names"))
+    uses = words.select(F.explode("counts")).groupBy("key").sum("value")
+    sizes = examples.groupBy("sector").count()
+    return SectorModel(words, words.count(), dict(sizes.collect()), dict(uses.collect()))
+
+
+def _predict_names(model: SectorModel, names: DataFrame) -> DataFrame:
+    sectors = sorted(model.loans_by_sector)
+
+    def log_odds(sector: str) -> str:
+        room = model.words_by_sector.get(sector, 0) + SMOOTHING * max(model.n_words, 1)
+        likelihood = f"(coalesce(try_element_at(counts, '{sector}'), 0) + {SMOOTHING}D) / {room}D"
+        # Summed as whole numbers, so that the order of a name's words cannot break a tie.
+        evidence = f"sum(if(counts IS NULL, 0, CAST(ln({likelihood}) * 1e9 AS BIGINT))) / 1e9"
+        return f"{evidence} + {math.log(model.loans_by_sector[sector])}D"
+
+    used = names.select("borrower", F.explode_outer(_words()).alias("word"))
+    scored = join_summary(used, model.words, ["word"]).groupBy("borrower")
+    scored = scored.agg(F.expr(f"array({', '.join(map(log_odds, sectors))})").alias("scores"))
+    best = F.array_max("scores")
+    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    winner = F.element_at(F.lit(sectors), F.array_position("scores", best).cast("int"))
+    return scored.select("borrower", winner.alias("predicted_sector"), (1 / odds).alias("confidence"))
+
+
+def predict_sectors(model: SectorModel, loans: DataFrame) -> DataFrame:
     """Each loan's own and predicted sector, and the model's probability of that prediction."""
-    if model is None:
+    if model.loans_by_sector:
+        named = loans.fillna({"borrower": ""})
+        predictions = _predict_names(model, named.select("borrower").distinct())
+        scored = join_summary(named, predictions, ["borrower"])
+    else:
         unknown = {"predicted_sector": "string", "confidence": "double"}
         scored = loans.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
-    else:
-        confidence = F.array_max(vector_to_array("probability"))
-        scored = model.transform(_with_words(loans)).withColumn("confidence", confidence)
     return scored.select("program", "row_id", "sector", "predicted_sector", "confidence")
 
 

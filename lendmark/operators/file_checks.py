@@ -3,6 +3,9 @@
 Every check works on all files of all run dates at once. Files are reduced to a few facts where they
 are read, and only those facts are joined to the manifest, so a broken file fails its own entry and
 an absent one still gives a verdict. An older snapshot never stands in for a missing one.
+
+With None for the run dates, each file is judged as of its own pull date and vintage, and nothing is
+said of absent ones.
 """
 
 import operator
@@ -16,9 +19,9 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions import keys
 from lendmark.functions.numbers import one_decimal, or_zero, plain_decimal, size_mb, with_commas
-from lendmark.functions.parsing import ANY_YEAR, is_broken_period, iso_date, period_date
-from lendmark.operators.snapshots import measure_loan_files, pulled_on
-from lendmark.scaling import row_per_value, spread, union_all
+from lendmark.functions.parsing import ANY_YEAR, claimed_month, is_broken_period, iso_date
+from lendmark.operators.snapshots import measure_loan_files, with_key_parts
+from lendmark.scaling import row_per_value, spread, union_all, without_keys
 from lendmark.sources import csv_bodies, json_bodies
 from lendmark.sources.schemas import LABOR_SNAPSHOT, MACRO_SNAPSHOT
 
@@ -33,6 +36,8 @@ VERDICT_SCHEMA = (
 _ABSENT = "file missing for today's run"
 _MALFORMED = "malformed payload"
 
+RunDates = Sequence[date] | None
+
 Rule = tuple[Column, Column | str]
 """A condition under which a file fails, and the message that says so."""
 
@@ -51,26 +56,40 @@ def expected_key(run_date: Column, as_of: date | None) -> Column:
     return key.when(feed == feeds.LOANS, loan_key)
 
 
-def _pulled_on(files: DataFrame, run_dates: Sequence[date], ending: str) -> DataFrame:
+def _pulled_on(files: DataFrame, run_dates: RunDates, ending: str) -> DataFrame:
     """The files whose key ends in the strftime pattern ``ending`` for one of the dates."""
+    if run_dates is None:
+        return files
     tests = [F.col("object_key").endswith(day.strftime(ending)) for day in run_dates]
     return files.where(reduce(operator.or_, tests, F.lit(False)))
 
 
-def _bodies(files: DataFrame, feed: str, run_dates: Sequence[date]) -> DataFrame:
+def _bodies(files: DataFrame, feed: str, run_dates: RunDates) -> DataFrame:
     in_folder = files.where(keys.in_folders("object_key", feed))
     pulled = _pulled_on(in_folder, run_dates, f"_%Y%m%d.{keys.KEY_FORMS[feed].extension}")
     return spread(pulled.select("object_key", "body"), "object_key")
 
 
+def _entries_of(manifest: DataFrame, feed: str, facts: DataFrame) -> DataFrame:
+    """The files that some entry expects on their own pull date, each with that entry."""
+    files = with_key_parts(facts, feed).withColumnRenamed("pulled", "run_date")
+    name = F.lower("entity") if feed in (feeds.MACRO, feeds.LABOR) else F.col("entity")
+    entries = manifest.withColumn("name", name).join(files, ["feed", "name"])
+    if feed == feeds.LOANS:
+        entries = entries.where(F.col("prefix") == keys.key_folder("object_key"))
+    return entries.withColumn("missing", F.lit(False))
+
+
 def _expect(
     manifest: DataFrame,
     feed: str,
     facts: DataFrame,
-    run_dates: Sequence[date],
+    run_dates: RunDates,
     as_of: date | None = None,
 ) -> DataFrame:
     """Each of the feed's entries on each run date, with the facts about its file, if any."""
+    if run_dates is None:
+        return _entries_of(manifest, feed, facts)
     days = F.lit(list(run_dates)).cast("array<date>")
     return (
         manifest.where(F.col("feed") == feed)
@@ -121,9 +140,11 @@ def _has_items() -> Rule:
     return empty, "no observations in payload"
 
 
-def check_macro(files: DataFrame, manifest: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def check_macro(files: DataFrame, manifest: DataFrame, run_dates: RunDates) -> DataFrame:
     """Verdicts on the macro entries: present, valid JSON, not empty, the right series, fresh."""
-    payloads = json_bodies.read_json_bodies(_bodies(files, feeds.MACRO, run_dates), MACRO_SNAPSHOT)
+    bodies = _bodies(files, feeds.MACRO, run_dates)
+    bodies = bodies.withColumn("body", json_bodies.without_bom("body"))
+    payloads = json_bodies.read_json_bodies(bodies, MACRO_SNAPSHOT)
     dates = F.col("observations.date")
     latest = iso_date(F.array_max(dates), ANY_YEAR)
     facts = payloads.select(
@@ -137,10 +158,12 @@ def check_macro(files: DataFrame, manifest: DataFrame, run_dates: Sequence[date]
     return _judge_series(_expect(manifest, feeds.MACRO, facts, run_dates), rules)
 
 
-def check_labor(files: DataFrame, manifest: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def check_labor(files: DataFrame, manifest: DataFrame, run_dates: RunDates) -> DataFrame:
     """Verdicts on the labor entries. Only months count for freshness, but all items for size."""
-    payloads = json_bodies.read_json_bodies(_bodies(files, feeds.LABOR, run_dates), LABOR_SNAPSHOT)
-    months = F.transform("data", lambda item: period_date(item.year, item.period, ANY_YEAR))
+    body = json_bodies.with_nulls_as_empty(json_bodies.without_bom("body"), "year")
+    bodies = _bodies(files, feeds.LABOR, run_dates).withColumn("body", body)
+    payloads = json_bodies.read_json_bodies(bodies, LABOR_SNAPSHOT)
+    months = F.transform("data", lambda item: claimed_month(item.year, item.period))
     facts = payloads.select(
         "object_key",
         "shape",
@@ -158,7 +181,7 @@ def check_labor(files: DataFrame, manifest: DataFrame, run_dates: Sequence[date]
     return _judge_series(_expect(manifest, feeds.LABOR, facts, run_dates), rules)
 
 
-def check_formation(files: DataFrame, manifest: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def check_formation(files: DataFrame, manifest: DataFrame, run_dates: RunDates) -> DataFrame:
     """Verdicts on the formation entries: present, not tiny, parsable, and with enough rows."""
     text = csv_bodies.decoded("body")
     facts = _bodies(files, feeds.FORMATION, run_dates).select(
@@ -225,10 +248,11 @@ def _loan_checks() -> Column:
 
 
 def check_loans(
-    outlines: DataFrame, manifest: DataFrame, run_dates: Sequence[date], as_of: date
+    outlines: DataFrame, manifest: DataFrame, run_dates: RunDates, as_of: date | None
 ) -> DataFrame:
     """Verdicts on the loan entries, each with the list of ``checks`` that led to it."""
-    pulled = _pulled_on(outlines, run_dates, f"_asof_{as_of:%y%m%d}_pulled_%Y%m%d.csv")
+    vintage = f"_asof_{as_of:%y%m%d}" if as_of else ""
+    pulled = _pulled_on(outlines, run_dates, f"{vintage}_pulled_%Y%m%d.csv")
     facts = measure_loan_files(pulled).drop("header").withColumnRenamed("missing", "lacking")
     entries = _expect(manifest, feeds.LOANS, facts, run_dates, as_of)
     complaints = F.filter("checks", lambda check: ~check.passed)["message"]
@@ -250,20 +274,26 @@ def tally_checks(loan_verdicts: DataFrame) -> DataFrame:
     )
 
 
+def _first_complaint(loan_verdicts: DataFrame) -> DataFrame:
+    complaints = F.filter("checks", lambda check: ~check.passed)["message"]
+    message = F.coalesce(F.get(complaints, 0), F.lit("OK"))
+    return loan_verdicts.withColumn("message", message).drop("checks")
+
+
 def check_all_feeds(
     files: DataFrame,
     outlines: DataFrame,
     manifest: DataFrame,
-    run_dates: Sequence[date],
-    as_of: date,
+    run_dates: RunDates,
+    as_of: date | None,
 ) -> DataFrame:
-    """The verdicts on the entries of all four feeds."""
+    """The verdicts on the entries of all four feeds, each with its first complaint."""
     return union_all(
         [
             check_macro(files, manifest, run_dates),
             check_labor(files, manifest, run_dates),
             check_formation(files, manifest, run_dates),
-            check_loans(outlines, manifest, run_dates, as_of).drop("checks"),
+            _first_complaint(check_loans(outlines, manifest, run_dates, as_of)),
         ]
     )
 
@@ -299,7 +329,7 @@ def failure_streaks(verdicts: DataFrame) -> DataFrame:
     return entries.where(F.col("failed_days") > 0)
 
 
-def passing_files(files: DataFrame, verdicts: DataFrame, run_date: date) -> DataFrame:
-    """The files that passed on a run date."""
+def passing_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The files that passed. Only keys meet the verdicts, and the few others are then taken out."""
     passed = verdicts.where("passed").select("object_key")
-    return pulled_on(files, run_date).join(passed, "object_key", "left_semi")
+    return without_keys(files, files.select("object_key").join(passed, "object_key", "left_anti"))

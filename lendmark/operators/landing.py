@@ -1,7 +1,7 @@
 """Decide what the extractors' responses put into the snapshot store, and under which keys.
 
-Outcomes are worked out on a few small columns. Bodies are fetched again only for the responses
-that land, so no body is sorted or takes part in a contest for a key.
+Outcomes are worked out on a few small columns. The responses are then scanned again without the few
+that do not land, so no body is shuffled or takes part in a contest for a key.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,15 @@ from lendmark.functions import keys
 from lendmark.functions.numbers import or_zero, total
 from lendmark.functions.periods import hour_start
 from lendmark.operators.ranking import latest_per_key
-from lendmark.scaling import checkpoint, join_summary, spread
-from lendmark.sources.json_bodies import is_object, json_string, read_json_bodies, with_json_field
+from lendmark.scaling import checkpoint, join_summary, spread, without_keys
+from lendmark.sources.json_bodies import (
+    is_object,
+    json_string,
+    plain_text,
+    read_json_bodies,
+    verbatim_json,
+    with_json_field,
+)
 from lendmark.sources.schemas import LABOR_RESPONSE, MACRO_ITEMS
 
 LANDED = "landed"
@@ -43,10 +50,21 @@ def _settle_keys(attempts: DataFrame) -> DataFrame:
     return attempts.join(winners, "response_id", "left").withColumn("outcome", outcome).drop("won")
 
 
-def landed_responses(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The responses that land, each with its object_key and landed_at."""
-    landed = outcomes.where(F.col("outcome") == LANDED).select("response_id", "object_key")
-    return responses.join(landed, "response_id").withColumnRenamed("received_at", "landed_at")
+def _snapshot_key(feed: str) -> Column:
+    if feed == feeds.LOANS:
+        folder, extension = keys.loan_folder("entity"), keys.loan_extension("entity")
+        return keys.loan_key(folder, "entity", "as_of", "received_at", extension)
+    if feed == feeds.FORMATION:
+        return keys.formation_key("entity", "received_at")
+    return keys.series_key(feed, "entity", "received_at")
+
+
+def landed_responses(responses: DataFrame, feed: str, outcomes: DataFrame) -> DataFrame:
+    """The feed's responses that land, each with its object_key and landed_at."""
+    answered = responses.where((F.col("feed") == feed) & ~_download_failed())
+    losers = outcomes.where(F.col("outcome") != LANDED).select("response_id")
+    landed = without_keys(answered, losers).withColumn("object_key", _snapshot_key(feed))
+    return landed.withColumnRenamed("received_at", "landed_at")
 
 
 def macro_outcomes(responses: DataFrame) -> DataFrame:
@@ -69,7 +87,7 @@ def macro_outcomes(responses: DataFrame) -> DataFrame:
     judged = join_summary(attempts, stops, ["run_id"]).withColumns(
         {
             "outcome": F.when(attempt == stop, FAILED).when(attempt > stop, SKIPPED),
-            "object_key": F.when(stored, keys.series_key(feeds.MACRO, "entity", "received_at")),
+            "object_key": F.when(stored, _snapshot_key(feeds.MACRO)),
             "n_observations": F.when(stored, F.col("n_observations")),
         }
     )
@@ -80,17 +98,12 @@ def macro_outcomes(responses: DataFrame) -> DataFrame:
 
 def macro_snapshots(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The macro responses that land. The API does not echo the series id, so it is added."""
-    landed = landed_responses(responses.where(F.col("feed") == feeds.MACRO), outcomes)
+    landed = landed_responses(responses, feeds.MACRO, outcomes)
     return landed.withColumn("body", with_json_field("body", "series_id", "entity"))
 
 
 def download_outcomes(responses: DataFrame, feed: str) -> DataFrame:
     """What becomes of each download of the formation or loans feed; a failure stops no other."""
-    if feed == feeds.LOANS:
-        folder, extension = keys.loan_folder("entity"), keys.loan_extension("entity")
-        key = keys.loan_key(folder, "entity", "as_of", "received_at", extension)
-    else:
-        key = keys.formation_key("entity", "received_at")
     failed, body = _download_failed(), F.coalesce("body", F.lit(b""))
     attempts = checkpoint(
         responses.where(F.col("feed") == feed).select(
@@ -99,7 +112,7 @@ def download_outcomes(responses: DataFrame, feed: str) -> DataFrame:
             "entity",
             "received_at",
             F.when(failed, FAILED).alias("outcome"),
-            F.when(~failed, key).alias("object_key"),
+            F.when(~failed, _snapshot_key(feed)).alias("object_key"),
             F.when(~failed, F.length(body)).cast("bigint").alias("n_bytes"),
             F.when(~failed, F.sha2(body, 256)).alias("sha256"),
         )
@@ -151,17 +164,18 @@ def labor_batches(responses: DataFrame) -> DataFrame:
     """
     labor = responses.where(F.col("feed") == feeds.LABOR)
     labor = labor.select("response_id", "received_at", "http_status", "body")
-    refusal = F.coalesce(F.array_join("message", "; "), F.lit(""))
+    messages = F.transform("message", plain_text)
+    refusal = F.coalesce(F.array_join(messages, "; "), F.lit(""))
     error = (
         F.when(~_answered(), "request failed")
         .when(~is_object(), "invalid body")
         .when(~F.col("status").eqNullSafe(feeds.LABOR_SUCCESS), refusal)
     )
-    return read_json_bodies(spread(labor, "response_id"), LABOR_RESPONSE).select(
+    return read_json_bodies(spread(labor, "response_id"), LABOR_RESPONSE, verbatim="data").select(
         "response_id",
         "received_at",
         error.alias("error"),
-        F.when(error.isNull(), F.col("message")).alias("warnings"),
+        F.when(error.isNull(), messages).alias("warnings"),
         F.when(error.isNull(), F.col("Results.series")).alias("series"),
     )
 
@@ -192,9 +206,7 @@ def labor_snapshots(batches: DataFrame, manifest: DataFrame) -> DataFrame:
         .withColumn("object_key", keys.series_key(feeds.LABOR, "series_id", "received_at"))
     )
     clock = F.replace(F.col("received_at").cast("string"), F.lit(" "), F.lit("T"))
-    data, n_items = F.coalesce("data", F.lit("[]")), F.json_array_length("data")
-    # The reader drops the quotes of a text that stands in place of the list.
-    data = F.when(F.json_array_length(data).isNull(), json_string(data)).otherwise(data)
+    data = F.coalesce(verbatim_json("data"), F.lit("[]"))
     template = '{"series_id": %s, "extracted_at": "%s+00:00", "data": %s}'
     body = F.format_string(template, json_string("series_id"), clock, data)
     return latest_per_key(delivered, ["object_key"], [*_RECENCY, "position"]).select(
@@ -202,7 +214,7 @@ def labor_snapshots(batches: DataFrame, manifest: DataFrame) -> DataFrame:
         "series_id",
         "response_id",
         F.col("received_at").alias("extracted_at"),
-        or_zero(n_items).cast("bigint").alias("n_items"),
+        or_zero(F.json_array_length("data")).cast("bigint").alias("n_items"),
         body.cast("binary").alias("body"),
     )
 

@@ -14,7 +14,7 @@ from lendmark.functions import texts
 from lendmark.functions.keys import key_pull_date
 from lendmark.functions.parsing import empty_to_null, parse_count, period_date, utc_time
 from lendmark.operators.snapshots import with_key_parts
-from lendmark.scaling import spread, with_columns_once
+from lendmark.scaling import spread, union_all, with_columns_once
 from lendmark.sources.csv_bodies import explode_records, read_csv_blocks
 from lendmark.sources.json_bodies import INVALID, read_json_bodies
 from lendmark.sources.schemas import LABOR_SNAPSHOT, MACRO_SNAPSHOT
@@ -166,38 +166,58 @@ RAW_LAYOUTS = {
 }
 
 
-def melt_wide_files(files: DataFrame, states: DataFrame) -> DataFrame:
-    """Turn formation files with one column per state into a row per record and state.
-
-    The states differ from file to file, so ``unpivot`` cannot do this. ``states`` is the fixed
-    lookup of two-letter codes, small enough to be compared with each header as one array.
-    """
-    header = F.col("header")
-    geographies = F.slice(header, 3, F.size(header))
+def _is_wide(header: Column, states: DataFrame) -> Column:
+    """``states`` is the fixed lookup of two-letter codes, small enough to be one array."""
     known_states = states.agg(F.collect_set("state")).scalar()
-    wide = read_csv_blocks(files, strict=True).where(
+    return (
         (F.slice(header, 1, 2) == F.lit(["year", "week"]))
         & (F.size(header) > 2)
-        & (F.size(F.array_except(geographies, known_states)) == 0)
+        & (F.size(F.array_except(F.slice(header, 3, F.size(header)), known_states)) == 0)
     )
+
+
+def _wide_cells(files: DataFrame, states: DataFrame) -> DataFrame:
+    """A row per record and state of the wide files; a ragged record gives one without a state."""
+    header = F.col("header")
+    wide = read_csv_blocks(files, strict=True).where(_is_wide(header, states))
     columns = F.transform(
-        F.array_distinct(geographies),
+        F.array_distinct(F.slice(header, 3, F.size(header))),
         lambda state: F.struct(
             state.alias("state"), (F.array_position(header, state) - 1).cast("int").alias("at")
         ),
     )
     records = explode_records(wide.withColumn("columns", columns))
-    weeks = records.where((F.col("record_no") > 0) & ~F.col("ragged")).withColumns(
+    weeks = records.where(F.col("record_no") > 0).withColumns(
         {
             "week_year": parse_count(F.get("fields", 0), 4),
             "week_no": parse_count(F.get("fields", 1), 4),
         }
     )
-    return weeks.select("*", F.inline("columns")).select(
-        "object_key",
-        "record_no",
-        "state",
-        "week_year",
-        "week_no",
-        parse_count(F.get("fields", "at"), 12).alias("applications"),
+    cells = weeks.select("*", F.inline_outer(F.when(~F.col("ragged"), F.col("columns"))))
+    return cells.withColumn("applications", F.get("fields", "at"))
+
+
+def melt_wide_files(files: DataFrame, states: DataFrame) -> DataFrame:
+    """Turn formation files with one column per state into a row per record and state.
+
+    The states differ from file to file, so ``unpivot`` cannot do this.
+    """
+    cells = _wide_cells(files, states).where(~F.col("ragged"))
+    count = parse_count("applications", 12).alias("applications")
+    return cells.select("object_key", "record_no", "state", "week_year", "week_no", count)
+
+
+def read_weekly_files(files: DataFrame, states: DataFrame) -> DataFrame:
+    """Long and wide formation files alike, with typed weeks; what is refused has a ``problem``."""
+    is_wide_file = F.isnull("record_no") & _is_wide(F.col("raw_fields"), states).eqNullSafe(True)
+    week = {"week_year": parse_count("year_text", 4), "week_no": parse_count("week_text", 4)}
+    long = read_formation_files(files).where(~is_wide_file).withColumns(week)
+    ragged = F.col("ragged")
+    wide = with_key_parts(_wide_cells(files, states), feeds.FORMATION).select(
+        *("object_key", "record_no", "pulled", *week, "applications"),
+        F.col("name").alias("stem"),
+        F.col("state").alias("geo"),
+        F.when(ragged, RAGGED).alias("problem"),
+        F.when(ragged, F.col("fields")).alias("raw_fields"),
     )
+    return union_all([long, wide])

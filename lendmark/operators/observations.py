@@ -149,9 +149,9 @@ def merge_pull(stored: DataFrame, pull: DataFrame) -> DataFrame:
     )
 
 
-def series_bucket(n_buckets: int) -> Column:
+def series_bucket(n_buckets: int, series_id: str = "series_id") -> Column:
     """The partition of a stored table in which a series lives, so that merges rewrite few."""
-    return F.pmod(F.xxhash64("series_id"), F.lit(n_buckets)).cast("int")
+    return F.pmod(F.xxhash64(series_id), F.lit(n_buckets)).cast("int")
 
 
 def trailing_years(raw_labor: DataFrame, end_year: int, n_years: int) -> DataFrame:

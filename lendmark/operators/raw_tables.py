@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.functions.keys import key_program, key_pull_date
-from lendmark.functions.parsing import loan_date, parse_count
+from lendmark.functions.parsing import loan_date
 from lendmark.operators import loading
 from lendmark.operators.formation import WEEK
-from lendmark.operators.snapshots import with_key_parts
-from lendmark.scaling import union_all
+from lendmark.operators.ranking import latest_per_key
+from lendmark.sources.json_bodies import without_bom
 from lendmark.sources.schemas import LABOR_SNAPSHOT, MACRO_SNAPSHOT
 
 _SNAPSHOTS = {feeds.MACRO: MACRO_SNAPSHOT, feeds.LABOR: LABOR_SNAPSHOT}
 
 
 def series_payloads(files: DataFrame, feed: str) -> DataFrame:
-    """One payload per macro or labor snapshot."""
+    """One payload per macro or labor snapshot. A byte order mark is forgiven, as by the checks."""
     origin = {"payload_id": F.xxhash64("object_key"), "pulled": key_pull_date("object_key")}
-    return loading.read_snapshots(files, _SNAPSHOTS[feed]).withColumns(origin)
+    bodies = files.withColumn("body", without_bom("body"))
+    return loading.read_snapshots(bodies, _SNAPSHOTS[feed]).withColumns(origin)
 
 
 def loan_rows(records: DataFrame) -> DataFrame:
@@ -35,39 +36,37 @@ def loan_rows(records: DataFrame) -> DataFrame:
     return sound.withColumns({"source": key_program("object_key"), "row_id": row_id})
 
 
-def _of_stems(files: DataFrame, *stems: str) -> DataFrame:
-    named = with_key_parts(files, feeds.FORMATION)
-    return named.where(F.col("name").isin(*stems)).select(*files.columns)
-
-
-def _weekly_records(files: DataFrame) -> DataFrame:
-    week = {"week_year": parse_count("year_text", 4), "week_no": parse_count("week_text", 4)}
-    return loading.read_formation_files(files).where(F.isnull("problem")).withColumns(week)
-
-
-def formation_counts(files: DataFrame, states: DataFrame) -> DataFrame:
-    """The weekly counts of the national, regional and state files; the last may be wide."""
-    level = F.coalesce(
-        *[F.when(F.col("stem") == stem, name) for name, stem in feeds.FORMATION_STEMS.items()]
-    )
-    long = _weekly_records(_of_stems(files, *feeds.FORMATION_STEMS.values())).withColumns(
-        {"geo_level": level, "geo": F.when(level == "us", "US").otherwise(F.col("geo"))}
-    )
-    wide = loading.melt_wide_files(_of_stems(files, feeds.FORMATION_STEMS["state"]), states).select(
-        F.lit("state").alias("geo_level"),
-        F.col("state").alias("geo"),
-        *WEEK,
-        F.col("applications").cast("string"),
-        key_pull_date("object_key").alias("pulled"),
-    )
-    return union_all([long, wide])
-
-
-def week_dates(files: DataFrame) -> DataFrame:
-    """One row per week that the date lookup dates."""
-    return (
-        _weekly_records(_of_stems(files, feeds.WEEK_DATES_STEM))
-        .groupBy(*WEEK)
-        .agg(*[F.max(loan_date(name)).alias(name) for name in ("start_date", "end_date")])
-        .dropna()
-    )
+def _sound_with_level(weekly: DataFrame) -> DataFrame:
+    levels = [F.when(F.col("stem") == stem, name) for name, stem in feeds.FORMATION_STEMS.items()]
+    return weekly.where(F.isnull("problem")).withColumn("geo_level", F.coalesce(*levels))
+
+
+def formation_counts(weekly: DataFrame) -> DataFrame:
+    """The weekly counts of all businesses, from the national, regional and state files."""
+    geo = F.when(F.col("geo_level") == "us", "US").otherwise(F.col("geo"))
+    return _sound_with_level(weekly).where(F.isnotnull("geo_level")).withColumn("geo", geo)
+
+
+def counts_by_stem(weekly: DataFrame) -> DataFrame:
+    """The weekly counts of every other file, such as those of single industries."""
+    is_other = F.isnull("geo_level") & (F.col("stem") != feeds.WEEK_DATES_STEM)
+    return _sound_with_level(weekly).where(is_other)
+
+
+def with_week_dates(weekly: DataFrame) -> DataFrame:
+    """Type the date lookup's days; a record of it that dates no week gets a ``problem``."""
+    dated = weekly.withColumns({name: loan_date(name) for name in ("start_date", "end_date")})
+    lacking = F.expr(" OR ".join(f"{name} IS NULL" for name in (*WEEK, "start_date", "end_date")))
+    undated = F.when((F.col("stem") == feeds.WEEK_DATES_STEM) & lacking, "undated_week")
+    return dated.withColumn("problem", F.coalesce("problem", undated))
+
+
+def week_dates(weekly: DataFrame) -> DataFrame:
+    """The sound records of the date lookup."""
+    sound = weekly.where(F.isnull("problem") & (F.col("stem") == feeds.WEEK_DATES_STEM))
+    return sound.select(*WEEK, "start_date", "end_date", "pulled")
+
+
+def newest_week_dates(lookups: DataFrame) -> DataFrame:
+    """One row per week, from the latest pull that dates it."""
+    return latest_per_key(lookups, WEEK, ["pulled", "end_date", "start_date"])

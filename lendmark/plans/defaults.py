@@ -17,8 +17,5 @@ BACKFILL_END = date(2026, 5, 6)
 
 QUARTER_ENDS = (date(2025, 12, 31), date(2026, 3, 31))
 
-# Partitions per feed of the stored observation tables; it stays the same for a table's whole life.
-SERIES_BUCKETS = 8
-
 # The warehouse's folder for new input tables, unless a job is told to extend another.
 TARGET = "tables"

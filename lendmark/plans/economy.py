@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmark import feeds
-from lendmark.operators import demand, macro, pricing
+from lendmark.operators import conditions, demand, macro, pricing
 from lendmark.operators.constraints import NotNull, Unique, enforce
 from lendmark.plans.inputs import Inputs
 from lendmark.plans.registry import job
 from lendmark.scaling import checkpoint
 from lendmark.sources.warehouse import Warehouse
 
+LENDING_CONDITIONS = "marts/lending_conditions"
 STATE_QUARTERS = "marts/state_quarters"
 STATE_QUARTER_RULES = (
     NotNull("state_not_null", "state"),
@@ -113,3 +114,14 @@ def state_quarter_mart(
     mart = checkpoint(demand.state_quarters(inputs.loans(), inputs.weeks(), observations, states))
     enforce(mart, STATE_QUARTER_RULES, STATE_QUARTERS)
     return Warehouse(spark, warehouse).write(STATE_QUARTERS, mart)
+
+
+@job()
+def lending_conditions_mart(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Publish each sector's quarterly lending beside credit, output and labor conditions."""
+    inputs = Inputs(spark, data_dir, staged=staged)
+    observations = inputs.observations_of(conditions.SERIES.values())
+    mart = conditions.lending_conditions(inputs.loans(), observations)
+    return Warehouse(spark, warehouse).write(LENDING_CONDITIONS, mart)

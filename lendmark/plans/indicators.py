@@ -6,11 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmark import feeds
-from lendmark.operators import formation, observations, series
-from lendmark.plans import defaults
+from lendmark.operators import file_checks, formation, industry_formation, observations, series
+from lendmark.plans import defaults, reports
 from lendmark.plans.inputs import SERIES_TABLES, Inputs
 from lendmark.plans.registry import job
-from lendmark.scaling import union_all
+from lendmark.scaling import union_all, write_through
+from lendmark.sources.warehouse import Warehouse
+
+INDUSTRY_WEEKS = "staged/industry_formation"
+INDUSTRY_REJECTS = "staged/industry_formation_rejects"
+INDUSTRY_VERDICTS = "quality/industry_files"
+INDUSTRY_QUARTERS = "marts/industry_formation"
 
 
 @job()
@@ -94,3 +100,39 @@ def formation_seasonal_adjustment(
 ) -> DataFrame:
     """Seasonally adjust the weekly formation counts, which are published only unadjusted."""
     return formation.seasonally_adjust(Inputs(spark, data_dir, staged=staged).weeks())
+
+
+@job(report=reports.table_rows("refused", INDUSTRY_VERDICTS, "run_date", "ord", where="NOT passed"))
+def stage_industry_formation(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Publish typed weekly applications by industry and state, from the landed files that pass.
+
+    Each file's verdict is kept, and so is every record that is left out, with its reason.
+    """
+    inputs, house = Inputs(spark, data_dir, store), Warehouse(spark, warehouse)
+    files = industry_formation.industry_files(inputs.landed().files())
+    verdicts = file_checks.check_formation(files, inputs.manifest(), None)
+    passing = file_checks.passing_files(files, house.write(INDUSTRY_VERDICTS, verdicts))
+    records = write_through(industry_formation.read_records(passing, inputs.read("state_regions")))
+    house.write(INDUSTRY_REJECTS, records.where("problem IS NOT NULL"))
+    weeks = industry_formation.clean_weeks(records, inputs.read("formation_weeks"))
+    return house.write(INDUSTRY_WEEKS, weeks)
+
+
+@job()
+def industry_formation_mart(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    staged: str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Publish which industries drive each state's business formation, quarter by quarter."""
+    inputs, house = Inputs(spark, data_dir, staged=staged), Warehouse(spark, warehouse)
+    if inputs.staged:
+        weeks = inputs.staged.read_complete(INDUSTRY_WEEKS)
+    else:
+        weeks = stage_industry_formation(spark, data_dir, store=store, warehouse=house.root)
+    return house.write(INDUSTRY_QUARTERS, industry_formation.by_quarter(weeks, inputs.weeks()))

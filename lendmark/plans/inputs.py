@@ -20,6 +20,11 @@ STAGED_LOANS = "staged/loans"
 STAGED_OBSERVATIONS = "staged/observations"
 STAGED_WEEKS = "staged/formation"
 
+# A merged table is laid out so that a partition starts with about this much.
+SERIES_PER_BUCKET = 16
+SERIES_BUCKET_RANGE = (8, 8192)
+LOAN_ROWS_PER_BUCKET = 100_000_000
+
 
 class Inputs(Tables):
     """Types the raw tables on the fly, reading only the raw columns that a job uses.
@@ -50,6 +55,16 @@ class Inputs(Tables):
         """The typed loans with some raw columns that the staged table does not keep."""
         return clean_loans(current_rows(self.raw_loans()), raw_columns)
 
+    def loan_buckets(self) -> int:
+        """Into how many buckets each fiscal year of a new table of these loans should be split."""
+        return self.raw_loans().count() // LOAN_ROWS_PER_BUCKET + 1
+
+    def series_buckets(self) -> int:
+        """Into how many buckets a new table of these series should be split."""
+        ids = union_all(self.read(name).select("series_id") for name in SERIES_TABLES.values())
+        least, most = SERIES_BUCKET_RANGE
+        return min(max(ids.distinct().count() // SERIES_PER_BUCKET, least), most)
+
     def payloads(self, feed: str) -> DataFrame:
         """A series feed's raw payloads, spread over the cores for unnesting."""
         return spread(self.read(SERIES_TABLES[feed]), "payload_id")

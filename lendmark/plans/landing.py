@@ -7,6 +7,8 @@ vintages stay. With ``runs``, only the responses of those extractor runs are rea
 """
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions.numbers import size_mb
 from lendmark.operators import landing
-from lendmark.plans import defaults, reports
+from lendmark.plans import defaults, quality, reports
 from lendmark.plans.registry import Report, job
-from lendmark.scaling import checkpoint, together
+from lendmark.scaling import checkpoint, together, union_all
 from lendmark.sources.tables import Landed, Tables
 from lendmark.sources.warehouse import Warehouse
 
@@ -24,6 +26,10 @@ LABOR_MESSAGES = "landing/labor_messages"
 LABOR_MISSING = "landing/labor_missing"
 
 _ANY_FAILED = f"outcome = '{landing.FAILED}'"
+_REFUSED = "severity = 'error'"
+
+# The feeds in which a response is one snapshot and has one outcome.
+_ONE_PER_RESPONSE = (feeds.MACRO, feeds.FORMATION, feeds.LOANS)
 
 
 def _responses(spark: SparkSession, data_dir: str, runs: Sequence[int] = ()) -> DataFrame:
@@ -31,18 +37,23 @@ def _responses(spark: SparkSession, data_dir: str, runs: Sequence[int] = ()) ->
     return responses.where(F.col("run_id").isin(*runs)) if runs else responses
 
 
-def _destination(house: Warehouse, target: str | None, store: str | None) -> Landed:
-    return Tables(house.spark, target or house.path(defaults.TARGET), store).landed()
+def _destination(
+    house: Warehouse, target: str | None, store: str | None, pulled: Sequence[date] = ()
+) -> Landed:
+    return Tables(house.spark, target or house.path(defaults.TARGET), store).landed(pulled)
 
 
 def _outcomes_table(feed: str) -> str:
     return f"landing/{feed}_outcomes"
 
 
+def _failure_report(feed: str) -> Report:
+    """The failed attempts in the order in which they were made."""
+    return reports.table_rows("failed", _outcomes_table(feed), "response_id", where=_ANY_FAILED)
+
+
 def _outcome_report(feed: str) -> Report:
-    """The failed attempts in the order in which they were made, then the count of each outcome."""
-    failed = reports.table_rows("failed", _outcomes_table(feed), "response_id", where=_ANY_FAILED)
-    return reports.combined(failed, reports.counts_by("outcome"))
+    return reports.combined(_failure_report(feed), reports.counts_by("outcome"))
 
 
 @job(fails_when=_ANY_FAILED, report=_outcome_report(feeds.MACRO))
@@ -97,9 +108,8 @@ def land_labor_series(
 def _land_downloads(
     responses: DataFrame, feed: str, house: Warehouse, destination: Landed
 ) -> DataFrame:
-    downloads = responses.where(F.col("feed") == feed)
-    outcomes = house.write(_outcomes_table(feed), landing.download_outcomes(downloads, feed))
-    destination.put(landing.landed_responses(downloads, outcomes))
+    outcomes = house.write(_outcomes_table(feed), landing.download_outcomes(responses, feed))
+    destination.put(landing.landed_responses(responses, feed, outcomes))
     return outcomes
 
 
@@ -135,6 +145,66 @@ def land_loan_files(
     return outcomes.select("response_id", "outcome", "object_key", size, "sha256", "run_ok")
 
 
+def _recorded_snapshots(
+    responses: DataFrame, manifest: DataFrame, house: Warehouse, feed: str
+) -> DataFrame:
+    """Record what becomes of a feed's responses, and return the snapshots that land."""
+    if feed == feeds.LABOR:
+        batches = checkpoint(landing.labor_batches(responses))
+        house.write(LABOR_MESSAGES, landing.labor_messages(batches))
+        snapshots = checkpoint(landing.labor_snapshots(batches, manifest))
+        snapshots = snapshots.withColumnRenamed("extracted_at", "landed_at")
+    elif feed == feeds.MACRO:
+        outcomes = house.write(_outcomes_table(feed), landing.macro_outcomes(responses))
+        snapshots = landing.macro_snapshots(responses, outcomes)
+    else:
+        outcomes = house.write(_outcomes_table(feed), landing.download_outcomes(responses, feed))
+        snapshots = landing.landed_responses(responses, feed, outcomes)
+    return snapshots.select("response_id", "object_key", "landed_at", "body")
+
+
+def _a_download_failed(_: DataFrame, house: Warehouse) -> bool:
+    failures = [house.read(_outcomes_table(feed)).where(_ANY_FAILED) for feed in _ONE_PER_RESPONSE]
+    return not union_all([*failures, house.read(LABOR_MESSAGES).where(_REFUSED)]).isEmpty()
+
+
+@job(
+    fails_when="NOT passed",
+    fails_if=_a_download_failed,
+    report=reports.combined(
+        *map(_failure_report, _ONE_PER_RESPONSE),
+        reports.table_rows("message", LABOR_MESSAGES, "response_id", "position"),
+        reports.counts_by("run_date", "feed", "passed"),
+    ),
+)
+def land_and_check_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = defaults.LOAN_AS_OF,
+    runs: Sequence[int] = (),
+    target: str | None = None,
+    store: str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Land all four feeds, check the stored snapshots, and trace each verdict to its response.
+
+    Every day on which a response was received is checked, and its verdicts are kept under that day.
+    """
+    responses, house = _responses(spark, data_dir, runs), Warehouse(spark, warehouse)
+    manifest = Tables(spark, data_dir).manifest()
+    record = partial(_recorded_snapshots, responses, manifest, house)
+    snapshots = union_all(together(spark, *[partial(record, feed) for feed in feeds.FEEDS]))
+    _destination(house, target, store).put(snapshots)
+
+    days = sorted(day for (day,) in responses.select(F.to_date("received_at")).distinct().collect())
+    if days:
+        quality.record_verdicts(_destination(house, target, store, days), manifest, house, days, as_of)
+    verdicts = quality.stored_verdicts(house).where(F.col("run_date").isin(days))
+    traced = verdicts.join(snapshots.select("object_key", "response_id"), "object_key", "left")
+    return traced.select("run_date", "entity", "feed", "response_id", "passed", "message")
+
+
 @job()
 def labor_response_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every error and warning of the labor batches, so that no truncation goes unseen."""

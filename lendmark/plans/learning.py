@@ -45,13 +45,15 @@ def chargeoff_risk_model(
     data_dir: str,
     *,
     last_training_year: int = 2014,
+    category_slots: int | None = None,
     model: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Learn from the resolved loans of earlier fiscal years, and score all later loans.
 
     The fitted model and its quality on the later years are kept in the warehouse. Give the path of
-    a saved one as ``model`` to score without fitting.
+    a saved one as ``model`` to score without fitting. Lenders and other categories are hashed into
+    ``category_slots`` weights, by default many more than there are categories.
     """
     inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     observations = inputs.observations_of(reading.series for reading in macro.ECONOMY)
@@ -61,7 +63,7 @@ def chargeoff_risk_model(
     if model:
         fitted = PipelineModel.load(model)
     else:
-        fitted = chargeoff.fit_risk_model(facts.where(is_earlier))
+        fitted = chargeoff.fit_risk_model(facts.where(is_earlier), category_slots)
         fitted.write().overwrite().save(house.path(RISK_MODEL))
     scores = checkpoint(chargeoff.score_loans(fitted, facts.where(~is_earlier)))
     house.write(RISK_QUALITY, chargeoff.risk_quality(scores))

@@ -128,6 +128,16 @@ def county_industry_penetration(
     return counties.penetration(inputs.loans(), *lookups)
 
 
+@job()
+def lending_per_payroll(
+    spark: SparkSession, data_dir: str, *, staged: str | None = None
+) -> DataFrame:
+    """Measure lending per payroll dollar by sector in every county, metro and state."""
+    inputs = Inputs(spark, data_dir, staged=staged)
+    lookups = inputs.read("county_metros"), inputs.read("county_patterns")
+    return counties.lending_per_payroll(inputs.loans(), *lookups)
+
+
 @job()
 def county_lending_inequality(
     spark: SparkSession, data_dir: str, *, staged: str | None = None

@@ -1,18 +1,23 @@
-"""Jobs that check the landed files before anything is loaded from them."""
+"""Jobs that check the landed files before anything is loaded from them.
+
+Given a warehouse, the check of a single feed keeps its whole report in ``quality/reports/{feed}``.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmark import feeds
 from lendmark.operators import arrivals, file_checks, snapshots
 from lendmark.plans import reports
 from lendmark.plans.defaults import BACKFILL_END, BACKFILL_START, LOAN_AS_OF, RUN_DATE
 from lendmark.plans.registry import job
-from lendmark.scaling import row_per_value
-from lendmark.sources.tables import Tables
+from lendmark.scaling import checkpoint, row_per_value
+from lendmark.sources.tables import Landed, Tables
 from lendmark.sources.warehouse import Warehouse
 
+REPORTS = "quality/reports"
 VERDICTS = "quality/verdicts"
 SUMMARIES = "quality/summaries"
 CHECKED_DATES = "quality/checked_dates"
@@ -22,37 +27,59 @@ def _in_manifest_order(verdicts: DataFrame, *details: str) -> DataFrame:
     return verdicts.select("entity", "ord", *details, "passed", "message").orderBy("ord", "entity")
 
 
-@job(fails_when="NOT passed", report=reports.entry_verdicts)
+def _kept(verdicts: DataFrame, feed: str, warehouse: str | None) -> DataFrame:
+    if warehouse is None:
+        return verdicts
+    house = Warehouse(verdicts.sparkSession, warehouse)
+    return house.write(f"{REPORTS}/{feed}", checkpoint(verdicts).orderBy("ord", "entity"))
+
+
+@job(fails_when="NOT passed", report=reports.verdicts(f"{REPORTS}/{feeds.MACRO}", "entries"))
 def check_macro_series(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    store: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Check that each expected macro series landed on the run date, is well-formed and is fresh."""
     tables = Tables(spark, data_dir, store)
     files = tables.landed([run_date]).files()
     verdicts = file_checks.check_macro(files, tables.manifest(), [run_date])
-    return _in_manifest_order(verdicts)
+    return _in_manifest_order(_kept(verdicts, feeds.MACRO, warehouse))
 
 
-@job(fails_when="NOT passed", report=reports.entry_verdicts)
+@job(fails_when="NOT passed", report=reports.verdicts(f"{REPORTS}/{feeds.LABOR}", "entries"))
 def check_labor_series(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    store: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Check that each expected labor series landed, is well-formed and has a fresh month."""
     tables = Tables(spark, data_dir, store)
     files = tables.landed([run_date]).files()
     verdicts = file_checks.check_labor(files, tables.manifest(), [run_date])
-    return _in_manifest_order(verdicts)
+    return _in_manifest_order(_kept(verdicts, feeds.LABOR, warehouse))
 
 
-@job(fails_when="NOT passed", report=reports.entry_verdicts)
+@job(fails_when="NOT passed", report=reports.verdicts(f"{REPORTS}/{feeds.FORMATION}", "entries"))
 def check_formation_files(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    store: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Check that each expected formation file landed, parses as CSV and has enough rows."""
     tables = Tables(spark, data_dir, store)
     files = tables.landed([run_date]).files()
     verdicts = file_checks.check_formation(files, tables.manifest(), [run_date])
-    return _in_manifest_order(verdicts, "label")
+    return _in_manifest_order(_kept(verdicts, feeds.FORMATION, warehouse), "label")
 
 
 def _loan_verdicts(tables: Tables, run_date: date, as_of: date) -> DataFrame:
@@ -60,7 +87,7 @@ def _loan_verdicts(tables: Tables, run_date: date, as_of: date) -> DataFrame:
     return file_checks.check_loans(outlines, tables.manifest(), [run_date], as_of)
 
 
-@job(fails_when="NOT file_passed", report=reports.loan_file_verdicts)
+@job(fails_when="NOT file_passed", report=reports.verdicts(f"{REPORTS}/{feeds.LOANS}", "files"))
 def check_loan_files(
     spark: SparkSession,
     data_dir: str,
@@ -68,10 +95,12 @@ def check_loan_files(
     run_date: date = RUN_DATE,
     as_of: date = LOAN_AS_OF,
     store: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Check each expected loan file for presence, size, readability, rows and core columns."""
+    verdicts = _loan_verdicts(Tables(spark, data_dir, store), run_date, as_of)
     return (
-        _loan_verdicts(Tables(spark, data_dir, store), run_date, as_of)
+        _kept(verdicts, feeds.LOANS, warehouse)
         .select("*", F.posexplode("checks").alias("step", "check"))
         .orderBy("ord", "entity", "step")
         .select("entity", "check.*", F.col("passed").alias("file_passed"))
@@ -92,19 +121,20 @@ def loan_check_tally(
     return file_checks.tally_checks(verdicts).orderBy("ord", "entity")
 
 
-def _record_verdicts(tables: Tables, house: Warehouse, run_dates: list[date], as_of: date) -> None:
+def record_verdicts(
+    landed: Landed, manifest: DataFrame, house: Warehouse, run_dates: list[date], as_of: date
+) -> None:
     """Replace the stored verdicts of the dates, and only then note the dates as finished."""
-    landed = tables.landed(run_dates)
-    verdicts = file_checks.check_all_feeds(
-        landed.files(), landed.outlines(), tables.manifest(), run_dates, as_of
-    )
+    files, outlines = landed.files(), landed.outlines()
+    verdicts = file_checks.check_all_feeds(files, outlines, manifest, run_dates, as_of)
     days = row_per_value(house.spark, "run_date", run_dates)
     house.replace_partitions(VERDICTS, verdicts, ["run_date"], covering=days)
     house.replace_partitions(CHECKED_DATES, days.withColumn("as_of", F.lit(as_of)), ["run_date"])
 
 
-def _stored_verdicts(house: Warehouse) -> DataFrame:
-    return house.read(VERDICTS, file_checks.VERDICT_SCHEMA).where(F.isnotnull("entity"))
+def stored_verdicts(house: Warehouse) -> DataFrame:
+    """The verdicts of all dates that have been checked."""
+    return house.read(VERDICTS, file_checks.VERDICT_SCHEMA)
 
 
 @job(fails_when="feed = 'all' AND exit_code <> 0", report=reports.all_rows("summary"))
@@ -121,10 +151,10 @@ def daily_check_summary(
 
     The summary and every entry's verdict and message are kept under the run date.
     """
-    house = Warehouse(spark, warehouse)
-    _record_verdicts(Tables(spark, data_dir, store), house, [run_date], as_of)
+    tables, house = Tables(spark, data_dir, store), Warehouse(spark, warehouse)
+    record_verdicts(tables.landed([run_date]), tables.manifest(), house, [run_date], as_of)
     of_the_day = F.col("run_date") == run_date
-    verdicts = _stored_verdicts(house).where(of_the_day)
+    verdicts = stored_verdicts(house).where(of_the_day)
     summary = file_checks.summarize_verdicts(verdicts).withColumn("run_date", F.lit(run_date))
     house.replace_partitions(SUMMARIES, summary, ["run_date"])
     return house.read(SUMMARIES, summary.schema).where(of_the_day).drop("run_date")
@@ -158,9 +188,10 @@ def backfill_checks(
     days = (start + timedelta(offset) for offset in range((end - start).days + 1))
     unfinished = [day for day in days if day not in finished]
     for first in range(0, len(unfinished), days_per_commit):
-        _record_verdicts(tables, house, unfinished[first : first + days_per_commit], as_of)
+        some = unfinished[first : first + days_per_commit]
+        record_verdicts(tables.landed(some), tables.manifest(), house, some, as_of)
 
-    verdicts = _stored_verdicts(house).where(in_range)
+    verdicts = stored_verdicts(house).where(in_range)
     return verdicts.select("run_date", "entity", "feed", "passed", "missing")
 
 

@@ -13,20 +13,24 @@ from lendmark.functions.keys import in_folders, key_program
 from lendmark.functions.parsing import matches
 from lendmark.operators import file_checks, loading, loans, observations, raw_tables
 from lendmark.operators.file_checks import passing_files
+from lendmark.operators.formation import WEEK
 from lendmark.operators.industries import funding_by
+from lendmark.operators.snapshots import pulled_on
 from lendmark.operators.volume import add_up, approval_month, volume_by
 from lendmark.plans import defaults, reports
 from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES, Inputs
 from lendmark.plans.registry import Report, job
 from lendmark.scaling import checkpoint, rows_matching, together, union_all, write_through
 from lendmark.sources.schemas import TABLE_SCHEMAS
-from lendmark.sources.tables import Landed, Tables
+from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 
 FUNDING_MART = "marts/funding"
 LOAN_GATE = "quality/refused_loan_files"
 SERIES_GATE = "quality/refused_series_files"
 PULL_GATE = "quality/refused_files"
+UNLOADED_FILES = "quality/unloaded_files"
+PULL_QUARANTINE = "quarantine/raw_tables"
 DAILY_OBSERVATIONS = "staged/daily_observations"
 MONTHLY_VOLUME = "marts/monthly_volume"
 
@@ -46,29 +50,44 @@ def _refusals(table: str) -> Report:
     return reports.table_rows("refused", table, "feed", "ord")
 
 
-def _raw_rows(
-    landed: Landed, passing: Callable[[DataFrame], DataFrame], states: DataFrame
-) -> dict[str, DataFrame]:
-    """What the passing files add to each raw table."""
-
-    def files(feed: str) -> DataFrame:
-        return passing(landed.files().where(in_folders("object_key", feed)))
-
-    def loan_rows(program: str) -> DataFrame:
-        own = in_folders("object_key", feeds.LOANS) & (key_program("object_key") == program)
-        pieces = landed.csv_pieces(lambda listed: passing(listed.where(own)))
-        return raw_tables.loan_rows(loading.read_loan_files(pieces))
-
-    weekly = checkpoint(files(feeds.FORMATION))
-    return {
-        **{name: loan_rows(program) for program, name in LOAN_TABLES.items()},
-        **{name: raw_tables.series_payloads(files(of), of) for of, name in SERIES_TABLES.items()},
-        "raw_formation": raw_tables.formation_counts(weekly, states),
-        "formation_weeks": raw_tables.week_dates(weekly),
-    }
-
+def _parsed_pull(inputs: Inputs, run_date: date, verdicts: DataFrame) -> dict[str, DataFrame]:
+    """The content of each feed's passing files, parsed once."""
+    landed = inputs.landed([run_date])
 
-@job(report=reports.combined(_refusals(PULL_GATE), reports.all_rows("table")))
+    def passing(feed: str, files: DataFrame) -> DataFrame:
+        return passing_files(pulled_on(files, run_date).where(in_folders("object_key", feed)), verdicts)
+
+    def parse(feed: str) -> DataFrame:
+        if feed == feeds.LOANS:
+            return write_through(loading.read_loan_files(landed.csv_pieces(partial(passing, feed))))
+        files = passing(feed, landed.files())
+        if feed == feeds.FORMATION:
+            weekly = loading.read_weekly_files(files, inputs.read("state_regions"))
+            return write_through(raw_tables.with_week_dates(weekly))
+        return write_through(raw_tables.series_payloads(files, feed))
+
+    return dict(zip(feeds.FEEDS, together(inputs.spark, *[partial(parse, f) for f in feeds.FEEDS])))
+
+
+def _set_aside(
+    house: Warehouse, parsed: dict[str, DataFrame], verdicts: DataFrame, pull: str
+) -> None:
+    """Quarantine the refused records, and list the passing files that gave no row at all."""
+    records = union_all([parsed[feeds.LOANS], parsed[feeds.FORMATION]])
+    refused = records.select("object_key", "record_no", "problem", "raw_fields")
+    house.write(f"{PULL_QUARANTINE}/{pull}", refused.where(F.isnotnull("problem")))
+    loaded = union_all(parsed.values()).where(F.isnull("problem")).select("object_key").distinct()
+    unloaded = verdicts.where("passed").join(loaded, "object_key", "left_anti")
+    house.write(UNLOADED_FILES, unloaded.select("feed", "ord", "entity", "object_key"))
+
+
+@job(
+    report=reports.combined(
+        _refusals(PULL_GATE),
+        reports.table_rows("passed but gave no row", UNLOADED_FILES, "feed", "ord"),
+        reports.all_rows("table"),
+    )
+)
 def extend_raw_tables(
     spark: SparkSession,
     data_dir: str,
@@ -82,8 +101,9 @@ def extend_raw_tables(
     """Add a run date's files that pass their checks to the raw tables, and count each table.
 
     The tables lie in ``target``, by default the folder ``tables`` in the warehouse, under the names
-    by which staging and the marts read them. Running a date again replaces its rows, and a new
-    lookup of week dates replaces the old one.
+    by which staging and the marts read them. Every record of a passing file is either loaded or
+    quarantined. Running a date again replaces its rows, but a loan file replaces only itself, so
+    vintages of one day lie side by side. A week keeps the dates of the latest pull that has it.
     """
     inputs, house = Inputs(spark, data_dir, store), Warehouse(spark, warehouse)
     folder = Warehouse(spark, target or house.path(defaults.TARGET))
@@ -93,18 +113,31 @@ def extend_raw_tables(
     )
     _record_refusals(house, PULL_GATE, verdicts)
 
+    parsed = _parsed_pull(inputs, run_date, verdicts)
+    weekly, loan_rows = parsed[feeds.FORMATION], raw_tables.loan_rows(parsed[feeds.LOANS])
+    added = {
+        **{name: loan_rows.where(F.col("source") == of) for of, name in LOAN_TABLES.items()},
+        **{name: parsed[feed] for feed, name in SERIES_TABLES.items()},
+        "raw_formation": raw_tables.formation_counts(weekly),
+        "raw_formation_by_stem": raw_tables.counts_by_stem(weekly),
+        "formation_weeks": raw_tables.week_dates(weekly),
+    }
+
     def extend(name: str, new: DataFrame) -> DataFrame:
         table, rows = f"{name}.parquet", new.to(StructType.fromDDL(TABLE_SCHEMAS[name]))
-        if "pulled" in rows.columns:
+        if name in LOAN_TABLES.values():
+            files = rows.select("stem", "as_of", "pulled").distinct()
+            folder.replace_rows(table, rows, ["as_of", "pulled"], files)
+        elif "pulled" in rows.columns:
             folder.replace_partitions(table, rows, ["pulled"])
-        elif not (folder.exists(table) and rows.isEmpty()):
-            folder.write(table, rows)
+        else:
+            folder.upsert(table, new, ["week_year"], WEEK, raw_tables.newest_week_dates)
         stored = Tables(spark, folder.root).read(name)
         return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
 
-    passing = partial(passing_files, verdicts=verdicts, run_date=run_date)
-    added = _raw_rows(landed, passing, inputs.read("state_regions"))
-    return union_all(together(spark, *[partial(extend, *table) for table in added.items()]))
+    set_aside = partial(_set_aside, house, parsed, verdicts, f"run_date={run_date}/as_of={as_of}")
+    _, *counts = together(spark, set_aside, *[partial(extend, *table) for table in added.items()])
+    return union_all(counts)
 
 
 def _resumable(house: Warehouse, folder: str, redo: bool) -> Callable[[str, DataFrame], DataFrame]:
@@ -124,7 +157,10 @@ def _resumable(house: Warehouse, folder: str, redo: bool) -> Callable[[str, Data
     return layer
 
 
-@job(report=reports.combined(_refusals(LOAN_GATE), reports.counts_by("program")))
+@job(
+    fails_if=lambda mart, _: mart.isEmpty(),
+    report=reports.combined(_refusals(LOAN_GATE), reports.counts_by("program")),
+)
 def quarterly_loan_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -139,6 +175,7 @@ def quarterly_loan_refresh(
 
     Each layer is kept under ``loan_runs/{as_of}_{run_date}``. A second run goes on from the first
     layer that is unfinished; set ``redo`` after files of the same pull were landed again.
+    A pull without any usable loan leaves the published mart as it is, and fails.
     """
     inputs, house = Inputs(spark, data_dir, store), Warehouse(spark, warehouse)
     layer = _resumable(house, f"loan_runs/{as_of}_{run_date}", redo)
@@ -148,12 +185,13 @@ def quarterly_loan_refresh(
     verdicts = layer("verdicts", checks)
     _record_refusals(house, LOAN_GATE, verdicts)
 
-    passing = landed.csv_pieces(lambda files: passing_files(files, verdicts, run_date))
+    of_the_pull = F.col("object_key").endswith(f"_asof_{as_of:%y%m%d}_pulled_{run_date:%Y%m%d}.csv")
+    passing = landed.csv_pieces(lambda files: passing_files(files.where(of_the_pull), verdicts))
     records = raw_tables.loan_rows(layer("raw", loading.read_loan_files(passing)))
     layer("rejects", loans.rejected_rows(records))
     staged = layer("staged", loans.clean_loans(records))
     mart = funding_by(staged, "program", "fiscal_year", "state", "sector")
-    return house.write(FUNDING_MART, mart)
+    return mart if staged.isEmpty() else house.write(FUNDING_MART, mart)
 
 
 def _checked_pull(inputs: Inputs, house: Warehouse, run_date: date) -> DataFrame:
@@ -165,7 +203,7 @@ def _checked_pull(inputs: Inputs, house: Warehouse, run_date: date) -> DataFrame
     items = []
     for feed in _SERIES_CHECKS:
         of_feed = files.where(in_folders("object_key", feed))
-        passing = passing_files(of_feed, verdicts, run_date)
+        passing = passing_files(pulled_on(of_feed, run_date), verdicts)
         items.append(observations.dated_items(raw_tables.series_payloads(passing, feed), feed))
     return observations.newest_observations(union_all(items))
 
@@ -176,7 +214,7 @@ def daily_series_refresh(
     data_dir: str,
     *,
     run_date: date = defaults.RUN_DATE,
-    buckets: int = defaults.SERIES_BUCKETS,
+    buckets: int | None = None,
     store: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
@@ -186,7 +224,7 @@ def daily_series_refresh(
     what this run date did to each observation.
     """
     inputs, house = Inputs(spark, data_dir, store), Warehouse(spark, warehouse)
-    house.pin_setting(DAILY_OBSERVATIONS, "buckets", buckets)
+    buckets = house.buckets(DAILY_OBSERVATIONS, buckets, inputs.series_buckets)
     partition_by, bucket = ["feed", "bucket"], observations.series_bucket(buckets)
     pull = _checked_pull(inputs, house, run_date)
     pull = pull.withColumns({"action": F.lit("inserted"), "bucket": bucket})

@@ -9,31 +9,35 @@ from lendmark.sources.warehouse import Warehouse
 
 JobFunction = Callable[..., DataFrame]
 Report = Callable[[DataFrame, Warehouse], Iterable[str]]
+FailureTest = Callable[[DataFrame, Warehouse], bool]
 
 
 @dataclass(frozen=True)
 class Job:
-    """A job, the result rows that make its run a failure, and the lines that describe its run."""
+    """A job, what makes its run a failure, and the lines that describe its run."""
 
     run: JobFunction
     fails_when: str | None = None
     report: Report | None = None
+    fails_if: FailureTest | None = None
 
-    def exit_code(self, result: DataFrame) -> int:
-        """1 if a row of the result meets the failure condition, else 0."""
-        return int(self.fails_when is not None and not result.where(self.fails_when).isEmpty())
+    def exit_code(self, result: DataFrame, house: Warehouse) -> int:
+        """1 if a row of the result meets ``fails_when`` or the run meets ``fails_if``, else 0."""
+        if self.fails_when and not result.where(self.fails_when).isEmpty():
+            return 1
+        return int(self.fails_if is not None and self.fails_if(result, house))
 
 
 JOBS: dict[str, Job] = {}
 
 
 def job(
-    fails_when: str | None = None, report: Report | None = None
+    fails_when: str | None = None, report: Report | None = None, fails_if: FailureTest | None = None
 ) -> Callable[[JobFunction], JobFunction]:
     """Offer a function on the command line under its own name. The function is not changed."""
 
     def register(run: JobFunction) -> JobFunction:
-        JOBS[run.__name__] = Job(run, fails_when, report)
+        JOBS[run.__name__] = Job(run, fails_when, report, fails_if)
         return run
 
     return register

@@ -1,64 +1,44 @@
 """Lines of text that tell an operator how a run went.
 
-Totals always cover the whole result. A list stops after ``MAX_LISTED`` rows and says how many it
-left out; they are all in the job's result and tables.
+No list is cut short. Rows are fetched one partition at a time, so none needs to fit in memory.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from lendmark.plans.registry import Report
 from lendmark.sources.warehouse import Warehouse
 
-MAX_LISTED = 10_000
-
 
 def _mark(passed: bool) -> str:
     return "PASS" if passed else "FAIL"
 
 
-def _left_out(rows: DataFrame, n_listed: int) -> str:
-    return f"... and {rows.count() - n_listed} more rows"
+def _listed(title: str, rows: DataFrame) -> Iterator[str]:
+    for row in rows.toLocalIterator():
+        yield f"{title}: " + ", ".join(f"{name}={value}" for name, value in row.asDict().items())
+
 
+def _verdict_lines(verdict: Row) -> Iterator[str]:
+    entry = f"{verdict.entity} ({verdict.label})" if verdict.label else verdict.entity
+    checks = verdict.checks if "checks" in verdict else []
+    tally = f"{sum(check.passed for check in checks)} of {len(checks)} checks passed"
+    yield f"{_mark(verdict.passed)}  {entry}: {tally if checks else verdict.message}"
+    yield from (f"      {_mark(one.passed)}  {one.check_name}: {one.message}" for one in checks)
 
-def _lines(rows: DataFrame, line: Callable[[Row], str]) -> Iterator[str]:
-    first = rows.take(MAX_LISTED + 1)
-    yield from map(line, first[:MAX_LISTED])
-    if len(first) > MAX_LISTED:
-        yield _left_out(rows, MAX_LISTED)
 
+def verdicts(table: str, things: str) -> Report:
+    """Every stored verdict in manifest order, with any checks behind it, then how many passed."""
 
-def _listed(title: str, rows: DataFrame) -> Iterator[str]:
-    def line(row: Row) -> str:
-        return f"{title}: " + ", ".join(f"{name}={value}" for name, value in row.asDict().items())
-
-    return _lines(rows, line)
-
-
-def entry_verdicts(verdicts: DataFrame, _: Warehouse) -> Iterator[str]:
-    """One line per manifest entry, then how many passed."""
-    yield from _lines(verdicts, lambda row: f"{_mark(row.passed)}  {row.entity}: {row.message}")
-    n_passed, n_entries = verdicts.agg(F.count_if("passed"), F.count("*")).first()
-    yield f"{n_passed} of {n_entries} entries passed"
-
-
-def loan_file_verdicts(checks: DataFrame, _: Warehouse) -> Iterator[str]:
-    """Each loan file's checks under its verdict, then how many files passed."""
-    first = checks.take(MAX_LISTED + 1)
-    files = [list(made) for _, made in groupby(first, key=lambda row: row.entity)]
-    cut_short = files.pop() if len(first) > MAX_LISTED else []
-    for made in files:
-        tally = f"{sum(row.passed for row in made)} of {len(made)} checks passed"
-        yield f"{_mark(made[0].file_passed)}  {made[0].entity}: {tally}"
-        yield from (f"      {_mark(row.passed)}  {row.check_name}: {row.message}" for row in made)
-    if cut_short:
-        yield _left_out(checks, len(first) - len(cut_short))
-    verdicts = checks.select("entity", "file_passed").distinct()
-    n_passed, n_files = verdicts.agg(F.count_if("file_passed"), F.count("*")).first()
-    yield f"{n_passed} of {n_files} files passed"
+    def report(_: DataFrame, house: Warehouse) -> Iterator[str]:
+        n_passed = n_entries = 0
+        for verdict in house.read(table).orderBy("ord", "entity").toLocalIterator():
+            n_passed, n_entries = n_passed + verdict.passed, n_entries + 1
+            yield from _verdict_lines(verdict)
+        yield f"{n_passed} of {n_entries} {things} passed"
+
+    return report
 
 
 def counts_by(*columns: str) -> Report:

@@ -4,8 +4,9 @@ WITH written AS (
         feed = 'macro',
         [json_extract_string(item, 'date') FOR item IN items],
         [
-            json_extract_string(item, 'year') || '-' || json_extract_string(item, 'period')[2:]
-                || '-01'
+            format('{:04d}-{:02d}-01',
+                try_cast(regexp_extract(item ->> 'year', '^\s*\+?0*([1-9]\d*)\s*$', 1) AS INT),
+                try_cast(regexp_extract(item ->> 'period', '^M\s*\+?(\d+)\s*$', 1) AS INT))
             FOR item IN items
             IF coalesce(json_extract_string(item, 'period'), 'M') LIKE 'M%'
                 AND json_extract_string(item, 'period') IS DISTINCT FROM 'M13'
@@ -30,6 +31,7 @@ WITH written AS (
             THEN format('series_id mismatch (got {})', coalesce(series_id, 'None'))
         WHEN is_empty THEN 'no observations in payload'
         WHEN len(items) = 0 OR list_count(texts) < len(texts) OR list_count(days) < len(days)
+            OR feed = 'labor' AND NOT list_bool_and([json_exists(item, 'year') FOR item IN items])
             THEN 'malformed payload'
         WHEN latest IS NULL THEN 'no monthly observations found'
         WHEN age > max_age_days

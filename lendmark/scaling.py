@@ -46,8 +46,14 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
 
 
 def has_few_splits(rows: DataFrame) -> bool:
-    """Whether a scan takes about one wave of tasks, so that its largest split sets the pace."""
-    return rows.select().rdd.getNumPartitions() < 2 * _cores(rows)
+    """Whether the inputs take about one wave of tasks, so that the largest split sets the pace.
+
+    Only the sizes of the plan's sources are looked at: counting partitions would run its shuffles.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return sum(int(str(size)) for size in sizes) < 2 * _cores(rows) * split_bytes
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -115,6 +121,14 @@ def rows_matching(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_FILTER_K
     return rows.where(reduce(operator.or_, map(equals, sorted(listed, key=repr)), F.lit(False)))
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Take a few keys out of rows that are too heavy to shuffle.
+
+    The keys are written first, so Spark knows their true size and broadcasts them if that is small.
+    """
+    return rows.join(write_through(keys), keys.columns, "left_anti")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

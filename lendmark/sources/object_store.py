@@ -4,13 +4,13 @@ Spark has no sink for single named files and its file sources skip empty ones, s
 list the store through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
-import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from fnmatch import fnmatchcase
 from functools import cached_property
+from itertools import islice
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -28,7 +28,12 @@ from lendmark.sources.paths import HadoopPath
 
 ship_with_tasks(__name__)
 
-MAX_FILE_NAME = 255
+MAX_NAME_PART = 250
+
+# A longer name continues in a subfolder. No encoded name holds a plus, so this is unambiguous.
+_CONTINUED = "+/+"
+
+_FILES_PER_BATCH = 10_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING = pa.schema(
@@ -45,15 +50,15 @@ def relative_path(key: str) -> str:
     """Where a key is stored. Keys come from data, so none may lead out of its folder.
 
     A well-formed key is its own path. Slashes and other unusual characters in a file name are
-    percent-encoded, and a name too long for a file system is shortened around its digest.
+    percent-encoded, and a name too long for a file system is spread over nested folders.
     """
     folder, name = re.fullmatch(r"([\w-]+/|)(.*)", key, re.DOTALL).groups()
     if not name.strip(".") or ("/" in name and not folder):
         raise ValueError(f"not a snapshot key: {key!r}")
-    name = quote(name, safe=" ()")
-    if len(name) > MAX_FILE_NAME:
-        name = f"{name[:100]}~{hashlib.sha256(key.encode()).hexdigest()}~{name[-60:]}"
-    return folder + name
+    # Spark would skip a file whose name starts with a dot or an underscore.
+    name = re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=" ()"))
+    ends = reversed(range(len(name), 0, -MAX_NAME_PART))
+    return folder + _CONTINUED.join(name[max(end - MAX_NAME_PART, 0) : end] for end in ends)
 
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
@@ -70,6 +75,15 @@ def _put(files: fs.FileSystem, path: str, body: bytes) -> None:
         files.move(draft, path)
 
 
+def _describe(info: fs.FileInfo, base: str) -> dict[str, object]:
+    return {
+        "object_key": unquote(info.path.removeprefix(f"{base}/").replace(_CONTINUED, "")),
+        "path": info.path,
+        "landed_at": info.mtime_ns // 1000,
+        "n_bytes": info.size,
+    }
+
+
 class ObjectStore:
     """Snapshots as real files. The root must be reachable from every executor.
 
@@ -122,17 +136,10 @@ class ObjectStore:
             for batch in batches:
                 for entry in files.get_file_info(batch["path"].to_pylist()):
                     below = fs.FileSelector(entry.path, recursive=True)
-                    found = [
-                        {
-                            "object_key": unquote(info.path.removeprefix(f"{base}/")),
-                            "path": info.path,
-                            "landed_at": info.mtime_ns // 1000,
-                            "n_bytes": info.size,
-                        }
-                        for info in ([entry] if entry.is_file else files.get_file_info(below))
-                        if is_wanted(info)
-                    ]
-                    yield pa.RecordBatch.from_pylist(found, _LISTING)
+                    infos = [entry] if entry.is_file else files.get_file_info(below)
+                    found = (_describe(info, base) for info in infos if is_wanted(info))
+                    while some := list(islice(found, _FILES_PER_BATCH)):
+                        yield pa.RecordBatch.from_pylist(some, _LISTING)
 
         entries = self.spark.range(1, numPartitions=1).mapInArrow(list_root, "path string")
         columns = "object_key string, path string, landed_at timestamp_ntz, n_bytes bigint"
@@ -162,8 +169,9 @@ class ObjectStore:
         reader = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
         root_depth = len([part for part in self._uri.split("/") if part])
         below_root = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{root_depth}}}", "")
+        stored_as = F.replace(percent_decoded(below_root), F.lit(_CONTINUED), F.lit(""))
         return reader.load(self.root).select(
-            percent_decoded(percent_decoded(below_root)).alias("object_key"),
+            percent_decoded(stored_as).alias("object_key"),
             utc_clock("modificationTime").alias("landed_at"),
             F.col("content").alias("body"),
         )

@@ -1,5 +1,7 @@
 """Small questions and markers on whichever file system Spark resolves a path to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +41,19 @@ class HadoopPath:
         """Whether the path is a file of zero bytes."""
         return self.is_file() and self._files.getFileStatus(self._path).getLen() == 0
 
+    def names(self, glob: str) -> list[str]:
+        """The paths below this folder that match a glob, relative to it."""
+        depth = glob.count("/") + 1
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        found = self._files.globStatus(self._hadoop.Path(f"{literal}/{glob}")) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def move_to(self, other: "HadoopPath") -> None:
+        """Give a file or folder another path, at which there is nothing yet."""
+        self._files.mkdirs(other._path.getParent())
+        if not self._files.rename(self._path, other._path):
+            raise OSError(f"cannot move {self.uri()} to {other.uri()}")
+
     def write_text(self, text: str) -> None:
         """Make the path a small file with this content."""
         stream = self._files.create(self._path, True)

@@ -40,6 +40,9 @@ TABLE_SCHEMAS = {
     "raw_formation": (
         "geo_level string, geo string, week_year int, week_no int, applications string, pulled date"
     ),
+    "raw_formation_by_stem": (
+        "stem string, geo string, week_year int, week_no int, applications string, pulled date"
+    ),
     "formation_weeks": "week_year int, week_no int, start_date date, end_date date",
     "state_regions": "state string, region string",
     "county_metros": "county_code string, state string, county string, metro string",
@@ -48,5 +51,7 @@ TABLE_SCHEMAS = {
         " annual_payroll bigint, suppressed string"
     ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "lending_documents": "doc_id bigint, kind string, published date, title string, text string",
+    "lending_questions": "question_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }

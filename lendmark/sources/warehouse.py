@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmark.scaling import checkpoint, rows_matching, union_all
+from lendmark.scaling import checkpoint, rows_matching, write_through
 from lendmark.session import scratch_path
 from lendmark.sources.paths import HadoopPath
 
@@ -27,20 +27,22 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether anything was ever written to a table."""
-        return HadoopPath(self.spark, self.path(name)).exists()
+        return self._at(name).exists()
 
     def completed_at(self, name: str) -> int | None:
         """When :meth:`write` last finished a table; None if it never did or was stopped since."""
-        return HadoopPath(self.spark, self.path(f"{name}/_SUCCESS")).modified_at()
-
-    def pin_setting(self, name: str, setting: str, value: int) -> None:
-        """Refuse a value other than the one with which a table's partitions were laid out."""
-        folder = f"{name}.{setting}"
-        marker = HadoopPath(self.spark, self.path(f"{folder}/{value}"))
-        if not marker.exists():
-            if self.exists(name) and self.exists(folder):
-                raise ValueError(f"{name} was not written with {setting}={value}")
-            marker.write_text("")
+        return self._at(f"{name}/_SUCCESS").modified_at()
+
+    def buckets(self, name: str, wanted: int | None, fitting: Callable[[], int]) -> int:
+        """The number of buckets that a table keeps for life: ``wanted``, or else a fitting one."""
+        folder = f"{name}.buckets"
+        pinned = self._at(folder).names("[0-9]*")
+        count = int(pinned[0]) if pinned else wanted or fitting()
+        if wanted not in (None, count):
+            raise ValueError(f"{name} was not written with buckets={wanted}")
+        if not pinned:
+            self._at(f"{folder}/{count}").write_text("")
+        return count
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table. With a schema, columns come in its order and an absent table is empty."""
@@ -75,12 +77,12 @@ class Warehouse:
         """Replace the partitions that the rows fall in, and leave all others untouched.
 
         ``covering`` lists the partitions that the write speaks for. Spark leaves a partition alone
-        if it gets no row, so each of those is given one blank row in place of its old ones.
+        if it gets no row, so each of those is emptied.
         """
         self._refuse_unpartitioned(name)
         if covering is not None and self.exists(name):
             rows = checkpoint(rows)
-            rows = union_all([rows, covering.subtract(rows.select(*covering.columns))])
+            self._empty(name, rows.schema, covering.subtract(rows.select(*partition_by)))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
             self.path(name), partitionBy=list(partition_by)
         )
@@ -96,6 +98,7 @@ class Warehouse:
 
         The batch has the table's columns, and combining it twice must equal combining it once.
         """
+        self._refuse_unpartitioned(name)
         if self.exists(name):
             batch = checkpoint(batch)
         stored = self._stored_in(name, batch.schema, batch.select(*partition_by))
@@ -119,20 +122,43 @@ class Warehouse:
             others = stored.join(keys, keys.columns, "left_anti")
             self._rewrite(name, rows.unionByName(others), partition_by)
 
+    def remove_rows(self, name: str, partition_by: Sequence[str], keys: DataFrame) -> None:
+        """Rewrite some partitions without the rows of ``keys``, which also name those partitions."""
+        self.recover(name, partition_by)
+        schema, partitions = self.read(name).schema, keys.select(*partition_by)
+        rest = self._stored_in(name, schema, partitions).join(keys, keys.columns, "left_anti")
+        emptied = checkpoint(partitions.subtract(rest.select(*partition_by)))
+        self._rewrite(name, rest, partition_by)
+        self._empty(name, schema, emptied)
+
     def upsert(
         self,
         name: str,
         batch: DataFrame,
         partition_by: Sequence[str],
+        key: Sequence[str],
         reduce_rows: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Merge a batch by stacking it on the stored rows and reducing them to one per key."""
+        """Merge a batch by stacking it on the stored rows and reducing them to one per ``key``.
+
+        The batch first meets only the stored rows of its keys. A partition in which that changes
+        nothing, as with a replay or an old vintage, is not written at all.
+        """
+        if self.exists(name):
+            batch = write_through(reduce_rows(batch))
+            stored = self._stored_in(name, batch.schema, batch.select(*partition_by))
+            rivals = rows_matching(stored, batch.select(*key), max_keys=0)
+            batch = reduce_rows(rivals.unionByName(batch)).select(*batch.columns).subtract(rivals)
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return reduce_rows(stored.unionByName(new)).hint("rebalance", *partition_by)
 
         self.merge(name, batch, partition_by, combine)
 
+    def recover(self, name: str, partition_by: Sequence[str]) -> None:
+        """Finish the swap of partitions that a stopped rewrite may have left open."""
+        self._swap_in(name, self._last_version(name), len(partition_by))
+
     def nothing(self, schema: StructType) -> DataFrame:
         """A table without rows, which the planner removes from the plans that it is part of."""
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -140,30 +166,46 @@ class Warehouse:
 
     def _refuse_unpartitioned(self, name: str) -> None:
         """Once a table has partitions, Spark silently ignores the files that lie beside them."""
-        if HadoopPath(self.spark, self.path(name)).has_entries("*.parquet"):
+        if self._at(name).has_entries("*.parquet"):
             raise ValueError(f"{self.path(name)} has no partitions, so none can be added to it")
 
+    def _at(self, name: str) -> HadoopPath:
+        return HadoopPath(self.spark, self.path(name))
+
+    def _empty(self, name: str, schema: StructType, partitions: DataFrame) -> None:
+        """Overwrite partitions, whose values are dates, numbers or plain words, with no rows."""
+        for values in partitions.toLocalIterator():
+            folder = "/".join([name, *(f"{key}={value}" for key, value in values.asDict().items())])
+            if self.exists(folder):
+                self.write(folder, self.nothing(schema).drop(*partitions.columns))
+
     def _stored_in(self, name: str, schema: StructType, partitions: DataFrame) -> DataFrame:
         """The rows of some partitions, once a swap that was left open has been finished."""
         if not self.exists(name):
             return self.nothing(schema)
-        if self._receipt(name).is_empty():
-            self._swap_in(name, schema, partitions.columns)
+        self.recover(name, partitions.columns)
         return rows_matching(self.read(name, schema), partitions.distinct())
 
+    def _last_version(self, name: str) -> int:
+        return max(map(int, self._at(f"{name}.versions").names("[0-9]*")), default=0)
+
     def _rewrite(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace partitions by rows that were made from them.
+        """Replace partitions by rows that were made from them, writing each row once.
 
-        Spark swaps partitions one by one, so a stop in the middle could lose stored rows. The new
-        ones are therefore written beside the table first, and an empty receipt marks an open swap.
+        Spark's own overwrite could lose stored rows if it stopped halfway. The rows are therefore
+        completed as a new version beside the table, and then only folders change places.
         """
-        self.write(f"{name}.pending", rows, partition_by)
-        self._receipt(name).write_text("")
-        self._swap_in(name, rows.schema, partition_by)
-
-    def _swap_in(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        self.replace_partitions(name, self.read(f"{name}.pending", schema), partition_by)
-        self._receipt(name).write_text("merged\n")
-
-    def _receipt(self, name: str) -> HadoopPath:
-        return HadoopPath(self.spark, self.path(f"{name}.receipt"))
+        version = self._last_version(name) + 1
+        self.write(f"{name}.versions/{version}/new", rows, partition_by)
+        self._swap_in(name, version, len(partition_by))
+
+    def _swap_in(self, name: str, version: int, depth: int) -> None:
+        """Move a complete version's partitions into the table, and those they replace to ``old``."""
+        folder = f"{name}.versions/{version}"
+        if self.completed_at(f"{folder}/new") is None:
+            return
+        for partition in self._at(f"{folder}/new").names("/".join(["*=*"] * depth)):
+            live = self._at(f"{name}/{partition}")
+            if live.exists():
+                live.move_to(self._at(f"{folder}/old/{partition}"))
+            self._at(f"{folder}/new/{partition}").move_to(live)

@@ -1,5 +1,11 @@
-"""Load landed files into the raw layer as they arrive, each exactly once."""
+"""Load landed files into the raw layer as they arrive, each exactly once.
 
+A batch owns one partition of each table. If it comes again after a stop it overwrites that
+partition, so no row is added twice. A key that lands again with other content replaces its rows.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import StorageLevel
@@ -7,66 +13,103 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmark import feeds
+from lendmark.functions.keys import in_folders
 from lendmark.operators.loading import RAW_LAYOUTS
 from lendmark.operators.snapshots import with_key_parts
 from lendmark.plans import reports
 from lendmark.plans.registry import job
-from lendmark.scaling import rows_matching, together, write_through
+from lendmark.scaling import rows_matching, together, without_keys, write_through
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream
 
 LOAD_HISTORY = "ingest/history"
-_HISTORY_SCHEMA = (
-    "object_key string, feed string, pulled date, rows_loaded bigint, rows_refused bigint"
+HISTORY_SCHEMA = (
+    "object_key string, feed string, pulled date, rows_loaded bigint, rows_refused bigint,"
+    " landed_at timestamp_ntz, digest bigint, batch_id int"
 )
 
 
-def _ingest_feed(house: Warehouse, files: DataFrame, partition: str, feed: str) -> None:
+def _retract(house: Warehouse, corrected: DataFrame) -> None:
+    """Take files out of the batches that loaded them. The history goes last, as it drives a retry."""
+    corrected_feeds = [feed for (feed,) in corrected.select("feed").distinct().collect()]
+    for feed in corrected_feeds:
+        keys = corrected.where(F.col("feed") == feed).drop("feed")
+        for layer in ("raw", "quarantine"):
+            house.remove_rows(f"ingest/{layer}/{feed}", ["batch_id"], keys)
+    if corrected_feeds:
+        house.remove_rows(LOAD_HISTORY, ["feed", "batch_id"], corrected)
+
+
+def _new_or_corrected(house: Warehouse, files: DataFrame, batch_id: int) -> DataFrame:
+    """Leave out what earlier batches loaded, which comes again when its table is rewritten.
+
+    Only keys and digests meet the history, so no body is shuffled for this.
+    """
+    if not house.exists(LOAD_HISTORY):
+        return files
+    house.recover(LOAD_HISTORY, ["feed", "batch_id"])
+    history = house.read(LOAD_HISTORY, HISTORY_SCHEMA)
+    same_days = rows_matching(history, files.select("pulled").distinct())
+    arrived = files.selectExpr("object_key", "digest AS new_digest", "landed_at AS arrived_at")
+    known = write_through(same_days.where(F.col("batch_id") < batch_id).join(arrived, "object_key"))
+    is_corrected = F.expr("new_digest <> digest AND arrived_at >= landed_at")
+    _retract(house, known.where(is_corrected).select("object_key", "feed", "batch_id"))
+    return without_keys(files, known.where(~is_corrected).select("object_key"))
+
+
+@contextmanager
+def files_to_load(house: Warehouse, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """A batch's new and corrected files with their ``feed``; they are read once for all feeds."""
+    named = with_key_parts(batch, *feeds.FEEDS).where(F.isnotnull("feed"))
+    files = named.select(
+        "object_key", "feed", "pulled", "landed_at", "body", F.xxhash64("body").alias("digest")
+    )
+    files.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield _new_or_corrected(house, files, batch_id)
+    finally:
+        files.unpersist()
+
+
+def _ingest_feed(
+    tables: Tables, house: Warehouse, files: DataFrame, partition: str, feed: str
+) -> DataFrame:
     """Write a feed's rows, and read the quarantine and the history off what was written."""
-    rows = house.write(f"ingest/raw/{feed}/{partition}", RAW_LAYOUTS[feed].read(files))
+    files = files.where(F.col("feed") == feed)
+    bodies = files.select("object_key", "body")
+    if tables.store and feed == feeds.LOANS:
+        bodies = tables.landed().csv_pieces(lambda listed: listed.join(files, "object_key", "semi"))
+    rows = house.write(f"ingest/raw/{feed}/{partition}", RAW_LAYOUTS[feed].read(bodies))
     refused = F.isnotnull("problem")
     # A CSV file without usable records is set aside as a whole, and has no row to count.
     is_counted = F.isnotnull("record_no") if "record_no" in rows.columns else F.lit(True)
-    history = rows.groupBy("object_key", "pulled").agg(
+    counts = rows.groupBy("object_key").agg(
         F.count_if(~refused).alias("rows_loaded"),
         F.count_if(refused & is_counted).alias("rows_refused"),
     )
+    history = files.drop("feed", "body").join(counts, "object_key")
     house.write(f"ingest/quarantine/{feed}/{partition}", rows.where(refused).hint("rebalance"))
     house.write(f"{LOAD_HISTORY}/feed={feed}/{partition}", history)
+    return rows
 
 
-def _not_yet_loaded(house: Warehouse, files: DataFrame, batch_id: int) -> DataFrame:
-    """Leave out the keys of earlier batches, which come again when their table is rewritten.
+def ingest_files(
+    tables: Tables, house: Warehouse, files: DataFrame, batch_id: int
+) -> dict[str, DataFrame]:
+    """Add files to the raw and quarantine tables and to the history; return each feed's new rows."""
+    present = [feed for (feed,) in files.select("feed").distinct().collect()]
+    load = partial(_ingest_feed, tables, house, files, f"{batch_id=}")
+    return dict(zip(present, together(house.spark, *[partial(load, feed) for feed in present])))
 
-    Only keys meet the history. The few that are found there are then taken out of the files, so
-    that no body is shuffled for this.
-    """
-    if not house.exists(LOAD_HISTORY):
-        return files
-    history = house.read(LOAD_HISTORY, f"{_HISTORY_SCHEMA}, batch_id bigint")
-    same_days = rows_matching(history, files.select("pulled").distinct())
-    earlier = same_days.where(F.col("batch_id") < batch_id).select("object_key")
-    known = write_through(earlier.join(files.select("object_key"), "object_key", "left_semi"))
-    return files.join(known, "object_key", "left_anti")
 
-
-def ingest_batch(house: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Add a batch of files to their feeds' raw and quarantine tables, and to the load history.
-
-    A batch owns one partition of each table. If it comes again after a stop it overwrites that
-    partition, so no row is added twice. Its files are read once and shared by the feeds.
-    """
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files = _not_yet_loaded(house, batch, batch_id).drop("pulled")
-        loads = [
-            partial(_ingest_feed, house, files.where(files.feed == feed), f"{batch_id=}", feed)
-            for (feed,) in files.select("feed").distinct().collect()
-        ]
-        together(house.spark, *loads)
-    finally:
-        batch.unpersist()
+def _arrivals(tables: Tables) -> DataFrame:
+    """The landed files. A store's loan files come without bodies, to be read by byte range."""
+    if not tables.store:
+        return tables.landed_stream()
+    is_loan_file = in_folders("object_key", feeds.LOANS)
+    loan_keys = tables.landed_stream().where(is_loan_file).withColumn("body", F.lit(b""))
+    return tables.landed_stream().where(~is_loan_file).union(loan_keys)
 
 
 @job(report=reports.counts_by("feed", "pulled"))
@@ -81,10 +124,9 @@ def auto_ingest_stream(
     """Load newly landed files into the raw layer, and return the history of all loaded files."""
     tables, house = Tables(spark, data_dir, store), Warehouse(spark, warehouse)
 
-    def ingest(files: DataFrame, batch_id: int) -> None:
-        named = with_key_parts(tables.with_empty_files(files), *feeds.FEEDS)
-        known = named.where(F.isnotnull("feed")).select("object_key", "feed", "pulled", "body")
-        ingest_batch(house, known, batch_id)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        with files_to_load(house, tables.with_empty_files(batch), batch_id) as files:
+            ingest_files(tables, house, files, batch_id)
 
-    run_stream(tables.landed_stream(), house, "ingest", ingest, poll_seconds)
-    return house.read(LOAD_HISTORY, _HISTORY_SCHEMA)
+    run_stream(_arrivals(tables), house, "ingest", ingest, poll_seconds)
+    return house.read(LOAD_HISTORY, HISTORY_SCHEMA).drop("landed_at", "digest", "batch_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmark.operators import landing, series
 from lendmark.operators.arrivals import expected_arrivals, readiness
-from lendmark.operators.observations import payload_ages
+from lendmark.operators.observations import SERIES_KEY, payload_ages, series_bucket
 from lendmark.plans import defaults
 from lendmark.plans.inputs import SERIES_TABLES, Inputs
 from lendmark.plans.registry import job
@@ -18,9 +18,11 @@ from lendmark.streaming.runner import run_stream, session_for_small_state
 
 ARRIVALS = "monitors/arrivals"
 READINESS = "monitors/readiness"
+NEWEST_PAYLOADS = "monitors/newest_payloads"
 FRESHNESS = "monitors/freshness"
 PULL_HEALTH = "monitors/pull_health"
 
+_ARRIVAL_KEY = ("feed", "entity", "pulled")
 _READINESS_SCHEMA = (
     "feed string, pulled date, expected bigint, arrived bigint, ready boolean,"
     " last_landed_at timestamp_ntz"
@@ -28,7 +30,7 @@ _READINESS_SCHEMA = (
 
 
 def _once_per_entry(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("feed", "entity", "pulled").agg(F.max("landed_at").alias("landed_at"))
+    return arrivals.groupBy(*_ARRIVAL_KEY).agg(F.max("landed_at").alias("landed_at"))
 
 
 @job()
@@ -51,7 +53,7 @@ def run_readiness_stream(
     def update(files: DataFrame, _: int) -> None:
         manifest = tables.manifest()
         arrivals = checkpoint(expected_arrivals(tables.with_empty_files(files), manifest, as_of))
-        house.upsert(ARRIVALS, arrivals, ["pulled"], _once_per_entry)
+        house.upsert(ARRIVALS, arrivals, ["pulled"], _ARRIVAL_KEY, _once_per_entry)
         days = arrivals.select("pulled").distinct()
         so_far = rows_matching(house.read(ARRIVALS, arrivals.schema), days)
         house.replace_partitions(READINESS, readiness(so_far, manifest), ["pulled"])
@@ -61,34 +63,58 @@ def run_readiness_stream(
     return house.read(READINESS, _READINESS_SCHEMA)
 
 
+def _sync(house: Warehouse, name: str, wanted: DataFrame, buckets: DataFrame | None = None) -> None:
+    """Make a table equal to ``wanted``, in all or some buckets, by rewriting those that differ."""
+    if house.completed_at(name) is None:
+        house.write(name, wanted.repartition("bucket"), ["bucket"])
+        return
+    stored = house.read(name, wanted.schema)
+    if buckets is not None:
+        wanted, stored = rows_matching(wanted, buckets), rows_matching(stored, buckets)
+    unmatched = wanted.union(stored).groupBy(*wanted.columns).count().where("count = 1")
+    changed = checkpoint(unmatched.select("bucket").distinct())
+    rows = rows_matching(wanted, changed).repartition("bucket")
+    house.replace_partitions(name, rows, ["bucket"], covering=changed)
+
+
 @job()
 def series_freshness_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    buckets: int | None = None,
     poll_seconds: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Keep a board that calls each expected series fresh, stale, empty or missing.
 
-    The stream's state is one small row per series: the dates of its newest payload.
+    Each series' newest payload is remembered in a table. A batch looks only at the buckets of its
+    own series, and rewrites those parts of the board in which a row has changed.
     """
     inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
-    ages = [payload_ages(inputs.payload_stream(feed), feed) for feed in SERIES_TABLES]
-    newest = series.newest_payloads(union_all(ages))
-
-    def board(payloads: DataFrame) -> DataFrame:
-        return series.freshness_board(payloads, inputs.manifest())
-
-    def publish(state: DataFrame, _: int) -> None:
-        # Read it all first: a join may skip a side, and state that is not read is not saved.
-        house.write(FRESHNESS, board(checkpoint(state)))
-
-    run_stream(newest, house, "freshness", publish, poll_seconds, output_mode="complete")
-    all_missing = board(house.nothing(newest.schema))
+    buckets = house.buckets(FRESHNESS, buckets, inputs.series_buckets)
+    ages = union_all(payload_ages(inputs.payload_stream(feed), feed) for feed in SERIES_TABLES)
+
+    def newest(payloads: DataFrame) -> DataFrame:
+        return series.newest_payloads(payloads).withColumn("bucket", series_bucket(buckets))
+
+    def board() -> DataFrame:
+        known = house.read(NEWEST_PAYLOADS, newest(ages).schema)
+        rows = series.freshness_board(known, inputs.manifest())
+        return rows.withColumn("bucket", series_bucket(buckets, "entity"))
+
+    def update(batch: DataFrame, _: int) -> None:
+        arrived = checkpoint(newest(batch))
+        house.upsert(NEWEST_PAYLOADS, arrived, ["bucket"], SERIES_KEY, newest)
+        _sync(house, FRESHNESS, board(), arrived.select("bucket").distinct())
+
+    # The manifest may have changed since the last run.
+    if house.exists(FRESHNESS):
+        _sync(house, FRESHNESS, board())
+    run_stream(ages, house, "freshness_board", update, poll_seconds)
     if not house.exists(FRESHNESS):
-        house.write(FRESHNESS, all_missing)
-    return house.read(FRESHNESS, all_missing.schema)
+        _sync(house, FRESHNESS, board())
+    return house.read(FRESHNESS, board().schema).drop("bucket")
 
 
 @job()

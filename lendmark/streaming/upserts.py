@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 from lendmark.functions.periods import fiscal_year
 from lendmark.operators.loan_history import loan_records, newest_records
-from lendmark.operators.loans import rejected_rows, stack_programs
+from lendmark.operators.loans import LOAN_KEY, rejected_rows, stack_programs
 from lendmark.operators.observations import (
     OBSERVATION_KEY,
     VINTAGE_ORDER,
     dated_items,
     series_bucket,
 )
-from lendmark.plans import defaults
 from lendmark.plans.inputs import LOAN_TABLES, SERIES_TABLES, Inputs
 from lendmark.plans.registry import job
 from lendmark.scaling import finest_first, together, union_all
-from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream
 
@@ -30,6 +28,8 @@ CURRENT_OBSERVATIONS = "current/observations"
 CURRENT_LOANS = "current/loans"
 LOAN_REJECTS = "current/loan_rejects"
 
+_LOAN_LAYOUT = ("fiscal_year", "bucket")
+
 
 def _newest_with_first_pull(rows: DataFrame) -> DataFrame:
     key = ["bucket", *OBSERVATION_KEY]
@@ -45,36 +45,40 @@ def upsert_observations_stream(
     spark: SparkSession,
     data_dir: str,
     *,
-    buckets: int = defaults.SERIES_BUCKETS,
+    buckets: int | None = None,
     poll_seconds: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Merge arriving series payloads into a table in which each observation's newest vintage wins.
 
-    The table is partitioned by feed and a hash of the series; a batch rewrites only those it hits.
+    The table is partitioned by feed and a series hash; a batch rewrites only what it changes.
     """
     inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
-    house.pin_setting(CURRENT_OBSERVATIONS, "buckets", buckets)
+    buckets = house.buckets(CURRENT_OBSERVATIONS, buckets, inputs.series_buckets)
     items = union_all(dated_items(inputs.payload_stream(feed), feed) for feed in SERIES_TABLES)
     items = items.withColumns({"first_pulled": F.col("pulled"), "bucket": series_bucket(buckets)})
 
     def upsert(batch: DataFrame, _: int) -> None:
-        house.upsert(CURRENT_OBSERVATIONS, batch, ["feed", "bucket"], _newest_with_first_pull)
+        layout = ["feed", "bucket"]
+        house.upsert(CURRENT_OBSERVATIONS, batch, layout, OBSERVATION_KEY, _newest_with_first_pull)
 
     run_stream(items, house, "observations", upsert, poll_seconds)
     stored = house.read(CURRENT_OBSERVATIONS, items.schema)
     return stored.select(*OBSERVATION_KEY, "value", "pulled", "first_pulled")
 
 
-def _records(raw: DataFrame) -> DataFrame:
-    return loan_records(raw).withColumn("fiscal_year", fiscal_year("approval_date"))
+def _records(raw: DataFrame, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(*LOAN_KEY), F.lit(buckets)).cast("int")
+    places = {"fiscal_year": fiscal_year("approval_date"), "bucket": bucket}
+    return loan_records(raw).withColumns(places)
 
 
-def upsert_loan_batch(house: Warehouse, raw: DataFrame, batch_id: int) -> None:
+def upsert_loan_batch(house: Warehouse, buckets: int, raw: DataFrame, batch_id: int) -> None:
     """Merge a batch of stacked raw rows into the current loans, setting its rejects aside."""
+    records = _records(raw, buckets)
     together(
         house.spark,
-        lambda: house.upsert(CURRENT_LOANS, _records(raw), ["fiscal_year"], newest_records),
+        lambda: house.upsert(CURRENT_LOANS, records, _LOAN_LAYOUT, LOAN_KEY, newest_records),
         lambda: house.write(f"{LOAN_REJECTS}/{batch_id=}", rejected_rows(raw)),
     )
 
@@ -84,14 +88,17 @@ def upsert_loans_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    buckets: int | None = None,
     poll_seconds: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Merge arriving loan files into a table with one record per loan, newest vintage winning.
 
-    The table is partitioned by fiscal year, as the files are, so a file rewrites only its years.
+    The table is partitioned by fiscal year, as the files are, and by a hash of the loan. A batch
+    rewrites only the partitions in which it changes a record.
     """
-    tables, house = Tables(spark, data_dir), Warehouse(spark, warehouse)
-    raw = stack_programs(*map(tables.stream, LOAN_TABLES.values()))
-    run_stream(raw, house, "loans", partial(upsert_loan_batch, house), poll_seconds)
-    return house.read(CURRENT_LOANS, _records(raw).schema).drop("fiscal_year")
+    inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
+    buckets = house.buckets(CURRENT_LOANS, buckets, inputs.loan_buckets)
+    raw = stack_programs(*map(inputs.stream, LOAN_TABLES.values()))
+    run_stream(raw, house, "loans", partial(upsert_loan_batch, house, buckets), poll_seconds)
+    return house.read(CURRENT_LOANS, _records(raw, buckets).schema).drop(*_LOAN_LAYOUT)

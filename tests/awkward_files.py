@@ -41,6 +41,8 @@ MACRO_CASES = {
         "1 obs, latest 2026-05-04 (0d old)",
     ),
     "M-DASH": (_macro("", "2026-05-04"), "2 obs, latest 2026-05-04 (0d old)"),
+    "M_BOM": ("\ufeff" + _macro("2026-05-04"), "1 obs, latest 2026-05-04 (0d old)"),
+    "M_BOMS": ("\ufeff\ufeff" + _macro("2026-05-04"), NOT_JSON),
     "M_ABSENT": (None, ABSENT),
     "M_EMPTY": ("", NOT_JSON),
     "M_CUT": (_macro("2026-05-04")[:-3], NOT_JSON),
@@ -69,6 +71,11 @@ LABOR_CASES = {
     "L_EMPTY": (_labor(), NO_ITEMS),
     "L_ANNUAL": (_labor("M13", "Q01"), "no monthly observations found"),
     "L_M14": (_labor("M05", "M14"), MALFORMED),
+    "L_LOOSE": (_labor("M +5 ", "M001", year=" 02026"), "2 obs, latest 2026-05-01 (3d old)"),
+    "L_M013": (_labor("M05", "M013"), MALFORMED),
+    "L_YEAR_0": (_labor("M05", year="0"), MALFORMED),
+    "L_NULL_YEAR": (_labor("Q01", year=None), "no monthly observations found"),
+    "L_YEARLESS": (_labor(data=[{"period": "Q01"}]), MALFORMED),
     "L_NO_PERIOD": (_labor("M05", None), MALFORMED),
     "L_NO_YEAR": (_labor("M05", year="20x6"), MALFORMED),
 }

@@ -1,5 +1,6 @@
 """Slow, obvious versions of the file jobs, which share no code with the library."""
 
+import codecs
 import json
 import re
 from datetime import UTC, date, datetime
@@ -41,17 +42,33 @@ def _strict_records(body):
     return None if stray_return or overlong else records
 
 
+class Number(float):
+    """A JSON number that remembers how it was written."""
+
+    def __init__(self, written):
+        self.written = written
+        if "Infinity" in written:
+            raise ValueError(written)
+
+
 def json_document(body):
     """The body's JSON value, or NOT_JSON."""
     try:
-        return json.loads(body.decode())
+        return json.loads(body.decode(), parse_float=Number, parse_int=Number, parse_constant=Number)
     except (ValueError, RecursionError):
         return NOT_JSON
 
 
+def checked_document(body):
+    """The same for the checks, which forgive a byte order mark."""
+    return json_document(body.removeprefix(codecs.BOM_UTF8))
+
+
 def text_of(item, name):
     """A field of a JSON object as text; any other value is given as JSON."""
     value = item.get(name) if isinstance(item, dict) else None
+    if isinstance(value, Number):
+        return value.written
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
 
@@ -66,6 +83,18 @@ def _month(item):
     return _day(f"{text_of(item, 'year')}-{MONTHS.get(text_of(item, 'period'), 0):02d}-01")
 
 
+def _claimed_month(item):
+    try:
+        return date(int(text_of(item, "year")), int(text_of(item, "period")[1:]), 1)
+    except (TypeError, ValueError):
+        return None
+
+
+def _needs_a_date(item):
+    period = text_of(item, "period")
+    return period is None or "year" not in item or re.match(r"M(?!13\Z)", period)
+
+
 def bodies(folder):
     """The landed files' bodies by key."""
     return {row["object_key"]: row["body"] for row in read_table(folder, "landed_files")}
@@ -79,7 +108,7 @@ def files_of(folder, feed):
 
 def _series_findings(entry, body, run_date):
     """Yields (passed, message); only the first finding counts."""
-    document = json_document(body)
+    document = checked_document(body)
     if not isinstance(document, dict):
         yield False, "file is not valid JSON" if document is NOT_JSON else "malformed payload"
     is_macro = entry["feed"] == "macro"
@@ -93,8 +122,7 @@ def _series_findings(entry, body, run_date):
         texts = [text_of(item, "date") for item in items]
         days = [None] if None in texts else [_day(max(texts))]
     else:
-        periods = [(item, text_of(item, "period")) for item in items]
-        days = [_month(item) for item, p in periods if p is None or re.match(r"M(?!13\Z)", p)]
+        days = list(map(_claimed_month, filter(_needs_a_date, items)))
     if None in days or not days:
         yield False, "malformed payload" if days else "no monthly observations found"
     age, limit = (run_date - max(days)).days, entry["max_age_days"]
@@ -147,7 +175,7 @@ def loan_checks(entry, body):
     return made
 
 
-def verdicts(folder, run_date):
+def verdicts(folder, run_date, as_of="251231"):
     """Each manifest entry of the four feeds, with missing, passed, and its message or checks."""
     landed, stamp = bodies(folder), run_date.strftime("%Y%m%d")
     for entry in read_table(folder, "feed_manifest"):
@@ -156,7 +184,7 @@ def verdicts(folder, run_date):
             "macro": f"fred-data-raw/series_{entity.lower()}_{stamp}.json",
             "labor": f"bls-data-raw/series_{entity.lower()}_{stamp}.json",
             "formation": f"census-data-raw/{entity}_{stamp}.csv",
-            "loans": f"{entry['prefix']}/{entity}_asof_251231_pulled_{stamp}.csv",
+            "loans": f"{entry['prefix']}/{entity}_asof_{as_of}_pulled_{stamp}.csv",
         }
         if feed not in keys:
             continue
@@ -173,6 +201,14 @@ def verdicts(folder, run_date):
             yield {**verdict, "passed": passed, "message": message}
 
 
+def passing_files(folder, feed):
+    """A feed's files that pass their checks as of their own pull date and vintage."""
+    files = files_of(folder, feed)
+    pulls = {(file["pulled"], f"{file['as_of'] or date.min:%y%m%d}") for file in files}
+    passed = {row["key"] for pull in pulls for row in verdicts(folder, *pull) if row["passed"]}
+    return [file for file in files if file["object_key"] in passed]
+
+
 def _utc(text):
     try:
         return datetime.fromisoformat(text).astimezone(UTC).replace(tzinfo=None)
@@ -232,3 +268,14 @@ def csv_rows(file):
 def raw_rows(file):
     """The raw rows of a file of any feed."""
     return series_rows(file) if file["file_format"] == "json" else csv_rows(file)
+
+
+def whole_number(text, max_digits):
+    """The number that a text of up to so many digits spells, spaces aside; else None."""
+    return int(text) if re.fullmatch(rf" *[0-9]{{1,{max_digits}}} *", text or "") else None
+
+
+def state_week(row):
+    """A raw row of a formation file as a row of raw_formation at the level of states."""
+    year, week = (whole_number(row[name], 4) for name in ("year_text", "week_text"))
+    return row | {"geo_level": "state", "week_year": year, "week_no": week}

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendmark import sql_definitions
+from lendmark.sources.paths import HadoopPath
 from lendmark.sources.schemas import TABLE_SCHEMAS
 from lendmark.sources.warehouse import Warehouse
 
@@ -98,6 +99,21 @@ def stopped_at(method, table_ending):
         yield
 
 
+@contextmanager
+def stopped_after_moves(n_moves):
+    """Expect the block to be stopped in a swap of partitions, once so many folders have moved."""
+    move, allowed = HadoopPath.move_to, iter(range(n_moves))
+
+    def move_or_stop(path, other):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(path, other)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HadoopPath, "move_to", move_or_stop)
+        yield
+
+
 def data_files(folder):
     """The Parquet files below a folder; a rewrite gives them new names."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

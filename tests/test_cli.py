@@ -9,9 +9,9 @@ import pytest
 
 from lendmark import cli, feeds
 from lendmark.jobs import JOBS
-from lendmark.plans import economy, reports
+from lendmark.plans import economy, quality
 from tests.awkward_files import HEAD, LOAN_HEAD, LOAN_ROW, ROW
-from tests.support import documented_columns, landed, stated_rows, write_tables
+from tests.support import data_files, documented_columns, landed, stated_rows, write_tables
 
 ACCEPTED = {"status": feeds.LABOR_SUCCESS}
 
@@ -50,7 +50,7 @@ def test_the_daily_check_ends_with_the_status_of_all_feeds(run, tmp_path):
 def test_checks_report_in_manifest_order_with_their_totals(run, awkward_dir):
     on_the_day = "--data", awkward_dir, "--run-date", "2026-05-04"
     status, lines = run("check_labor_series", *on_the_day)
-    assert (status, lines[-1]) == (1, "2 of 12 entries passed")
+    assert (status, lines[-1]) == (1, "3 of 17 entries passed")
     assert lines[-3] == "PASS  L_GOOD: 4 obs, latest 2026-05-01 (3d old)"
 
     status, lines = run("check_loan_files", *on_the_day, "--as-of", "251231")
@@ -58,14 +58,21 @@ def test_checks_report_in_manifest_order_with_their_totals(run, awkward_dir):
     assert {"PASS  good: 5 of 5 checks passed", "FAIL  absent: 0 of 1 checks passed"} <= set(lines)
 
 
-def test_a_long_list_is_cut_short_but_its_totals_are_not(run, awkward_dir, monkeypatch):
-    monkeypatch.setattr(reports, "MAX_LISTED", 7)
-    on_the_day = "--data", awkward_dir, "--run-date", "2026-05-04"
-    _, lines = run("check_labor_series", *on_the_day)
-    assert lines[7:] == ["... and 5 more rows", "2 of 12 entries passed"]
+def test_a_long_report_is_printed_and_stored_whole_with_its_labels(run, tmp_path, house):
+    numbers = range(12_000)
+    entries = [{"entity": f"f{n}", "feed": "formation", "ord": n, "label": f"L{n}"} for n in numbers]
+    folder = write_tables(tmp_path, landed_files=[], feed_manifest=entries)
+    _, lines = run("check_formation_files", "--data", folder, "--warehouse", house.root)
+    assert lines[1:-1] == [f"FAIL  f{n} (L{n}): file missing for today's run" for n in numbers]
+    assert house.read(f"{quality.REPORTS}/formation").count() == len(numbers)
+
 
-    _, lines = run("check_loan_files", *on_the_day)
-    assert lines[-2].endswith("more rows") and lines[-1].endswith("of 18 files passed")
+def test_a_refresh_without_a_passing_file_fails_and_keeps_the_mart(run, awkward_dir, house):
+    command = "quarterly_loan_refresh", "--data", awkward_dir, "--warehouse", house.root
+    assert run(*command, "--run-date", "2026-05-04")[0] == 0
+    published = data_files(house.path("marts"))
+    assert run(*command, "--run-date", "2026-06-01")[0] == 1
+    assert data_files(house.path("marts")) == published != set()
 
 
 def test_a_failed_download_fails_the_run_but_a_missing_labor_series_does_not(run, awkward_dir):

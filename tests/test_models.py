@@ -1,6 +1,7 @@
 """Models are measured on years they did not see, and nothing from those years leaks into them."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ def test_risk_ranks_later_charge_offs_and_the_saved_model_scores_alike(spark, sa
     lost, paid = ([row.risk for row in scores if row.status == s] for s in ("CHARGED_OFF", "PAID"))
     auc = (np.sign(np.subtract.outer(lost, paid)).mean() + 1) / 2
     assert auc >= 0.65
-    assert house.read(learning.RISK_QUALITY).first().auc == pytest.approx(auc, abs=1e-3)
+    assert house.read(learning.RISK_QUALITY).first().auc == pytest.approx(auc, abs=1e-12)
 
     again = learning.chargeoff_risk_model(spark, sample_dir, model=house.path(learning.RISK_MODEL))
     assert sorted(again.collect()) == sorted(scores)
@@ -83,6 +84,17 @@ def test_every_name_gets_a_sector_seen_in_training(spark, tmp_path, n_examples,
     assert {row.predicted_sector for row in found} == sectors
 
 
+def test_the_rarest_of_very_many_words_can_decide_a_sector(spark, tmp_path):
+    common = " ".join(map("".join, product("ABCDEFGHIJKL", repeat=4)))
+    examples = [(common, "722511")] * 3 + [("Zither", "441110")] * 2
+    rows = [
+        loan(number, approvaldate="2019-09-30", borrname=name, naicscode=code)
+        for number, (name, code) in enumerate(examples)
+    ]
+    folder = _loan_folder(tmp_path, [*rows, loan(9, borrname="Zither Shop")])
+    assert learning.sector_from_name_model(spark, folder).first().predicted_sector == "44"
+
+
 def test_forecast_is_no_worse_than_repeating_last_year(spark, sample_dir, house):
     found = learning.approval_volume_forecast(spark, sample_dir, warehouse=house.root).collect()
     months = grouped(stated_rows("current_loans", sample_dir), "state", "month_start")

@@ -9,14 +9,17 @@ from lendmark import feeds
 from lendmark.plans import lending, refresh, staging
 from lendmark.sources.tables import Tables
 from tests import by_hand
+from tests.awkward_files import LOAN_HEAD, LOAN_ROW
 from tests.support import (
     assert_same_rows,
     data_files,
     grouped,
     landed,
     loan,
+    read_table,
     rows_of,
     stated_rows,
+    stopped_after_moves,
     stopped_at,
     write_tables,
 )
@@ -84,7 +87,7 @@ def _passing_observations(folder, scratch):
     for number, entry in enumerate(by_hand.verdicts(folder, RUN_DATE)):
         if entry["passed"] and f"raw_{entry['feed']}" in tables:
             origin = {"payload_id": number, "series_id": entry["entity"], "pulled": RUN_DATE}
-            document = by_hand.json_document(bodies[entry["key"]])
+            document = by_hand.checked_document(bodies[entry["key"]])
             tables[f"raw_{entry['feed']}"].append(document | origin)
     return stated_rows("stage_observations", write_tables(scratch, **tables))
 
@@ -112,7 +115,7 @@ def test_daily_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path
         return refresh.daily_series_refresh(spark, awkward_dir, warehouse=house.root, **options)
 
     n_seeded = run(run_date=date(2026, 5, 1)).count()
-    with stopped_at("replace_partitions", refresh.DAILY_OBSERVATIONS):
+    with stopped_after_moves(0):
         run()
     assert house.read(refresh.DAILY_OBSERVATIONS).count() == n_seeded
 
@@ -142,10 +145,26 @@ def test_volume_refresh_rewrites_only_stems_with_a_new_current_file(spark, tmp_p
     assert run() == (wanted, set())
 
 
-def test_raw_tables_built_from_files_feed_staging_and_the_marts(spark, data_dir, tmp_path):
+def _n_delivered(folder):
+    """The records of the passing CSV files; a sound record of a wide file counts once per state."""
+    states, total = {row["state"] for row in read_table(folder, "state_regions")}, 0
+    for file in _passing(folder, feeds.FORMATION) + _passing(folder, feeds.LOANS):
+        header, records = by_hand.header_and_records(file)
+        if header[:2] == ["year", "week"] and set(header[2:]) <= states:
+            total += sum(len(set(header[2:])) if len(one) == len(header) else 1 for one in records)
+        else:
+            total += len(list(by_hand.csv_rows(file)))
+    return total
+
+
+def test_raw_tables_built_from_files_feed_staging_and_the_marts(spark, data_dir, tmp_path, house):
     target = str(tmp_path / "tables")
-    counts = dict(refresh.extend_raw_tables(spark, data_dir, target=target).collect())
-    assert len(counts) == 6 and counts["raw_labor"] == len(_passing(data_dir, feeds.LABOR))
+    counts = refresh.extend_raw_tables(spark, data_dir, target=target, warehouse=house.root)
+    counts = dict(counts.collect())
+    n_loaded = sum(n for name, n in counts.items() if "formation" in name or "loans" in name)
+    n_refused = house.read(refresh.PULL_QUARANTINE).where("record_no IS NOT NULL").count()
+    assert n_loaded + n_refused == _n_delivered(data_dir) and counts["raw_formation_by_stem"]
+    assert len(counts) == 7 and counts["raw_labor"] == len(_passing(data_dir, feeds.LABOR))
 
     (total,) = _funding(_passing_loans(data_dir, tmp_path / "loans"))
     root = lending.naics_rollup(spark, target).where("code = 'ALL'")
@@ -186,3 +205,26 @@ def test_formation_pulls_add_up_day_by_day_in_long_or_wide_form(spark, tmp_path)
         ("state", "NY", 5): 20,
         ("state", "TX", None): 20,
     }
+
+
+def test_a_later_run_erases_neither_another_vintage_nor_newer_weeks(spark, tmp_path):
+    def lookup(day, weeks):
+        records = "".join(f"2026,{week},2026-01-01,2026-05-0{day}\n" for week in weeks)
+        key = f"{feeds.FORMATION_FOLDER}/{feeds.WEEK_DATES_STEM}_2026050{day}.csv"
+        return landed(key, f"year,week,start_date,end_date\n{records}")
+
+    files = [lookup(4, [2, 3, 4]), lookup(3, [1, 2, 3])] + [
+        landed(f"sba-7a-raw/a_asof_{vintage}_pulled_20260504.csv", LOAN_HEAD + LOAN_ROW * n_rows)
+        for vintage, n_rows in [("251231", 2), ("250930", 1)]
+    ]
+    manifest = [
+        {"entity": "a", "feed": feeds.LOANS, "prefix": feeds.LOANS_7A_FOLDER},
+        {"entity": feeds.WEEK_DATES_STEM, "feed": feeds.FORMATION},
+    ]
+    folder = write_tables(tmp_path, landed_files=files, feed_manifest=manifest, state_regions=[])
+    for options in ({}, {"as_of": date(2025, 9, 30)}, {"run_date": date(2026, 5, 3)}):
+        refresh.extend_raw_tables(spark, folder, target=folder, **options)
+
+    loans, weeks = map(Tables(spark, folder).read, ("raw_loans_7a", "formation_weeks"))
+    assert Counter(row.as_of.month for row in loans.collect()) == {12: 2, 9: 1}
+    assert [row.end_date.day for row in sorted(weeks.collect())] == [3, 4, 4, 4]

@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendmark import scaling, session
-from lendmark.operators import geography, ranking, text
+from lendmark.operators import file_checks, geography, landing, ranking, text
 from lendmark.plans import economy, indicators, inputs, lending, loading, quality, search
 from lendmark.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.support import assert_same_rows, landed, rows_of, stated_rows, write_tables
 
 
 @pytest.fixture
@@ -70,6 +70,30 @@ def test_bodies_are_parsed_in_the_jvm_and_never_shuffled(large, sample_dir, plan
     assert not re.search(r"\) Exchange\nInput [^\n]*\b(body|text|block)#", plan)
 
 
+def test_bodies_stay_put_when_the_winners_are_too_many_to_broadcast(large, tmp_path, plan_of):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    answered = {"feed": "formation", "http_status": 200, "received_at": datetime(2026, 5, 4)}
+    responses = [{**answered, "response_id": n, "entity": f"f{n % 19_990}"} for n in range(20_000)]
+    files = [landed(f"census-data-raw/f{n}_20260504.csv", "x") for n in range(20_000)]
+    tables = Tables(large, write_tables(tmp_path, source_responses=responses, landed_files=files))
+    responses = tables.read("source_responses")
+    outcomes = scaling.write_through(landing.download_outcomes(responses, "formation"))
+    verdicts = outcomes.withColumn("passed", F.lit(True))
+    for chosen in (
+        landing.landed_responses(responses, "formation", outcomes),
+        file_checks.passing_files(tables.read("landed_files"), verdicts),
+    ):
+        assert ") Exchange" not in plan_of(chosen) and chosen.count() == 19_990
+
+
+def test_deciding_whether_to_spread_runs_no_job(spark, sample_dir):
+    context, files = spark.sparkContext, Tables(spark, sample_dir).read("landed_files")
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    assert scaling.has_few_splits(files.join(files.groupBy("object_key").count(), "object_key"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("planning")
+
+
 @pytest.mark.parametrize("job", [lending.similar_metros, search.approx_vector_neighbors])
 def test_neighbors_are_found_without_a_product_of_tables(large, sample_dir, plan_of, job):
     assert not re.search("NestedLoop|Cartesian", plan_of(job(large, sample_dir)))

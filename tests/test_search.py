@@ -1,13 +1,15 @@
 """Vector and text search against brute force."""
 
 import random
+import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from lendmark.operators import neighbors
+from lendmark.operators import neighbors, vector_index
 from lendmark.plans import search
-from tests.support import assert_same_rows, grouped, read_table, rows_of, write_tables
+from tests.support import assert_same_rows, data_files, grouped, read_table, rows_of, write_tables
 
 
 def _unit_vectors(folder):
@@ -50,6 +52,26 @@ def test_approximate_search_copes_with_a_third_of_the_vectors_being_one(spark, t
     assert _recall(spark, _embeddings(tmp_path, matrix)) >= 0.8
 
 
+def test_the_share_of_vectors_that_a_query_meets_falls_with_their_number(spark, tmp_path):
+    def share(n_vectors):
+        matrix = np.random.default_rng(2).standard_normal((n_vectors, 64))
+        folder = _embeddings(tmp_path / str(n_vectors), matrix)
+        vectors = spark.read.parquet(f"{folder}/embeddings.parquet").toDF("vec_id", "vector", "_")
+        index = vector_index.build_index(vectors, 10, 64, recall=0.85)
+        cells = index.cells.selectExpr("region", "center", "size(members)").collect()
+        regions, centers, sizes = map(np.array, zip(*cells))
+        assert sizes.sum() == n_vectors
+
+        met = 0
+        for query in matrix[:200] / np.linalg.norm(matrix[:200], axis=1, keepdims=True):
+            visited = np.isin(regions, np.argsort(-index.centers @ query)[: index.n_visited])
+            met += sizes[visited & (centers @ query >= index.least_cosine)].sum()
+        return met / 200 / n_vectors
+
+    few, many = share(2_000), share(30_000)
+    assert few < 0.4 and many < 0.6 * few, (few, many)
+
+
 def test_a_handful_of_vectors_is_searched_exactly(spark, tmp_path):
     assert _recall(spark, _embeddings(tmp_path, np.eye(64)[:4])) == 1
 
@@ -121,12 +143,35 @@ def test_the_end_of_a_long_document_finds_its_own_passage(spark, sample_dir):
     assert len(answered) >= 0.6 * len(questions) > 0
 
 
-def test_the_index_serves_later_questions_until_it_is_redone(spark, tmp_path, house):
-    def ask(folder, text, **options):
+def test_a_sentence_finds_its_passage_among_ten_thousand_documents(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    texts = [row["text"] for row in read_table(folder, "documents")[::100]]
+    sentences = filter(None, (re.search(r"[A-Z][^.!?\n]{60,400}(?=\.)", text) for text in texts))
+    questions = list({sentence[0] for sentence in sentences})
+    answers = rows_of(search.semantic_document_search(spark, folder, questions=questions))
+    answered = {row["question"] for row in answers if row["question"] in row["passage"]}
+    assert len(answered) >= 0.8 * len(questions) > 40
+
+
+def test_the_index_serves_later_questions_until_the_documents_change(spark, tmp_path, house):
+    def ask(folder, text):
         data_dir = write_tables(tmp_path / folder, documents=[{"doc_id": 1, "text": text}])
-        options |= {"questions": ["flour"], "dimensions": 2, "warehouse": house.root}
-        return search.semantic_document_search(spark, data_dir, **options).first()
+        options = {"questions": ["flour"], "dimensions": 2, "warehouse": house.root}
+        found = search.semantic_document_search(spark, data_dir, **options).first()
+        return found.passage, data_files(house.root)
 
     first = ask("first", "bread flour")
-    assert first.passage == "bread flour" and ask("second", "cake flour") == first
-    assert ask("third", "cake flour", redo=True).passage == "cake flour"
+    assert first[0] == "bread flour" and ask("second", "bread flour") == first
+    assert ask("third", "cake flour")[0] == "cake flour"
+
+
+def test_a_question_about_a_product_is_answered_from_that_products_documents(spark, sample_dir):
+    documents, questions = (read_table(sample_dir, f"lending_{n}") for n in ("documents", "questions"))
+    products = {row["title"].split()[0].lower() for row in documents if row["title"]}
+    answers = grouped(rows_of(search.answer_lending_questions(spark, sample_dir)), "question_id")
+    on_topic = [
+        any(product in row["passage"].lower() for row in answers[question["question_id"],])
+        for question in questions
+        for product in products.intersection((question["text"] or "").lower().split())
+    ]
+    assert sum(on_topic) >= 0.9 * len(on_topic) > 50

@@ -50,4 +50,4 @@ def test_other_jobs_cope_with_empty_tables(spark, empty_dir):
 
     with ThreadPoolExecutor(4) as pool:
         counts = dict(zip(UNSTATED, pool.map(count, UNSTATED)))
-    assert {name: n for name, n in counts.items() if n} == {"extend_raw_tables": 6}
+    assert {name: n for name, n in counts.items() if n} == {"extend_raw_tables": 7}

@@ -16,6 +16,7 @@ from lendmark.sources.csv_bodies import explode_records, outline_bodies, read_cs
 from lendmark.sources.object_store import ObjectStore, relative_path
 from lendmark.sources.schemas import TABLE_SCHEMAS
 from lendmark.sources.tables import Tables
+from lendmark.streaming import ingest
 from tests import by_hand
 from tests.awkward_files import random_csv
 from tests.support import assert_same_rows, landed, read_table, rows_of, write_tables
@@ -64,10 +65,51 @@ def test_labor_snapshots_hold_their_series_data_unchanged(spark, data_dir, tmp_p
         sent = {one["seriesID"]: one for one in json.loads(response["body"])["Results"]["series"]}
         extracted_at = datetime.fromisoformat(snapshot.pop("extracted_at"))
         assert extracted_at == response["received_at"].replace(tzinfo=UTC)
-        data = sent[row.series_id].get("data") or []
+        data = sent[row.series_id].get("data", [])
         assert snapshot == {"series_id": row.series_id, "data": data}
 
 
+def _responses(folder, feed, bodies):
+    answered = {"feed": feed, "http_status": 200, "received_at": datetime(2026, 5, 4)}
+    rows = [
+        {**answered, "response_id": n, "run_id": n, "entity": f"S{n}", "body": body.encode()}
+        for n, body in enumerate(bodies)
+    ]
+    return write_tables(folder, source_responses=rows, feed_manifest=rows)
+
+
+def test_labor_data_of_any_kind_lands_as_it_was_written(spark, tmp_path):
+    sent = ["null", '"[1,2]"', '"null"', "7", "true", '{"data":null,"b":{"data":"x"}}']
+    sent += ['[{"value":NaN},0.0001,28624069.50,123456789012345678901234567890.5]']
+    series = ",".join(f'{{"seriesID": "S{n}", "data": {data}}}' for n, data in enumerate(sent))
+    batch = f'{{"status": "{feeds.LABOR_SUCCESS}", "message": [1.0], "Results": {{"series": [{series}]}}}}'
+    folder = _responses(tmp_path, feeds.LABOR, [batch] * len(sent))
+    counts = landing.land_labor_series(spark, folder, target=folder).orderBy("series_id").collect()
+    assert [row.n_items for row in counts] == [0] * 6 + [4]
+    stored = [body.decode() for _, body in sorted(by_hand.bodies(folder).items())]
+    assert [body.partition('"data": ')[2][:-1] for body in stored] == sent
+    assert landing.labor_response_messages(spark, folder).first().message == "1.0"
+
+
+def test_no_body_stops_other_runs_and_numbers_land_and_load_as_written(spark, tmp_path):
+    values = ["+INF", "NaN", "0.0001", "28624069.5", "1" * 5000]
+    bodies = [f'{{"series_id": "X", "observations": [{{"value": {value}}}]}}' for value in values]
+    folder = _responses(tmp_path, feeds.MACRO, bodies)
+    outcomes = sorted(landing.land_macro_series(spark, folder, target=folder).collect())
+    assert [row.outcome for row in outcomes] == ["failed"] + ["landed"] * 4
+    loaded = sorted(loading.load_macro_files(spark, folder).collect())
+    assert [(row.series_id, row.value_text) for row in loaded] == [
+        (f"S{n}", value) for n, value in enumerate(values) if n
+    ]
+
+
+def test_a_key_too_long_for_a_file_name_reads_back_unchanged(spark, tmp_path):
+    key = f"census-data-raw/{'_' * 400}+/+{'é' * 60}_20260504.csv"
+    store = ObjectStore(spark, str(tmp_path), [date(2026, 5, 4)])
+    store.put(spark.createDataFrame([landed(key, "x")], TABLE_SCHEMAS["landed_files"]))
+    assert store.files().first().object_key == store.sizes().first().object_key == key
+
+
 @pytest.mark.parametrize("land", [landing.land_formation_files, landing.land_loan_files])
 def test_downloads_are_stored_byte_for_byte_inside_the_store(spark, data_dir, tmp_path, land):
     outcomes = land(spark, data_dir, store=str(tmp_path / "store")).where("outcome = 'landed'")
@@ -174,6 +216,7 @@ def test_pieces_hold_the_same_records_wherever_the_quotes_fall(spark, tmp_path,
         quality.unexpected_files,
         loading.load_loan_files,
         refresh.quarterly_loan_refresh,
+        ingest.auto_ingest_stream,
     ],
 )
 def test_jobs_give_the_same_on_a_store_as_on_the_table(spark, awkward_dir, store, job):

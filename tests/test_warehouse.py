@@ -1,10 +1,8 @@
 """Writes to a warehouse touch only what they must, and a stop loses no stored row."""
 
-from pathlib import Path
-
 import pytest
 
-from tests.support import data_files, stopped_at
+from tests.support import data_files, stopped_after_moves
 
 SCHEMA = "key int, value string, part int"
 
@@ -31,16 +29,21 @@ def test_new_keys_are_appended_and_known_ones_rewrite_their_partition(put, house
     assert {name[:6] for name in first & data_files(house.path("table"))} == {"part=2"}
 
 
-def test_the_next_write_restores_a_partition_that_a_stopped_swap_destroyed(put, house):
+def test_the_next_write_finishes_a_swap_that_stopped_halfway(put, house):
     put((1, "a", 1), (2, "b", 1))
-    with stopped_at("replace_partitions", "table"):
+    with stopped_after_moves(1):
         put((1, "A", 1))
-    # The damage is made up for the test: the old files are unreadable, the new ones not there yet.
-    for name in data_files(house.path("table")):
-        Path(house.path("table"), name).write_bytes(b"half gone")
+    assert not data_files(house.path("table"))
     assert put((3, "c", 1)) == ["A", "b", "c"]
 
 
+def test_a_rewrite_writes_each_row_once(put, house):
+    put((1, "a", 1), (2, "b", 1))
+    before = data_files(house.path("table"))
+    put((1, "A", 1))
+    assert data_files(house.path("table.versions")) == {f"1/old/{name}" for name in before}
+
+
 def test_a_table_that_was_never_finished_is_refused(spark, house):
     rows = spark.createDataFrame([(1, "a", 1)], SCHEMA)
     house.write("table", rows)
