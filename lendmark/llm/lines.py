@@ -54,8 +54,9 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     lines = lines.select("doc_id", "doc_key", "row", F.posexplode("lines").alias("line_no", "raw"))
     lines = with_columns_once(lines, {"words": normalized_words(F.col("raw"))})
     letters = F.array_distinct(F.transform("words", _letter))
-    lines = with_columns_once(lines, {"line": F.xxhash64("words"), "letters": letters})
-    line = ["row", "line_no", "doc_id", "doc_key", "line"]
+    facts = {"line": F.xxhash64("words"), "n_words": F.size("words"), "letters": letters}
+    lines = with_columns_once(lines, facts)
+    line = ["row", "line_no", "doc_id", "doc_key", "line", "n_words"]
     features = lines.select(*line, F.explode("letters").alias("letter"))
     features = features.select(*line, F.xxhash64("letter").alias("hash"))
     votes = features.groupBy(*line).agg(
@@ -69,7 +70,7 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
         for bit in range(_LANE)
     ]
     place = F.struct("doc_id", "doc_key", "line_no").alias("place")
-    return votes.select(place, "line", F.expr(" | ".join(majorities)).alias("simhash"))
+    return votes.select(place, "line", "n_words", F.expr(" | ".join(majorities)).alias("simhash"))
 
 
 def key_masks(sure_bits: int, n_blocks: int) -> list[int]:
@@ -109,12 +110,15 @@ def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return found.select(F.inline(F.transform("wanted", spell))).distinct()
 
 
+def _allowed_edits(length: str, other_length: str, min_similarity: float) -> str:
+    return f"CAST(greatest({length}, {other_length}) * {1 - min_similarity:.9f} AS INT)"
+
+
 def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
     pairs = pairs.toDF("a", "b").distinct()
     for end in ("a", "b"):
         pairs = pairs.join(spellings.toDF(end, f"{end}_spelling"), end)
-    longer = "greatest(length(a_spelling), length(b_spelling))"
-    allowed = f"CAST({longer} * {1 - min_similarity:.9f} AS INT)"
+    allowed = _allowed_edits("length(a_spelling)", "length(b_spelling)", min_similarity)
     return pairs.where(f"levenshtein(a_spelling, b_spelling, {allowed}) >= 0").select("a", "b")
 
 
@@ -136,9 +140,14 @@ def _links(
 
     matches = led.selectExpr("a AS line", "b AS leader", "true AS matched")
     marked = followers.join(matches, ["line", "leader"], "left")
-    strays = marked.where("matched IS NULL").select("bucket", "line", "simhash")
-    others = marked.selectExpr("bucket", "line AS other", "simhash AS other_simhash", "matched")
-    pairs = strays.join(others, "bucket").where(near("other_simhash"))
+    strays = marked.where("matched IS NULL").select("bucket", "line", "simhash", "n_words")
+    others = marked.selectExpr(
+        "bucket", "line AS other", "simhash AS other_simhash", "n_words AS other_words", "matched"
+    )
+    # Each word that one line has more than the other takes an edit.
+    allowed = _allowed_edits("n_words", "other_words", min_similarity)
+    alike = near("other_simhash") & F.expr(f"abs(n_words - other_words) <= {allowed}")
+    pairs = strays.join(others, "bucket").where(alike)
     pairs = pairs.where("matched OR line < other").select("line", "other")
     return led.union(_verified(pairs, spellings, min_similarity))
 
@@ -179,14 +188,15 @@ def dedup_lines(
         raise ValueError("sure_bits must be less than n_blocks and at most max_bits")
     occurrences = settle(fingerprint_lines(docs))
     lines = settle(
-        occurrences.groupBy("line", "simhash").agg(
+        occurrences.groupBy("line", "simhash", "n_words").agg(
             F.min("place").alias("place"), F.count("*").alias("n_occurrences")
         )
     )
     members = settle(_bucket_members(lines, key_masks(sure_bits, n_blocks), max_bits))
+    members = settle(members.join(lines.select("line", "n_words"), "line"))
     spellings = settle(_spellings(docs, lines.join(members, "line", "left_semi")))
     links = settle(_links(members, spellings, max_bits, min_similarity))
-    surplus = _surplus(occurrences.drop("simhash"), lines, links)
+    surplus = _surplus(occurrences.select("line", "place"), lines, links)
 
     whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"))
     text = F.col("doc.text")
