@@ -80,18 +80,37 @@ def key_masks(sure_bits: int, n_blocks: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
-def _bucket_members(lines: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
-    """The lines that share a ``bucket`` with others, and the ``leader`` of each such bucket."""
+def _allowed_edits(length: str, other_length: str, min_similarity: float) -> str:
+    return f"CAST(greatest({length}, {other_length}) * {1 - min_similarity:.9f} AS INT)"
+
+
+def _bucket_members(
+    lines: DataFrame, masks: list[int], max_bits: int, min_similarity: float
+) -> DataFrame:
+    """The lines of each ``bucket`` that may hold a similar pair, and that bucket's ``leader``.
+
+    Most shared buckets are chance meetings of two or three lines. The least, the greatest and the
+    exclusive or of their fingerprints reveal all of them, so the aggregate alone rules those out.
+    """
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
-    members = lines.select("line", "simhash", F.explode(F.array(*keys)).alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("line").alias("leader"),
-        F.min_by("simhash", "line").alias("leader_simhash"),
-        F.count("*").alias("n_lines"),
-        F.bit_count(F.bit_xor("simhash")).alias("pair_distance"),
+    members = lines.withColumn("bucket", F.explode(F.array(*keys)))
+    low, high = F.min("simhash"), F.max("simhash")
+    middle = F.bit_xor("simhash").bitwiseXOR(low).bitwiseXOR(high)
+    distances = [F.bit_count(a.bitwiseXOR(b)) for a, b in combinations((low, high, middle), 2)]
+    allowed = F.expr(_allowed_edits("min(n_words)", "max(n_words)", min_similarity))
+    pair_fits = (distances[0] <= max_bits) & (F.max("n_words") - F.min("n_words") <= allowed)
+    promising = (
+        F.when(F.count("*") == 2, pair_fits)
+        .when(F.count("*") == 3, F.least(*distances) <= max_bits)
+        .otherwise(F.count("*") > 3)
+    )
+    buckets = members.groupBy("bucket").agg(promising.alias("promising")).where("promising")
+    listed = settle(join_summary(members.select("bucket", "line"), buckets, ["bucket"], "inner"))
+    described = listed.join(lines, "line").select("bucket", "line", "simhash", "n_words")
+    leaders = described.groupBy("bucket").agg(
+        F.min("line").alias("leader"), F.min_by("simhash", "line").alias("leader_simhash")
     )
-    shared = buckets.where(f"n_lines > 2 OR n_lines = 2 AND pair_distance <= {max_bits}")
-    return join_summary(members, shared.drop("n_lines", "pair_distance"), ["bucket"], "inner")
+    return join_summary(described, leaders, ["bucket"])
 
 
 def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -110,10 +129,6 @@ def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return found.select(F.inline(F.transform("wanted", spell))).distinct()
 
 
-def _allowed_edits(length: str, other_length: str, min_similarity: float) -> str:
-    return f"CAST(greatest({length}, {other_length}) * {1 - min_similarity:.9f} AS INT)"
-
-
 def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
     pairs = pairs.toDF("a", "b").distinct()
     for end in ("a", "b"):
@@ -192,8 +207,8 @@ def dedup_lines(
             F.min("place").alias("place"), F.count("*").alias("n_occurrences")
         )
     )
-    members = settle(_bucket_members(lines, key_masks(sure_bits, n_blocks), max_bits))
-    members = settle(members.join(lines.select("line", "n_words"), "line"))
+    masks = key_masks(sure_bits, n_blocks)
+    members = settle(_bucket_members(lines, masks, max_bits, min_similarity))
     spellings = settle(_spellings(docs, lines.join(members, "line", "left_semi")))
     links = settle(_links(members, spellings, max_bits, min_similarity))
     surplus = _surplus(occurrences.select("line", "place"), lines, links)
