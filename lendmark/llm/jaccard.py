@@ -111,18 +111,17 @@ def _tiles(postings: DataFrame, families: DataFrame, percent: int, part_size: in
         own = F.pmod(F.xxhash64("pivot", "size"), F.col(n_own))
 
         def place(other: Column) -> Column:
-            tile = F.array(own, other) if is_probe else F.array(other, own)
+            tile = F.array("token", own, other) if is_probe else F.array("token", other, own)
             return F.struct(tile.alias("tile"), F.lit(is_probe).alias("is_probe"))
 
         return F.transform(F.sequence(F.lit(0), F.col(n_other) - 1), place)
 
     as_probe, as_index = places("n_rows", "n_columns", True), places("n_columns", "n_rows", False)
     placed = listed.select(
-        "token",
         F.array("size", "position", "pivot").alias("entry"),
         F.inline(F.when(indexed, F.concat(as_probe, as_index)).otherwise(as_probe)),
     )
-    return placed.groupBy("token", "tile").agg(
+    return placed.groupBy("tile").agg(
         F.collect_list(F.when(F.col("is_probe"), F.col("entry"))).alias("probes"),
         F.collect_list(F.when(~F.col("is_probe"), F.col("entry"))).alias("index"),
     )
@@ -210,9 +209,11 @@ def _derive_links(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _family_parts(families: DataFrame, part_size: int) -> DataFrame:
     weight = 1 + (F.size("added") + F.size("removed")) / _TOKENS_PER_MEMBER
     sizes = families.groupBy("pivot").agg(F.ceil(F.sum(weight) / part_size).alias("n_parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("n_parts")).alias("part")
+    # One key for both: rows that are partitioned by pivot would otherwise stay where they are.
+    part = F.array("pivot", F.pmod(F.xxhash64("id"), F.col("n_parts"))).alias("part")
     members = F.collect_list(F.struct("id", "size", "added", "removed")).alias("members")
-    return join_summary(families, sizes, ["pivot"]).groupBy("pivot", part).agg(members).drop("part")
+    parts = join_summary(families, sizes, ["pivot"]).groupBy(part).agg(members)
+    return parts.select(F.col("part")[0].alias("pivot"), "members")
 
 
 def _set_links(sets: DataFrame, percent: int, part_size: int) -> DataFrame:
