@@ -154,7 +154,7 @@ def _links(
     led = settle(_verified(to_leader, spellings, min_similarity))
 
     matches = led.selectExpr("a AS line", "b AS leader", "true AS matched")
-    marked = followers.join(matches, ["line", "leader"], "left")
+    marked = settle(followers.drop("leader_simhash").join(matches, ["line", "leader"], "left"))
     strays = marked.where("matched IS NULL").select("bucket", "line", "simhash", "n_words")
     others = marked.selectExpr(
         "bucket", "line AS other", "simhash AS other_simhash", "n_words AS other_words", "matched"
