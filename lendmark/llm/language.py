@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark.llm.batches import bounds_of, pack, slices, unpack
-from lendmark.scaling import spread
+from lendmark.llm.steps import settle
+from lendmark.scaling import join_summary, spread
 from lendmark.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -165,6 +166,20 @@ def _fit_machines(examples: DataFrame, contests: list[tuple[list, list]], limit:
     return weights.reshape(-1, _N_FEATURES)
 
 
+def _least_draws(draws: DataFrame, limit: int) -> DataFrame:
+    """Each language's ``limit`` least hashes, numbered from 1.
+
+    Hashes are uniform, so a language's count tells where about twice that many end. Only those are
+    ranked, and a language that holds most of the corpus does not fill a task.
+    """
+    draws = settle(draws.distinct())
+    cutoff = (2 * limit + 64) / F.count("*") * 2.0**64 - 2.0**63
+    cut = join_summary(draws, draws.groupBy("lang").agg(cutoff.alias("cutoff")), ["lang"])
+    number = F.dense_rank().over(Window.partitionBy(F.struct("lang")).orderBy("draw"))
+    numbered = cut.where("draw <= cutoff").select("lang", "draw", number.alias("number"))
+    return numbered.where(F.col("number") <= limit)
+
+
 def fit_language_model(
     labeled: DataFrame,
     families: Mapping[str, str] = FAMILIES,
@@ -177,9 +192,7 @@ def fit_language_model(
     """
     usable = labeled.select("text", "lang", F.xxhash64("text").alias("draw"))
     usable = usable.where(F.col("lang").isNotNull() & _has_letter())
-    number = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw")).alias("number")
-    drawn = usable.select("lang", "draw").distinct().select("*", number)
-    drawn = drawn.where(F.col("number") <= examples_per_class)
+    drawn = _least_draws(usable.select("lang", "draw"), examples_per_class)
     sample = drawn.limit(MAX_MACHINES * examples_per_class).toArrow()
 
     members: dict[str, list[str]] = {}
