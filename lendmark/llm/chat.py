@@ -39,8 +39,9 @@ def thread_turns(turns: DataFrame) -> DataFrame:
 def _paths(nodes: DataFrame) -> DataFrame:
     """Every ``leaf`` with each ``node`` above it and the ``distance`` between them.
 
-    Each self-join doubles the length of the jumps, so depth ``d`` takes ``log2(d)`` joins. Jumps are
-    single rows and only leaves grow paths, so a long thread costs no more than its length per join.
+    Each self-join doubles the length of the jumps, so depth ``d`` takes ``log2(d)`` joins. Jumps
+    are single rows and only leaves grow paths, so a long thread costs no more than its length per
+    join.
     """
     ids = nodes.select("conv_id", F.col("message_id").alias("node"))
     jumps = nodes.selectExpr("conv_id", "message_id AS origin", "parent_id AS node").dropna()
@@ -97,9 +98,9 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
 def format_conversations(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     """Render each path of :func:`best_branches` as one text.
 
-    Returns ``conv_id``, ``branch``, ``branch_score``, ``leaf``, ``formatted`` and ``loss_spans``: the
-    ``start`` (from 0) and ``length``, in UTF-8 bytes, of every assistant text. Roles and texts are
-    escaped, so that none can forge a marker; null ones are empty.
+    Returns ``conv_id``, ``branch``, ``branch_score``, ``leaf``, ``formatted`` and ``loss_spans``:
+    the ``start`` (from 0) and ``length``, in UTF-8 bytes, of every assistant text. Roles and texts
+    are escaped, so that none can forge a marker; null ones are empty.
     """
     path = ["conv_id", "leaf", "branch", "branch_score"]
     role = _escape(text_or_empty("role"), _ROLE_ESCAPES)

@@ -2,9 +2,9 @@
 
     P_n(w | h) = weight[n, bucket(c(h))] * c(h w) / c(h) + (1 - that weight) * P_(n-1)(w | h)
 
-The recursion ends in the uniform distribution over the vocabulary and one unknown word. To learn the
-weights, each training document is held out in turn: its own n-grams are deleted from the counts, and
-expectation-maximization finds the weights under which the others predict it best.
+The recursion ends in the uniform distribution over the vocabulary and one unknown word. To learn
+the weights, each training document is held out in turn: its own n-grams are deleted from the
+counts, and expectation-maximization finds the weights under which the others predict it best.
 """
 
 from dataclasses import dataclass
@@ -60,8 +60,8 @@ def _bucket(context_counts: np.ndarray) -> np.ndarray:
 def _held_out_cells(training: _Training, block: Block, totals: list[np.ndarray]) -> pa.Table:
     """Sum up the training tokens' estimates, each made without the token's own document.
 
-    Tokens share a cell if at every order their buckets are equal and their estimates lie in the same
-    octave. The number of cells thus depends only on the logarithm of the corpus size.
+    Tokens share a cell if at every order their buckets are equal and their estimates lie in the
+    same octave. The number of cells thus depends only on the logarithm of the corpus size.
     """
     tokens, lengths = _tokens(block)
     doc_of, trains = owners_of(lengths), np.repeat(~block.column("held_out"), lengths)
@@ -102,7 +102,8 @@ def fit_weights(buckets: np.ndarray, estimates: np.ndarray, sizes: np.ndarray) -
         before = weights.copy()
         for order, bucket in enumerate(buckets, 1):
             chosen = np.bincount(bucket, shares[order], _DIGIT) + 0.5
-            weights[order - 1, 1:] = (chosen / (np.bincount(bucket, reached[order], _DIGIT) + 1))[1:]
+            offered = np.bincount(bucket, reached[order], _DIGIT) + 1
+            weights[order - 1, 1:] = (chosen / offered)[1:]
         if np.abs(weights - before).max() < EM_TOLERANCE:
             break
     return weights
@@ -112,7 +113,9 @@ def _learn_weights(blocks: WordBlocks, counts: list[DataFrame], training: _Train
     sums = [f"sum_{order}" for order in range(1, len(counts) + 1)]
     schema = "cell long, n_tokens long, " + ", ".join(f"{name} double" for name in sums)
     by_block = blocks.map(partial(_held_out_cells, training), counts, schema)
-    summed = by_block.groupBy("cell").agg(*[F.sum(name).alias(name) for name in ("n_tokens", *sums)])
+    summed = by_block.groupBy("cell").agg(
+        *[F.sum(name).alias(name) for name in ("n_tokens", *sums)]
+    )
     table = settle(summed).toArrow().sort_by("cell")
 
     cells, sizes = table["cell"].to_numpy(), table["n_tokens"].to_numpy()
@@ -166,7 +169,8 @@ def score_documents(
     under the model) and ``perplexity``.
 
     A null text is empty and has only its end token. A null ``held_out`` is false. Repeated rows and
-    rows without an id count, and are scored, like any other. Without training rows all scores are 0.
+    rows without an id count, and are scored, like any other. Without training rows all scores are
+    0.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 1 and {MAX_ORDER}")

@@ -62,17 +62,21 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     The head is the set in which the token comes earliest: the one with the least that is its own.
     """
     n_shared = F.size("tokens")
-    prefix = F.slice("tokens", 1, (n_shared - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
+    prefix = F.slice(
+        "tokens", 1, (n_shared - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
+    )
     postings = sets.select(
         "id", "size", n_shared.alias("n_shared"), F.posexplode(prefix).alias("place", "token")
     ).selectExpr("id", "size", "token", "size - n_shared + place AS position")
     earliest = F.min(F.struct(F.col("position") / F.col("size"), "id"))
-    lists = postings.groupBy("token").agg(earliest["id"].alias("head"), F.count("*").alias("n_sets"))
+    lists = postings.groupBy("token").agg(
+        earliest["id"].alias("head"), F.count("*").alias("n_sets")
+    )
     return join_summary(postings, lists.where("n_sets > 1").drop("n_sets"), ["token"], "inner")
 
 
 def _families(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Each listed set's ``pivot``, with the tokens ``added`` to and ``removed`` from the pivot's."""
+    """Each listed set's ``pivot``, and the tokens ``added`` to and ``removed`` from it."""
     votes = postings.groupBy("id", F.col("head").alias("pivot")).count()
     choice = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "pivot"))
     tries = votes.select("id", "pivot", choice.alias("choice")).where(f"choice <= {_PIVOT_TRIES}")

@@ -187,8 +187,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``(text, lang)`` rows, leaving out those without a label or without a letter.
 
-    The sample is bounded: of each language, the ``examples_per_class`` distinct texts with the least
-    hashes, each of them whole. Without any example, the model calls every text undetermined.
+    The sample is bounded: of each language, the ``examples_per_class`` distinct texts with the
+    least hashes, each of them whole. Without any example, the model calls every text undetermined.
     """
     usable = labeled.select("text", "lang", F.xxhash64("text").alias("draw"))
     usable = usable.where(F.col("lang").isNotNull() & _has_letter())
@@ -203,22 +203,26 @@ def fit_language_model(
     if sum(n_machines) > MAX_MACHINES:
         raise ValueError(f"over {MAX_MACHINES} machines are needed; group the labels into families")
 
-    chosen = usable.join(F.broadcast(labeled.sparkSession.createDataFrame(sample)), ["lang", "draw"])
+    chosen = usable.join(
+        F.broadcast(labeled.sparkSession.createDataFrame(sample)), ["lang", "draw"]
+    )
     examples = chosen.distinct().mapInArrow(
         _vectorize, "lang string, draw long, number int, vector binary"
     )
     contests = [pair for level in levels for pair in combinations(level.values(), 2)]
-    machines = np.split(_fit_machines(examples, contests, examples_per_class), np.cumsum(n_machines))
+    machines = np.split(
+        _fit_machines(examples, contests, examples_per_class), np.cumsum(n_machines)
+    )
     top, *within = [Tournament(list(level), own) for level, own in zip(levels, machines)]
     return LanguageModel(top, dict(zip(members, within)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``family``, ``lang_pred`` and a ``score`` from 0 to 1, judged on the whole ``text`` alone.
+    """Add ``family``, ``lang_pred`` and a ``score`` from 0 to 1, from the whole ``text`` alone.
 
     Columns that already have those names are replaced. A text that is null or has no letter is
-    ``und`` with a score of 0. Ties go to the first label in alphabetical order. Rows are judged one by
-    one, so repeated rows come back alike.
+    ``und`` with a score of 0. Ties go to the first label in alphabetical order. Rows are judged one
+    by one, so repeated rows come back alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -2,8 +2,8 @@
 
 A line is normalized to its lower-case words and fingerprinted by a 64-bit SimHash (Charikar, 2002).
 The fingerprint is cut into blocks. By the pigeonhole principle, two that differ in ``d`` bits agree
-in all but ``d`` blocks, so every choice of that many blocks serves as a join key (Manku et al., 2007).
-Lines that meet under a key are linked if their edit similarity in words is high enough.
+in all but ``d`` blocks, so every choice of that many blocks serves as a join key (Manku et al.,
+2007). Lines that meet under a key are linked if their edit similarity in words is high enough.
 """
 
 import operator
@@ -191,13 +191,13 @@ def dedup_lines(
     """Remove from ``(doc_id, text)`` rows every line that repeats or resembles an earlier one.
 
     Fingerprints within ``sure_bits`` always meet; those within ``max_bits`` are compared if they
-    meet. More ``n_blocks`` give more and longer keys, and so fewer chance meetings. Of each connected
-    group, the occurrence with the least id and line number stays as it was written.
+    meet. More ``n_blocks`` give more and longer keys, and so fewer chance meetings. Of each
+    connected group, the occurrence with the least id and line number stays as it was written.
 
     Returns every row with all its columns, ``text`` shortened, and ``n_lines`` (before) and
-    ``n_removed`` in place of any columns of those names. Lines without a letter or digit always stay.
-    A null text stays null and has no lines. A null id sorts first. Rows equal in id and text count as
-    one document, and come back alike.
+    ``n_removed`` in place of any columns of those names. Lines without a letter or digit always
+    stay. A null text stays null and has no lines. A null id sorts first. Rows equal in id and text
+    count as one document, and come back alike.
     """
     if not 0 <= sure_bits < n_blocks or max_bits < sure_bits:
         raise ValueError("sure_bits must be less than n_blocks and at most max_bits")

@@ -78,12 +78,12 @@ def mix_sources(
 ) -> DataFrame:
     """Draw ``budget_share`` times the corpus' tokens from ``(doc_id, source, n_tokens)`` rows.
 
-    A source is hashed into blocks. Every epoch reads its blocks, and the documents in each, in a new
-    seeded order, until the source's budget is spent. A document is drawn whole if its middle lies
-    within the budget, so a source misses its budget by half a document at most.
+    A source is hashed into blocks. Every epoch reads its blocks, and the documents in each, in a
+    new seeded order, until the source's budget is spent. A document is drawn whole if its middle
+    lies within the budget, so a source misses its budget by half a document at most.
 
-    Returns a row per draw: ``doc_id``, ``source``, ``n_tokens``, ``epoch`` (from 0), ``position`` (the
-    tokens drawn from its source before it) and the source's ``weight`` and ``budget``.
+    Returns a row per draw: ``doc_id``, ``source``, ``n_tokens``, ``epoch`` (from 0), ``position``
+    (the tokens drawn from its source before it) and the source's ``weight`` and ``budget``.
 
     Null is a source like any other, and repeated rows and null ids are documents like any other. A
     null token count is 0. A source without tokens has no weight, and its rows are drawn once.
@@ -102,7 +102,9 @@ def mix_sources(
 
     size = F.greatest("size", F.lit(1))
     weight = F.sign("size") * F.pow(size, temperature.exponent) / temperature.normalizer
-    planned = sources.withColumns({"weight": weight, "budget": F.round(weight * budget).cast("long")})
+    planned = sources.withColumns(
+        {"weight": weight, "budget": F.round(weight * budget).cast("long")}
+    )
     last_epoch = F.greatest(F.ceil(F.col("budget") / size) - 1, F.lit(0)).cast("int")
     draws = join_summary(rows, planned, ["origin"], "inner").withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), last_epoch))

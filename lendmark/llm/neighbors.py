@@ -1,11 +1,12 @@
 """Approximate nearest neighbors by cosine, from windows on shifted space-filling curves.
 
-After Liao et al., "High Dimensional Similarity Search with Space Filling Curves" (2001). Spark range-
-partitions all vectors along each curve. A query's candidates lie in a window around its own key; the
-windows of all curves are merged and reranked by the exact cosine.
+After Liao et al., "High Dimensional Similarity Search with Space Filling Curves" (2001). Spark
+range- partitions all vectors along each curve. A query's candidates lie in a window around its own
+key; the windows of all curves are merged and reranked by the exact cosine.
 
-How wide a window must be depends on the data: narrow for clustered vectors, a good share of the table
-for structureless ones. It is therefore measured, on the true neighbors of a sample of the queries.
+How wide a window must be depends on the data: narrow for clustered vectors, a good share of the
+table for structureless ones. It is therefore measured, on the true neighbors of a sample of the
+queries.
 """
 
 from collections.abc import Iterator
@@ -53,7 +54,9 @@ def _unit_vectors(rows: DataFrame, is_query: bool) -> DataFrame:
     )
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = finite & F.exists("embedding", lambda value: value != 0) & F.isnotnull("vec_id")
-    return vectors.where(usable).mapInArrow(_normalize, "vec_id long, is_query boolean, unit binary")
+    return vectors.where(usable).mapInArrow(
+        _normalize, "vec_id long, is_query boolean, unit binary"
+    )
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
@@ -96,10 +99,14 @@ def _orderings(points: DataFrame, curves: Curves, width: int) -> DataFrame:
             units, ids = _matrix(batch, width), batch.drop_columns("unit")
             for curve in range(curves.count):
                 keys = curves.keys(units, curve)
-                keyed = ids.append_column("key", pack(keys, np.arange(len(keys) + 1) * keys.shape[1]))
+                keyed = ids.append_column(
+                    "key", pack(keys, np.arange(len(keys) + 1) * keys.shape[1])
+                )
                 yield keyed.append_column("curve", pa.repeat(curve, len(keys)))
 
-    keyed = settle(points.mapInArrow(encode, "vec_id long, is_query boolean, key binary, curve long"))
+    keyed = settle(
+        points.mapInArrow(encode, "vec_id long, is_query boolean, key binary, curve long")
+    )
     # Queries go before the rows of their key, so that a window holds the least ids of many copies.
     order = ["key", F.desc("is_query"), "vec_id"]
     ranged = keyed.repartitionByRange("curve", *order).withColumn("part", F.spark_partition_id())
@@ -143,7 +150,7 @@ def nearest_neighbors(
     calibration_queries: int = CALIBRATION_QUERIES,
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
-    """For each of ``queries``, the ``k`` nearest ``vectors`` found; both are ``(vec_id, embedding)``.
+    """The ``k`` nearest ``vectors`` of each of ``queries``; both are ``(vec_id, embedding)``.
 
     Every vector is indexed. Windows are as wide as ``target_recall`` needs on a sample of at most
     ``calibration_queries`` queries, and are rounded out to whole cells of ``cell_rows`` vectors.
@@ -158,7 +165,9 @@ def nearest_neighbors(
     points = settle(_unit_vectors(vectors, False).union(_unit_vectors(queries, True)).distinct())
     width = (points.agg(F.max(F.length("unit"))).first()[0] or 0) // np.float64().itemsize
     orderings = settle(_orderings(points, curves, width))
-    reach = max(k + 1, _needed_reach(points, orderings, k, width, target_recall, calibration_queries))
+    reach = max(
+        k + 1, _needed_reach(points, orderings, k, width, target_recall, calibration_queries)
+    )
 
     placed = orderings.join(points, ["vec_id", "is_query"])
     window = f"greatest(place - {reach}, 0) DIV {cell_rows}, (place + {reach}) DIV {cell_rows}"

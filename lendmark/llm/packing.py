@@ -1,8 +1,8 @@
 """Mixture-controlled packing by deficit round-robin (Shreedhar and Varghese, 1996).
 
-Each source is a queue of tokens. In every cycle a queue earns its quantum, which is its target share
-of a window, and spends what it has in whole grains. The rest is its deficit, carried into the next
-cycle. What the queues send, in that order, is cut into windows without any gap.
+Each source is a queue of tokens. In every cycle a queue earns its quantum, which is its target
+share of a window, and spends what it has in whole grains. The rest is its deficit, carried into the
+next cycle. What the queues send, in that order, is cut into windows without any gap.
 
 What a queue has sent and what it is owed after any number of cycles follow from that number alone.
 Every task thus starts with exactly the deficits that all earlier windows left, whichever partitions
@@ -116,13 +116,15 @@ def pack_documents(
     """Cut the rows of ``tokenizing.tokenize`` into pieces that fill windows to target proportions.
 
     ``weights`` are relative. A source that they do not name weighs its share of all tokens, so by
-    default every window mirrors the corpus. When a queue runs dry the others share its room, and only
-    the last window is short. Beyond ``max_queues`` sources, the smallest share one further queue.
+    default every window mirrors the corpus. When a queue runs dry the others share its room, and
+    only the last window is short. Beyond ``max_queues`` sources, the smallest share one further
+    queue.
 
     Returns a row per piece: ``doc_id``, ``source``, ``doc_tokens``, ``start`` (in the document),
-    ``length``, ``sequence_id``, ``offset`` (in the sequence) and 32-bit ``ids``. Every token lies in exactly
-    one piece. Queues are in the order of a hash of the id, however the input is partitioned. Null is
-    a source like any other, and repeated rows and null ids are documents like any other.
+    ``length``, ``sequence_id``, ``offset`` (in the sequence) and 32-bit ``ids``. Every token lies
+    in exactly one piece. Queues are in the order of a hash of the id, however the input is
+    partitioned. Null is a source like any other, and repeated rows and null ids are documents like
+    any other.
     """
     weights = weights or {}
     if min(window, grain, max_queues, *weights.values()) <= 0:
@@ -134,7 +136,9 @@ def pack_documents(
 
     queue_sizes = np.array([n_tokens - sum(largest.values()), *largest.values()])
     shares = [weights.get(source, size / n_tokens) for source, size in largest.items()]
-    schedule = RoundRobin(queue_sizes, np.array([queue_sizes[0] / n_tokens, *shares]), window, grain)
+    schedule = RoundRobin(
+        queue_sizes, np.array([queue_sizes[0] / n_tokens, *shares]), window, grain
+    )
 
     kind = docs.schema["source"].dataType
     listed = [F.array(F.lit(source).cast(kind)) for source in largest or [None]]
@@ -154,7 +158,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0, window: int = WINDOW) -> DataFrame:
-    """Join pieces into ``sequence_id``, ``n_tokens``, the pieces' ``offsets`` and padded ``ids``."""
+    """Join pieces into ``sequence_id``, ``n_tokens``, their ``offsets`` and padded ``ids``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(ordered["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = np.uint32(pad_id).tobytes()

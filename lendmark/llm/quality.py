@@ -108,13 +108,15 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(n_windows > 1, let(windows, count)).otherwise(0)
 
 
-def judge_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_SCORE) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, ratios: list[float], min_score: float = MIN_SCORE
+) -> DataFrame:
     """Measure and score every ``(doc_id, text)`` row, with the ``ratios`` of :func:`log_ratios`.
 
-    Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
-    that equal an earlier one), ``n_repeat_words`` (words in five-word windows that occur twice),
-    ``base_failed`` (too short or too repetitive), ``kept`` and ``score``. A document is kept if it
-    has not failed and scores at least ``min_score``; nothing is left to chance.
+    Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
+    word that equal an earlier one), ``n_repeat_words`` (words in five-word windows that occur
+    twice), ``base_failed`` (too short or too repetitive), ``kept`` and ``score``. A document is
+    kept if it has not failed and scores at least ``min_score``; nothing is left to chance.
 
     A null or empty text has no words, scores 0 and fails. Rows are judged one by one, so repeated
     rows and rows without an id come back like any other.

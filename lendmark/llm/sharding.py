@@ -1,8 +1,9 @@
 """Best-fit-decreasing bin packing of indivisible groups into shards.
 
 Groups of one size are interchangeable, so the packing is worked out on the histogram of the sizes,
-which has fewer than ``sqrt(2n)`` rows for ``n`` bytes however many groups there are. It says how many
-groups of each size enter which shard. Spark numbers the groups of each size and joins them to that.
+which has fewer than ``sqrt(2n)`` rows for ``n`` bytes however many groups there are. It says how
+many groups of each size enter which shard. Spark numbers the groups of each size and joins them to
+that.
 """
 
 from bisect import bisect_left
@@ -99,8 +100,9 @@ def assign_shards(
 ) -> DataFrame:
     """Give every row a ``shard``, the same for all of a ``group``, and a gapless ``slot`` in it.
 
-    With a ``capacity``, as few shards are used as the method allows. With ``n_shards``, the capacity
-    is the least that needs no more. Slots follow a hash of the row, which shuffles each shard.
+    With a ``capacity``, as few shards are used as the method allows. With ``n_shards``, the
+    capacity is the least that needs no more. Slots follow a hash of the row, which shuffles each
+    shard.
 
     All columns are returned, but for any named ``shard`` or ``slot``, which are replaced. Null is a
     group like any other, a null or negative size is 0, and repeated rows each get a slot.
@@ -116,7 +118,11 @@ def assign_shards(
     )
     groups = settle(items.groupBy("group").agg(F.sum("size").alias("size")))
     sharded = join_summary(items, _shard_groups(groups, capacity, n_shards), ["group"], "inner")
-    dealt = settle(sharded.select("row", "shard", hash_bucket(items.count(), "row").alias("bucket")))
-    placed = with_running_totals(dealt, {"slot": F.lit(1)}, ["shard"], "bucket", [F.xxhash64("row")])
+    dealt = settle(
+        sharded.select("row", "shard", hash_bucket(items.count(), "row").alias("bucket"))
+    )
+    placed = with_running_totals(
+        dealt, {"slot": F.lit(1)}, ["shard"], "bucket", [F.xxhash64("row")]
+    )
     own = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
     return placed.select(*own, "shard", "slot")

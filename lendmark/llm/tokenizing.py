@@ -112,7 +112,9 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     kind = _WordEncoder if vocabulary.by_word else _TextEncoder
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    encoder = docs.sparkSession.sparkContext.broadcast(kind(Path(vocabulary.path).read_text("utf-8")))
+    encoder = docs.sparkSession.sparkContext.broadcast(
+        kind(Path(vocabulary.path).read_text("utf-8"))
+    )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):

@@ -1,10 +1,10 @@
 """Exact corpus-wide n-gram counts, delivered to the documents in which the n-grams occur.
 
-Joining one row per n-gram with a table of counts would shuffle many times the corpus, and send every
-occurrence of a common phrase to one task. Here documents are stored in blocks of a few megabytes. A
-block sends each of its distinct keys once, with its own count, to the shard that owns that range of
-keys, and the shard answers with the totals in the same order. A task thus holds one block or one
-shard, and the most common key costs its shard one entry per block.
+Joining one row per n-gram with a table of counts would shuffle many times the corpus, and send
+every occurrence of a common phrase to one task. Here documents are stored in blocks of a few
+megabytes. A block sends each of its distinct keys once, with its own count, to the shard that owns
+that range of keys, and the shard answers with the totals in the same order. A task thus holds one
+block or one shard, and the most common key costs its shard one entry per block.
 
 Words and n-grams are identified by 64-bit hashes.
 """

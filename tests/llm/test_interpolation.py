@@ -63,7 +63,9 @@ def test_scores_and_weights_equal_those_worked_out_token_by_token(spark, monkeyp
         mixed = 1 / (n_distinct + 1)
         for weights, (context, token) in zip(fitted[0], event):
             weight = weights[bucket(context, contexts[context])]
-            mixed = weight * grams[context, token] / max(contexts[context], 1) + (1 - weight) * mixed
+            mixed = weight * grams[context, token] / max(
+                contexts[context], 1
+            ) + (1 - weight) * mixed
         return mixed
 
     def scored(doc_id, text):

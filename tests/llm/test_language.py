@@ -38,7 +38,9 @@ def model(spark):
 
 
 def test_there_is_a_machine_per_pair_of_families_and_of_relatives(model):
-    assert (model.families.classes, len(model.families.machines)) == (["isolate", "north", "south"], 3)
+    assert (model.families.classes, len(model.families.machines)) == (
+        ["isolate", "north", "south"], 3
+    )
     sizes = {family: len(within.machines) for family, within in model.languages.items()}
     assert sizes == {"isolate": 0, "north": 3, "south": 1}
 

@@ -50,7 +50,9 @@ def test_any_stretch_is_placed_with_the_deficits_of_all_before_it(grain):
     schedule, sent = packing.RoundRobin(np.array(sizes), np.array(quanta), 64, grain), {}
     for stretch, position, length in zip(*schedule.place(*np.array(stretches).T)):
         sent.update(dict.fromkeys(range(position, position + length), stretches[stretch][0]))
-    assert [sent[position] for position in range(sum(sizes))] == cycle_by_cycle(sizes, quanta, grain)
+    assert [
+        sent[position] for position in range(sum(sizes))
+    ] == cycle_by_cycle(sizes, quanta, grain)
 
 
 def test_every_window_has_the_target_proportions_until_a_queue_is_dry(spark):
@@ -103,7 +105,9 @@ def test_pieces_tile_both_the_documents_and_the_windows_of_the_sample(spark, sam
         ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 1], "<u4")
         own = by_doc.pop((doc["doc_id"],))
         assert tiled_length(own, "start") == own[0]["doc_tokens"] == len(ids)
-        assert all(zlib.crc32(ids[row["start"] :][: row["length"]]) == row["ids_crc32"] for row in own)
+        assert all(
+            zlib.crc32(ids[row["start"] :][: row["length"]]) == row["ids_crc32"] for row in own
+        )
     by_window = grouped(pieces, "sequence_id")
     *full, last = (tiled_length(by_window[(n,)], "offset") for n in range(len(by_window)))
     assert not by_doc and set(full) == {2048} and 0 < last <= 2048

@@ -40,14 +40,21 @@ def test_measures_of_odd_texts(spark):
     assert len(found) == len(docs)
     for row in found:
         wanted = measures(dict(docs)[row["doc_id"]])
-        assert row == {"doc_id": row["doc_id"], **wanted, "kept": not wanted["base_failed"], "score": 0}
+        assert row == {
+            "doc_id": row["doc_id"],
+            **wanted,
+            "kept": not wanted["base_failed"],
+            "score": 0,
+        }
 
 
 def test_the_score_is_the_mean_log_ratio(spark):
     # Each text has two n-grams: its word, and that word before the end.
     corpus = frame(spark, [(1, "good"), (2, "bad"), (3, "bad"), (4, "bad")], DOCS)
     ratios = quality.log_ratios(corpus.where("doc_id = 1"), corpus, pseudo_count=1.0)
-    scores = {row["doc_id"]: row["score"] for row in rows_of(quality.judge_documents(corpus, ratios))}
+    scores = {
+        row["doc_id"]: row["score"] for row in rows_of(quality.judge_documents(corpus, ratios))
+    }
     assert scores[1] == pytest.approx(math.log(2 / 1.25), abs=1e-6)
     assert scores[2] == pytest.approx(math.log(1 / 1.75), abs=1e-6)
 
