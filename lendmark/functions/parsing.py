@@ -111,7 +111,9 @@ def claimed_month(year: ColumnOrName, period: ColumnOrName) -> Column:
 
     def number(text: ColumnOrName, prefix: str, digits: str) -> Column:
         space = r"\p{IsWhite_Space}*"
-        return F.regexp_extract(text, rf"\A{prefix}{space}\+?0*({digits}){space}\z", 1).try_cast("int")
+        return F.regexp_extract(
+            text, rf"\A{prefix}{space}\+?0*({digits}){space}\z", 1
+        ).try_cast("int")
 
     month = number(period, "M", "1[0-2]|[1-9]")
     return F.make_date(number(year, "", r"[1-9]\d{0,3}"), month, F.lit(1))

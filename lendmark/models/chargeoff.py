@@ -58,7 +58,9 @@ def fit_risk_model(facts: DataFrame, n_slots: int | None = None) -> PipelineMode
     """A logistic regression on the resolved loans; without both outcomes, even odds for all."""
     resolved = facts.where(F.col("charged_off").isNotNull())
     n_categories = sum(F.approx_count_distinct(name) for name in CATEGORIES)
-    n_loans, n_lost, n_known = resolved.agg(F.count("*"), total("charged_off"), n_categories).first()
+    n_loans, n_lost, n_known = resolved.agg(
+        F.count("*"), total("charged_off"), n_categories
+    ).first()
     if n_lost in (0, n_loans):
         return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS risk FROM __THIS__")])
     n_slots = n_slots or SLOTS_PER_CATEGORY * n_known

@@ -60,7 +60,9 @@ def _predict_names(model: SectorModel, names: DataFrame) -> DataFrame:
     best = F.array_max("scores")
     odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
     winner = F.element_at(F.lit(sectors), F.array_position("scores", best).cast("int"))
-    return scored.select("borrower", winner.alias("predicted_sector"), (1 / odds).alias("confidence"))
+    return scored.select(
+        "borrower", winner.alias("predicted_sector"), (1 / odds).alias("confidence")
+    )
 
 
 def predict_sectors(model: SectorModel, loans: DataFrame) -> DataFrame:

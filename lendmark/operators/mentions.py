@@ -1,7 +1,8 @@
 """Find lenders' names in documents.
 
-Both the names and the documents grow, so neither is broadcast. Terms are joined with the first terms
-of all names. Only the phrases that start at those places are spelled out and joined with the names.
+Both the names and the documents grow, so neither is broadcast. Terms are joined with the first
+terms of all names. Only the phrases that start at those places are spelled out and joined with the
+names.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,9 @@ def find_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
 
     Occurrences may overlap, and may lie inside those of a longer phrase.
     """
-    texts = write_through(spread(documents, "doc_id").select("doc_id", terms("text").alias("terms")))
+    texts = write_through(
+        spread(documents, "doc_id").select("doc_id", terms("text").alias("terms"))
+    )
     parts = F.split("phrase", " ")
     openings = phrases.select(parts[0].alias("term"), F.size(parts).alias("length")).distinct()
     placed = texts.select("doc_id", F.posexplode("terms").alias("position", "term"))
@@ -47,7 +50,9 @@ def lender_mentions(documents: DataFrame, loans: DataFrame) -> DataFrame:
     found = write_through(found.join(documents.select("doc_id", "published"), "doc_id"))
 
     day = ["phrase", "published"]
-    year_before = Window.partitionBy("phrase").orderBy(F.unix_date("published")).rangeBetween(-365, -1)
+    year_before = Window.partitionBy("phrase").orderBy(
+        F.unix_date("published")
+    ).rangeBetween(-365, -1)
     trailing = add_up(union_all([daily, found.select(*day).dropna()]), *day).select(
         *day,
         or_zero(F.sum("loans").over(year_before)).alias("loans"),

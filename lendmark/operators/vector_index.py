@@ -1,8 +1,8 @@
 """Approximate nearest neighbors from an index with two levels of trained centers.
 
-Every vector is stored once: in the *region* of its nearest coarse center, and there in a *cell* of a
-few vectors. Only the coarse centers are broadcast, 40 MB of them for 10^11 vectors; the cells are a
-table that grows with the data. A query visits its nearest regions, and in those it opens only the
+Every vector is stored once: in the *region* of its nearest coarse center, and there in a *cell* of
+a few vectors. Only the coarse centers are broadcast, 40 MB of them for 10^11 vectors; the cells are
+a table that grows with the data. A query visits its nearest regions, and in those it opens only the
 cells whose center is near enough.
 """
 
@@ -96,7 +96,9 @@ def _cut_into_cells(rows: pa.Table) -> pa.Table:
     return cells.append_column("center", [list(centers[used])]).append_column("members", listed)
 
 
-def _calibrated(centers: np.ndarray, cells: DataFrame, truth: DataFrame, recall: float) -> VectorIndex:
+def _calibrated(
+    centers: np.ndarray, cells: DataFrame, truth: DataFrame, recall: float
+) -> VectorIndex:
     """Reach just far enough for ``recall`` of some true pairs; regions may lose half the rest."""
     members = cells.select("region", "center", F.explode("members.vec_id").alias("vec_id"))
     pairs = members.join(F.broadcast(truth), "vec_id").toArrow()
@@ -108,7 +110,9 @@ def _calibrated(centers: np.ndarray, cells: DataFrame, truth: DataFrame, recall:
         [(some >= own[at : at + len(some)]).sum(axis=1) for at, some in products(queries, centers)]
     )
     n_visited = int(np.quantile(places, (1 + recall) / 2, method="higher"))
-    cosines = np.where(places <= n_visited, (queries * unit_matrix(pairs["center"])).sum(axis=1), -1)
+    cosines = np.where(
+        places <= n_visited, (queries * unit_matrix(pairs["center"])).sum(axis=1), -1
+    )
     least = float(np.quantile(cosines, 1 - recall, method="lower")) - _ROUNDING
     return VectorIndex(centers, cells, n_visited, least)
 
@@ -169,7 +173,9 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, tile_rows: int) -> D
 
     left, right = (in_all_tasks(side.toDF(*side.columns), *tile) for side in (asking, stored))
     tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    return tiles.applyInArrow(search_tile, "query_id long, vec_id long, cosine double, score double")
+    return tiles.applyInArrow(
+        search_tile, "query_id long, vec_id long, cosine double, score double"
+    )
 
 
 def approximate_neighbors(

@@ -199,7 +199,9 @@ def land_and_check_run(
 
     days = sorted(day for (day,) in responses.select(F.to_date("received_at")).distinct().collect())
     if days:
-        quality.record_verdicts(_destination(house, target, store, days), manifest, house, days, as_of)
+        quality.record_verdicts(
+            _destination(house, target, store, days), manifest, house, days, as_of
+        )
     verdicts = quality.stored_verdicts(house).where(F.col("run_date").isin(days))
     traced = verdicts.join(snapshots.select("object_key", "response_id"), "object_key", "left")
     return traced.select("run_date", "entity", "feed", "response_id", "passed", "message")

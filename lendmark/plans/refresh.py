@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmark import feeds
-from lendmark.functions.keys import in_folders, key_program
+from lendmark.functions.keys import in_folders
 from lendmark.functions.parsing import matches
 from lendmark.operators import file_checks, loading, loans, observations, raw_tables
 from lendmark.operators.file_checks import passing_files
@@ -55,7 +55,9 @@ def _parsed_pull(inputs: Inputs, run_date: date, verdicts: DataFrame) -> dict[st
     landed = inputs.landed([run_date])
 
     def passing(feed: str, files: DataFrame) -> DataFrame:
-        return passing_files(pulled_on(files, run_date).where(in_folders("object_key", feed)), verdicts)
+        return passing_files(
+            pulled_on(files, run_date).where(in_folders("object_key", feed)), verdicts
+        )
 
     def parse(feed: str) -> DataFrame:
         if feed == feeds.LOANS:

@@ -86,11 +86,13 @@ def plain_text(field: ColumnOrName) -> Column:
 def without_bom(body: ColumnOrName) -> Column:
     """A body without the one byte order mark that it may start with."""
     body, bom = as_column(body), "\ufeff".encode()
-    return F.when(F.startswith(body, F.lit(bom)), F.substr(body, F.lit(len(bom) + 1))).otherwise(body)
+    return F.when(
+        F.startswith(body, F.lit(bom)), F.substr(body, F.lit(len(bom) + 1))
+    ).otherwise(body)
 
 
 def with_nulls_as_empty(body: ColumnOrName, name: str) -> Column:
-    """A body in which a null field of this name is empty text, and so differs from an absent one."""
+    """A body in which a null field of this name is empty text, unlike an absent one."""
     text = F.try_validate_utf8(as_column(body).cast("string"))
     marked = F.regexp_replace(text, f"{_key(name)}null", '$1""').cast("binary")
     return F.when(text.contains("null"), marked).otherwise(as_column(body))
@@ -199,7 +201,9 @@ def with_json_field(body: ColumnOrName, name: str, text: ColumnOrName) -> Column
 
     @F.arrow_udf("binary")
     def remove(bodies: pa.Array) -> pa.Array:
-        return pa.array([old and _without_member(old, name) for old in bodies.to_pylist()], "binary")
+        return pa.array(
+            [old and _without_member(old, name) for old in bodies.to_pylist()], "binary"
+        )
 
     body = as_column(body)
     mentions_it = body.cast("string").contains(f'"{name}"')

@@ -123,7 +123,7 @@ class Warehouse:
             self._rewrite(name, rows.unionByName(others), partition_by)
 
     def remove_rows(self, name: str, partition_by: Sequence[str], keys: DataFrame) -> None:
-        """Rewrite some partitions without the rows of ``keys``, which also name those partitions."""
+        """Rewrite some partitions without the rows of ``keys``, which also name them."""
         self.recover(name, partition_by)
         schema, partitions = self.read(name).schema, keys.select(*partition_by)
         rest = self._stored_in(name, schema, partitions).join(keys, keys.columns, "left_anti")
@@ -200,7 +200,7 @@ class Warehouse:
         self._swap_in(name, version, len(partition_by))
 
     def _swap_in(self, name: str, version: int, depth: int) -> None:
-        """Move a complete version's partitions into the table, and those they replace to ``old``."""
+        """Move a complete version's partitions into the table, and the replaced to ``old``."""
         folder = f"{name}.versions/{version}"
         if self.completed_at(f"{folder}/new") is None:
             return

@@ -31,7 +31,7 @@ HISTORY_SCHEMA = (
 
 
 def _retract(house: Warehouse, corrected: DataFrame) -> None:
-    """Take files out of the batches that loaded them. The history goes last, as it drives a retry."""
+    """Take files out of their batches. The history goes last, as it drives a retry."""
     corrected_feeds = [feed for (feed,) in corrected.select("feed").distinct().collect()]
     for feed in corrected_feeds:
         keys = corrected.where(F.col("feed") == feed).drop("feed")
@@ -97,7 +97,7 @@ def _ingest_feed(
 def ingest_files(
     tables: Tables, house: Warehouse, files: DataFrame, batch_id: int
 ) -> dict[str, DataFrame]:
-    """Add files to the raw and quarantine tables and to the history; return each feed's new rows."""
+    """Add files to the raw and quarantine tables and the history; return each feed's rows."""
     present = [feed for (feed,) in files.select("feed").distinct().collect()]
     load = partial(_ingest_feed, tables, house, files, f"{batch_id=}")
     return dict(zip(present, together(house.spark, *[partial(load, feed) for feed in present])))

@@ -54,7 +54,9 @@ class Number(float):
 def json_document(body):
     """The body's JSON value, or NOT_JSON."""
     try:
-        return json.loads(body.decode(), parse_float=Number, parse_int=Number, parse_constant=Number)
+        return json.loads(
+            body.decode(), parse_float=Number, parse_int=Number, parse_constant=Number
+        )
     except (ValueError, RecursionError):
         return NOT_JSON
 

@@ -53,7 +53,18 @@ def test_json_is_judged_and_read_as_python_does(spark):
     bodies = [_mutated_json(rng) for _ in range(3000)]
     bodies += [b"", b" ", b"{} {}", b"{},{}", b'{}],"x":[1', b'{},1],"x":[1', b"7", b'"a"', b"null"]
     bodies += [b"\r\n{}\t", b"\xef\xbb\xbf{}", b'{"series_id": "\xff"}']
-    values = ["+INF", "-INF", "Infinity", "-NaN", "01", "1.", "NaN", "0.0001", "-1E+400", "9" * 2000]
+    values = [
+        "+INF",
+        "-INF",
+        "Infinity",
+        "-NaN",
+        "01",
+        "1.",
+        "NaN",
+        "0.0001",
+        "-1E+400",
+        "9" * 2000,
+    ]
     bodies += [f'{{"observations": [{{"value": {value}}}]}}'.encode() for value in values]
     bodies += [b'{"a": NaN, 1: 2}', b'{"series_id": "NaN, 1]"}', b'{},{"frame":"end"}]} <html>']
     stand_ins = ["null", '""', "{}", "0", "0.0", "false"]

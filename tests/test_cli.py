@@ -60,7 +60,9 @@ def test_checks_report_in_manifest_order_with_their_totals(run, awkward_dir):
 
 def test_a_long_report_is_printed_and_stored_whole_with_its_labels(run, tmp_path, house):
     numbers = range(12_000)
-    entries = [{"entity": f"f{n}", "feed": "formation", "ord": n, "label": f"L{n}"} for n in numbers]
+    entries = [
+        {"entity": f"f{n}", "feed": "formation", "ord": n, "label": f"L{n}"} for n in numbers
+    ]
     folder = write_tables(tmp_path, landed_files=[], feed_manifest=entries)
     _, lines = run("check_formation_files", "--data", folder, "--warehouse", house.root)
     assert lines[1:-1] == [f"FAIL  f{n} (L{n}): file missing for today's run" for n in numbers]

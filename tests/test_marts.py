@@ -12,8 +12,12 @@ from tests.support import assert_same_rows, grouped, read_table, rows_of, stated
 
 
 def _industry_weeks(folder):
-    states, versions = {row["state"] for row in read_table(folder, "state_regions")}, defaultdict(list)
-    ends = {(r["week_year"], r["week_no"]): r["end_date"] for r in read_table(folder, "formation_weeks")}
+    states, versions = {
+        row["state"] for row in read_table(folder, "state_regions")
+    }, defaultdict(list)
+    ends = {
+        (r["week_year"], r["week_no"]): r["end_date"] for r in read_table(folder, "formation_weeks")
+    }
     for file in by_hand.passing_files(folder, feeds.FORMATION):
         industry = re.fullmatch(r"bfs_ind([0-9]+)_apps_weekly_nsa", file["name"])
         header, records = by_hand.header_and_records(file)
@@ -40,7 +44,10 @@ def _industry_quarters(folder, weeks):
 
     staged = [row for row in stated_rows("stage_formation", folder) if row["geo_level"] == "state"]
     totals = {(r["geo"], r["week_year"], r["week_no"]): r["applications"] for r in staged}
-    growths = {(r["state"], r["quarter_start"]): r["growth"] for r in stated_rows("formation_growth", folder)}
+    growths = {
+        (r["state"], r["quarter_start"]): r["growth"]
+        for r in stated_rows("formation_growth", folder)
+    }
     dated = [row | {"quarter": quarter(row["end_date"])} for row in weeks if row["end_date"]]
     groups = grouped(dated, "industry", "state", "quarter")
     known = {key: [r for r in own if r["applications"] is not None] for key, own in groups.items()}
@@ -48,11 +55,15 @@ def _industry_quarters(folder, weeks):
     means = {key: total / len(known[key]) for key, total in sums.items()}
     for key, own in known.items():
         industry, state, start = key
-        pairs = [(r["applications"], totals.get((state, r["week_year"], r["week_no"]))) for r in own]
+        pairs = [
+            (r["applications"], totals.get((state, r["week_year"], r["week_no"]))) for r in own
+        ]
         part, whole = (sum(pair[side] for pair in pairs if pair[1] is not None) for side in (0, 1))
         before = means.get((industry, state, start.replace(year=start.year - 1)))
         growth, of_state = means[key] / before - 1 if own and before else None, growths.get(key[1:])
-        greater = [other for other in sums if other[1:] == key[1:] and sums[other] > sums.get(key, 0)]
+        greater = [
+            other for other in sums if other[1:] == key[1:] and sums[other] > sums.get(key, 0)
+        ]
         yield {
             **dict(zip(("industry", "state", "quarter_start"), key)),
             "weeks": len(own),
@@ -73,12 +84,18 @@ def test_industry_weeks_and_quarters_equal_those_by_hand(spark, sample_dir, hous
     assert weeks and house.read(indicators.INDUSTRY_VERDICTS).where("NOT passed").count()
 
 
-def test_a_run_is_checked_as_it_was_stored_and_traced_to_its_responses(spark, data_dir, tmp_path, house):
+def test_a_run_is_checked_as_it_was_stored_and_traced_to_its_responses(
+    spark, data_dir, tmp_path, house
+):
     target = write_tables(tmp_path / "tables", feed_manifest=read_table(data_dir, "feed_manifest"))
-    found = rows_of(landing.land_and_check_run(spark, data_dir, target=target, warehouse=house.root))
+    found = rows_of(
+        landing.land_and_check_run(spark, data_dir, target=target, warehouse=house.root)
+    )
     jobs = "land_macro_series", "land_labor_series", "land_formation_files", "land_loan_files"
     outcomes = [row for job in jobs for row in stated_rows(job, data_dir)]
-    sources = {r["object_key"]: r["response_id"] for r in outcomes if r.get("outcome") in (None, "landed")}
+    sources = {
+        r["object_key"]: r["response_id"] for r in outcomes if r.get("outcome") in (None, "landed")
+    }
     assert by_hand.bodies(target).keys() == sources.keys()
 
     wanted = []
@@ -96,7 +113,9 @@ def test_lender_mentions_equal_a_search_at_every_position(spark, sample_dir):
     def terms(text):
         return tuple(term.lower() for term in re.findall(r"[^\W_]+", text or ""))
 
-    loans = [row | {"terms": terms(row["lender"])} for row in stated_rows("stage_loans", sample_dir)]
+    loans = [
+        row | {"terms": terms(row["lender"])} for row in stated_rows("stage_loans", sample_dir)
+    ]
     lenders = {key: own for (key,), own in grouped(loans, "terms").items() if key}
     wanted = []
     for document in read_table(sample_dir, "lending_documents"):
@@ -105,7 +124,9 @@ def test_lender_mentions_equal_a_search_at_every_position(spark, sample_dir):
             for at in range(len(text) - length + 1):
                 places[text[at : at + length]].append(at)
         for key in places.keys() & lenders.keys():
-            ages = [(day and (day - row["approval_date"]).days, row["amount"]) for row in lenders[key]]
+            ages = [
+                (day and (day - row["approval_date"]).days, row["amount"]) for row in lenders[key]
+            ]
             amounts = [amount for age, amount in ages if age and 1 <= age <= 365]
             wanted.append(
                 {

@@ -166,7 +166,9 @@ def test_the_index_serves_later_questions_until_the_documents_change(spark, tmp_
 
 
 def test_a_question_about_a_product_is_answered_from_that_products_documents(spark, sample_dir):
-    documents, questions = (read_table(sample_dir, f"lending_{n}") for n in ("documents", "questions"))
+    documents, questions = (
+        read_table(sample_dir, f"lending_{n}") for n in ("documents", "questions")
+    )
     products = {row["title"].split()[0].lower() for row in documents if row["title"]}
     answers = grouped(rows_of(search.answer_lending_questions(spark, sample_dir)), "question_id")
     on_topic = [

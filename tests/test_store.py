@@ -82,7 +82,8 @@ def test_labor_data_of_any_kind_lands_as_it_was_written(spark, tmp_path):
     sent = ["null", '"[1,2]"', '"null"', "7", "true", '{"data":null,"b":{"data":"x"}}']
     sent += ['[{"value":NaN},0.0001,28624069.50,123456789012345678901234567890.5]']
     series = ",".join(f'{{"seriesID": "S{n}", "data": {data}}}' for n, data in enumerate(sent))
-    batch = f'{{"status": "{feeds.LABOR_SUCCESS}", "message": [1.0], "Results": {{"series": [{series}]}}}}'
+    head = f'"status": "{feeds.LABOR_SUCCESS}", "message": [1.0]'
+    batch = f'{{{head}, "Results": {{"series": [{series}]}}}}'
     folder = _responses(tmp_path, feeds.LABOR, [batch] * len(sent))
     counts = landing.land_labor_series(spark, folder, target=folder).orderBy("series_id").collect()
     assert [row.n_items for row in counts] == [0] * 6 + [4]
