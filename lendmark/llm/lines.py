@@ -6,6 +6,7 @@ in all but ``d`` blocks, so every choice of that many blocks serves as a join ke
 2007). Lines that meet under a key are linked if their edit similarity in words is high enough.
 """
 
+import math
 import operator
 from functools import reduce
 from itertools import combinations
@@ -22,6 +23,12 @@ N_BLOCKS = 5
 MAX_BITS = 12
 MIN_SIMILARITY = 0.8
 
+# Larger buckets get further leaders, and are compared in parts of this size. No result changes.
+PART_SIZE = 1024
+
+# Further leaders are tried while each leaves less than this share of the strays before it.
+_WORTHWHILE = 0.9
+
 # Words are hashed to characters of this range, which lies above 0xFFF and holds no surrogate.
 _FIRST_LETTER, _N_LETTERS = 0x1000, 2**15 - 1
 
@@ -84,6 +91,15 @@ def _allowed_edits(length: str, other_length: str, min_similarity: float) -> str
     return f"CAST(greatest({length}, {other_length}) * {1 - min_similarity:.9f} AS INT)"
 
 
+def _leaders(members: DataFrame) -> DataFrame:
+    """Each bucket's size and its line of the least hash, which is as good as a random one."""
+    return members.groupBy("bucket").agg(
+        F.min("line").alias("leader"),
+        F.min_by("simhash", "line").alias("leader_simhash"),
+        F.count("*").alias("n_members"),
+    )
+
+
 def _bucket_members(
     lines: DataFrame, masks: list[int], max_bits: int, min_similarity: float
 ) -> DataFrame:
@@ -107,10 +123,7 @@ def _bucket_members(
     buckets = members.groupBy("bucket").agg(promising.alias("promising")).where("promising")
     listed = settle(join_summary(members.select("bucket", "line"), buckets, ["bucket"], "inner"))
     described = listed.join(lines, "line").select("bucket", "line", "simhash", "n_words")
-    leaders = described.groupBy("bucket").agg(
-        F.min("line").alias("leader"), F.min_by("simhash", "line").alias("leader_simhash")
-    )
-    return join_summary(described, leaders, ["bucket"])
+    return join_summary(described, _leaders(described), ["bucket"])
 
 
 def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -137,33 +150,74 @@ def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) ->
     return pairs.where(f"levenshtein(a_spelling, b_spelling, {allowed}) >= 0").select("a", "b")
 
 
+def _mark_largest_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark as ``matched`` the lines of each bucket's largest connected group, and no others."""
+    groups = connected_components(links).toDF("line", "group")
+    grouped = settle(
+        members.join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
+    )
+    sizes = grouped.groupBy("bucket", "group").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group")).alias("largest"))
+    matched = F.when(F.col("group") == F.col("largest.group"), True)
+    marked = join_summary(grouped, largest, ["bucket"]).withColumn("matched", matched)
+    return marked.select(*members.columns)
+
+
+def _near(other_simhash: str, max_bits: int) -> Column:
+    return F.bit_count(F.col("simhash").bitwiseXOR(F.col(other_simhash))) <= max_bits
+
+
+def _stray_pairs(
+    marked: DataFrame, max_bits: int, min_similarity: float, part_size: int
+) -> DataFrame:
+    """The lines that each unmatched line may resemble. A large bucket is met part by part."""
+    n_parts = F.ceil(F.col("n_members") / part_size)
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
+    strays = marked.where("matched IS NULL").select(
+        "bucket", every_part, "line", "simhash", "n_words"
+    )
+    own_part = F.pmod("line", n_parts)
+    others = marked.select("bucket", own_part, "line", "simhash", "n_words", "matched")
+    others = others.toDF("bucket", "part", "other", "other_simhash", "other_words", "matched")
+    # Each word that one line has more than the other takes an edit.
+    allowed = _allowed_edits("n_words", "other_words", min_similarity)
+    alike = _near("other_simhash", max_bits) & F.expr(f"abs(n_words - other_words) <= {allowed}")
+    pairs = strays.join(others, ["bucket", "part"]).where(alike)
+    return pairs.where("matched OR line < other").select("line", "other")
+
+
 def _links(
-    members: DataFrame, spellings: DataFrame, max_bits: int, min_similarity: float
+    members: DataFrame, spellings: DataFrame, max_bits: int, min_similarity: float, part_size: int
 ) -> DataFrame:
     """Verified pairs that connect whatever all verified pairs of each bucket would connect.
 
-    Every member is compared with its bucket's leader. Those that match are connected already, so
-    only the others are compared further, and a crowd of variants of one line makes no pairs.
+    Every member is compared with its bucket's leader, which then leaves the bucket. Those that
+    match are connected already, so only the others, the strays, are compared further. Where a
+    leader leaves a crowd of strays, one of them leads next, and the links of all buckets together
+    decide which lines are still apart. A crowd of variants of one line thus makes no pairs.
     """
 
-    def near(other: str) -> Column:
-        return F.bit_count(F.col("simhash").bitwiseXOR(F.col(other))) <= max_bits
-
-    followers = members.where("line <> leader")
-    to_leader = followers.where(near("leader_simhash")).select("line", "leader")
-    led = settle(_verified(to_leader, spellings, min_similarity))
+    def links_to_leaders(rows: DataFrame) -> DataFrame:
+        close = rows.where("line <> leader").where(_near("leader_simhash", max_bits))
+        return settle(_verified(close.select("line", "leader"), spellings, min_similarity))
 
+    led = links_to_leaders(members)
     matches = led.selectExpr("a AS line", "b AS leader", "true AS matched")
-    marked = settle(followers.drop("leader_simhash").join(matches, ["line", "leader"], "left"))
-    strays = marked.where("matched IS NULL").select("bucket", "line", "simhash", "n_words")
-    others = marked.selectExpr(
-        "bucket", "line AS other", "simhash AS other_simhash", "n_words AS other_words", "matched"
-    )
-    # Each word that one line has more than the other takes an edit.
-    allowed = _allowed_edits("n_words", "other_words", min_similarity)
-    alike = near("other_simhash") & F.expr(f"abs(n_words - other_words) <= {allowed}")
-    pairs = strays.join(others, "bucket").where(alike)
-    pairs = pairs.where("matched OR line < other").select("line", "other")
+    followers = members.where("line <> leader").drop("leader_simhash")
+    marked = settle(followers.join(matches, ["line", "leader"], "left").drop("leader"))
+
+    is_crowd, n_before = F.col("n_members") > part_size, math.inf
+    while True:
+        crowds = _leaders(marked.where(is_crowd & F.isnull("matched"))).where(is_crowd)
+        n_strays = crowds.agg(F.sum("n_members")).first()[0] or 0
+        if not 0 < n_strays < _WORTHWHILE * n_before:
+            break
+        crowds, n_before = settle(crowds.drop("n_members")), n_strays
+        led = led.union(links_to_leaders(join_summary(marked, crowds, ["bucket"], "inner")))
+        done = crowds.selectExpr("bucket", "leader AS line")
+        marked = settle(_mark_largest_groups(marked.join(done, done.columns, "left_anti"), led))
+
+    pairs = _stray_pairs(marked, max_bits, min_similarity, part_size)
     return led.union(_verified(pairs, spellings, min_similarity))
 
 
@@ -187,6 +241,7 @@ def dedup_lines(
     sure_bits: int = SURE_BITS,
     n_blocks: int = N_BLOCKS,
     max_bits: int = MAX_BITS,
+    part_size: int = PART_SIZE,
 ) -> DataFrame:
     """Remove from ``(doc_id, text)`` rows every line that repeats or resembles an earlier one.
 
@@ -210,7 +265,7 @@ def dedup_lines(
     masks = key_masks(sure_bits, n_blocks)
     members = settle(_bucket_members(lines, masks, max_bits, min_similarity))
     spellings = settle(_spellings(docs, lines.join(members, "line", "left_semi")))
-    links = settle(_links(members, spellings, max_bits, min_similarity))
+    links = settle(_links(members, spellings, max_bits, min_similarity, part_size))
     surplus = _surplus(occurrences.select("line", "place"), lines, links)
 
     whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"))

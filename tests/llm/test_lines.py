@@ -59,7 +59,8 @@ def by_all_pairs(docs):
     return result, len(links)
 
 
-def test_groups_of_variants_keep_their_first_occurrence(spark):
+@pytest.mark.parametrize("part_size", [lines.PART_SIZE, 8])
+def test_groups_of_variants_keep_their_first_occurrence(spark, part_size):
     rng = random.Random(4)
     pool = [prose(seed, 10 + 5 * seed) for seed in range(12)]
     for _ in range(300):
@@ -75,13 +76,41 @@ def test_groups_of_variants_keep_their_first_occurrence(spark):
     wanted, n_links = by_all_pairs(docs)
     assert n_links > 100
 
-    result = lines.dedup_lines(frame(spark, docs, DOCS, clashing=["n_lines", "doc_key", "surplus"]))
+    rows = frame(spark, docs, DOCS, clashing=["n_lines", "doc_key", "surplus"])
+    result = lines.dedup_lines(rows, part_size=part_size)
     assert runs_no_python(result)
     found = rows_of(result)
     assert {row["doc_id"]: row["text"] for row in found} == wanted
     assert {(row["doc_key"], row["surplus"]) for row in found} == {("extra", "extra")}
 
 
+def line_hash(tokens):
+    digest = 42
+    for token in tokens:
+        digest = xxhash.xxh64_intdigest(token.encode(), seed=digest)
+    return digest - (digest >> 63 << 64)
+
+
+def test_a_crowd_under_an_unrelated_leader_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, template = random.Random(5), prose(1, 60)
+    crowd = [[*template, f"number{n}"] for n in range(600)]
+    # The same words in another order have the crowd's fingerprint, and the least hash leads.
+    outsider = min((rng.sample(template, len(template)) for _ in range(10_000)), key=line_hash)
+    assert line_hash(outsider) < min(map(line_hash, crowd))
+
+    verify, n_compared = lines._verified, []
+
+    def count_and_verify(pairs, *options):
+        n_compared.append(pairs.distinct().count())
+        return verify(pairs, *options)
+
+    monkeypatch.setattr(lines, "_verified", count_and_verify)
+    docs = frame(spark, enumerate(map(" ".join, [outsider, *crowd])), DOCS)
+    kept = lines.dedup_lines(docs, part_size=64).where("n_removed = 0")
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [0, 1]
+    assert sum(n_compared) < 2 * len(MASKS) * len(crowd)
+
+
 def test_fingerprints_are_right_for_very_long_lines(spark):
     tokens = [f"word{n}" for n in range(150_000)]
     fingerprints = lines.fingerprint_lines(frame(spark, [(1, " ".join(tokens))], DOCS))
