@@ -4,7 +4,8 @@ A batch owns one partition of each table. If it comes again after a stop it over
 partition, so no row is added twice. A key that lands again with other content replaces its rows.
 """
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions.keys import in_folders
 from lendmark.operators.loading import RAW_LAYOUTS
-from lendmark.operators.snapshots import with_key_parts
+from lendmark.operators.snapshots import of_feeds, with_key_parts
 from lendmark.plans import reports
 from lendmark.plans.registry import job
 from lendmark.scaling import rows_matching, together, without_keys, write_through
+from lendmark.sources.paths import HadoopPath
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
 from lendmark.streaming.runner import run_stream
@@ -52,7 +54,8 @@ def _new_or_corrected(house: Warehouse, files: DataFrame, batch_id: int) -> Data
     history = house.read(LOAD_HISTORY, HISTORY_SCHEMA)
     same_days = rows_matching(history, files.select("pulled").distinct())
     arrived = files.selectExpr("object_key", "digest AS new_digest", "landed_at AS arrived_at")
-    known = write_through(same_days.where(F.col("batch_id") < batch_id).join(arrived, "object_key"))
+    other_batches = same_days.where(F.col("batch_id") != batch_id)
+    known = write_through(other_batches.join(arrived, "object_key"))
     is_corrected = F.expr("new_digest <> digest AND arrived_at >= landed_at")
     _retract(house, known.where(is_corrected).select("object_key", "feed", "batch_id"))
     return without_keys(files, known.where(~is_corrected).select("object_key"))
@@ -103,13 +106,51 @@ def ingest_files(
     return dict(zip(present, together(house.spark, *[partial(load, feed) for feed in present])))
 
 
-def _arrivals(tables: Tables) -> DataFrame:
-    """The landed files. A store's loan files come without bodies, to be read by byte range."""
-    if not tables.store:
-        return tables.landed_stream()
+def _load_batch(tables: Tables, house: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    with files_to_load(house, batch, batch_id) as files:
+        ingest_files(tables, house, files, batch_id)
+
+
+def _without_loan_bodies(read: Callable[[], DataFrame]) -> DataFrame:
+    """A store's files. Its loan files come without bodies, to be read by byte range."""
     is_loan_file = in_folders("object_key", feeds.LOANS)
-    loan_keys = tables.landed_stream().where(is_loan_file).withColumn("body", F.lit(b""))
-    return tables.landed_stream().where(~is_loan_file).union(loan_keys)
+    loan_keys = read().where(is_loan_file).withColumn("body", F.lit(b""))
+    return read().where(~is_loan_file).union(loan_keys)
+
+
+def _load_overwritten(tables: Tables, house: Warehouse) -> None:
+    """Load the files of a store whose landing time is not the one in the history.
+
+    A file stream never reads a path twice, so these form batches of their own, numbered from -1
+    downward. A number is used again until its batch is marked as finished.
+    """
+    store, finished = tables.landed(), house.path("progress/overwritten")
+    number = len(HadoopPath(house.spark, finished).names("[0-9]*")) + 1
+    house.recover(LOAD_HISTORY, ["feed", "batch_id"])
+    history = house.read(LOAD_HISTORY, HISTORY_SCHEMA).where(F.col("batch_id") != -number)
+    listed = of_feeds(store.files(), *feeds.FEEDS).select("object_key", "landed_at")
+    changed = write_through(listed.join(history, listed.columns, "left_anti").select("object_key"))
+    if changed.isEmpty():
+        return
+    outdated = history.join(changed, "object_key").select("object_key", "feed", "batch_id")
+    _retract(house, write_through(outdated))
+    batch = write_through(rows_matching(_without_loan_bodies(store.files), changed))
+    _load_batch(tables, house, batch, -number)
+    HadoopPath(house.spark, f"{finished}/{number}").write_text("")
+
+
+def _follow_store(tables: Tables, house: Warehouse, poll_seconds: int | None) -> None:
+    """Load a store's new files and then its overwritten ones, once or until stopped."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        _load_batch(tables, house, tables.with_empty_files(batch), batch_id)
+
+    while True:
+        run_stream(_without_loan_bodies(tables.landed_stream), house, "ingest", load)
+        _load_overwritten(tables, house)
+        if poll_seconds is None:
+            return
+        time.sleep(poll_seconds)
 
 
 @job(report=reports.counts_by("feed", "pulled"))
@@ -123,10 +164,9 @@ def auto_ingest_stream(
 ) -> DataFrame:
     """Load newly landed files into the raw layer, and return the history of all loaded files."""
     tables, house = Tables(spark, data_dir, store), Warehouse(spark, warehouse)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        with files_to_load(house, tables.with_empty_files(batch), batch_id) as files:
-            ingest_files(tables, house, files, batch_id)
-
-    run_stream(_arrivals(tables), house, "ingest", ingest, poll_seconds)
+    if store:
+        _follow_store(tables, house, poll_seconds)
+    else:
+        load = partial(_load_batch, tables, house)
+        run_stream(tables.landed_stream(), house, "ingest", load, poll_seconds)
     return house.read(LOAD_HISTORY, HISTORY_SCHEMA).drop("landed_at", "digest", "batch_id")
