@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.operators import counties, loan_audits, loan_history, loans, sketches
@@ -33,12 +34,14 @@ def stage_loans(spark: SparkSession, data_dir: str, *, warehouse: str | None = N
     for table in LOAN_TABLES.values():
         loans.require_core_columns(table, inputs.stored_columns(table))
     current = loans.current_rows(inputs.raw_loans())
-    staged, rejects, n_read = together(
+    scan = Observation()
+    counted = current.observe(scan, F.count("*").alias("n_rows"))
+    staged, rejects = together(
         spark,
         lambda: house.write(STAGED_LOANS, loans.clean_loans(spread(current, "row_id"))),
-        lambda: house.write(LOAN_REJECTS, loans.rejected_rows(current)),
-        current.count,
+        lambda: house.write(LOAN_REJECTS, loans.rejected_rows(counted)),
     )
+    n_read = scan.get["n_rows"]
     n_written = staged.select("row_id").union(rejects.select("row_id")).count()
     if n_written != n_read:
         raise ConstraintError(f"{n_read} loan rows were read, but {n_written} staged or rejected")
