@@ -30,7 +30,7 @@ def load_feed(tables: Tables, house: Warehouse, feed: str, pulled: date | None =
     def choose(files: DataFrame) -> DataFrame:
         return of_feeds(pulled_on(files, pulled) if pulled else files, feed)
 
-    landed, is_first_load = tables.landed([pulled] if pulled else []), not house.exists(table)
+    landed, is_first_load = tables.landed([pulled] if pulled else [], feed), not house.exists(table)
     keys = with_key_parts(choose(landed.files()), feed).select("object_key", *partition_by)
     if feed == feeds.LOANS:
         rows = read(landed.csv_pieces(choose))
@@ -112,5 +112,5 @@ def melt_formation_files(
 ) -> DataFrame:
     """Turn the formation files that have one column per state into rows of state and week."""
     tables = Tables(spark, data_dir, store)
-    files = of_feeds(tables.landed().files(), feeds.FORMATION)
+    files = of_feeds(tables.landed(feed=feeds.FORMATION).files(), feeds.FORMATION)
     return loading.melt_wide_files(files, tables.read("state_regions"))

@@ -45,7 +45,7 @@ def check_macro_series(
 ) -> DataFrame:
     """Check that each expected macro series landed on the run date, is well-formed and is fresh."""
     tables = Tables(spark, data_dir, store)
-    files = tables.landed([run_date]).files()
+    files = tables.landed([run_date], feeds.MACRO).files()
     verdicts = file_checks.check_macro(files, tables.manifest(), [run_date])
     return _in_manifest_order(_kept(verdicts, feeds.MACRO, warehouse))
 
@@ -61,7 +61,7 @@ def check_labor_series(
 ) -> DataFrame:
     """Check that each expected labor series landed, is well-formed and has a fresh month."""
     tables = Tables(spark, data_dir, store)
-    files = tables.landed([run_date]).files()
+    files = tables.landed([run_date], feeds.LABOR).files()
     verdicts = file_checks.check_labor(files, tables.manifest(), [run_date])
     return _in_manifest_order(_kept(verdicts, feeds.LABOR, warehouse))
 
@@ -77,7 +77,7 @@ def check_formation_files(
 ) -> DataFrame:
     """Check that each expected formation file landed, parses as CSV and has enough rows."""
     tables = Tables(spark, data_dir, store)
-    files = tables.landed([run_date]).files()
+    files = tables.landed([run_date], feeds.FORMATION).files()
     verdicts = file_checks.check_formation(files, tables.manifest(), [run_date])
     return _in_manifest_order(_kept(verdicts, feeds.FORMATION, warehouse), "label")
 

@@ -23,13 +23,21 @@ class SnapshotTable:
     """The ``landed_files`` table of a folder.
 
     :meth:`put` partitions it by pull date and folder. A reader that needs only some ``pulled``
-    dates then never opens the others; a table that was written without partitions is read whole.
+    dates or ``key_folders`` then never opens the others; a table that was written without
+    partitions is read whole.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pulled: Sequence[date] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pulled: Sequence[date] = (),
+        key_folders: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self._folder = Warehouse(spark, folder)
         self._pulled = list(pulled)
+        self._key_folders = list(key_folders)
 
     def put(self, snapshots: DataFrame) -> None:
         """Store rows of object_key, landed_at and body with distinct keys.
@@ -63,4 +71,6 @@ class SnapshotTable:
         stored = reader.parquet(self._folder.path(_TABLE))
         if self._pulled and "pulled" in stored.columns:
             stored = stored.where(F.col("pulled").cast("date").isin(self._pulled))
+        if self._key_folders and "folder" in stored.columns:
+            stored = stored.where(F.col("folder").cast("string").isin(self._key_folders))
         return stored.select("object_key", "landed_at", "body")

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lendmark.functions.keys import KEY_FORMS
 from lendmark.sources.manifest import standard_manifest
 from lendmark.sources.object_store import ObjectStore
 from lendmark.sources.paths import HadoopPath
@@ -87,8 +88,9 @@ class Tables:
             return self.read("feed_manifest")
         return standard_manifest(self.spark)
 
-    def landed(self, pulled: Sequence[date] = ()) -> Landed:
-        """The landed files. Naming the ``pulled`` dates that matter lets all others be skipped."""
+    def landed(self, pulled: Sequence[date] = (), feed: str | None = None) -> Landed:
+        """The landed files. Those of other ``pulled`` dates or another ``feed`` may be skipped."""
         if self.store:
             return ObjectStore(self.spark, self.store, pulled)
-        return SnapshotTable(self.spark, self.data_dir, pulled)
+        folders = KEY_FORMS[feed].folders if feed else ()
+        return SnapshotTable(self.spark, self.data_dir, pulled, folders)

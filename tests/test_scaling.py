@@ -10,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from lendmark import scaling, session
+from lendmark import feeds, scaling, session
 from lendmark.operators import file_checks, geography, landing, ranking, text
 from lendmark.plans import economy, indicators, inputs, lending, loading, quality, search
 from lendmark.sources.tables import Tables
@@ -47,6 +47,17 @@ def test_a_mart_reads_only_its_columns_of_the_current_files(spark, sample_dir, p
     assert re.search(r"PushedFilters: .*stem.*as_of.*pulled", plan)
 
 
+def test_a_check_opens_only_the_partitions_of_its_day_and_feed(spark, tmp_path, plan_of):
+    folders = feeds.FORMATION_FOLDER, feeds.LOANS_7A_FOLDER
+    files = [landed(f"{folder}/a_20260504.csv", "x") for folder in folders]
+    delivered = Tables(spark, write_tables(tmp_path / "delivered", landed_files=files))
+    target = str(tmp_path / "target")
+    Tables(spark, target).landed().put(delivered.read("landed_files"))
+    plan = plan_of(quality.check_formation_files(spark, target, run_date=date(2026, 5, 4)))
+    assert re.search(f"PartitionFilters: .*2026-05-04.*{feeds.FORMATION_FOLDER}", plan)
+    assert Tables(spark, target).landed(feed=feeds.LOANS).files().count() == 1
+
+
 def test_the_as_of_join_neither_loops_nor_shuffles_the_loans(large, sample_dir, plan_of):
     plan = plan_of(economy.loans_with_macro(large, sample_dir))
     assert set(re.findall(r"\w+Join\b|CartesianProduct", plan)) == {"BroadcastHashJoin"}
