@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark.llm.batches import bounds_of, pack, slices, unpack
-from lendmark.llm.steps import settle
+from lendmark.llm.steps import broadcast_with_code, settle
 from lendmark.scaling import join_summary, spread
 from lendmark.shipping import ship_with_tasks
 
@@ -224,7 +224,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with a score of 0. Ties go to the first label in alphabetical order. Rows are judged one
     by one, so repeated rows come back alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_with_code(docs.sparkSession, model)
 
     def predict(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES, _N_FEATURES // 4)

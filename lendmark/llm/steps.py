@@ -1,9 +1,11 @@
 """DataFrame steps that several corpus operators share."""
 
 import math
+import pickle
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmark.session import scratch_path
@@ -31,6 +33,24 @@ def settle(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class _WithCode:
+    """Unpickles as the value that it wraps, with the classes that the value needs."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a shipped module to executors on which the package is not installed.
+
+    A plain broadcast names the object's class, and leaves it to each worker to import it.
+    """
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))

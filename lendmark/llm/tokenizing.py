@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from lendmark.llm.batches import bounds_of, pack, ranges, slices, split_words
+from lendmark.llm.steps import broadcast_with_code
 from lendmark.scaling import spread
 from lendmark.shipping import ship_with_tasks
 
@@ -112,9 +113,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     kind = _WordEncoder if vocabulary.by_word else _TextEncoder
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    encoder = docs.sparkSession.sparkContext.broadcast(
-        kind(Path(vocabulary.path).read_text("utf-8"))
-    )
+    encoder = broadcast_with_code(docs.sparkSession, kind(Path(vocabulary.path).read_text("utf-8")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
