@@ -2,7 +2,9 @@
 
 import math
 import pickle
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +14,34 @@ from lendmark.session import scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# Per session, the number of steps that are running and the settings from before the first of them.
+_running: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+_running_lock = threading.Lock()
+
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Tune a session for a step. Of steps that overlap, the last to end restores its settings."""
+    with _running_lock:
+        current = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+        n_steps, before = _running.get(spark, (0, current))
+        _running[spark] = n_steps + 1, before
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _running_lock:
+            n_steps, before = _running.pop(spark)
+            if n_steps > 1:
+                _running[spark] = n_steps - 1, before
+            else:
+                for name, value in before.items():
+                    spark.conf.set(name, value)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -22,14 +51,11 @@ def settle(rows: DataFrame) -> DataFrame:
     job then needs the disk of its largest step, and not that of all steps together.
     """
     spark = rows.sparkSession
-    path, cleanup = scratch_path(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
+    path = scratch_path(spark, "corpus")
+    with step_settings(spark):
         rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(
             path, compression="zstd"
         )
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(path)
 
 

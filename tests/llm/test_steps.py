@@ -1,4 +1,4 @@
-"""Models reach workers on which the package is not installed."""
+"""Steps leave their session as they found it, and models reach workers without the package."""
 
 import subprocess
 import sys
@@ -6,7 +6,7 @@ import sys
 import numpy as np
 
 from lendmark.llm.language import Tournament
-from lendmark.llm.steps import broadcast_with_code
+from lendmark.llm.steps import broadcast_with_code, step_settings
 
 WORKER = """
 import pickle, sys
@@ -20,3 +20,13 @@ print(tournament.decide(tournament.machines)[0][0])
 def test_a_broadcast_model_works_without_the_package(spark):
     shared = broadcast_with_code(spark, Tournament(["de", "en"], np.ones((1, 2))))
     assert subprocess.check_output([sys.executable, "-c", WORKER, shared._path]) == b"de\n"
+
+
+def test_overlapping_steps_restore_the_session_when_the_last_one_ends(spark):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = step_settings(spark), step_settings(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(cleanup) == "true"
+    assert spark.conf.get(cleanup) == "false"
