@@ -53,14 +53,29 @@ def unpack(cells: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, n
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def share_heap() -> None:
+    """Let Arrow allocate from the heap that NumPy uses, for the rest of this worker's life.
+
+    Arrow's own allocator holds on to freed pages, which NumPy cannot reuse. Workers outlive their
+    tasks, so an executor would carry those pages through every later stage.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int, row_bytes: int = 16
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``max_bytes`` in a column; no row is ever divided."""
+    """Cut batches so that each holds about ``max_bytes`` in a column; no row is ever divided.
+
+    What the slices' work has freed goes back to the system after the last of them.
+    """
+    share_heap()
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_bytes
         for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

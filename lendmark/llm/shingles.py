@@ -22,7 +22,7 @@ def _memberships(width: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.n
     shingles, shingle_of = np.unique(found, return_inverse=True)
     pairs = np.sort(doc_of[ends_shingle] << 32 | shingle_of)
     pairs = pairs[run_bounds(pairs)[:-1]]
-    return shingles, pairs >> 32, pairs & 0xFFFFFFFF
+    return shingles, (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
 def _count_documents(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:

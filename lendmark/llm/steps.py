@@ -16,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python lies outside the JVM's heap several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }
 
 # Per session, the number of steps that are running and the settings from before the first of them.

@@ -19,7 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmark.llm.batches import bounds_of, pack, run_bounds, slices, split_words, unpack
+from lendmark.llm.batches import (
+    bounds_of,
+    pack,
+    run_bounds,
+    share_heap,
+    slices,
+    split_words,
+    unpack,
+)
 from lendmark.llm.steps import settle
 from lendmark.scaling import spread, union_all
 from lendmark.shipping import ship_with_tasks
@@ -84,6 +92,7 @@ def _decode(stored: pa.RecordBatch | pa.Table) -> Block:
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Sum one shard's keys. Its first answer also says how many of them were counted at all."""
+    share_heap()
     keys, bounds = unpack(requests["keys"], np.uint64)
     _, key_of = np.unique(keys, return_inverse=True)
     totals = np.bincount(key_of, unpack(requests["counts"], np.uint32)[0]).astype(np.int64)
@@ -156,6 +165,7 @@ class WordBlocks:
         n_counts = len(counts)
 
         def with_totals(stored: pa.Table, answers: pa.Table) -> pa.Table:
+            share_heap()
             answers = answers.sort_by([("which", "ascending"), ("shard", "ascending")])
             small, bounds = unpack(answers["small"], np.uint8)
             totals = small.astype(np.int64)
