@@ -1,26 +1,22 @@
 """Fuzzy line deduplication across a corpus, in DataFrame functions only.
 
-A line is normalized to its lower-case words and fingerprinted by a 64-bit SimHash (Charikar, 2002).
-The fingerprint is cut into blocks. By the pigeonhole principle, two that differ in ``d`` bits agree
-in all but ``d`` blocks, so every choice of that many blocks serves as a join key (Manku et al.,
-2007). Lines that meet under a key are linked if their edit similarity in words is high enough.
+A line is normalized to its lower-case words and cut into overlapping runs of words, its grams. An
+edit spoils only the grams that span it, so a line has a bounded number of grams that a similar line
+lacks. If each line takes one more than that number of its rarest grams as join keys, any two
+similar lines have a key in common (Chaudhuri et al., 2006; Xiao et al., 2008). Lines that meet
+under a key are linked if their edit similarity in words is high enough.
 """
 
 import math
-import operator
-from functools import reduce
-from itertools import combinations
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmark.llm.steps import let, settle
 from lendmark.operators.components import connected_components
-from lendmark.scaling import join_summary, spread, with_columns_once
+from lendmark.scaling import in_all_tasks, join_summary, spread, union_all, with_columns_once
 
-SURE_BITS = 3
-N_BLOCKS = 5
-MAX_BITS = 12
 MIN_SIMILARITY = 0.8
 
 # Larger buckets get further leaders, and are compared in parts of this size. No result changes.
@@ -29,123 +25,144 @@ PART_SIZE = 1024
 # Further leaders are tried while each leaves less than this share of the strays before it.
 _WORTHWHILE = 0.9
 
+# Runs of this many words seldom recur by chance.
+_GRAM_WORDS = 4
+
+# Grams are counted in this many passes, so that only a part of them is on disk at a time.
+_N_PASSES = 4
+
+# A gram is common if a sample of about so many words holds it so often. No result changes.
+_SAMPLE_WORDS, _COMMON_USES = 500_000, 8
+
+# The numbers of 64 bits that make up a line's parity.
+_LANES = range(4)
+
 # Words are hashed to characters of this range, which lies above 0xFFF and holds no surrogate.
 _FIRST_LETTER, _N_LETTERS = 0x1000, 2**15 - 1
 
-# One sum counts the votes on four bits, this far apart. Each letter votes once, so none overflows.
-_LANE = 16
-_LANES = 0x0001_0001_0001_0001
-
 
 def normalized_words(line: Column) -> Column:
     """A line's runs of letters and digits, in lower case."""
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _letter(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(_N_LETTERS))
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: its ``place``, the hash of its words and their ``simhash``."""
+    """One row per line with a word: ``place``, its hash ``line``, ``n_words`` and ``wording``."""
     lines = _keyed(spread(docs.select("doc_id", "text"))).select(
-        "doc_id",
-        "doc_key",
-        F.monotonically_increasing_id().alias("row"),
-        F.split("text", "\n").alias("lines"),
+        "doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
     )
-    lines = lines.select("doc_id", "doc_key", "row", F.posexplode("lines").alias("line_no", "raw"))
     lines = with_columns_once(lines, {"words": normalized_words(F.col("raw"))})
-    letters = F.array_distinct(F.transform("words", _letter))
-    facts = {"line": F.xxhash64("words"), "n_words": F.size("words"), "letters": letters}
-    lines = with_columns_once(lines, facts)
-    line = ["row", "line_no", "doc_id", "doc_key", "line", "n_words"]
-    features = lines.select(*line, F.explode("letters").alias("letter"))
-    features = features.select(*line, F.xxhash64("letter").alias("hash"))
-    votes = features.groupBy(*line).agg(
-        # Added to a sum, this sets the top bit of each lane whose votes are a majority.
-        F.expr(f"({2 ** (_LANE - 1) - 1} - (count(*) >> 1)) * {_LANES} AS lift"),
-        *[F.expr(f"sum(hash >>> {bit} & {_LANES}) AS votes_{bit}") for bit in range(_LANE)],
+    return lines.where(F.size("words") > 0).select(
+        F.struct("doc_id", "doc_key", "line_no").alias("place"),
+        F.xxhash64("words").alias("line"),
+        F.size("words").alias("n_words"),
+        F.concat_ws(" ", "words").alias("wording"),
     )
-    # The sum is taken with its sign bit flipped, so that it cannot overflow into it.
-    majorities = [
-        f"(((votes_{bit} + (lift ^ {-(2**63)})) ^ {-(2**63)}) >>> {_LANE - 1} & {_LANES}) << {bit}"
-        for bit in range(_LANE)
-    ]
-    place = F.struct("doc_id", "doc_key", "line_no").alias("place")
-    return votes.select(place, "line", "n_words", F.expr(" | ".join(majorities)).alias("simhash"))
 
 
-def key_masks(sure_bits: int, n_blocks: int) -> list[int]:
-    """Signed 64-bit masks, of which one hides all differences in up to ``sure_bits`` bits."""
-    blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-    masks = [reduce(operator.or_, chosen) for chosen in combinations(blocks, n_blocks - sure_bits)]
-    return [mask - (mask >> 63 << 64) for mask in masks]
+def _edit_share(min_similarity: float) -> Decimal:
+    return Decimal(f"{1 - min_similarity:.9f}")
 
 
 def _allowed_edits(length: str, other_length: str, min_similarity: float) -> str:
-    return f"CAST(greatest({length}, {other_length}) * {1 - min_similarity:.9f} AS INT)"
+    return f"CAST(greatest({length}, {other_length}) * {_edit_share(min_similarity):f} AS INT)"
+
+
+def _grams(lines: DataFrame, width: int) -> DataFrame:
+    """The hashes of a line's ``n_words + width - 1`` grams, which reach over both of its ends."""
+    margin = F.lit(" " * (width - 1))
+    words = F.split(F.concat(margin, "wording", margin), " ")
+    starts = F.explode(F.sequence(F.lit(0), F.col("n_words") + (width - 2)))
+    runs = lines.select("line", "n_words", words.alias("words")).withColumn("start", starts)
+    gram = F.xxhash64(*[F.get("words", F.col("start") + step) for step in range(width)])
+    return runs.select("line", gram.alias("gram"))
+
+
+def _recurring_grams(lines: DataFrame, width: int) -> DataFrame:
+    """Every use of a gram that has several, with a ``frequency`` that is the same in all of them.
+
+    Common grams get an estimate, so their uses never gather in one task. All others are counted.
+    """
+    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
+    stride = n_words // _SAMPLE_WORDS + 1
+    sampled = _grams(lines.where(F.col("line") % stride == 0), width).groupBy("gram").count()
+    common = sampled.where(F.col("count") >= _COMMON_USES)
+    common = F.broadcast(settle(common.selectExpr("gram", f"count * {stride} AS frequency")))
+
+    grams = _grams(lines, width)
+    parts = [grams.join(common, "gram")]
+    for number in range(_N_PASSES):
+        some = grams.where(F.pmod("gram", F.lit(_N_PASSES)) == number)
+        counted = some.join(common, "gram", "left_anti").withColumn(
+            "frequency", F.count("*").over(Window.partitionBy("gram"))
+        )
+        parts.append(settle(counted.where("frequency > 1")))
+    return union_all(parts)
+
+
+def _keys(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Rows of ``line`` and ``bucket``, such that any two similar lines share a bucket."""
+    share = _edit_share(min_similarity)
+    # Grams are narrow enough that the allowed edits cannot spoil all of them.
+    width = max(n for n in range(1, _GRAM_WORDS + 1) if n == 1 or n * share < 1)
+    # A line that is allowed no edit even with one more word resembles only its copies.
+    lines = lines.where(f"(n_words + 1) * {share:f} >= 1")
+    recurring = _recurring_grams(lines, width).repartition("line").groupBy("line")
+    ranked = recurring.agg(F.collect_list(F.struct("frequency", "gram")).alias("grams"))
+    # The rarest grams are those used once. They count as keys, but nothing can meet under them.
+    n_unique = F.col("n_words") + (width - 1) - F.size("grams")
+    n_keys = F.expr(f"CAST(n_words * {width * share:f} AS INT)") + 1 - n_unique
+    keys = F.array_distinct(F.slice(F.sort_array("grams")["gram"], 1, n_keys))
+    keyed = ranked.join(lines.select("line", "n_words"), "line").where(n_keys > 0)
+    return keyed.select("line", F.explode(keys).alias("bucket"))
+
+
+def _parities(wordings: DataFrame) -> DataFrame:
+    """Each word flips one bit of its line's ``parity``, so an edit changes at most two bits."""
+    words = wordings.select("line", "n_words", F.explode(F.split("wording", " ")).alias("word"))
+    bits = words.withColumn("bit", F.pmod(F.hash("word"), F.lit(64 * len(_LANES))))
+    lanes = [F.expr(f"bit_xor(IF(bit >> 6 = {n}, 1L << bit, 0L)) AS lane_{n}") for n in _LANES]
+    return bits.groupBy("line", "n_words").agg(F.struct(*lanes).alias("parity"))
 
 
 def _leaders(members: DataFrame) -> DataFrame:
     """Each bucket's size and its line of the least hash, which is as good as a random one."""
     return members.groupBy("bucket").agg(
         F.min("line").alias("leader"),
-        F.min_by("simhash", "line").alias("leader_simhash"),
+        F.min_by("parity", "line").alias("leader_parity"),
+        F.min_by("n_words", "line").alias("leader_words"),
         F.count("*").alias("n_members"),
     )
 
 
-def _bucket_members(
-    lines: DataFrame, masks: list[int], max_bits: int, min_similarity: float
-) -> DataFrame:
-    """The lines of each ``bucket`` that may hold a similar pair, and that bucket's ``leader``.
+def _bucket_members(keys: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The lines of each ``bucket`` that has several, and that bucket's ``leader``."""
+    described = settle(keys.join(_parities(wordings), "line"))
+    return join_summary(described, _leaders(described).where("n_members > 1"), ["bucket"], "inner")
 
-    Most shared buckets are chance meetings of two or three lines. The least, the greatest and the
-    exclusive or of their fingerprints reveal all of them, so the aggregate alone rules those out.
-    """
-    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
-    members = lines.withColumn("bucket", F.explode(F.array(*keys)))
-    low, high = F.min("simhash"), F.max("simhash")
-    middle = F.bit_xor("simhash").bitwiseXOR(low).bitwiseXOR(high)
-    distances = [F.bit_count(a.bitwiseXOR(b)) for a, b in combinations((low, high, middle), 2)]
-    allowed = F.expr(_allowed_edits("min(n_words)", "max(n_words)", min_similarity))
-    pair_fits = (distances[0] <= max_bits) & (F.max("n_words") - F.min("n_words") <= allowed)
-    promising = (
-        F.when(F.count("*") == 2, pair_fits)
-        .when(F.count("*") == 3, F.least(*distances) <= max_bits)
-        .otherwise(F.count("*") > 3)
-    )
-    buckets = members.groupBy("bucket").agg(promising.alias("promising")).where("promising")
-    listed = settle(join_summary(members.select("bucket", "line"), buckets, ["bucket"], "inner"))
-    described = listed.join(lines, "line").select("bucket", "line", "simhash", "n_words")
-    return join_summary(described, _leaders(described), ["bucket"])
 
+def _spelled(pairs: DataFrame) -> DataFrame:
+    """Spell both lines of each pair with a character per word, for an edit distance in words."""
 
-def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch some lines and spell them with a character per word, for an edit distance in words."""
-    wanted = lines.groupBy("place.doc_key").agg(
-        F.collect_list(F.struct("line", "place.line_no")).alias("wanted")
-    )
-    found = with_columns_once(_keyed(docs).join(wanted, "doc_key"), {"raw": F.split("text", "\n")})
-
-    def spell(line: Column) -> Column:
-        words = normalized_words(F.get("raw", line["line_no"]))
-        codes = F.transform(words, lambda word: F.hex(_letter(word) + _FIRST_LETTER))
-        spelling = F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-        return F.struct(line["line"].alias("line"), spelling.alias("spelling"))
+    def spell(end: str) -> Column:
+        codes = F.transform(
+            F.split(f"{end}_wording", " "),
+            lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(_N_LETTERS)) + _FIRST_LETTER),
+        )
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
-    return found.select(F.inline(F.transform("wanted", spell))).distinct()
+    return with_columns_once(pairs, {"a_spelling": spell("a"), "b_spelling": spell("b")})
 
 
-def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:
     pairs = pairs.toDF("a", "b").distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(spellings.toDF(end, f"{end}_spelling"), end)
+    for end in ("b", "a"):
+        pairs = pairs.join(wordings.select("line", "wording").toDF(end, f"{end}_wording"), end)
+    pairs = _spelled(in_all_tasks(pairs, "a", "b"))
     allowed = _allowed_edits("length(a_spelling)", "length(b_spelling)", min_similarity)
     return pairs.where(f"levenshtein(a_spelling, b_spelling, {allowed}) >= 0").select("a", "b")
 
@@ -163,31 +180,33 @@ def _mark_largest_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return marked.select(*members.columns)
 
 
-def _near(other_simhash: str, max_bits: int) -> Column:
-    return F.bit_count(F.col("simhash").bitwiseXOR(F.col(other_simhash))) <= max_bits
+def _may_resemble(other: str, min_similarity: float) -> Column:
+    """False only if lengths or parities prove that two lines are too many edits apart.
 
+    Each word that one line has more than the other takes an edit, which changes only one bit.
+    """
+    allowed = _allowed_edits("n_words", f"{other}_words", min_similarity)
+    gap = f"abs(n_words - {other}_words)"
+    bits = " + ".join(f"bit_count(parity.lane_{n} ^ {other}_parity.lane_{n})" for n in _LANES)
+    return F.expr(f"{gap} + greatest({gap}, {bits}) <= 2 * {allowed}")
 
-def _stray_pairs(
-    marked: DataFrame, max_bits: int, min_similarity: float, part_size: int
-) -> DataFrame:
+
+def _stray_pairs(marked: DataFrame, min_similarity: float, part_size: int) -> DataFrame:
     """The lines that each unmatched line may resemble. A large bucket is met part by part."""
     n_parts = F.ceil(F.col("n_members") / part_size)
     every_part = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
     strays = marked.where("matched IS NULL").select(
-        "bucket", every_part, "line", "simhash", "n_words"
+        "bucket", every_part, "line", "parity", "n_words"
     )
     own_part = F.pmod("line", n_parts)
-    others = marked.select("bucket", own_part, "line", "simhash", "n_words", "matched")
-    others = others.toDF("bucket", "part", "other", "other_simhash", "other_words", "matched")
-    # Each word that one line has more than the other takes an edit.
-    allowed = _allowed_edits("n_words", "other_words", min_similarity)
-    alike = _near("other_simhash", max_bits) & F.expr(f"abs(n_words - other_words) <= {allowed}")
-    pairs = strays.join(others, ["bucket", "part"]).where(alike)
+    others = marked.select("bucket", own_part, "line", "parity", "n_words", "matched")
+    others = others.toDF("bucket", "part", "other", "other_parity", "other_words", "matched")
+    pairs = strays.join(others, ["bucket", "part"]).where(_may_resemble("other", min_similarity))
     return pairs.where("matched OR line < other").select("line", "other")
 
 
 def _links(
-    members: DataFrame, spellings: DataFrame, max_bits: int, min_similarity: float, part_size: int
+    members: DataFrame, wordings: DataFrame, min_similarity: float, part_size: int
 ) -> DataFrame:
     """Verified pairs that connect whatever all verified pairs of each bucket would connect.
 
@@ -198,12 +217,12 @@ def _links(
     """
 
     def links_to_leaders(rows: DataFrame) -> DataFrame:
-        close = rows.where("line <> leader").where(_near("leader_simhash", max_bits))
-        return settle(_verified(close.select("line", "leader"), spellings, min_similarity))
+        close = rows.where("line <> leader").where(_may_resemble("leader", min_similarity))
+        return settle(_verified(close.select("line", "leader"), wordings, min_similarity))
 
     led = links_to_leaders(members)
     matches = led.selectExpr("a AS line", "b AS leader", "true AS matched")
-    followers = members.where("line <> leader").drop("leader_simhash")
+    followers = members.where("line <> leader").drop("leader_parity", "leader_words")
     marked = settle(followers.join(matches, ["line", "leader"], "left").drop("leader"))
 
     is_crowd, n_before = F.col("n_members") > part_size, math.inf
@@ -217,8 +236,8 @@ def _links(
         done = crowds.selectExpr("bucket", "leader AS line")
         marked = settle(_mark_largest_groups(marked.join(done, done.columns, "left_anti"), led))
 
-    pairs = _stray_pairs(marked, max_bits, min_similarity, part_size)
-    return led.union(_verified(pairs, spellings, min_similarity))
+    pairs = _stray_pairs(marked, min_similarity, part_size)
+    return led.union(_verified(pairs, wordings, min_similarity))
 
 
 def _surplus(occurrences: DataFrame, lines: DataFrame, links: DataFrame) -> DataFrame:
@@ -236,36 +255,33 @@ def _surplus(occurrences: DataFrame, lines: DataFrame, links: DataFrame) -> Data
 
 
 def dedup_lines(
-    docs: DataFrame,
-    min_similarity: float = MIN_SIMILARITY,
-    sure_bits: int = SURE_BITS,
-    n_blocks: int = N_BLOCKS,
-    max_bits: int = MAX_BITS,
-    part_size: int = PART_SIZE,
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, *, part_size: int = PART_SIZE
 ) -> DataFrame:
     """Remove from ``(doc_id, text)`` rows every line that repeats or resembles an earlier one.
 
-    Fingerprints within ``sure_bits`` always meet; those within ``max_bits`` are compared if they
-    meet. More ``n_blocks`` give more and longer keys, and so fewer chance meetings. Of each
-    connected group, the occurrence with the least id and line number stays as it was written.
+    Two lines resemble each other if edits of at most ``1 - min_similarity`` of the longer one's
+    words turn one into the other. The groups are those that comparing all pairs would connect. Of
+    each group, the occurrence with the least id and line number stays as it was written.
 
     Returns every row with all its columns, ``text`` shortened, and ``n_lines`` (before) and
     ``n_removed`` in place of any columns of those names. Lines without a letter or digit always
     stay. A null text stays null and has no lines. A null id sorts first. Rows equal in id and text
     count as one document, and come back alike.
     """
-    if not 0 <= sure_bits < n_blocks or max_bits < sure_bits:
-        raise ValueError("sure_bits must be less than n_blocks and at most max_bits")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     occurrences = settle(fingerprint_lines(docs))
     lines = settle(
-        occurrences.groupBy("line", "simhash", "n_words").agg(
-            F.min("place").alias("place"), F.count("*").alias("n_occurrences")
+        occurrences.groupBy("line", "n_words").agg(
+            F.min("place").alias("place"),
+            F.min("wording").alias("wording"),
+            F.count("*").alias("n_occurrences"),
         )
     )
-    masks = key_masks(sure_bits, n_blocks)
-    members = settle(_bucket_members(lines, masks, max_bits, min_similarity))
-    spellings = settle(_spellings(docs, lines.join(members, "line", "left_semi")))
-    links = settle(_links(members, spellings, max_bits, min_similarity, part_size))
+    keys = settle(_keys(lines, min_similarity))
+    wordings = settle(lines.select("line", "n_words", "wording").join(keys, "line", "left_semi"))
+    members = settle(_bucket_members(keys, wordings))
+    links = settle(_links(members, wordings, min_similarity, part_size))
     surplus = _surplus(occurrences.select("line", "place"), lines, links)
 
     whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"))

@@ -11,20 +11,11 @@ from lendmark.llm import lines
 from tests.llm.corpora import DOCS, ODD_TEXTS, frame, least_reachable, prose, runs_no_python
 from tests.support import rows_of
 
-MASKS = lines.key_masks(lines.SURE_BITS, lines.N_BLOCKS)
-
 
 def normalized(line):
     return tuple(re.findall(r"[^\W_]+", line.lower()))
 
 
-def simhash(tokens):
-    letters = {xxhash.xxh64_intdigest(token.encode(), seed=42) for token in tokens}
-    letters = {(letter - (letter >> 63 << 64)) % 32767 for letter in letters}
-    hashes = [xxhash.xxh64_intdigest(letter.to_bytes(8, "little"), seed=42) for letter in letters]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for number, word in enumerate(one, 1):
@@ -34,21 +25,20 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def by_all_pairs(docs):
-    prints = {
-        tokens: simhash(tokens)
+def by_all_pairs(docs, percent=80):
+    distinct = {
+        tokens
         for _, text in docs
         for tokens in map(normalized, (text or "").split("\n"))
         if tokens
     }
     links = [
         (one, other)
-        for (one, a), (other, b) in combinations(prints.items(), 2)
-        if (a ^ b).bit_count() <= lines.MAX_BITS
-        and any((a ^ b) & mask == 0 for mask in MASKS)
-        and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        for one, other in combinations(distinct, 2)
+        for allowed in [max(len(one), len(other)) * (100 - percent) // 100]
+        if len(set(one) - set(other)) <= allowed and edit_distance(one, other) <= allowed
     ]
-    group, seen, result = least_reachable(prints, links), set(), {}
+    group, seen, result = least_reachable(distinct, links), set(), {}
     for doc_id, text in sorted(docs):
         kept = []
         for line in (text or "").split("\n"):
@@ -84,6 +74,25 @@ def test_groups_of_variants_keep_their_first_occurrence(spark, part_size):
     assert {(row["doc_key"], row["surplus"]) for row in found} == {("extra", "extra")}
 
 
+@pytest.mark.parametrize(("percent", "n_distinct"), [(80, 5000), (80, 6), (60, 40)])
+def test_every_pair_at_the_threshold_is_found_and_none_below_it(spark, percent, n_distinct):
+    rng, texts = random.Random(percent), []
+    for seed in range(120):
+        line = prose(seed, 1 + seed % 30, n_distinct)
+        variant, n_edits = list(line), len(line) * (100 - percent) // 100 + (seed % 4 == 0)
+        # Edits that lie evenly apart spoil the most grams.
+        for edit in reversed(range(n_edits)):
+            at, new = (2 * edit + 1) * len(line) // (2 * n_edits), f"new{seed}x{edit}"
+            variant[at : at + 1] = rng.choice([[new], [new], [], [new, line[at]]])
+        texts += [" ".join(line), " ".join(variant)]
+    docs = list(enumerate(texts))
+    wanted, n_links = by_all_pairs(docs, percent)
+    assert n_links > 70
+
+    found = rows_of(lines.dedup_lines(frame(spark, docs, DOCS), percent / 100))
+    assert {row["doc_id"]: row["text"] for row in found} == wanted
+
+
 def line_hash(tokens):
     digest = 42
     for token in tokens:
@@ -94,8 +103,10 @@ def line_hash(tokens):
 def test_a_crowd_under_an_unrelated_leader_is_not_compared_pair_by_pair(spark, monkeypatch):
     rng, template = random.Random(5), prose(1, 60)
     crowd = [[*template, f"number{n}"] for n in range(600)]
-    # The same words in another order have the crowd's fingerprint, and the least hash leads.
-    outsider = min((rng.sample(template, len(template)) for _ in range(10_000)), key=line_hash)
+    # The same phrases in another order have the crowd's grams and parity; the least hash leads.
+    phrases = [template[at : at + 10] for at in range(0, len(template), 10)]
+    orders = ([*sum(rng.sample(phrases, len(phrases)), []), f"end{n}"] for n in range(10_000))
+    outsider = min(orders, key=line_hash)
     assert line_hash(outsider) < min(map(line_hash, crowd))
 
     verify, n_compared = lines._verified, []
@@ -108,21 +119,16 @@ def test_a_crowd_under_an_unrelated_leader_is_not_compared_pair_by_pair(spark, m
     docs = frame(spark, enumerate(map(" ".join, [outsider, *crowd])), DOCS)
     kept = lines.dedup_lines(docs, part_size=64).where("n_removed = 0")
     assert sorted(row["doc_id"] for row in rows_of(kept)) == [0, 1]
-    assert sum(n_compared) < 2 * len(MASKS) * len(crowd)
+    assert sum(n_compared) < 20 * len(crowd)
 
 
 def test_fingerprints_are_right_for_very_long_lines(spark):
     tokens = [f"word{n}" for n in range(150_000)]
     fingerprints = lines.fingerprint_lines(frame(spark, [(1, " ".join(tokens))], DOCS))
     assert runs_no_python(fingerprints)
-    assert [row["simhash"] % 2**64 for row in rows_of(fingerprints)] == [simhash(tokens)]
-
-
-@pytest.mark.parametrize(("sure_bits", "n_blocks"), [(3, 4), (3, 5), (3, 6), (2, 3)])
-def test_some_key_hides_any_few_differences(sure_bits, n_blocks):
-    masks = lines.key_masks(sure_bits, n_blocks)
-    for bits in combinations([1 << bit for bit in range(64)], sure_bits):
-        assert any(sum(bits) & mask == 0 for mask in masks)
+    assert [(row["line"], row["n_words"], row["wording"]) for row in rows_of(fingerprints)] == [
+        (line_hash(tokens), len(tokens), " ".join(tokens))
+    ]
 
 
 def test_repeated_rows_and_null_ids(spark):
