@@ -37,8 +37,8 @@ _SAMPLE_WORDS, _COMMON_USES = 500_000, 8
 # The numbers of 64 bits that make up a line's parity.
 _LANES = range(4)
 
-# Words are hashed to characters of this range, which lies above 0xFFF and holds no surrogate.
-_FIRST_LETTER, _N_LETTERS = 0x1000, 2**15 - 1
+# Words are spelled with the million characters from here on, which hold no surrogate.
+_FIRST_LETTER = 0x10000
 
 
 def normalized_words(line: Column) -> Column:
@@ -146,16 +146,24 @@ def _bucket_members(keys: DataFrame, wordings: DataFrame) -> DataFrame:
 
 
 def _spelled(pairs: DataFrame) -> DataFrame:
-    """Spell both lines of each pair with a character per word, for an edit distance in words."""
+    """Spell both lines of each pair with a character per word, for an edit distance in words.
 
-    def spell(end: str) -> Column:
-        codes = F.transform(
-            F.split(f"{end}_wording", " "),
-            lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(_N_LETTERS)) + _FIRST_LETTER),
-        )
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    Each word that both lines hold has a letter of its own. The other words match nothing, so one
+    further letter for each line stands for them all.
+    """
+    words = {end: F.split(f"{end}_wording", " ") for end in ("a", "b")}
+    pairs = with_columns_once(pairs, {"alphabet": F.array_intersect(*words.values())})
+
+    def spell(end: str, shift: int) -> Column:
+        def code(word: Column) -> Column:
+            # The other words have position 0. A shift wraps it around to behind the alphabet.
+            position = F.array_position("alphabet", word)
+            letter = F.pmod(position - shift, F.size("alphabet") + 1) + shift
+            return F.lpad(F.hex(letter + _FIRST_LETTER), 8, "0")
+
+        return F.decode(F.unhex(F.array_join(F.transform(words[end], code), "")), "UTF-32")
 
-    return with_columns_once(pairs, {"a_spelling": spell("a"), "b_spelling": spell("b")})
+    return with_columns_once(pairs, {"a_spelling": spell("a", 0), "b_spelling": spell("b", 1)})
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:

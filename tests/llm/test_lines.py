@@ -131,6 +131,21 @@ def test_fingerprints_are_right_for_very_long_lines(spark):
     ]
 
 
+def test_distinct_short_lines_all_stay(spark):
+    # The ids and order numbers are made up for the test.
+    texts = [f"id{n}\nOrder {n}" for n in range(100_000)]
+    result = lines.dedup_lines(frame(spark, enumerate(texts), DOCS))
+    assert result.where("n_removed = 0").count() == len(texts)
+
+
+def test_different_words_never_count_as_equal(spark):
+    # Made-up lines. The hashes of "stan" and "thnton" are equal modulo 32,767.
+    texts = ["we met here today stan", "we met here once thnton", "we met here today too"]
+    wordings = frame(spark, enumerate(texts), "line long, wording string")
+    pairs = frame(spark, combinations(range(3), 2), "a long, b long")
+    assert rows_of(lines._verified(pairs, wordings, 0.8)) == [{"a": 0, "b": 2}]
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = [(2, "b\nc\nc"), (2, "b\nc\nc"), (None, "a"), (1, "A.\nb"), (3, None)]
     found = lines.dedup_lines(frame(spark, docs, DOCS)).orderBy("doc_id").collect()
