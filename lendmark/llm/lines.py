@@ -121,6 +121,14 @@ def _keys(lines: DataFrame, min_similarity: float) -> DataFrame:
     return keyed.select("line", F.explode(keys).alias("bucket"))
 
 
+def _distinct_buckets(keys: DataFrame) -> DataFrame:
+    """Keep one bucket for each set of several lines. Near copies meet under most of their keys."""
+    facts = {"size": F.count("*"), "least": F.min("line"), "digest": F.bit_xor("line")}
+    sets = keys.groupBy("bucket").agg(*[fact.alias(name) for name, fact in facts.items()])
+    kept = sets.where("size > 1").groupBy(*facts).agg(F.min("bucket").alias("bucket"))
+    return keys.join(settle(kept.select("bucket")), "bucket")
+
+
 def _parities(wordings: DataFrame) -> DataFrame:
     """Each word flips one bit of its line's ``parity``, so an edit changes at most two bits."""
     words = wordings.select("line", "n_words", F.explode(F.split("wording", " ")).alias("word"))
@@ -140,9 +148,9 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _bucket_members(keys: DataFrame, wordings: DataFrame) -> DataFrame:
-    """The lines of each ``bucket`` that has several, and that bucket's ``leader``."""
+    """The lines of each ``bucket``, and that bucket's ``leader``."""
     described = settle(keys.join(_parities(wordings), "line"))
-    return join_summary(described, _leaders(described).where("n_members > 1"), ["bucket"], "inner")
+    return join_summary(described, _leaders(described), ["bucket"])
 
 
 def _spelled(pairs: DataFrame) -> DataFrame:
@@ -286,7 +294,7 @@ def dedup_lines(
             F.count("*").alias("n_occurrences"),
         )
     )
-    keys = settle(_keys(lines, min_similarity))
+    keys = settle(_distinct_buckets(settle(_keys(lines, min_similarity))))
     wordings = settle(lines.select("line", "n_words", "wording").join(keys, "line", "left_semi"))
     members = settle(_bucket_members(keys, wordings))
     links = settle(_links(members, wordings, min_similarity, part_size))
