@@ -7,18 +7,22 @@ next cycle. What the queues send, in that order, is cut into windows without any
 What a queue has sent and what it is owed after any number of cycles follow from that number alone.
 Every task thus starts with exactly the deficits that all earlier windows left, whichever partitions
 hold them, and places its own documents without waiting for another task.
+
+The smallest of very many sources take turns within one queue, a grain at a time.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.llm.batches import bounds_of, owners_of, pack, ranges, run_bounds, slices, unpack
 from lendmark.llm.steps import hash_bucket, settle, with_running_totals
+from lendmark.scaling import join_summary
 from lendmark.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -81,7 +85,7 @@ def _cut(
     schedule: RoundRobin, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ids", _SLICE_BYTES):
-        id_bytes = batch["ids"][0].as_buffer().size // batch["n_tokens"][0].as_py()
+        id_bytes = batch["ids"][0].as_buffer().size // batch["length"][0].as_py()
         ids, doc_bounds = unpack(batch["ids"], np.dtype(f"<u{id_bytes}").type)
         doc, position, length = schedule.place(
             batch["queue"].to_numpy(), batch["first"].to_numpy(), np.diff(doc_bounds)
@@ -91,13 +95,13 @@ def _cut(
         begin = np.maximum(position[part], sequence * window)
         end = np.minimum((position + length)[part], (sequence + 1) * window)
         bounds = bounds_of(end - begin)
-        owners = batch.select(["doc_id", "source", "n_tokens"]).take(doc[part])
+        owners = batch.select(["doc_id", "source", "n_tokens", "start"]).take(doc[part])
         yield pa.record_batch(
             {
                 "doc_id": owners["doc_id"],
                 "source": owners["source"],
                 "doc_tokens": owners["n_tokens"],
-                "start": bounds[:-1] - doc_bounds[doc[part]],
+                "start": owners["start"].to_numpy() + bounds[:-1] - doc_bounds[doc[part]],
                 "length": end - begin,
                 "sequence_id": sequence,
                 "offset": begin - sequence * window,
@@ -106,6 +110,45 @@ def _cut(
         )
 
 
+def _lined_up(docs: DataFrame, key: str, n_docs: int) -> DataFrame:
+    """Add the position ``first`` of each document among the tokens of its ``key``."""
+    dealt = docs.withColumn("bucket", hash_bucket(n_docs, "doc_id"))
+    order = [F.xxhash64("doc_id"), F.crc32("ids")]
+    return with_running_totals(dealt, {"first": F.col("n_tokens")}, [key], "bucket", order)
+
+
+def _in_turns(docs: DataFrame, n_docs: int, n_tokens: int, grain: int) -> DataFrame:
+    """Cut a shared queue into grains, lined up in the order in which their sources earn them.
+
+    A source earns in proportion to its size, so a grain is due at its relative position in its
+    source. Each source has a phase of its own, lest all that have a single grain come at once.
+    """
+    # In an array, a null source joins like any other.
+    docs = docs.withColumn("lane", F.array("source"))
+    sizes = docs.groupBy("lane").agg(F.sum("n_tokens").alias("size"))
+    docs = join_summary(_lined_up(docs, "lane", n_docs), sizes, ["lane"])
+    first, end, size = F.col("first"), F.col("first") + F.col("n_tokens"), F.col("size")
+    turns = F.sequence(first - first % grain, end - 1, F.lit(grain))
+    turn = F.col("turn")
+    start = F.greatest(turn, first) - first
+    length = F.least(turn + grain, end) - first - start
+    id_bytes = F.expr("octet_length(ids) DIV n_tokens")
+    phase = F.pmod(F.xxhash64("source"), F.lit(_UNIT)) / _UNIT
+    due = (turn + phase * F.least(F.lit(grain), size - turn)) / size
+    grains = docs.withColumn("turn", F.explode(turns)).withColumns(
+        {
+            "start": start,
+            "length": length,
+            "ids": F.substring("ids", start * id_bytes + 1, length * id_bytes),
+            "due": due,
+            "bucket": F.floor(due * (4 * math.isqrt(n_tokens // grain) + 1)),
+        }
+    )
+    grains = settle(grains.drop("lane", "size", "turn").withColumnRenamed("first", "in_source"))
+    order = ["due", "source", "in_source"]
+    return with_running_totals(grains, {"first": F.col("length")}, ["queue"], "bucket", order)
+
+
 def pack_documents(
     tokenized: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -117,8 +160,8 @@ def pack_documents(
 
     ``weights`` are relative. A source that they do not name weighs its share of all tokens, so by
     default every window mirrors the corpus. When a queue runs dry the others share its room, and
-    only the last window is short. Beyond ``max_queues`` sources, the smallest share one further
-    queue.
+    only the last window is short. The ``max_queues`` largest sources and all that have a weight get
+    a queue each. The others take turns in one further queue, each at its own share.
 
     Returns a row per piece: ``doc_id``, ``source``, ``doc_tokens``, ``start`` (in the document),
     ``length``, ``sequence_id``, ``offset`` (in the sequence) and 32-bit ``ids``. Every token lies
@@ -132,24 +175,31 @@ def pack_documents(
     docs = settle(tokenized.select("doc_id", "source", "n_tokens", "ids"))
     n_docs, n_tokens = docs.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(1))).first()
     sizes = docs.groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = dict(sizes.orderBy(F.desc("size"), "source").limit(max_queues).collect())
+    kind = docs.schema["source"].dataType
+
+    def place_among(sources: Collection[str | None]) -> Column:
+        listed = [F.array(F.lit(source).cast(kind)) for source in sources or [None]]
+        return F.array_position(F.array(*listed), F.array("source"))
+
+    by_size = sizes.orderBy(F.desc("size"), "source")
+    own = dict(by_size.limit(max_queues).collect())
+    if weights:
+        own |= dict(by_size.where(place_among(weights) > 0).collect())
 
-    queue_sizes = np.array([n_tokens - sum(largest.values()), *largest.values()])
-    shares = [weights.get(source, size / n_tokens) for source, size in largest.items()]
+    n_shared = n_tokens - sum(own.values())
+    shares = [weights.get(source, size / n_tokens) for source, size in own.items()]
     schedule = RoundRobin(
-        queue_sizes, np.array([queue_sizes[0] / n_tokens, *shares]), window, grain
+        np.array([n_shared, *own.values()]), np.array([n_shared / n_tokens, *shares]), window, grain
     )
 
-    kind = docs.schema["source"].dataType
-    listed = [F.array(F.lit(source).cast(kind)) for source in largest or [None]]
     queued = docs.withColumns(
-        {
-            "queue": F.array_position(F.array(*listed), F.array("source")),
-            "bucket": hash_bucket(n_docs, "doc_id"),
-        }
+        {"queue": place_among(own), "start": F.lit(0).cast("long"), "length": F.col("n_tokens")}
     )
-    order = [F.xxhash64("doc_id"), F.crc32("ids")]
-    placed = with_running_totals(queued, {"first": F.col("n_tokens")}, ["queue"], "bucket", order)
+    columns = [*queued.columns, "first"]
+    placed = _lined_up(queued.where("queue > 0"), "queue", n_docs).select(*columns)
+    if n_docs and n_shared:
+        shared = _in_turns(queued.where("queue = 0"), n_docs, n_shared, grain)
+        placed = placed.union(shared.select(*columns))
     return placed.mapInArrow(
         partial(_cut, schedule, window),
         f"{docs.select('doc_id', 'source').schema.toDDL()}, doc_tokens long, start long,"

@@ -76,6 +76,30 @@ def test_every_window_has_the_target_proportions_until_a_queue_is_dry(spark):
         assert [window[kind] for kind in range(3)] == pytest.approx([50, 30, 20], abs=2)
 
 
+def test_sources_beyond_the_largest_keep_their_weight_or_their_share(spark):
+    # Every token is made up of its document's number and its position there.
+    sources = ["large"] * 10 + ["a"] * 4 + [None] * 3 + ["b"] * 2 + ["weighted"]
+    docs = [
+        (n, source, 501, (1000 * n + np.arange(501)).astype("<u2").tobytes())
+        for n, source in enumerate(sources)
+    ]
+    rows = frame(spark, docs, TOKENIZED)
+    pieces = packing.pack_documents(rows, {"weighted": 0.3}, window=125, grain=2, max_queues=1)
+    pieces = sorted(rows_of(pieces), key=lambda piece: (piece["sequence_id"], piece["offset"]))
+
+    sent = []
+    for piece in pieces:
+        assert 125 * piece["sequence_id"] + piece["offset"] == len(sent)
+        first = 1000 * piece["doc_id"] + piece["start"]
+        assert numbers(piece["ids"]) == list(range(first, first + piece["length"]))
+        sent += numbers(piece["ids"])
+    assert sorted(sent) == [token for *_, ids in docs for token in numbers(ids, "<u2")]
+    targets = {"large": 50, "a": 20, None: 15, "b": 10, "weighted": 30}
+    for at in range(0, 125 * (501 // 30), 125):
+        window = Counter(sources[token // 1000] for token in sent[at : at + 125])
+        assert dict(window) == pytest.approx(targets, abs=3)
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_ids_equal_those_of_the_tokenizer(spark, name, by_word):
     texts = [*ODD_TEXTS, "It's a ́ ΟΔΟΣ x<|endoftext|>y 'll a^ ^", " ".join(prose(1, 60_000))]
