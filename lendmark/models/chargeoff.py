@@ -1,10 +1,13 @@
 """Estimate a loan's risk of being charged off from what was known when it was approved."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmark import feeds
@@ -12,6 +15,8 @@ from lendmark.functions.numbers import or_zero, ratio, total
 from lendmark.functions.parsing import clean_text, parse_count
 from lendmark.operators.asof import with_readings
 from lendmark.operators.macro import ECONOMY
+from lendmark.session import scratch_path
+from lendmark.sources.warehouse import Warehouse
 
 # The raw columns that the loans must still carry.
 RAW_COLUMNS = ("terminmonths", "revolverstatus")
@@ -22,6 +27,16 @@ MEASURES = ("size", "rate_level", "labor_slack", "recession_odds")
 # Categories are hashed. By default each gets this many slots, so that few of them share one.
 SLOTS_PER_CATEGORY = 32
 
+# The optimizer keeps dozens of copies of its weights on one machine. Lenders that would take it
+# beyond this many slots get their weights in a table instead.
+MAX_SLOTS = 2**17
+
+LENDER_WEIGHTS = "lender_weights"
+
+# A lender's loans are summed up in bands of their log odds, so that none has many rows.
+_BANDS_PER_UNIT = 20
+_NEWTON_STEPS = 16
+
 # The precision of the normal prior on each weight, which keeps rarely seen lenders neutral.
 PRIOR_STRENGTH = 8.0
 
@@ -54,17 +69,87 @@ def approval_facts(loans: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def fit_risk_model(facts: DataFrame, n_slots: int | None = None) -> PipelineModel:
+@dataclass(frozen=True)
+class RiskModel:
+    """A regression and, if it leaves the lenders out, each one's addition to the log odds."""
+
+    regression: PipelineModel
+    lender_weights: DataFrame | None = None
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder, in place of any earlier one."""
+        self.regression.write().overwrite().save(path)
+        if self.lender_weights is not None:
+            Warehouse(spark, path).write(LENDER_WEIGHTS, self.lender_weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` stored."""
+        regression = PipelineModel.load(path)
+        hasher = regression.stages[0]
+        if not isinstance(hasher, FeatureHasher) or "lender" in hasher.getInputCols():
+            return cls(regression)
+        return cls(regression, Warehouse(spark, path).read_complete(LENDER_WEIGHTS))
+
+
+def _without_summary(spark: SparkSession, fitted: PipelineModel) -> PipelineModel:
+    """A copy that tasks can receive. The training summary holds the session, and is not saved."""
+    path = scratch_path(spark, "model")
+    fitted.save(path)
+    return PipelineModel.load(path)
+
+
+def _log_odds() -> Column:
+    return vector_to_array("rawPrediction")[1]
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _lender_weights(regression: PipelineModel, resolved: DataFrame) -> DataFrame:
+    """Each lender's most probable weight on top of the regression, under the same prior."""
+    scored = regression.transform(resolved.where(F.isnotnull("lender")))
+    loans = scored.select("lender", "charged_off", _log_odds().alias("log_odds"))
+    sums = F.struct(
+        F.avg("log_odds").alias("log_odds"),
+        F.count("*").alias("n"),
+        F.sum("charged_off").alias("lost"),
+    )
+    bands = loans.groupBy("lender", F.floor(F.col("log_odds") * _BANDS_PER_UNIT))
+    lenders = bands.agg(sums.alias("band")).groupBy("lender")
+    lenders = lenders.agg(F.sort_array(F.collect_list("band")).alias("bands"))
+
+    def newton_step(weight: Column, _: Column) -> Column:
+        def add(so_far: Column, band: Column) -> Column:
+            risk = _probability(band.log_odds + weight)
+            expected = band.n * risk
+            return F.array(so_far[0] + band.lost - expected, so_far[1] + expected * (1 - risk))
+
+        prior = F.array(-PRIOR_STRENGTH * weight, F.lit(PRIOR_STRENGTH))
+        step = F.aggregate("bands", prior, add, lambda derivatives: derivatives[0] / derivatives[1])
+        # Far from the optimum a full step would overshoot.
+        return weight + F.tanh(step)
+
+    weight = F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(0.0), newton_step)
+    return lenders.select("lender", weight.alias("lender_weight"))
+
+
+def fit_risk_model(facts: DataFrame, n_slots: int | None = None) -> RiskModel:
     """A logistic regression on the resolved loans; without both outcomes, even odds for all."""
     resolved = facts.where(F.col("charged_off").isNotNull())
     n_categories = sum(F.approx_count_distinct(name) for name in CATEGORIES)
-    n_loans, n_lost, n_known = resolved.agg(
-        F.count("*"), total("charged_off"), n_categories
+    n_loans, n_lost, n_known, n_lenders = resolved.agg(
+        F.count("*"), total("charged_off"), n_categories, F.approx_count_distinct("lender")
     ).first()
     if n_lost in (0, n_loans):
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS risk FROM __THIS__")])
-    n_slots = n_slots or SLOTS_PER_CATEGORY * n_known
-    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="hashed", numFeatures=n_slots)
+        even_odds = SQLTransformer(statement="SELECT *, 0.5D AS risk FROM __THIS__")
+        return RiskModel(PipelineModel([even_odds]))
+    lenders_apart = not n_slots and SLOTS_PER_CATEGORY * n_known > MAX_SLOTS
+    hashed = [name for name in CATEGORIES if name != "lender" or not lenders_apart]
+    n_hashed = n_known - n_lenders if lenders_apart else n_known
+    n_slots = n_slots or min(SLOTS_PER_CATEGORY * n_hashed, MAX_SLOTS)
+    hasher = FeatureHasher(inputCols=hashed, outputCol="hashed", numFeatures=n_slots)
     assembler = VectorAssembler(inputCols=[*MEASURES, "hashed"], outputCol="features")
     regression = LogisticRegression(
         labelCol="charged_off",
@@ -73,13 +158,20 @@ def fit_risk_model(facts: DataFrame, n_slots: int | None = None) -> PipelineMode
         maxIter=50,
         tol=1e-3,
     )
-    return Pipeline(stages=[hasher, assembler, regression]).fit(resolved)
+    pipeline = Pipeline(stages=[hasher, assembler, regression])
+    fitted = _without_summary(facts.sparkSession, pipeline.fit(resolved))
+    return RiskModel(fitted, _lender_weights(fitted, resolved) if lenders_apart else None)
 
 
-def score_loans(model: PipelineModel, facts: DataFrame) -> DataFrame:
+def score_loans(model: RiskModel, facts: DataFrame) -> DataFrame:
     """Each loan's ``risk``: its estimated probability of a charge-off."""
-    scored = model.transform(facts.drop("charged_off"))
-    if "risk" not in scored.columns:
+    facts, apart = facts.drop("charged_off"), model.lender_weights is not None
+    if apart:
+        facts = facts.join(model.lender_weights, "lender", "left")
+    scored = model.regression.transform(facts)
+    if apart:
+        scored = scored.withColumn("risk", _probability(_log_odds() + or_zero("lender_weight")))
+    elif "risk" not in scored.columns:
         scored = scored.withColumn("risk", vector_to_array("probability")[1])
     return scored.select("program", "row_id", "status", "risk")
 

@@ -1,6 +1,5 @@
 """Jobs that build features, fit models on earlier years and measure them on later ones."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from lendmark.operators import features, macro
 from lendmark.plans import reports
 from lendmark.plans.inputs import Inputs
 from lendmark.plans.registry import job
-from lendmark.scaling import checkpoint, spread
+from lendmark.scaling import checkpoint, spread, write_through
 from lendmark.sources.warehouse import Warehouse
 
 LOAN_FEATURES = "features/loans"
@@ -53,19 +52,20 @@ def chargeoff_risk_model(
 
     The fitted model and its quality on the later years are kept in the warehouse. Give the path of
     a saved one as ``model`` to score without fitting. Lenders and other categories are hashed into
-    ``category_slots`` weights, by default many more than there are categories.
+    ``category_slots`` weights, by default many more than there are categories. Without that option,
+    thousands of lenders are not hashed: each gets a weight of its own in a table of the model.
     """
     inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     observations = inputs.observations_of(reading.series for reading in macro.ECONOMY)
     loans = spread(inputs.loans_with(chargeoff.RAW_COLUMNS), "row_id")
-    facts = checkpoint(chargeoff.approval_facts(loans, observations))
+    facts = write_through(chargeoff.approval_facts(loans, observations))
     is_earlier = F.col("fiscal_year") <= last_training_year
     if model:
-        fitted = PipelineModel.load(model)
+        fitted = chargeoff.RiskModel.load(spark, model)
     else:
         fitted = chargeoff.fit_risk_model(facts.where(is_earlier), category_slots)
-        fitted.write().overwrite().save(house.path(RISK_MODEL))
-    scores = checkpoint(chargeoff.score_loans(fitted, facts.where(~is_earlier)))
+        fitted.save(spark, house.path(RISK_MODEL))
+    scores = write_through(chargeoff.score_loans(fitted, facts.where(~is_earlier)))
     house.write(RISK_QUALITY, chargeoff.risk_quality(scores))
     return scores
 

@@ -5,6 +5,9 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from lendmark.plans import learning
 from tests.support import grouped, loan, stated_rows, write_tables
@@ -49,6 +52,25 @@ def test_risk_ignores_the_statuses_of_the_loans_it_scores(spark, tmp_path):
     assert risks("second", "CHARGED_OFF") == pytest.approx([risky, unknown, safe])
 
 
+def test_thousands_of_lenders_get_own_weights_outside_the_optimizer(spark, tmp_path, house):
+    # The lenders are made up for the test. Those with an even number lost their earlier loan.
+    n_lenders, outcomes = 6000, ["CHARGED_OFF", "PAID"]
+    rows = [
+        loan(n, approvaldate="2014-09-30", bankname=f"Bank {n}", loanstatus=outcomes[n % 2])
+        for n in range(n_lenders)
+    ]
+    rows += [loan(n_lenders + n, bankname=f"Bank {n}") for n in range(n_lenders + 1)]
+    folder, saved = _loan_folder(tmp_path / "data", rows), house.path(learning.RISK_MODEL)
+    # A session that has observed metrics can no longer be sent to tasks.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+    scores = sorted(learning.chargeoff_risk_model(spark, folder, warehouse=house.root).collect())
+    assert PipelineModel.load(saved).stages[-1].numFeatures < n_lenders
+    *known, unknown = [row.risk for row in scores]
+    assert len(known) == n_lenders and min(known[::2]) > unknown > max(known[1::2])
+    assert sorted(learning.chargeoff_risk_model(spark, folder, model=saved).collect()) == scores
+
+
 def test_risk_is_even_if_training_lacks_an_outcome(spark, tmp_path):
     rows = [
         loan(1, approvaldate="2010-01-01", loanstatus="PAID"),
