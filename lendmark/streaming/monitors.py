@@ -92,7 +92,7 @@ def series_freshness_stream(
     own series, and rewrites those parts of the board in which a row has changed.
     """
     inputs, house = Inputs(spark, data_dir), Warehouse(spark, warehouse)
-    buckets = house.buckets(FRESHNESS, buckets, inputs.series_buckets)
+    buckets = house.buckets(FRESHNESS, buckets, lambda: inputs.series_buckets(rows_per_series=1))
     ages = union_all(payload_ages(inputs.payload_stream(feed), feed) for feed in SERIES_TABLES)
 
     def newest(payloads: DataFrame) -> DataFrame:
