@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lendmark import feeds
 from lendmark.functions import keys
 from lendmark.functions.numbers import one_decimal, or_zero, plain_decimal, size_mb, with_commas
-from lendmark.functions.parsing import ANY_YEAR, claimed_month, is_broken_period, iso_date
+from lendmark.functions.parsing import ANY_YEAR, claimed_month, has_broken_period, iso_date
 from lendmark.operators.snapshots import measure_loan_files, with_key_parts
 from lendmark.scaling import row_per_value, spread, union_all, without_keys
 from lendmark.sources import csv_bodies, json_bodies
@@ -169,7 +169,7 @@ def check_labor(files: DataFrame, manifest: DataFrame, run_dates: RunDates) -> D
         "shape",
         "series_id",
         F.array_size("data").alias("n"),
-        F.exists("data", lambda item: is_broken_period(item.year, item.period)).alias("broken"),
+        has_broken_period("data").alias("broken"),
         F.array_max(months).alias("latest"),
     )
     rules = [

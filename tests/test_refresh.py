@@ -16,6 +16,7 @@ from tests.support import (
     grouped,
     landed,
     loan,
+    payload,
     read_table,
     rows_of,
     stated_rows,
@@ -125,6 +126,14 @@ def test_daily_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path
         run(buckets=3)
 
 
+def test_many_short_series_are_stored_in_few_files(spark, tmp_path, house):
+    rows = [payload(n, f"S{n}", date(2026, 1, 5), {"2026-01-01": "1"}) for n in range(3000)]
+    folder = write_tables(tmp_path / "data", raw_macro=rows, raw_labor=[], landed_files=[])
+    merged = refresh.daily_series_refresh(spark, folder, warehouse=house.root)
+    assert merged.where("action = 'kept' AND value = 1").count() == len(rows)
+    assert len(data_files(house.path(refresh.DAILY_OBSERVATIONS))) <= 32
+
+
 def test_volume_refresh_rewrites_only_stems_with_a_new_current_file(spark, tmp_path, house):
     def run(*rows):
         folder = write_tables(tmp_path / "data", raw_loans_7a=rows, raw_loans_504=[])
