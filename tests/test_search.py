@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from lendmark import session
 from lendmark.operators import neighbors, vector_index
 from lendmark.plans import search
 from tests.support import assert_same_rows, data_files, grouped, read_table, rows_of, write_tables
@@ -165,6 +166,19 @@ def test_the_index_serves_later_questions_until_the_documents_change(spark, tmp_
     assert ask("third", "cake flour")[0] == "cake flour"
 
 
+def test_an_index_is_built_without_a_scratch_copy_or_a_row_per_term(
+    spark, sample_dir, tmp_path, house, monkeypatch
+):
+    session.shared_folder(spark)
+    checkpoints = Path(re.sub(r"\Afile:/*", "/", spark.sparkContext.getCheckpointDir()))
+    before, scratch = set(checkpoints.rglob("part-*")), tmp_path / "scratch"
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(scratch))
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    index = search._current_index(house, "documents", documents, search.CHUNK_SIZE, 8)
+    assert set(checkpoints.rglob("part-*")) <= before and not scratch.exists()
+    assert index.read(search.POSTINGS).count() == index.read(search.PASSAGE_VECTORS).count() > 0
+
+
 def test_a_question_about_a_product_is_answered_from_that_products_documents(spark, sample_dir):
     documents, questions = (
         read_table(sample_dir, f"lending_{n}") for n in ("documents", "questions")
