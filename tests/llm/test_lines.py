@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import xxhash
@@ -146,6 +146,36 @@ def test_different_words_never_count_as_equal(spark):
     assert rows_of(lines._verified(pairs, wordings, 0.8)) == [{"a": 0, "b": 2}]
 
 
+def test_reordered_phrases_are_told_apart_before_their_words_are_compared(spark, monkeypatch):
+    # Made-up lines. All hold the same phrases, so neither grams nor parities tell them apart.
+    rng, phrases = random.Random(7), [prose(seed, 8) for seed in range(6)]
+    docs = [(n, " ".join(sum(rng.sample(phrases, len(phrases)), []))) for n in range(80)]
+    verify, n_compared = lines._verified, []
+
+    def count_and_verify(pairs, *options):
+        n_compared.append(pairs.distinct().count())
+        return verify(pairs, *options)
+
+    monkeypatch.setattr(lines, "_verified", count_and_verify)
+    found = rows_of(lines.dedup_lines(frame(spark, docs, DOCS)))
+    wanted, n_links = by_all_pairs(docs)
+    assert {row["doc_id"]: row["text"] for row in found} == wanted
+    assert n_compared[-1] <= n_links
+
+
+def test_equal_ends_that_overlap_do_not_hide_edits(spark):
+    texts = [" ".join(words) for size in range(1, 6) for words in product("ab", repeat=size)]
+    pairs = list(combinations(range(len(texts)), 2))
+    wanted = {
+        (a, b)
+        for a, b in pairs
+        if edit_distance(texts[a].split(), texts[b].split()) <= len(texts[b].split()) * 40 // 100
+    }
+    wordings = frame(spark, enumerate(texts), "line long, wording string")
+    found = lines._verified(frame(spark, pairs, "a long, b long"), wordings, 0.6)
+    assert set(map(tuple, found.collect())) == wanted
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = [(2, "b\nc\nc"), (2, "b\nc\nc"), (None, "a"), (1, "A.\nb"), (3, None)]
     found = lines.dedup_lines(frame(spark, docs, DOCS)).orderBy("doc_id").collect()
