@@ -179,6 +179,19 @@ def test_an_index_is_built_without_a_scratch_copy_or_a_row_per_term(
     assert index.read(search.POSTINGS).count() == index.read(search.PASSAGE_VECTORS).count() > 0
 
 
+def test_an_index_leaves_none_of_the_shuffles_that_built_it(spark, house):
+    rows = [(n, f"word{n} word{n % 7} bread") for n in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for root in blocks.localDirsString() for file in Path(root).rglob("*.data")}
+
+    before = shuffle_files()
+    index = search._current_index(house, "documents", documents, search.CHUNK_SIZE, 8)
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 10_000
+
+
 def test_a_question_about_a_product_is_answered_from_that_products_documents(spark, sample_dir):
     documents, questions = (
         read_table(sample_dir, f"lending_{n}") for n in ("documents", "questions")
