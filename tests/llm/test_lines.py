@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 import xxhash
 
+from lendmark import session
 from lendmark.llm import lines
 from tests.llm.corpora import DOCS, ODD_TEXTS, frame, least_reachable, prose, runs_no_python
 from tests.support import rows_of
@@ -176,6 +177,38 @@ def test_equal_ends_that_overlap_do_not_hide_edits(spark):
     assert set(map(tuple, found.collect())) == wanted
 
 
+def test_working_tables_go_and_the_session_is_left_as_it_was(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "of another job").write_text("stays")
+    texts = [" ".join(prose(seed % 300, 400)) for seed in range(301)]
+    n_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    result = lines.dedup_lines(frame(spark, enumerate(texts), DOCS))
+    n_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert n_bytes < 0.05 * sum(map(len, texts))
+    assert (tmp_path / "of another job").read_text() == "stays"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == n_partitions
+    assert [row["doc_id"] for row in rows_of(result.where("n_removed > 0"))] == [300]
+
+
+def test_lines_that_share_a_passage_are_paired_once(spark, monkeypatch):
+    # Made-up lines. All go on with some of the same words, in orders that keep most lines apart.
+    rng, passage = random.Random(8), [f"shared{n}" for n in range(30)]
+    endings = [rng.sample(range(14), 12 + n % 3) for n in range(60)]
+    docs = list(enumerate(" ".join([*passage, *map(str, ending)]) for ending in endings))
+    sift, n_pairs = lines._plausible, []
+
+    def count_and_sift(pairs, *options):
+        n_pairs.append(pairs.count())
+        return sift(pairs, *options)
+
+    # Each of these lacks another word of the passage, so no two of its grams have the same lines.
+    docs += [(100 + n, " ".join(passage[:n] + passage[n + 1 :])) for n in range(0, 30, 3)]
+    monkeypatch.setattr(lines, "_plausible", count_and_sift)
+    found = rows_of(lines.dedup_lines(frame(spark, docs, DOCS)))
+    assert {row["doc_id"]: row["text"] for row in found} == by_all_pairs(docs)[0]
+    assert sum(n_pairs) < len(docs) ** 2
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = [(2, "b\nc\nc"), (2, "b\nc\nc"), (None, "a"), (1, "A.\nb"), (3, None)]
     found = lines.dedup_lines(frame(spark, docs, DOCS)).orderBy("doc_id").collect()
