@@ -5,6 +5,8 @@ but the last return ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``,
 column. An empty table passes through every stage.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from lendmark.llm.language import fit_language_model, identify_languages
 from lendmark.llm.lines import dedup_lines
 from lendmark.llm.mixing import count_words, mix_sources
 from lendmark.llm.queries import packing_manifest, read_table
-from lendmark.llm.steps import WORD, settle
+from lendmark.llm.steps import WORD, settle, temporary_tables
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -72,8 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written and read back."""
+    """Apply all stages to the ``documents`` table.
+
+    Each result is written and read back, and removed once the next one is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as tables:
+        for stage in earlier:
+            with tables.pop_all():
+                keep = tables.enter_context(temporary_tables(spark))
+                docs = keep(stage(spark, docs, sf_dir))
+        return settle(last(spark, docs, sf_dir))

@@ -1,8 +1,10 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline as pipeline
+from lendmark import session
 from lendmark.llm.steps import settle
 from tests.llm.corpora import frame, sample_table, words
 from tests.support import grouped, rows_of
@@ -78,3 +80,21 @@ def test_all_that_is_left_is_packed(stages):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_run_keeps_only_the_texts_that_its_next_stage_reads(spark, tmp_path, monkeypatch):
+    scratch, n_copies = tmp_path / "scratch", []
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(scratch))
+
+    def count_copies():
+        return sum(pq.read_metadata(file).num_rows for file in scratch.rglob("*.parquet"))
+
+    def stage(_spark, docs, _folder):
+        n_copies.append(count_copies())
+        return docs
+
+    monkeypatch.setattr(pipeline, "STAGES", [(name, stage) for name, _ in pipeline.STAGES])
+    docs = frame(spark, [(1, "a text", "en", "s0", 6)], DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(pipeline.run(spark, str(tmp_path))) == rows_of(docs)
+    assert [*n_copies, count_copies()] == [0, 1, 1, 1, 1, 1]
