@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmark.llm.steps import ROW_GROUP_BYTES, Keep, temporary_tables
-from lendmark.scaling import tuned, union_all
+from lendmark.scaling import tuned
 
 # Runs of this many words seldom recur by chance.
 _GRAM_WORDS = 4
 
-# Grams are counted in this many passes, so that only a part of them is on disk at a time.
-_N_PASSES = 2
+# So many neighboring grams are made together, from one hash of each of their words.
+_GRAMS_AT_ONCE = 8
 
 # A gram is common if a sample of at least so many words holds it so often. No result changes.
 _SAMPLE_WORDS, _COMMON_USES = 500_000, 8
@@ -32,6 +32,9 @@ _SAMPLE_WORDS, _COMMON_USES = 500_000, 8
 _SHARD_BITS = 15
 _SHARD_ENTRIES, _TASK_ENTRIES, _USES_PER_SHARD = 2**_SHARD_BITS, 2**20, 2**10
 
+# The entries of a shard of grams, and the bits that the length of any array of entries fits in.
+_GRAMS_PER_SHARD, _ARRAY_BITS = 2**16, 28
+
 # A key begins with the level of its frequency. The highest level marks the end of a line's keys.
 _KEY_BITS, _LEVEL_BITS, _LEVELS_PER_OCTAVE = 63 - _SHARD_BITS, 9, 16
 _END_LEVEL = 2**_LEVEL_BITS - 1
@@ -41,23 +44,30 @@ _END = _END_LEVEL << _KEY_BITS - _LEVEL_BITS
 _ROW_BITS = 33
 
 
-def _grams(lines: DataFrame, width: int, part: int | None = None) -> DataFrame:
+def _grams(lines: DataFrame, width: int) -> DataFrame:
     """The hashes of a line's ``n_words + width - 1`` grams, which reach over both of its ends.
 
-    A gram's first word decides on its ``part``, so those of other parts need not be hashed.
+    A gram's hash is the XOR of its words' hashes, each rotated by the word's place in the gram.
     """
-    starts = F.explode(F.sequence(F.lit(1 - width), F.col("n_words") - 1))
+    starts = F.explode(F.sequence(F.lit(1 - width), F.col("n_words") - 1, F.lit(_GRAMS_AT_ONCE)))
     runs = lines.select("number", "n_words", F.split("wording", " ").alias("words"))
-    runs = runs.withColumn("start", starts)
-    run = [F.coalesce(F.get("words", F.col("start") + step), F.lit("")) for step in range(width)]
-    if part is not None:
-        runs = runs.where(F.pmod(F.hash(run[0]), F.lit(_N_PASSES)) == part)
-    return runs.select("number", F.xxhash64(*run).alias("gram"))
+    runs = runs.withColumn("start", starts).selectExpr(
+        "number",
+        "n_words - start AS n_left",
+        *[f"xxhash64(get(words, start + {n})) AS w{n}" for n in range(_GRAMS_AT_ONCE + width - 1)],
+    )
+
+    def gram(first: int) -> Column:
+        rotated = [f"(w{first + n} << {n}) | (w{first + n} >>> {64 - n})" for n in range(1, width)]
+        return F.expr(" ^ ".join(f"({word})" for word in [f"w{first}", *rotated]))
+
+    grams = F.posexplode(F.array(*map(gram, range(_GRAMS_AT_ONCE)))).alias("at", "gram")
+    return runs.select("number", "n_left", grams).where("at < n_left").select("number", "gram")
 
 
-def _common_grams(lines: DataFrame, width: int, n_words: int) -> DataFrame:
+def _common_grams(lines: DataFrame, width: int, n_grams: int) -> DataFrame:
     """The grams that may have too many uses for one shard, with an estimated ``frequency``."""
-    stride = min(n_words // _SAMPLE_WORDS + 1, _SHARD_ENTRIES)
+    stride = min(n_grams // _SAMPLE_WORDS + 1, _SHARD_ENTRIES)
     sampled = _grams(lines.where(F.col("line") % stride == 0), width).groupBy("gram").count()
     common = sampled.where(F.col("count") >= _COMMON_USES)
     return common.selectExpr("gram", f"count * {stride} AS frequency")
@@ -77,22 +87,34 @@ def _in_shards(rows: DataFrame, shard: Column, entry: Column) -> DataFrame:
     return shards.select("*", F.posexplode("entries").alias("at", "entry"))
 
 
-def _shard_settings(n_entries: int, n_cores: int) -> dict[str, str]:
+def _shard_settings(n_entries: int, n_cores: int, n_row_groups: int) -> dict[str, str]:
     """Let a task gather all its arrays in memory, and keep it small enough for that."""
     return {
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_TASK_ENTRIES // 4),
-        "spark.sql.files.maxPartitionBytes": str(2 * ROW_GROUP_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(n_row_groups * ROW_GROUP_BYTES),
         "spark.sql.files.openCostInBytes": str(ROW_GROUP_BYTES // 8),
         "spark.sql.shuffle.partitions": str(max(n_cores, n_entries // _TASK_ENTRIES)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(8 * _TASK_ENTRIES),
     }
 
 
+def _with_last_place(placed: DataFrame, bound: str, n_entries: int) -> DataFrame:
+    """Add the ``last`` place of the sorted ``entries`` that is within a bound, by bisection."""
+    placed = placed.withColumns({"bound": F.expr(bound), "last": F.col("at")})
+    for power in reversed(range(min(n_entries.bit_length(), _ARRAY_BITS))):
+        further = f"last + {2**power}"
+        step = f"IF(get(entries, {further}) <= bound, {further}, last)"
+        placed = placed.withColumn("last", F.expr(step))
+    return placed
+
+
 def _shared_uses(grams: DataFrame, common: DataFrame, n_grams: int, n_numbers: int) -> DataFrame:
     """Every use of a gram that lines may share, with a ``key`` that is the same in all its uses.
 
-    Grams that the very same lines hold get one key. A common gram is spread over many shards, so
-    its key comes from its estimate, and travels as a negative code in place of its hash.
+    A gram's uses lie side by side in its shard. Its key comes from their number and from the first,
+    middle and last of their lines, so the grams of one passage mostly get one key. A common gram is
+    spread over many shards, so its key comes from its estimate, and travels as a negative code in
+    place of its hash.
     """
     number_bits = n_numbers.bit_length()
     code_bits = min(63 - number_bits, _KEY_BITS)
@@ -102,19 +124,21 @@ def _shared_uses(grams: DataFrame, common: DataFrame, n_grams: int, n_numbers: i
     coded = hashed.otherwise(-_key(frequency, gram, code_bits))
     placed = _in_shards(
         grams.join(F.broadcast(common), "gram", "left"),
-        F.pmod(gram.bitwiseXOR(salt), F.lit(n_grams // _SHARD_ENTRIES + 1)),
+        F.pmod(gram.bitwiseXOR(salt), F.lit(n_grams // _GRAMS_PER_SHARD + 1)),
         F.shiftleft(coded, number_bits) + F.col("number"),
     ).withColumn("code", F.shiftright("entry", number_bits))
 
     before, after = (F.expr(f"get(entries, at + {step}) >> {number_bits}") for step in (-1, 1))
-    recurring = placed.where((code < 0) | (code == before) | (code == after))
-    numbers = F.collect_list(F.col("entry").bitwiseAND(2**number_bits - 1))
-    held = recurring.groupBy("shard", "code").agg(numbers.alias("numbers"))
-    held = held.where("code < 0 OR array_min(numbers) < array_max(numbers)")
-    counted = _key(F.size("holders"), F.xxhash64("holders"), _KEY_BITS)
+    firsts = placed.where(((code < 0) | (code == after)) & ~code.eqNullSafe(before))
+    mask = 2**number_bits - 1
+    held = _with_last_place(firsts, f"entry | {mask}", n_grams)
+    n_uses = F.col("last") - F.col("at") + 1
+    holders = [F.expr(f"get(entries, {at}) & {mask}") for at in ("at", "(at + last) >> 1", "last")]
+    counted = _key(n_uses, F.xxhash64(*holders), _KEY_BITS)
     key = F.when(code < 0, F.shiftleft(-code, _KEY_BITS - code_bits)).otherwise(counted)
-    held = held.withColumn("holders", F.array_distinct("numbers")).withColumn("key", key)
-    return held.select(F.explode("numbers").alias("number"), "key")
+    n_shared = F.when((code < 0) | (holders[0] < holders[-1]), n_uses).otherwise(0)
+    uses = F.explode(F.slice("entries", F.col("at") + 1, n_shared)).alias("use")
+    return held.withColumn("key", key).select(uses, "key").selectExpr(f"use & {mask} number", "key")
 
 
 def _rarest(
@@ -163,20 +187,17 @@ def line_keys(lines: DataFrame, edit_share: Decimal, keep: Keep) -> DataFrame:
     lines = lines.where(f"(n_words + 1) * {edit_share:f} >= 1")
 
     partition, row = F.shiftright("row_id", _ROW_BITS), F.col("row_id") % 2**_ROW_BITS
-    sizes = lines.agg(F.sum("n_words"), F.max(partition) + 1, F.max(row) + 1).first()
-    n_words, n_partitions, n_rows = (size or 1 for size in sizes)
-    n_numbers, n_grams = n_partitions * n_rows, n_words // _N_PASSES
+    sizes = lines.agg(F.sum(F.col("n_words") + width - 1), F.max(partition) + 1, F.max(row) + 1)
+    n_grams, n_partitions, n_rows = (size or 1 for size in sizes.first())
+    n_numbers = n_partitions * n_rows
     lines = lines.withColumn("number", partition * n_rows + row)
     row_id = F.expr(f"shiftleft(number DIV {n_rows}, {_ROW_BITS}) + number % {n_rows}")
 
     with temporary_tables(spark) as keep_briefly:
-        common = keep_briefly(_common_grams(lines, width, n_words))
-        with tuned(spark, _shard_settings(n_grams, n_cores)):
-            uses = union_all(
-                keep_briefly(_shared_uses(_grams(lines, width, part), common, n_grams, n_numbers))
-                for part in range(_N_PASSES)
-            )
+        common = keep_briefly(_common_grams(lines, width, n_grams))
+        with tuned(spark, _shard_settings(n_grams, n_cores, n_row_groups=1)):
+            uses = keep_briefly(_shared_uses(_grams(lines, width), common, n_grams, n_numbers))
         n_entries = uses.count() + n_numbers
         keys = _rarest(uses, lines, width, edit_share, n_entries // _SHARD_ENTRIES + 1)
-        with tuned(spark, _shard_settings(n_entries, n_cores)):
+        with tuned(spark, _shard_settings(n_entries, n_cores, n_row_groups=2)):
             return keep(keys.select(row_id.alias("row_id"), "bucket", "previous"))

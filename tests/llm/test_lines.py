@@ -6,9 +6,10 @@ from itertools import combinations, product
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from lendmark import session
-from lendmark.llm import lines
+from lendmark.llm import line_keys, lines
 from tests.llm.corpora import DOCS, ODD_TEXTS, frame, least_reachable, prose, runs_no_python
 from tests.support import rows_of
 
@@ -209,6 +210,66 @@ def test_lines_that_share_a_passage_are_paired_once(spark, monkeypatch):
     assert sum(n_pairs) < len(docs) ** 2
 
 
+def test_lines_are_cut_into_grams_once_and_folded_only_if_still_paired(spark, monkeypatch):
+    originals = [prose(seed, 30) for seed in range(40)]
+    variants = [[*words[:7], "new", *words[7:]] for words in originals]
+    cut, sift, n_cut, n_folded = line_keys._grams, lines._plausible, [], []
+
+    def count_and_cut(rows, *options):
+        n_cut.append(rows.count())
+        return cut(rows, *options)
+
+    def count_and_sift(pairs, wordings, *options):
+        n_folded.append(wordings.count())
+        return sift(pairs, wordings, *options)
+
+    monkeypatch.setattr(line_keys, "_grams", count_and_cut)
+    monkeypatch.setattr(lines, "_plausible", count_and_sift)
+    docs = frame(spark, enumerate(map(" ".join, originals + variants)), DOCS)
+    kept = lines.dedup_lines(docs).where("n_removed = 0")
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == list(range(40))
+    # The sample for common grams comes first, and holds all of so small a corpus.
+    assert (n_cut, n_folded) == ([80, 80], [0])
+
+
+def test_a_wording_is_the_runs_of_letters_and_digits(spark):
+    # Made-up noise of letters, marks, digits, spaces and signs, and three very long lines.
+    rng, signs = random.Random(9), "aZ7   ,._\t\r\xa0ÉΣжİ字²\u0301\U0001f600\U00010400"
+    texts = ["".join(rng.choices(signs, k=rng.randrange(20))) for _ in range(5000)]
+    texts += ["éa " * 50_000, "a" + " " * 100_000 + "é", "a" + " " * 100_000 + "."]
+    docs = frame(spark, enumerate(texts), DOCS)
+    runs = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    wanted = docs.where(F.size(runs) > 0).select("doc_id", F.size(runs), F.concat_ws(" ", runs))
+    found = lines.fingerprint_lines(docs).select("place.doc_id", "n_words", "wording")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+
+
+def test_words_whose_hashes_give_one_letter_still_differ(spark):
+    words = spark.range(10_000).select(F.format_string("word%d", "id").alias("word"))
+    by_letter = words.groupBy(lines._hashed_letter(F.col("word")))
+    colliding = by_letter.agg(F.collect_list("word").alias("words")).where("size(words) = 2")
+    one, other = colliding.first()["words"]
+    texts = [f"x a b c {one} d e f g h", f"a b c {other} d e f g h y", f"a b c {one} d e f g h y"]
+    wordings = frame(spark, enumerate(texts), "line long, wording string")
+    pairs = frame(spark, [(0, 1), (0, 2)], "a long, b long")
+    assert rows_of(lines._verified(pairs, wordings, 0.8)) == [{"a": 0, "b": 2}]
+
+
+@pytest.mark.parametrize("max_masks", [0, 1000])
+def test_lines_with_keys_are_picked_by_broadcast_or_shuffled_masks(spark, monkeypatch, max_masks):
+    monkeypatch.setattr(lines, "_MAX_BROADCAST_MASKS", max_masks)
+    ids = [(part << 33 | row,) for part in range(3) for row in range(200)]
+    rows, keys = frame(spark, ids, "row_id long"), frame(spark, 2 * ids[::7], "row_id long")
+    picked = lines._lines_with_keys(rows, keys, lambda masks: masks)
+    assert sorted(map(tuple, picked.collect())) == ids[::7]
+
+
+def test_a_line_too_long_for_a_tally_still_meets_a_shorter_one(spark):
+    docs = [(1, "a " * 30_000), (2, "a " * 34_000)]
+    found = rows_of(lines.dedup_lines(frame(spark, docs, DOCS)))
+    assert {row["doc_id"]: row["n_removed"] for row in found} == {1: 0, 2: 1}
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = [(2, "b\nc\nc"), (2, "b\nc\nc"), (None, "a"), (1, "A.\nb"), (3, None)]
     found = lines.dedup_lines(frame(spark, docs, DOCS)).orderBy("doc_id").collect()
