@@ -90,7 +90,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     The vocabulary lies in ``tokenizer_dir``, by default the environment's ``TOKENIZER_DIR``.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = Vocabulary(f"{folder}/word_bpe_49k.json", end_id=1, by_word=True)
+    vocabulary = Vocabulary(f"{folder}/word_bpe_49k.json", end_id=1, by_word=True, by_stem=True)
     return pack_documents(tokenize(docs, vocabulary)).select(
         "doc_id",
         "start",

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -25,6 +26,9 @@ _MAX_REMEMBERED_BYTES = 32 * 2**20
 # A word that is rare in texts. Put after each word of a call, it shows where their ids end.
 _DIVIDER = "^"
 
+# Latin, Greek and Cyrillic letters, and marks after them. The lower case of İ ends in no letter.
+_STEM, _CLOSING_MARKS = "^[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЁА-яё]+$", ".,;:!?"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -32,11 +36,15 @@ class Vocabulary:
 
     ``by_word`` declares that the tokenizer drops white space and never merges across it. Each
     distinct word is then encoded once per worker, which gives the same ids many times faster.
+
+    ``by_stem`` further declares that it reads A-Z as a-z, and ends a token between a letter and any
+    of ``.,;:!?``. "Word," and "word." then need no encoding beyond that of "word" and the marks.
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    by_stem: bool = False
 
 
 class _TextEncoder:
@@ -62,47 +70,94 @@ class _TextEncoder:
         return np.concatenate(ids), bounds_of([len(each) for each in ids])
 
 
+def _hashes_of(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+
+
+def _plain(words: pa.Array) -> pa.Array:
+    """Put A-Z in lower case and set a closing mark apart, in words that are otherwise letters."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    marks = pc.utf8_slice_codeunits(words, -1)
+    is_marked = pc.equal(pc.subtract(pc.binary_length(words), pc.binary_length(stems)), 1)
+    apart = pc.if_else(is_marked, pc.binary_join_element_wise(stems, marks, " "), words)
+    return pc.if_else(pc.match_substring_regex(stems, _STEM), pc.ascii_lower(apart), words)
+
+
+def _joined(
+    ids: np.ndarray, bounds: np.ndarray, parts: np.ndarray, n_parts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and bounds of wholes, each made of so many of the numbered parts."""
+    starts = bounds[parts]
+    lengths = bounds[1:][parts] - starts
+    return ids[ranges(starts, lengths)], bounds_of(lengths)[bounds_of(n_parts)]
+
+
 class _WordEncoder(_TextEncoder):
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, by_stem: bool = False) -> None:
         super().__init__(definition)
+        self._by_stem = by_stem
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+        # The empty word has no ids. It is filed under the highest hash, where any search ends.
+        self._words = pa.array([""], pa.string())
+        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(2, np.int64)
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    @cached_property
+    def _divider(self) -> np.ndarray:
+        return self._ids_of(_DIVIDER)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as one text, or one by one if the dividers do not tell them apart."""
-        spellings, divider = words.to_numpy(zero_copy_only=False), self._ids_of(_DIVIDER)
-        ids = self._ids_of(f" {_DIVIDER} ".join([*spellings, ""]))
-        ends = np.flatnonzero(np.isin(ids, divider))
-        if len(divider) != 1 or len(ends) != len(words):
-            return super().encode(words)
-        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        if len(self._divider) == 1:
+            ids = self._ids_of(f" {_DIVIDER} ".join([*words.to_numpy(zero_copy_only=False), ""]))
+            is_end = ids == self._divider
+            ends = np.flatnonzero(is_end)
+            if len(ends) == len(words):
+                return ids[~is_end], np.append(0, ends - np.arange(len(ends)))
+        return super().encode(words)
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
+        ids, bounds = [self._ids], [self._bounds]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            new_ids, bounds = self._encode_words(words[first : first + _WORDS_PER_CALL])
+            new_ids, new_bounds = self._encode_words(words[first : first + _WORDS_PER_CALL])
             ids.append(new_ids)
-            lengths.append(np.diff(bounds))
+            bounds.append(bounds[-1][-1] + new_bounds[1:])
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
+
+    def _entries_of(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words are remembered, once the new ones have been learned.
+
+        The remembered hashes stay sorted, so no word is hashed again to look up others. A hash only
+        proposes an entry, and the spelling decides.
+        """
+        hashes = _hashes_of(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes)
+        found = self._entries[places]
+        is_new = pc.not_equal(self._words.take(found), words).to_numpy(zero_copy_only=False)
+        found[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._learn(words.filter(is_new))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+        self._entries = np.insert(self._entries, places[is_new], found[is_new])
+        entries = np.empty_like(found)
+        entries[order] = found
+        return entries
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of the texts among them."""
         if self._words.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         words, n_words = split_words(texts.cast(pa.string()))
-        entries = np.array(pc.index_in(words.dictionary, self._words).fill_null(-1))
-        is_new = entries < 0
-        entries[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._learn(words.dictionary.filter(is_new))
-
-        entry_of = entries[words.indices.to_numpy()]
-        lengths = self._lengths[entry_of]
-        ids = self._ids[ranges(bounds_of(self._lengths)[entry_of], lengths)]
-        return ids, bounds_of(lengths)[bounds_of(n_words)]
+        distinct = words.dictionary
+        stems, n_stems = split_words(_plain(distinct) if self._by_stem else distinct)
+        entries = self._entries_of(stems.dictionary)[stems.indices.to_numpy()]
+        ids, bounds = _joined(self._ids, self._bounds, entries, n_stems)
+        return _joined(ids, bounds, words.indices.to_numpy(), n_words)
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -111,7 +166,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``ids`` holds little-endian unsigned numbers of 16 bits, or of 32 if the vocabulary needs them.
     It always ends with the end-of-text id, which is all that a null or empty text has.
     """
-    kind = _WordEncoder if vocabulary.by_word else _TextEncoder
+    kind = partial(_WordEncoder, by_stem=vocabulary.by_stem) if vocabulary.by_word else _TextEncoder
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     encoder = broadcast_with_code(docs.sparkSession, kind(Path(vocabulary.path).read_text("utf-8")))
 

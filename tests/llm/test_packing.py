@@ -6,10 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lendmark.llm import packing, queries
+from lendmark.llm import packing, queries, tokenizing
 from lendmark.llm.tokenizing import Vocabulary, tokenize
 from tests.llm.corpora import DOCS, ODD_TEXTS, frame, prose, sample_table
 from tests.support import grouped, rows_of
@@ -113,6 +114,52 @@ def test_ids_equal_those_of_the_tokenizer(spark, name, by_word):
     }
 
 
+def word_encoder(by_stem):
+    tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k"))
+    encoder = tokenizing._WordEncoder(tokenizer.to_str(), by_stem)
+
+    def assert_same_ids(texts):
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [
+            tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts
+        ]
+
+    return assert_same_ids
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_closing_mark(monkeypatch):
+    encode, encoded = tokenizing._WordEncoder._encode_words, []
+
+    def note_and_encode(encoder, words):
+        encoded.extend(words.to_pylist())
+        return encode(encoder, words)
+
+    monkeypatch.setattr(tokenizing._WordEncoder, "_encode_words", note_and_encode)
+    assert_same_ids = word_encoder(by_stem=True)
+    assert_same_ids(["Loan, loan. LOAN", "Prêt."])
+    assert_same_ids(["prêt, Loan. bank"])
+    assert sorted(encoded) == [",", ".", "bank", "loan", "prêt"]
+
+
+def test_stems_give_the_ids_of_the_tokenizer_for_any_text():
+    # Made-up noise of letters, marks, contractions and control strings, and every early character.
+    rng, assert_same_ids = random.Random(3), word_encoder(by_stem=True)
+    signs = [*"aSTZ7   .,;:!?'^\n\xa0ÉΣςЖİ字\u0301", "'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    assert_same_ids([None, ""])
+    assert_same_ids([f"{chr(code)}. A{chr(code)}, {chr(code)}B!" for code in range(0x600)])
+    for _ in range(4):
+        assert_same_ids(["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(5000)])
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2**20])
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch, max_bytes):
+    monkeypatch.setattr(tokenizing, "_hashes_of", lambda words: np.zeros(len(words), np.uint64))
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", max_bytes)
+    assert_same_ids = word_encoder(by_stem=False)
+    for seed in range(3):
+        assert_same_ids([" ".join(prose(seed, 400, 300))])
+
+
 def test_pieces_tile_both_the_documents_and_the_windows_of_the_sample(spark, sample_dir):
     pieces = rows_of(queries.packed_pieces(spark, sample_dir))
     tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k"))
