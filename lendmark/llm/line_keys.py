@@ -5,15 +5,17 @@ so a line has a bounded number of grams that a similar line lacks. If each line
 that number of its rarest grams as keys, any two similar lines have a key in common (Chaudhuri et
 al., 2006; Xiao et al., 2008).
 
-There is a gram for every word of the corpus, and a shuffled row costs far more than the number in
-it. So each use of a gram is one 64-bit entry, and entries travel as arrays, one for each shard:
-first to the shard that owns their gram and then, if that gram is shared, to the one of their line.
-Hashes are cut to fit. Those that collide only let more lines meet, so no pair is lost.
+There is a gram for every word of the corpus, and a row that is grouped or shuffled costs far more
+than the number in it. So each use of a gram is one 64-bit entry, and entries stay in arrays. Those
+of a block of lines are sorted, and a slice of them goes to each shard of grams. The uses of shared
+grams go on to the shard of their line. Hashes are cut to fit. Those that collide only let more
+lines meet, so no pair is lost.
 """
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendmark.llm.steps import ROW_GROUP_BYTES, Keep, temporary_tables
@@ -23,75 +25,90 @@ from lendmark.scaling import tuned
 _GRAM_WORDS = 4
 
 # So many neighboring grams are made together, from one hash of each of their words.
-_GRAMS_AT_ONCE = 8
+_GRAMS_AT_ONCE = 16
 
-# A gram is common if a sample of at least so many words holds it so often. No result changes.
-_SAMPLE_WORDS, _COMMON_USES = 500_000, 8
+# A gram is common if a sample of at least so many words holds it so often, and it would fill this
+# share of a shard. No result changes.
+_SAMPLE_WORDS, _COMMON_USES, _COMMON_SHARE = 500_000, 8, 0.25
 
-# The entries of a shard and of a task, and the uses that a common gram gives to one shard.
+# The entries of a shard of lines and of a task.
 _SHARD_BITS = 15
-_SHARD_ENTRIES, _TASK_ENTRIES, _USES_PER_SHARD = 2**_SHARD_BITS, 2**20, 2**10
+_SHARD_ENTRIES, _TASK_ENTRIES = 2**_SHARD_BITS, 2**21
 
-# The entries of a shard of grams, and the bits that the length of any array of entries fits in.
-_GRAMS_PER_SHARD, _ARRAY_BITS = 2**16, 28
+# The bits that the length of any array of entries fits in.
+_ARRAY_BITS = 28
 
 # A key begins with the level of its frequency. The highest level marks the end of a line's keys.
 _KEY_BITS, _LEVEL_BITS, _LEVELS_PER_OCTAVE = 63 - _SHARD_BITS, 9, 16
 _END_LEVEL = 2**_LEVEL_BITS - 1
 _END = _END_LEVEL << _KEY_BITS - _LEVEL_BITS
 
-# An id from monotonically_increasing_id() counts the rows of a partition in so many lower bits.
-_ROW_BITS = 33
+# A ``row_id`` is its block, followed by its place there in so many bits.
+ROW_BITS = 33
 
 
-def _grams(lines: DataFrame, width: int) -> DataFrame:
-    """The hashes of a line's ``n_words + width - 1`` grams, which reach over both of its ends.
+def _grams(lines: DataFrame, width: int, row_bits: int) -> DataFrame:
+    """Arrays of ``entries`` for a line's ``n_words + width - 1`` grams, which reach over its ends.
 
-    A gram's hash is the XOR of its words' hashes, each rotated by the word's place in the gram.
+    An entry is a gram's hash, followed by the ``row`` of its line. That hash is the XOR of its
+    words' hashes, each rotated by the word's place in the gram.
     """
     starts = F.explode(F.sequence(F.lit(1 - width), F.col("n_words") - 1, F.lit(_GRAMS_AT_ONCE)))
-    runs = lines.select("number", "n_words", F.split("wording", " ").alias("words"))
+    # Spark sorts an array much faster if its type allows no null.
+    row = F.coalesce("row", F.lit(0)).alias("row")
+    runs = lines.select("block", row, "n_words", F.split("wording", " ").alias("words"))
     runs = runs.withColumn("start", starts).selectExpr(
-        "number",
+        "block",
+        "row",
         "n_words - start AS n_left",
         *[f"xxhash64(get(words, start + {n})) AS w{n}" for n in range(_GRAMS_AT_ONCE + width - 1)],
     )
 
-    def gram(first: int) -> Column:
+    def entry(first: int) -> Column:
         rotated = [f"(w{first + n} << {n}) | (w{first + n} >>> {64 - n})" for n in range(1, width)]
-        return F.expr(" ^ ".join(f"({word})" for word in [f"w{first}", *rotated]))
+        gram = " ^ ".join(f"({word})" for word in [f"w{first}", *rotated])
+        return F.expr(f"(({gram}) & {2**63 - 2**row_bits}) | row")
 
-    grams = F.posexplode(F.array(*map(gram, range(_GRAMS_AT_ONCE)))).alias("at", "gram")
-    return runs.select("number", "n_left", grams).where("at < n_left").select("number", "gram")
+    entries = F.slice(F.array(*map(entry, range(_GRAMS_AT_ONCE))), 1, F.col("n_left"))
+    return runs.select("block", entries.alias("entries"))
 
 
-def _common_grams(lines: DataFrame, width: int, n_grams: int) -> DataFrame:
-    """The grams that may have too many uses for one shard, with an estimated ``frequency``."""
-    stride = min(n_grams // _SAMPLE_WORDS + 1, _SHARD_ENTRIES)
-    sampled = _grams(lines.where(F.col("line") % stride == 0), width).groupBy("gram").count()
-    common = sampled.where(F.col("count") >= _COMMON_USES)
-    return common.selectExpr("gram", f"count * {stride} AS frequency")
-
-
-def _key(frequency: Column, digest: Column, n_bits: int) -> Column:
-    """A number of so many bits that sorts by frequency first."""
+def _common_grams(
+    lines: DataFrame, width: int, n_grams: int, block_bits: int, row_bits: int
+) -> DataFrame:
+    """For each ``shard``, the keys of the grams that may have too many uses for it."""
+    n_blocks = 2**block_bits
+    n_sampled = min(n_blocks, math.ceil(n_blocks * _SAMPLE_WORDS / n_grams))
+    sampled = _grams(lines.where(F.col("block").isin(*range(n_sampled))), width, row_bits)
+    # An inner explode would make the planner derive conditions from every entry's expression.
+    uses = sampled.select(F.explode_outer("entries").alias("entry"))
+    counts = uses.groupBy(F.shiftright("entry", row_bits).alias("code")).count()
+    frequency = F.col("count") * n_blocks / n_sampled
+    is_large = frequency >= _COMMON_SHARE * n_grams / n_blocks
+    common = counts.where(is_large & (F.col("count") >= _COMMON_USES))
+    key = _key(frequency, F.xxhash64("code"))
+    shards = common.groupBy(F.shiftright("code", 63 - block_bits - row_bits).alias("shard"))
+    return shards.agg(F.map_from_entries(F.collect_list(F.struct("code", key))).alias("common"))
+
+
+def _key(frequency: Column, digest: Column) -> Column:
+    """A number that sorts by frequency first."""
     level = F.least(F.ceil(_LEVELS_PER_OCTAVE * F.log2(frequency)), F.lit(_END_LEVEL - 1))
-    digest_bits = n_bits - _LEVEL_BITS
+    digest_bits = _KEY_BITS - _LEVEL_BITS
     return F.shiftleft(level, digest_bits) + F.shiftrightunsigned(digest, 64 - digest_bits)
 
 
-def _in_shards(rows: DataFrame, shard: Column, entry: Column) -> DataFrame:
-    """Each row's ``entry``, and the place ``at`` which its shard's sorted ``entries`` hold it."""
-    shards = rows.select(shard.alias("shard"), entry.alias("entry")).groupBy("shard")
-    shards = shards.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    return shards.select("*", F.posexplode("entries").alias("at", "entry"))
+def _in_order(groups: GroupedData, entries: Column) -> DataFrame:
+    """Each ``entry``, and the place ``at`` which its group's sorted ``entries`` hold it."""
+    gathered = groups.agg(F.sort_array(entries).alias("entries"))
+    return gathered.select("*", F.posexplode("entries").alias("at", "entry"))
 
 
-def _shard_settings(n_entries: int, n_cores: int, n_row_groups: int) -> dict[str, str]:
+def _shard_settings(n_entries: int, n_cores: int) -> dict[str, str]:
     """Let a task gather all its arrays in memory, and keep it small enough for that."""
     return {
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_TASK_ENTRIES // 4),
-        "spark.sql.files.maxPartitionBytes": str(n_row_groups * ROW_GROUP_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(2 * ROW_GROUP_BYTES),
         "spark.sql.files.openCostInBytes": str(ROW_GROUP_BYTES // 8),
         "spark.sql.shuffle.partitions": str(max(n_cores, n_entries // _TASK_ENTRIES)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(8 * _TASK_ENTRIES),
@@ -108,35 +125,50 @@ def _with_last_place(placed: DataFrame, bound: str, n_entries: int) -> DataFrame
     return placed
 
 
-def _shared_uses(grams: DataFrame, common: DataFrame, n_grams: int, n_numbers: int) -> DataFrame:
+def _slices(
+    grams: DataFrame, common: DataFrame, n_grams: int, block_bits: int, row_bits: int
+) -> DataFrame:
+    """The ``entries`` that each block has for each ``shard``, which their highest bits name.
+
+    Those bits are then shifted out, and the block comes in behind the row. The entries of a common
+    gram make a slice of their own, which has a ``common_key``.
+    """
+    shift = 63 - block_bits
+    placed = _in_order(grams.groupBy("block"), F.flatten(F.collect_list("entries")))
+    placed = placed.withColumn("shard", F.shiftright("entry", shift))
+    firsts = placed.where(f"NOT shard <=> get(entries, at - 1) >> {shift}")
+    slices = _with_last_place(firsts, f"entry | {2**shift - 1}", n_grams).selectExpr(
+        "coalesce(block, 0L) AS block", "shard", "slice(entries, at + 1, last - at + 1) AS entries"
+    )
+    keys = F.array_union(F.map_values("common"), F.array(F.lit(None)))
+    slices = slices.join(F.broadcast(common), "shard", "left")
+    slices = slices.withColumn("common_key", F.explode_outer(keys))
+    with_key = f"filter(entries, entry -> common[entry >> {row_bits}] <=> common_key)"
+    own = f"IF(common IS NULL, entries, {with_key})"
+    shifted = f"transform({own}, entry -> (entry << {block_bits}) | block)"
+    return slices.selectExpr("block", "shard", "common_key", f"{shifted} AS entries")
+
+
+def _shared_uses(slices: DataFrame, n_grams: int, number_bits: int) -> DataFrame:
     """Every use of a gram that lines may share, with a ``key`` that is the same in all its uses.
 
     A gram's uses lie side by side in its shard. Its key comes from their number and from the first,
-    middle and last of their lines, so the grams of one passage mostly get one key. A common gram is
-    spread over many shards, so its key comes from its estimate, and travels as a negative code in
-    place of its hash.
+    middle and last of their lines, so the grams of one passage mostly get one key. The slices of a
+    common gram are not put together, so its key comes from its estimate.
     """
-    number_bits = n_numbers.bit_length()
-    code_bits = min(63 - number_bits, _KEY_BITS)
-    gram, frequency, code = F.col("gram"), F.col("frequency"), F.col("code")
-    salt = F.coalesce(F.col("number") % F.ceil(frequency / _USES_PER_SHARD), F.lit(0))
-    hashed = F.when(F.isnull(frequency), F.shiftrightunsigned(gram, 64 - code_bits))
-    coded = hashed.otherwise(-_key(frequency, gram, code_bits))
-    placed = _in_shards(
-        grams.join(F.broadcast(common), "gram", "left"),
-        F.pmod(gram.bitwiseXOR(salt), F.lit(n_grams // _GRAMS_PER_SHARD + 1)),
-        F.shiftleft(coded, number_bits) + F.col("number"),
-    ).withColumn("code", F.shiftright("entry", number_bits))
+    code, is_common = F.col("code"), F.isnotnull("common_key")
+    shards = slices.groupBy("shard", "common_key", F.when(is_common, F.col("block")))
+    placed = _in_order(shards, F.flatten(F.collect_list("entries")))
+    placed = placed.withColumn("code", F.shiftright("entry", number_bits))
 
     before, after = (F.expr(f"get(entries, at + {step}) >> {number_bits}") for step in (-1, 1))
-    firsts = placed.where(((code < 0) | (code == after)) & ~code.eqNullSafe(before))
+    firsts = placed.where((is_common | (code == after)) & ~code.eqNullSafe(before))
     mask = 2**number_bits - 1
     held = _with_last_place(firsts, f"entry | {mask}", n_grams)
     n_uses = F.col("last") - F.col("at") + 1
     holders = [F.expr(f"get(entries, {at}) & {mask}") for at in ("at", "(at + last) >> 1", "last")]
-    counted = _key(n_uses, F.xxhash64(*holders), _KEY_BITS)
-    key = F.when(code < 0, F.shiftleft(-code, _KEY_BITS - code_bits)).otherwise(counted)
-    n_shared = F.when((code < 0) | (holders[0] < holders[-1]), n_uses).otherwise(0)
+    key = F.coalesce("common_key", _key(n_uses, F.xxhash64(*holders)))
+    n_shared = F.when(is_common | (holders[0] < holders[-1]), n_uses).otherwise(0)
     uses = F.explode(F.slice("entries", F.col("at") + 1, n_shared)).alias("use")
     return held.withColumn("key", key).select(uses, "key").selectExpr(f"use & {mask} number", "key")
 
@@ -151,7 +183,10 @@ def _rarest(
     """
     ends = lines.select("number", (_END + F.col("n_words")).alias("key"))
     entry = F.expr(f"shiftleft(number DIV {n_shards}, {_KEY_BITS}) + key")
-    placed = _in_shards(uses.unionByName(ends), F.col("number") % n_shards, entry)
+    dealt = uses.unionByName(ends).select(
+        (F.col("number") % n_shards).alias("shard"), entry.alias("entry")
+    )
+    placed = _in_order(dealt.groupBy("shard"), F.collect_list("entry"))
 
     def own_key(place: Column) -> Column:
         found = F.get("entries", place)
@@ -176,7 +211,7 @@ def _rarest(
 def line_keys(lines: DataFrame, edit_share: Decimal, keep: Keep) -> DataFrame:
     """Rows of ``row_id`` and ``bucket``, such that any two similar lines share a bucket.
 
-    ``lines`` is a temporary table of distinct lines with a monotonically increasing ``row_id``.
+    ``lines`` holds distinct lines, dealt evenly into blocks, and is bucketed by ``block``.
     ``previous`` is the line's next smaller bucket, or else a number that no other line has.
     """
     spark = lines.sparkSession
@@ -186,18 +221,19 @@ def line_keys(lines: DataFrame, edit_share: Decimal, keep: Keep) -> DataFrame:
     # A line that is allowed no edit even with one more word resembles only its copies.
     lines = lines.where(f"(n_words + 1) * {edit_share:f} >= 1")
 
-    partition, row = F.shiftright("row_id", _ROW_BITS), F.col("row_id") % 2**_ROW_BITS
-    sizes = lines.agg(F.sum(F.col("n_words") + width - 1), F.max(partition) + 1, F.max(row) + 1)
-    n_grams, n_partitions, n_rows = (size or 1 for size in sizes.first())
-    n_numbers = n_partitions * n_rows
-    lines = lines.withColumn("number", partition * n_rows + row)
-    row_id = F.expr(f"shiftleft(number DIV {n_rows}, {_ROW_BITS}) + number % {n_rows}")
+    lines = lines.withColumn("row", F.col("row_id").bitwiseAND(2**ROW_BITS - 1))
+    sizes = lines.agg(F.sum(F.col("n_words") + width - 1), F.max("block"), F.max("row"))
+    n_grams, last_block, last_row = (size or 1 for size in sizes.first())
+    block_bits, row_bits = last_block.bit_length(), last_row.bit_length()
+    lines = lines.withColumn("number", F.shiftleft("row", block_bits) + F.col("block"))
+    row_id = F.expr(f"((number % {2**block_bits}) << {ROW_BITS}) + (number >> {block_bits})")
 
     with temporary_tables(spark) as keep_briefly:
-        common = keep_briefly(_common_grams(lines, width, n_grams))
-        with tuned(spark, _shard_settings(n_grams, n_cores, n_row_groups=1)):
-            uses = keep_briefly(_shared_uses(_grams(lines, width), common, n_grams, n_numbers))
-        n_entries = uses.count() + n_numbers
+        common = keep_briefly(_common_grams(lines, width, n_grams, block_bits, row_bits))
+        slices = _slices(_grams(lines, width, row_bits), common, n_grams, block_bits, row_bits)
+        with tuned(spark, _shard_settings(n_grams, n_cores)):
+            uses = keep_briefly(_shared_uses(slices, n_grams, block_bits + row_bits))
+        n_entries = uses.count() + (last_row + 1) * 2**block_bits
         keys = _rarest(uses, lines, width, edit_share, n_entries // _SHARD_ENTRIES + 1)
-        with tuned(spark, _shard_settings(n_entries, n_cores, n_row_groups=2)):
+        with tuned(spark, _shard_settings(n_entries, n_cores)):
             return keep(keys.select(row_id.alias("row_id"), "bucket", "previous"))

@@ -232,6 +232,38 @@ def test_lines_are_cut_into_grams_once_and_folded_only_if_still_paired(spark, mo
     assert (n_cut, n_folded) == ([80, 80], [0])
 
 
+def test_grams_stay_in_arrays_and_cross_one_shuffle(spark, monkeypatch):
+    originals = [prose(seed, 200) for seed in range(100)]
+    cut, share, n_rows, n_shuffles = line_keys._grams, line_keys._shared_uses, [], []
+
+    def cut_and_count(*options):
+        n_rows.append(cut(*options).count())
+        return cut(*options)
+
+    def count_and_share(slices, *options):
+        plan = slices._jdf.queryExecution().executedPlan().toString()
+        n_shuffles.append(plan.count("Exchange hashpartitioning"))
+        return share(slices, *options)
+
+    monkeypatch.setattr(line_keys, "_grams", cut_and_count)
+    monkeypatch.setattr(line_keys, "_shared_uses", count_and_share)
+    tables = spark.catalog.listTables()
+    docs = frame(spark, enumerate(map(" ".join, [*originals, originals[0][9:]])), DOCS)
+    assert [row["doc_id"] for row in rows_of(lines.dedup_lines(docs)) if row["n_removed"]] == [100]
+    assert max(n_rows) < sum(map(len, originals)) / 10 and n_shuffles == [0]
+    assert spark.catalog.listTables() == tables
+
+
+def test_lines_of_different_blocks_meet_under_common_and_rare_grams(spark, monkeypatch):
+    # Made-up lines. The variants of the template share only grams that are common.
+    template, others = prose(1, 9), [prose(seed, 15) for seed in range(2, 42)]
+    texts = [[*template, f"number{n}"] for n in range(150)] + others
+    docs = list(enumerate(map(" ".join, texts + [words[3:] for words in others[::2]])))
+    monkeypatch.setattr(lines, "_SLICE_BYTES", 1)
+    found = rows_of(lines.dedup_lines(frame(spark, docs, DOCS)))
+    assert {row["doc_id"]: row["text"] for row in found} == by_all_pairs(docs)[0]
+
+
 def test_a_wording_is_the_runs_of_letters_and_digits(spark):
     # Made-up noise of letters, marks, digits, spaces and signs, and three very long lines.
     rng, signs = random.Random(9), "aZ7   ,._\t\r\xa0ÉΣжİ字²\u0301\U0001f600\U00010400"
