@@ -21,6 +21,9 @@ from lendmark.sources.schemas import LABOR_SNAPSHOT, MACRO_SNAPSHOT
 
 RAGGED = "ragged"
 
+# Besides its key, a row with a problem has values in these columns only, whatever its feed.
+REFUSAL_COLUMNS = ("position", "record_no", "stem", "as_of", "pulled", "problem", "raw_fields")
+
 # Raw columns, each with the header names that may supply it, in order of preference.
 FORMATION_FIELDS = {
     "geo": ("state", "region"),

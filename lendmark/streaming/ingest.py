@@ -5,7 +5,7 @@ partition, so no row is added twice. A key that lands again with other content r
 """
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from lendmark import feeds
 from lendmark.functions.keys import in_folders
-from lendmark.operators.loading import RAW_LAYOUTS
+from lendmark.operators.loading import RAW_LAYOUTS, REFUSAL_COLUMNS
 from lendmark.operators.snapshots import of_feeds, with_key_parts
 from lendmark.plans import reports
 from lendmark.plans.registry import job
-from lendmark.scaling import rows_matching, together, without_keys, write_through
+from lendmark.scaling import rows_matching, together, union_all, without_keys, write_through
 from lendmark.sources.paths import HadoopPath
 from lendmark.sources.tables import Tables
 from lendmark.sources.warehouse import Warehouse
@@ -78,32 +78,69 @@ def files_to_load(house: Warehouse, batch: DataFrame, batch_id: int) -> Iterator
 def _ingest_feed(
     tables: Tables, house: Warehouse, files: DataFrame, partition: str, feed: str
 ) -> DataFrame:
-    """Write a feed's rows, and read the quarantine and the history off what was written."""
+    """Write a feed's rows to its raw table, and return what was written."""
     files = files.where(F.col("feed") == feed)
     bodies = files.select("object_key", "body")
     if tables.store and feed == feeds.LOANS:
         bodies = tables.landed().csv_pieces(lambda listed: listed.join(files, "object_key", "semi"))
-    rows = house.write(f"ingest/raw/{feed}/{partition}", RAW_LAYOUTS[feed].read(bodies))
+    return house.write(f"ingest/raw/{feed}/{partition}", RAW_LAYOUTS[feed].read(bodies))
+
+
+def _tally(feed: str, rows: DataFrame) -> DataFrame:
+    """Each refused row in full, and one row for all others of its file, with their ``count``."""
     refused = F.isnotnull("problem")
+    names = [name for name in REFUSAL_COLUMNS if name in rows.columns]
+    details = [F.when(refused, F.col(name)).alias(name) for name in names]
     # A CSV file without usable records is set aside as a whole, and has no row to count.
     is_counted = F.isnotnull("record_no") if "record_no" in rows.columns else F.lit(True)
-    counts = rows.groupBy("object_key").agg(
-        F.count_if(~refused).alias("rows_loaded"),
-        F.count_if(refused & is_counted).alias("rows_refused"),
+    counts = rows.groupBy("object_key", *details).count()
+    return counts.withColumns({"feed": F.lit(feed), "is_counted": is_counted})
+
+
+def _history(files: DataFrame, tally: DataFrame) -> DataFrame:
+    refused, n_rows = F.isnotnull("problem"), F.col("count")
+    counts = tally.groupBy("feed", "object_key").agg(
+        F.sum(F.when(~refused, n_rows).otherwise(0)).alias("rows_loaded"),
+        F.sum(F.when(refused & F.col("is_counted"), n_rows).otherwise(0)).alias("rows_refused"),
     )
-    history = files.drop("feed", "body").join(counts, "object_key")
-    house.write(f"ingest/quarantine/{feed}/{partition}", rows.where(refused).hint("rebalance"))
-    house.write(f"{LOAD_HISTORY}/feed={feed}/{partition}", history)
-    return rows
+    return files.drop("body").join(counts, ["feed", "object_key"])
+
+
+def _record_loads(
+    house: Warehouse, files: DataFrame, loaded: Mapping[str, DataFrame], partition: str
+) -> None:
+    """Write the quarantine and the history of all feeds from one pass over their raw rows.
+
+    Refused rows are not gathered by file, so many tasks share a file that is full of them.
+    """
+    scratch = Warehouse(house.spark)
+    tallies = [_tally(feed, rows) for feed, rows in loaded.items()]
+    tally = scratch.write("tally", union_all(tallies), ["feed"])
+    history = scratch.write("history", _history(files, tally), ["feed"])
+
+    def record(feed: str) -> None:
+        of_feed, schema = F.col("feed") == feed, loaded[feed].schema
+        refused = tally.where(of_feed & F.isnotnull("problem"))
+        # A key that came twice in the batch has each of its rows twice.
+        copies = refused.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        quarantine = union_all([house.nothing(schema), copies]).select(*schema.names)
+        house.write(f"ingest/quarantine/{feed}/{partition}", quarantine)
+        house.write(f"{LOAD_HISTORY}/feed={feed}/{partition}", history.where(of_feed).drop("feed"))
+
+    together(house.spark, *[partial(record, feed) for feed in loaded])
 
 
 def ingest_files(
     tables: Tables, house: Warehouse, files: DataFrame, batch_id: int
 ) -> dict[str, DataFrame]:
     """Add files to the raw and quarantine tables and the history; return each feed's rows."""
+    partition = f"{batch_id=}"
     present = [feed for (feed,) in files.select("feed").distinct().collect()]
-    load = partial(_ingest_feed, tables, house, files, f"{batch_id=}")
-    return dict(zip(present, together(house.spark, *[partial(load, feed) for feed in present])))
+    load = partial(_ingest_feed, tables, house, files, partition)
+    loaded = dict(zip(present, together(house.spark, *[partial(load, feed) for feed in present])))
+    if loaded:
+        _record_loads(house, files, loaded, partition)
+    return loaded
 
 
 def _load_batch(tables: Tables, house: Warehouse, batch: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -114,6 +115,25 @@ def stopped_after_moves(n_moves):
         yield
 
 
+@contextmanager
+def written_frames():
+    """Gives a dictionary that gets each path that the block writes, with the frame written."""
+    write, frames = DataFrameWriter.parquet, {}
+
+    def note_and_write(writer, path, *arguments, **options):
+        frames[path] = writer._df
+        write(writer, path, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield frames
+
+
+def n_reading(frames, table):
+    """How many of the written frames are made from files of a table."""
+    return sum(any(f"/{table}/" in file for file in one.inputFiles()) for one in frames.values())
+
+
 def data_files(folder):
     """The Parquet files below a folder; a rewrite gives them new names."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
