document_chunk_terms: sort terms in tasks of a bounded size

Symptom: Each task sorted the terms of a whole split or of a core's share of the input, so larger splits and row groups outgrow a task's memory and spill.
Evidence: On 0.51 GB, 32 tasks sorted 98 million rows, and a split of only 16 MB took 386 MB in the sort.
Fix: Passages are dealt into one task per 4 MB of input before they become rows of terms, in place of the shuffle by cores; every file is still sorted by term.
Effect: at 1 GB of input CPU 916 -> 774 s, shuffle 1.11 -> 1.11 GB, spill 2.13 -> 0.00 GB, read 1.88 -> 1.92 GB, longest task 60 -> 10 s, peak JVM execution memory of a task 906 -> 172 MB; at 6 GB of input CPU 4491 -> 4005 s, shuffle 0.00 -> 6.79 GB, spill 15.65 -> 0.00 GB, read 11.29 -> 11.66 GB, longest task 97 -> 9 s, peak JVM execution memory of a task 906 -> 239 MB; with hot keys, at 1 GB of input CPU 285 -> 255 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -1,5 +1,6 @@
 """Building blocks that keep plans sound when tables are huge and one key holds much of them."""
 
+import math
 import operator
 import threading
 from collections import ChainMap
@@ -99,6 +100,18 @@ def in_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_tasks_of(rows: DataFrame, source_bytes: int, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply into a task per ``source_bytes`` of their files.
+
+    Smaller splits would not do, since a scan cannot cut a Parquet row group. Every core gets a
+    task, so this takes the place of a :func:`spread` just before it.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+    n_tasks = math.ceil(sum(int(str(size)) for size in sizes) / source_bytes)
+    return rows.repartition(max(n_tasks, _cores(rows)), *keys)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
